@@ -1,0 +1,58 @@
+"""What a task does with a piece of graph that has been checked to fit into its memory."""
+
+from __future__ import annotations
+
+import sys
+from collections import defaultdict
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
+# These functions travel with their tasks, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def label_components(edges: pd.DataFrame) -> pd.DataFrame:
+    """Label the ends of ``src``-``dst`` edges with one node of their component."""
+    codes, nodes = pd.factorize(pd.concat([edges["src"], edges["dst"]]))
+    src, dst = np.split(codes, 2)
+    root = np.arange(len(nodes))
+    while (root[src] != root[dst]).any():
+        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
+        while (root[root] != root).any():
+            root = root[root]
+    return pd.DataFrame({"node": nodes, "component": nodes[root]})
+
+
+def walk_outwards(links: pd.DataFrame) -> pd.DataFrame:
+    """Search breadth-first from the nodes that have an ``origin``; return those newly reached."""
+    hubs_of, nodes_of = defaultdict(list), defaultdict(list)
+    for node, hub in zip(links["node"], links["hub"]):
+        hubs_of[node].append(hub)
+        nodes_of[hub].append(node)
+
+    # Keeping the queue in the order of origins lets the smallest origin win every tie.
+    starts = links.dropna(subset="origin").drop_duplicates("node").sort_values("origin")
+    queue = [(node, 0, origin) for node, origin in zip(starts["node"], starts["origin"])]
+    seen = set(starts["node"])
+    for node, hops, origin in queue:
+        for hub in hubs_of[node]:
+            fresh = [other for other in nodes_of.pop(hub, ()) if other not in seen]
+            seen.update(fresh)
+            queue.extend((other, hops + 1, origin) for other in fresh)
+    return pd.DataFrame(queue[len(starts) :], columns=["node", "hops", "origin"])
+
+
+def rank_nodes(edges: pd.DataFrame, damping: float, tolerance: float) -> pd.DataFrame:
+    """Run PageRank over ``src``-``dst`` edges that carry their ``share`` of the source's weight."""
+    dst, nodes = pd.factorize(edges["dst"])
+    linked = edges["src"].notna().to_numpy()
+    src, dst = nodes.get_indexer(edges["src"][linked]), dst[linked]
+    share = edges["share"][linked].to_numpy()
+    score, change = np.full(len(nodes), 1 / len(nodes)), 1.0
+    while change > tolerance:
+        inflow = damping * np.bincount(dst, score[src] * share, len(nodes))
+        updated = inflow + (1 - inflow.sum()) / len(nodes)
+        score, change = updated, np.abs(updated - score).sum()
+    return pd.DataFrame({"node": nodes, "score": score})
