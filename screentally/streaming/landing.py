@@ -1,0 +1,60 @@
+"""Folders in which source rows arrive as Parquet files."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from screentally.functions.days import from_compact, leading_date
+from screentally.sources.files import child_names, make_folder, move_folder
+from screentally.sources.schemas import ddl
+
+# How to tell the date on which a stored row reached its source system.
+_ARRIVAL: Mapping[str, tuple[Callable[[str], Column], str]] = {
+    "plays": (F.to_date, "partition_day"),
+    "cohort_days": (F.to_date, "dt"),
+    "movie_orders": (F.to_date, "pay_time"),
+    "vip_orders": (leading_date, "vip_pay_time"),
+    "client_log": (from_compact, "log_day"),
+}
+
+
+@dataclass(frozen=True)
+class LandingFolder:
+    """The arrivals of one source table, one subfolder per delivery."""
+
+    spark: SparkSession
+    root: str
+    table: str
+
+    def deliver(self, rows: DataFrame, name: str) -> None:
+        """Let ``rows`` arrive all at once, unless a delivery of that name already has."""
+        if name not in child_names(self.spark, self.root):
+            unfinished = f"{self.root}-incoming/{uuid.uuid4().hex}"
+            rows.write.parquet(unfinished)
+            move_folder(self.spark, unfinished, f"{self.root}/{name}")
+
+    def stream(self, **options: str) -> DataFrame:
+        """Read the arrivals as a stream with the table's declared schema.
+
+        ``options`` go to Spark's file source, such as ``maxBytesPerTrigger``.
+        """
+        make_folder(self.spark, self.root)
+        reader = self.spark.readStream.schema(ddl(self.table))
+        return reader.options(recursiveFileLookup=True, **options).parquet(self.root)
+
+
+def history_deliveries(rows: DataFrame, table: str, count: int) -> list[DataFrame]:
+    """Divide all rows of a table into ``count`` consecutive stretches of arrival dates.
+
+    Rows without a readable date come with the first.
+    """
+    read_date, column = _ARRIVAL[table]
+    arrival = F.unix_date(read_date(column))
+    first, last = (day or 0 for day in rows.agg(F.min(arrival), F.max(arrival)).first())
+    stretch = F.zeroifnull(F.floor((arrival - first) * count / (last - first + 1)))
+    return [rows.where(stretch == position) for position in range(count)]
