@@ -41,3 +41,8 @@ PROPENSITY_CUTOFF = "2019-11-18"
 LAPSE_CUTOFF = "2019-11-29"
 SPEND_CUTOFF = "2019-10-10"
 FORECAST_CUTOFF = "2020-01-05"
+
+# The study of what joining the cohort does: who is observed, who joins, and what they pay.
+UPLIFT_BASELINE_DAYS = DayRange("2019-11-01", "2019-11-21")
+UPLIFT_JOINING_DAYS = DayRange("2019-11-22", "2019-12-13")
+UPLIFT_PAYMENT_RULE = PaymentRule(snapshot="2020-01-12", paid=DayRange("2019-01-01", "2020-01-12"))

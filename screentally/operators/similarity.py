@@ -1,4 +1,4 @@
-"""Exact nearest neighbours of items by the overlap of their members (Jaccard similarity).
+"""Exact nearest neighbours of items by the overlap of their members.
 
 Overlaps are counted member by member, which is only affordable for members with few items. The
 others, *wide* members such as a placeholder address that has installed everything, are never
@@ -9,32 +9,39 @@ more similar the smaller it is, so only the smallest few of each class can reach
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screentally.operators.frames import stack
-from screentally.operators.joins import salted_join, splittable_join
+from screentally.operators.joins import splittable_join
 from screentally.operators.ranking import top_per_group
 from screentally.workspace import materialize
 
 NARROW_ITEMS = 32
 
 
-def with_breadth(memberships: DataFrame) -> DataFrame:
-    """Add ``breadth``, the member's number of items, to distinct ``member``-``item`` rows."""
-    breadths = memberships.groupBy("member").agg(F.count("item").alias("breadth"))
-    return splittable_join(memberships, breadths, ["member"])
+def jaccard(shared: Column, size: Column, other_size: Column) -> Column:
+    """Divide the members of both items by the members of either."""
+    return shared / (size + other_size - shared)
 
 
 def nearest_items(
-    memberships: DataFrame, count: int, narrow_items: int = NARROW_ITEMS
+    memberships: DataFrame,
+    count: int,
+    measure: Callable[[Column, Column, Column], Column] = jaccard,
+    narrow_items: int = NARROW_ITEMS,
 ) -> DataFrame:
     """Return each ``item``'s ``count`` most similar ``other`` items among those sharing a member.
 
     ``memberships`` has the columns ``member`` and ``item``. The result also has ``shared``,
-    ``similarity`` and ``place``; ties go to the smaller ``other``.
+    ``similarity`` and ``place``; ties go to the smaller ``other``. ``measure`` must rise with the
+    shared members and fall with the other item's size.
     """
-    memberships = materialize(with_breadth(memberships.select("member", "item").distinct()))
+    memberships = memberships.select("member", "item").distinct()
+    breadths = memberships.groupBy("member").agg(F.count("item").alias("breadth"))
+    memberships = materialize(splittable_join(memberships, breadths, ["member"]))
     is_wide = F.col("breadth") > narrow_items
     # Two independent 64-bit digests identify a set of wide members without collecting it.
     digests = (F.bit_xor(F.when(is_wide, F.xxhash64(F.lit(seed), "member"))) for seed in (1, 2))
@@ -56,13 +63,12 @@ def nearest_items(
         .agg(F.sum("narrow").alias("narrow"))
     )
 
-    shared = F.col("shared")
     scored = (
         candidates.join(others, "other")
         .join(items, "item")
         .transform(splittable_join, wide_overlaps, ["class", "other_class"], "left")
         .withColumn("shared", F.zeroifnull("narrow") + F.zeroifnull("wide"))
-        .withColumn("similarity", shared / (F.col("size") + F.col("other_size") - shared))
+        .withColumn("similarity", measure(F.col("shared"), F.col("size"), F.col("other_size")))
         .select("item", "other", "shared", "similarity")
     )
     return top_per_group(scored, ["item"], [F.desc("similarity"), "other"], count)
