@@ -6,10 +6,11 @@ table by name, and returns the stored table in the column order of the rows it w
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from screentally.errors import SchemaError
@@ -58,30 +59,39 @@ def replace_days(
     old days remain readable until the new ones are fully computed.
     """
     spark = rows.sparkSession
-    ordered = _in_table_order(rows, name, [day_column])
-    if partition_columns(spark, name) != [day_column]:
-        raise SchemaError(f"{name} must be partitioned by {day_column} to have days replaced")
-    outdated = set(days) & {values[day_column] for values in partitions(spark, name)}
+    stored_days = {values.get(day_column) for values in partitions(spark, name)}
+    written_days = {day for (day,) in replace_partitions(rows, name, [day_column])}
+    for day in sorted(stored_days.intersection(days) - written_days):
+        spark.sql(f"ALTER TABLE {name} DROP PARTITION ({day_column} = :day)", {"day": day})
+    return _stored(rows, name)
+
 
+def replace_partitions(rows: DataFrame, name: str, columns: Sequence[str]) -> list[Row]:
+    """Replace the partitions that occur in ``rows``, and return their values as text.
+
+    Rows are rebalanced first, so a small partition becomes one file and a large one is split.
+    """
+    spark = rows.sparkSession
+    ordered = _in_table_order(rows, name, columns)
+    if partition_columns(spark, name) != list(columns):
+        raise SchemaError(f"{name} is not partitioned by {', '.join(columns)}")
     written = Observation()
-    balanced = ordered.hint("rebalance", day_column)
-    observed = balanced.observe(written, F.collect_set(day_column).alias("days"))
+    values = F.struct(*(F.col(column).cast("string").alias(column) for column in columns))
+    observed = ordered.hint("rebalance", *columns).observe(written, F.collect_set(values).alias("all"))
     with settings(spark, _ONLY_WRITTEN_PARTITIONS | PARALLEL_WRITES):
         observed.write.insertInto(name, overwrite=True)
-
-    for day in sorted(outdated - set(written.get["days"])):
-        spark.sql(f"ALTER TABLE {name} DROP PARTITION ({day_column} = :day)", {"day": day})
-    return _stored(rows, name)
+    return list(written.get["all"])
 
 
 def partition_columns(spark: SparkSession, name: str) -> list[str]:
     """Name the columns that a table is partitioned by."""
-    return [column.name for column in spark.catalog.listColumns(name) if column.isPartition]
+    (description,) = spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()
+    return json.loads(description[0]).get("partition_columns", [])
 
 
 def partitions(spark: SparkSession, name: str) -> list[dict[str, str]]:
     """List a table's partitions from the catalog, each as its column values."""
-    if not spark.catalog.tableExists(name):
+    if not spark.catalog.tableExists(name) or not partition_columns(spark, name):
         return []
     listed = spark.sql(f"SHOW PARTITIONS {name}").collect()
     return [dict(map(unquote, part.split("=")) for part in row[0].split("/")) for row in listed]

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from screentally.sources.catalog import read_table
+from screentally.sources.catalog import partition_columns, read_table
 from screentally.sources.files import qualified
 from screentally.sources.schemas import conform, ddl
 from screentally.workspace import Workspace
@@ -56,7 +56,7 @@ def in_catalog(spark: SparkSession, source: str, tables: Iterable[str]) -> str:
         name = declared.table(table)
         schema = read_as_stored(spark, source, table).schema
         spark.catalog.createTable(name, qualified(spark, _path(source, table)), "parquet", schema)
-        if any(column.isPartition for column in spark.catalog.listColumns(name)):
+        if partition_columns(spark, name):
             spark.catalog.recoverPartitions(name)
     return CATALOG_PREFIX + declared.database
 

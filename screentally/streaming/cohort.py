@@ -17,8 +17,8 @@ from screentally.rules import MAIN_PARTNER, PaymentRule
 from screentally.sources.tables import load
 from screentally.sources.versioned import KeyedTable, VersionedTable
 from screentally.streaming.job import StreamingJob
-from screentally.streaming.state import FirstDays, is_new_group, stamped
-from screentally.workspace import Workspace, materialize, materialize_observed
+from screentally.streaming.state import FirstDays, SeenRows
+from screentally.workspace import Workspace, materialize
 
 
 class ReachStream(StreamingJob):
@@ -85,7 +85,7 @@ class ConversionStream(StreamingJob):
 class EngagementStream(StreamingJob):
     """Keeps the daily engagement report against sign-ins and a cohort that stand still.
 
-    The state lets through each play once and each device once per day, so all figures just add up.
+    Each play is let through once, and each device once per day, so all figures just add up.
     """
 
     name = "live_engagement"
@@ -95,29 +95,22 @@ class EngagementStream(StreamingJob):
     def __init__(self, workspace: Workspace, sign_ins: DataFrame, cohort: DataFrame) -> None:
         super().__init__(workspace)
         self.sign_ins, self.cohort = sign_ins, cohort
+        self.seen = SeenRows(workspace, f"{self.name}_plays", "dt")
         schema = ", ".join(["dt string", *(f"{name} bigint" for name in self.figures)])
         self.days = VersionedTable(workspace, self.name, schema)
 
     def plan(self, plays: DataFrame) -> DataFrame:
-        return (
-            stamped(counted_records(plays, MAIN_PARTNER))
-            .groupingSets([PLAY_KEY, ("dt", "mac")], *PLAY_KEY)
-            .agg(is_new_group().alias("is_new"))
-            .where("is_new")
-        )
+        return counted_records(plays, MAIN_PARTNER).select(*PLAY_KEY)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        is_first_of_day = F.bool_or(F.col("dur").isNull())
-        added, seen = materialize_observed(
-            batch.groupBy("dt", "mac").agg(
-                F.when(is_first_of_day, F.col("mac")).alias("new_viewer"),
-                F.count("dur").alias("vv"),
-                F.sum("dur").alias("dur"),
-            ),
-            self.spark,
-            days=F.collect_set("dt"),
+        # A row without a duration stands for the device's day.
+        new, days = self.seen.add(stack(batch, batch.select("dt", "mac")), number)
+        added = new.groupBy("dt", "mac").agg(
+            F.when(F.bool_or(F.col("dur").isNull()), F.col("mac")).alias("new_viewer"),
+            F.count("dur").alias("vv"),
+            F.sum("dur").alias("dur"),
         )
-        touched = F.col("dt").isin(list(seen["days"]))
+        touched = F.col("dt").isin(days)
         devices = cohort_devices(self.sign_ins.where(touched), self.cohort.where(touched))
         both = stack(self.days.latest(before=number), split_by_cohort(added, devices, "new_viewer"))
         self.days.write(both.groupBy("dt").agg(*(F.sum(n).alias(n) for n in self.figures)), number)

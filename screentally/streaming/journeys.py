@@ -6,16 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screentally.functions.clock import MINUTE, from_micros, to_micros
+from screentally.functions.days import day_text, shift_day
 from screentally.functions.ids import is_present
 from screentally.operators.frames import stack
 from screentally.operators.intervals import merge_intervals
+from screentally.operators.joins import splittable_join
 from screentally.operators.timeline import as_of_join
 from screentally.plans.store.events import app_events, store_events
 from screentally.rules import DOWNLOAD, EXPOSURE
 from screentally.sources.versioned import KeyedTable
 from screentally.streaming.job import StreamingJob
-from screentally.streaming.state import is_new_group, stamped
-from screentally.workspace import Workspace, materialize, materialize_observed
+from screentally.streaming.state import SeenRows
+from screentally.workspace import Workspace
 
 HALF_HOUR = 30 * MINUTE
 
@@ -24,49 +26,36 @@ class DownloadAttributionStream(StreamingJob):
     """Keeps each download with the latest view of that app's page in the half hour before it.
 
     A view may arrive any time after its download, which a watermarked join could not take back.
-    So views are kept in a table, and a batch reconsiders only the devices, apps and days it touches.
+    So events are kept in a table, and a batch reconsiders the devices, apps and days it touches.
     """
 
     name = "live_download_attribution"
     reads = ("client_log",)
-    keys = ("mac", "apk", "day_no", "at")
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        event = "mac string, apk string, day_no int, at bigint, page string"
-        self.views = KeyedTable(workspace, f"{self.name}_views", event, [*self.keys, "page"])
-        self.downloads = KeyedTable(workspace, self.name, f"{event}, viewed_at bigint", self.keys)
+        self.events = SeenRows(workspace, f"{self.name}_events", "dt")
+        schema = "mac string, apk string, at bigint, viewed_at bigint, page string"
+        self.downloads = KeyedTable(workspace, self.name, schema, ["mac", "apk", "at"])
 
     def plan(self, log: DataFrame) -> DataFrame:
-        clock = {"day_no": F.unix_date(F.to_date("event_time")), "at": to_micros("event_time")}
         events = app_events(log.dropna(subset="event_time"), EXPOSURE, DOWNLOAD)
-        return events.withColumns(clock).select(*self.keys, "event_name", "page")
+        return events.select(*_clock(), "mac", "apk", "event_name", "page")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        events, seen = materialize_observed(
-            batch.distinct().sortWithinPartitions("day_no"), self.spark, days=F.collect_set("day_no")
-        )
-        touched = events.select("mac", "apk").distinct()
+        new, days = self.events.add(batch, number)
+        touched = new.select("mac", "apk").distinct()
 
-        def near_batch(*offsets: int) -> Column:
-            return F.col("day_no").isin({day + by for day in seen["days"] for by in offsets})
+        def near_batch(event_name: str, *offsets: int) -> DataFrame:
+            near = {shift_day(day, by) for day in days for by in offsets}
+            events = self.events.of_days(near, number + 1).where(F.col("event_name") == event_name)
+            return splittable_join(events, touched, ["mac", "apk"], "left_semi")
 
-        self.views.upsert(events.where(F.col("event_name") == EXPOSURE), number)
-        views = (
-            self.views.current(number + 1, near_batch(-1, 0, 1), touched)
-            .groupBy("mac", "apk", "at")
-            .agg(F.min("page").alias("page"))
-        )
-        credit = F.struct("viewed_at", "page")
-        stored = self.downloads.current(number, near_batch(0, 1), touched)
-        downloads = (
-            stack(stored.withColumn("was", credit), events.where(F.col("event_name") == DOWNLOAD))
-            .groupBy(*self.keys)
-            .agg(F.max("was").alias("was"))
-        )
+        keys = self.downloads.keys
+        downloads = near_batch(DOWNLOAD, 0, 1).select(*keys).distinct()
+        views = near_batch(EXPOSURE, -1, 0, 1).groupBy(*keys).agg(F.min("page").alias("page"))
         credited = as_of_join(downloads, views, ["mac", "apk"], "at", "viewed_at", HALF_HOUR)
-        changed = credited.where(~credit.eqNullSafe(F.col("was")))
-        self.downloads.upsert(changed.sortWithinPartitions("day_no"), number)
+        self.downloads.upsert(credited, number)
 
     def result(self) -> DataFrame:
         return self.downloads.current().select(
@@ -81,8 +70,8 @@ class DownloadAttributionStream(StreamingJob):
 class StoreVisitStream(StreamingJob):
     """Keeps each device's visits: runs of store events at most half an hour apart.
 
-    The state lets each event through once. New events are merged with the stored visits of their
-    devices rather than with those visits' events, and visits that they swallow are removed.
+    Each event is let through once. New events are merged with the stored visits of their devices
+    rather than with those visits' events, and visits that they swallow are removed.
     """
 
     name = "live_store_visits"
@@ -91,26 +80,23 @@ class StoreVisitStream(StreamingJob):
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
+        self.events = SeenRows(workspace, f"{self.name}_events", "dt")
         figures = ", ".join(f"{name} bigint" for name in ("start", "end", *self.counts))
         self.visits = KeyedTable(workspace, self.name, f"mac string, {figures}", ["mac", "start"])
 
     def plan(self, log: DataFrame) -> DataFrame:
-        return (
-            stamped(store_events(log.where(is_present("mac")).dropna(subset="event_time")))
-            .groupBy("mac", "event_time", "event_name", "apk")
-            .agg(is_new_group().alias("is_new"))
-            .where("is_new")
-            .select(
-                "mac",
-                *(to_micros("event_time").alias(name) for name in ("start", "end")),
-                *(F.lit(1).alias(name) for name in ("event_count", "new_events")),
-                F.col("event_name").eqNullSafe(EXPOSURE).cast("int").alias("exposures"),
-                F.col("event_name").eqNullSafe(DOWNLOAD).cast("int").alias("downloads"),
-            )
-        )
+        events = store_events(log.where(is_present("mac")).dropna(subset="event_time"))
+        return events.select(*_clock(), "mac", "event_name", "apk")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        events = materialize(batch, self.spark)
+        new, _ = self.events.add(batch, number)
+        events = new.select(
+            "mac",
+            *(F.col("at").alias(name) for name in ("start", "end")),
+            *(F.lit(1).alias(name) for name in ("event_count", "new_events")),
+            F.col("event_name").eqNullSafe(EXPOSURE).cast("int").alias("exposures"),
+            F.col("event_name").eqNullSafe(DOWNLOAD).cast("int").alias("downloads"),
+        )
         stored = self.visits.current(before=number, matching=events.select("mac").distinct())
         merged = merge_intervals(
             stack(stored, events), "mac", HALF_HOUR, HALF_HOUR, [*self.counts, "new_events"]
@@ -131,6 +117,11 @@ class StoreVisitStream(StreamingJob):
         )
 
 
+def _clock() -> tuple[Column, Column]:
+    """Give an event's day and instant by the set's clock, which resending does not change."""
+    return day_text("event_time").alias("dt"), to_micros("event_time").alias("at")
+
+
 def run_stream_download_attribution(
     spark: SparkSession, source: str, *, workspace: Workspace | None = None
 ) -> DataFrame:

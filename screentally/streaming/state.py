@@ -1,15 +1,26 @@
-"""Remembering across batches what has been seen, and when first."""
+"""Remembering across batches what has been seen, and when first.
+
+State that is small, or that a watermark expires, lives in Spark's state store. Whole logs that
+must be remembered for good live in tables instead, where a batch reads only the days it touches.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screentally.functions.days import day_text
 from screentally.operators.cumulative import first_days
+from screentally.operators.frames import stack
+from screentally.sources.catalog import read_table, replace_partitions
 from screentally.sources.versioned import KeyedTable
 from screentally.workspace import Workspace
 
+# The hashes of a batch of up to this many rows are broadcast, at 8 bytes each.
+SMALL_BATCH_ROWS = 1_000_000
+
 
 def stamped(stream: DataFrame) -> DataFrame:
     """Mark each row with the time of its batch, for :func:`is_new_group`."""
@@ -25,6 +36,48 @@ def is_new_group() -> Column:
     return F.min("batch_time") == F.max("batch_time")
 
 
+class SeenRows:
+    """A stored set of rows, partitioned by their day and by the batch that brought them."""
+
+    def __init__(self, workspace: Workspace, name: str, day_column: str) -> None:
+        self.spark = workspace.spark
+        self.table = workspace.table(name)
+        self.day_column = day_column
+
+    def add(self, rows: DataFrame, number: int) -> tuple[DataFrame, list[str]]:
+        """Take in batch ``number``; return its rows that no earlier batch had, and their days."""
+        earlier = self._earlier_copies(rows, number).withColumn("_earlier", F.lit(True))
+        new = (
+            stack(earlier, rows)
+            .groupBy(*rows.columns)
+            .agg(F.count("_earlier").alias("_earlier"))
+            .where(F.col("_earlier") == 0)
+            .select(*rows.columns, F.lit(number).alias("batch"))
+        )
+        days = [day for day, _ in replace_partitions(new, self.table, [self.day_column, "batch"])]
+        return self._read(days, F.col("batch") == number), days
+
+    def of_days(self, days: Collection[str], before: int) -> DataFrame:
+        """Return the rows of some days that came ahead of batch ``before``."""
+        return self._read(days, F.col("batch") < before)
+
+    def _earlier_copies(self, rows: DataFrame, number: int) -> DataFrame:
+        """Narrow the stored rows to those that might equal one of ``rows``."""
+        if not self.spark.catalog.tableExists(self.table):
+            return rows.limit(0)
+        size, days = rows.agg(F.count(F.lit(1)), F.collect_set(self.day_column)).first()
+        stored = self.of_days(days, before=number)
+        if size > SMALL_BATCH_ROWS:
+            return stored
+        row_hash = F.xxhash64(*rows.columns)
+        hashes = F.broadcast(rows.select(row_hash.alias("_hash")))
+        return stored.join(hashes, row_hash == F.col("_hash"), "left_semi")
+
+    def _read(self, days: Collection[str], batches: Column) -> DataFrame:
+        wanted = F.col(self.day_column).isin(list(days)) & batches
+        return read_table(self.spark, self.table).where(wanted).drop("batch")
+
+
 class FirstDays:
     """A stored table of each key's earliest day, which a late row can move back."""
 
