@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from screentally.workspace import Workspace
-from tests.support import start_session
+from tests.odd_tables import OddTables
+from tests.support import start_session, write_source
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +27,21 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_source(data_dir: Path) -> str:
+    return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_source(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_source(tmp_path_factory.mktemp("odd"), OddTables(seed=1).all())
+
+
+@pytest.fixture(scope="session")
+def empty_source(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_source(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def workspace(spark: SparkSession) -> Workspace:
     return Workspace.fresh(spark)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -15,21 +16,28 @@ from pyspark.sql.types import StructType
 
 from screentally.sources.schemas import SCHEMAS, ddl
 
+# The tests run thousands of tiny queries, for which the JVM's optimising compiler is wasted.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 def start_session(scratch: Path) -> SparkSession:
     """Start a local session that writes only below ``scratch``.
 
-    Its zone has daylight saving, so that any dependence of clock times on the zone shows.
+    Its zone has daylight saving, so that any dependence of clock times on the zone shows, and a
+    task that fails is tried again, as on a cluster.
     """
+    java_options = f"-Dderby.system.home={scratch} {_QUICK_START}"
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
+        .config("spark.checkpoint.dir", str(scratch / "shared"))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}")
+        .config("spark.driver.extraJavaOptions", java_options)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -48,6 +56,14 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return spark.createDataFrame(arrow_table(schema, rows), StructType.fromDDL(schema))
 
 
+def write_source(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
+    """Write all source tables to a folder, with no rows in those that are not given."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for table in SCHEMAS:
+        pq.write_table(arrow_table(ddl(table), tables.get(table, ())), folder / f"{table}.parquet")
+    return str(folder)
+
+
 def at(text: str) -> datetime:
     """Read a clock time such as ``2020-01-01 20:15``."""
     return datetime.fromisoformat(text)
@@ -56,6 +72,8 @@ def at(text: str) -> datetime:
 def duck(folder: Path | str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the source tables in ``folder``."""
     with duckdb.connect() as connection:
+        # Spark applies Unicode's full case mapping, in which one letter can become two.
+        connection.execute("CREATE MACRO upper(value) AS ucase(replace(value, 'ß', 'ss'))")
         for table in SCHEMAS:
             path = Path(folder) / f"{table}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
@@ -77,9 +95,10 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     assert len(found) == len(wanted), (found[len(wanted) :][:5], wanted[len(found) :][:5])
 
 
-def assert_matches_sql(actual: DataFrame, folder: Path | str, sql: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, folder: Path | str, sql: str) -> None:
     """Compare a result with DuckDB's in column names, column types and rows."""
-    found, wanted = actual.toArrow(), duck(folder, sql)
+    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    wanted = duck(folder, sql)
     assert found.schema.names == wanted.schema.names
     assert found.schema.types == wanted.schema.types
     assert_rows(tuples(found), tuples(wanted))
