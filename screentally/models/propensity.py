@@ -23,7 +23,7 @@ NEVER = 100_000
 def conversion_propensity(
     cohort: DataFrame, payments: DataFrame, cutoff: str, model_folder: str
 ) -> DataFrame:
-    """Score the members of the 30 days through ``cutoff``; ``paid`` says what they went on to do."""
+    """Score the members of the 30 days through ``cutoff``; ``paid`` says what they then did."""
 
     def ages(dates: str) -> Column:
         days_back = F.transform(dates, lambda day: F.datediff("origin", day))
@@ -42,7 +42,9 @@ def conversion_propensity(
         "pay_days": count_within("bought", NEVER),
         "days_since_payment": F.coalesce(F.array_min("bought"), F.lit(NEVER)),
     }
-    pays_soon = F.exists("pay_dates", lambda day: F.datediff(day, "origin").between(1, HORIZON_DAYS))
+    pays_soon = F.exists(
+        "pay_dates", lambda day: F.datediff(day, "origin").between(1, HORIZON_DAYS)
+    )
     examples = (
         day_sets(known_members(cohort).where(F.col("dt") <= cutoff), ["open_id"], "dt", "days")
         .join(day_sets(payments, ["open_id"], "pay_date", "pay_dates"), "open_id", "left")

@@ -26,12 +26,14 @@ NEIGHBOURS = 20
 POPULARITY_WEIGHT = 0.01
 
 
-def game_recommendations(log: DataFrame, games: DataFrame, cutoff: str, count: int = 10) -> DataFrame:
+def game_recommendations(
+    log: DataFrame, games: DataFrame, cutoff: str, count: int = 10
+) -> DataFrame:
     """Recommend, from the log through ``cutoff``, games that others use and a device does not."""
     uses = app_events(log_through(log, cutoff), DOWNLOAD, INSTALL, APP_START).select("mac", "apk")
     history = materialize(dimension_join(uses.distinct(), games, ["apk"], "left_semi"))
 
-    # A device asks for offers by each of its games, and by enough popularity ranks to fill its list.
+    # A device asks for offers by each of its games and by enough popularity ranks to fill its list.
     by_game = F.transform("used", lambda game: _cue(game, F.lit(0)))
     ranks = F.sequence(F.lit(1), F.size("used") + count)
     by_rank = F.transform(ranks, lambda rank: _cue(F.lit(""), rank))

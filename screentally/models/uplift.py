@@ -48,7 +48,9 @@ def cohort_payment_uplift(
     weight in the overall one.
     """
     observed = joining.widen(after=OUTCOME_DAYS - 1)
-    orders = payments.groupBy("open_id", "pay_date").agg(F.count_distinct("order_id").alias("orders"))
+    orders = payments.groupBy("open_id", "pay_date").agg(
+        F.count_distinct("order_id").alias("orders")
+    )
     accounts = materialize(
         _stratified_accounts(sign_ins, plays, orders, baseline)
         .join(first_days(known_members(cohort), "open_id", "dt"), "open_id", "left")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from screentally.functions.clock import floor_to
+from screentally.functions.numbers import sum_or_zero
 
 
 def merge_intervals(
@@ -45,50 +46,53 @@ def merge_intervals(
     )
 
 
-def peak_concurrency(intervals: DataFrame, key: str, period: int) -> DataFrame:
+def peak_concurrency(intervals: DataFrame, key: str, period: int, slot: int) -> DataFrame:
     """Return ``started`` and ``peak`` for each key and ``period`` in which an interval runs.
 
     Intervals include their start and exclude their end. The level is a running sum of +1 and -1,
-    taken in two steps so that no key is sorted whole: within each period, and then across one
-    summary row per period.
+    taken in two steps so that not even a key's busiest period is sorted whole: within each short
+    ``slot``, and then across one summary row per slot.
     """
+    if period % slot:
+        raise ValueError("a period must consist of whole slots")
+    across = Window.partitionBy(key).orderBy("slot")
+    own_period = floor_to(F.col("slot"), period)
+    closing, is_own = F.col("closing"), F.col("period") == own_period
+    # A slot's closing level lasts until just before the next change, perhaps in a later period.
+    lasts_until = F.coalesce(F.when(closing > 0, F.lead("first").over(across) - 1), "slot")
+    periods = F.sequence(own_period, floor_to(F.col("until"), period), F.lit(period))
+    highest = F.when(is_own, closing - F.col("change") + F.col("rise")).otherwise(closing)
+    return (
+        _slot_summaries(intervals, key, slot)
+        .withColumn("closing", F.sum("change").over(across))
+        .withColumn("until", lasts_until)
+        .withColumn("period", F.explode(periods))
+        .groupBy(key, "period")
+        .agg(
+            sum_or_zero(F.when(is_own, F.col("started"))).alias("started"),
+            F.max(highest).alias("peak"),
+        )
+        .where(F.col("peak") > 0)
+    )
+
+
+def _slot_summaries(intervals: DataFrame, key: str, slot: int) -> DataFrame:
+    """Give each slot its ``first`` change of level, its net ``change`` and its largest ``rise``."""
     start, end = (
         F.struct(F.col(column).alias("at"), F.lit(change).alias("change"))
         for column, change in (("start", 1), ("end", -1))
     )
-    instants = (
+    return (
         intervals.select(key, F.inline(F.array(start, end)))
         .groupBy(key, "at")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("started"))
-        .withColumn("period", floor_to(F.col("at"), period))
-    )
-    within = Window.partitionBy(key, "period").orderBy("at")
-    begins_unchanged = F.min("at") > F.col("period")
-    periods = (
-        instants.withColumn("rise", F.sum("change").over(within))
-        .groupBy(key, "period")
+        .withColumn("slot", floor_to(F.col("at"), slot))
+        .withColumn("rise", F.sum("change").over(Window.partitionBy(key, "slot").orderBy("at")))
+        .groupBy(key, "slot")
         .agg(
+            F.min("at").alias("first"),
             F.sum("started").alias("started"),
             F.sum("change").alias("change"),
-            F.greatest(F.max("rise"), F.when(begins_unchanged, 0)).alias("rise"),
-        )
-    )
-
-    across = Window.partitionBy(key).orderBy("period")
-    closing = F.col("closing")
-    last_quiet = F.when(closing > 0, F.lead("period").over(across) - period)
-    has_changes = F.col("each") == F.col("period")
-    return (
-        periods.withColumn("closing", F.sum("change").over(across))
-        .withColumn("last", F.coalesce(last_quiet, "period"))
-        .withColumn("each", F.explode(F.sequence("period", "last", F.lit(period))))
-        .select(
-            key,
-            F.col("each").alias("period"),
-            F.when(has_changes, F.col("started")).otherwise(0).alias("started"),
-            F.when(has_changes, closing - F.col("change") + F.col("rise"))
-            .otherwise(closing)
-            .alias("peak"),
+            F.max("rise").alias("rise"),
         )
-        .where(F.col("peak") > 0)
     )

@@ -48,7 +48,8 @@ def with_quantile_scores(rows: DataFrame, merits: Mapping[str, Column], levels:
         return F.array_max(passed["level"])
 
     scores = {name: score(measure, value) for measure, (name, value) in enumerate(values.items())}
-    return rows.withColumn("_thresholds", thresholds.scalar()).withColumns(scores).drop("_thresholds")
+    scored = rows.withColumn("_thresholds", thresholds.scalar()).withColumns(scores)
+    return scored.drop("_thresholds")
 
 
 def _with_lower_counts(histogram: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from screentally.operators.ranking import top_per_group
 from screentally.workspace import materialize
 
 NARROW_ITEMS = 32
+CLASSES_PER_SHARD = 128
 
 
 def jaccard(shared: Column, size: Column, other_size: Column) -> Column:
@@ -86,10 +87,21 @@ def _narrow_pairs(memberships: DataFrame) -> DataFrame:
 
 
 def _class_overlaps(memberships: DataFrame, items: DataFrame) -> DataFrame:
-    """Count, as ``wide``, the wide members that each two classes have in common."""
-    classes = splittable_join(memberships, items, ["item"]).select("member", "class").distinct()
+    """Count, as ``wide``, the wide members that each two classes have in common.
+
+    A member's classes are dealt out in shards, so that the widest one does not fall to one task.
+    """
+    shards = F.ceil(F.col("breadth") / CLASSES_PER_SHARD)
+    held = splittable_join(memberships, items, ["item"])
+    classes = held.select("member", "breadth", "class").distinct()
+    dealt = classes.select("member", "class", F.pmod(F.xxhash64("class"), shards).alias("shard"))
+    copied = classes.select(
+        "member",
+        F.col("class").alias("other_class"),
+        F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"),
+    )
     return (
-        classes.join(classes.toDF("member", "other_class"), "member")
+        dealt.join(copied, ["member", "shard"])
         .groupBy("class", "other_class")
         .agg(F.count("member").alias("wide"))
     )

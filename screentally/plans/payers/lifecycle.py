@@ -39,7 +39,7 @@ def payer_lifetime_value(lines: DataFrame, last_day: str) -> DataFrame:
 
 
 def payer_growth_accounting(lines: DataFrame, days: DayRange) -> DataFrame:
-    """Explain the buyers of each month that ``days`` touches as new, retained, returned or lapsed."""
+    """Count new, retained, returned and lapsed payers in each month that ``days`` touches."""
     month = F.col("month")
 
     def also_bought(months_later: int) -> Column:

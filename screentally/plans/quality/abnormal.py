@@ -7,15 +7,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from screentally import defaults
 from screentally.functions.clock import HOUR, floor_to, to_micros
+from screentally.functions.days import DayRange
 from screentally.functions.ids import is_present
 from screentally.operators.frames import stack
 from screentally.operators.joins import dimension_join
 from screentally.plans.identity.devices import canonical_id
 from screentally.plans.store.events import store_events
+from screentally.plans.viewing.engagement import cohort_engagement
 from screentally.plans.viewing.plays import counted_records
 from screentally.rules import ANY_PARTNER
 from screentally.sources.tables import load
+from screentally.workspace import materialize
 
 _SECONDS_PER_DAY = 86400
 
@@ -68,7 +72,7 @@ def abnormal_devices(
 
 def without_abnormal(rows: DataFrame, devices: DataFrame) -> DataFrame:
     """Drop the rows whose ``mac``, in any case, :func:`abnormal_devices` has flagged."""
-    flagged = devices.where("abnormal").select(F.col("mac").alias("_mac"))
+    flagged = materialize(devices.where("abnormal").select(F.col("mac").alias("_mac")))
     keyed = rows.withColumn("_mac", F.upper("mac"))
     return dimension_join(keyed, flagged, ["_mac"], "left_anti").drop("_mac")
 
@@ -115,3 +119,13 @@ def run_abnormal_devices(spark: SparkSession, source: str) -> DataFrame:
     return abnormal_devices(
         *(load(spark, source, table) for table in ("plays", "device_accounts", "client_log"))
     )
+
+
+def run_engagement_without_abnormal(
+    spark: SparkSession, source: str, *, days: DayRange = defaults.ENGAGEMENT_DAYS
+) -> DataFrame:
+    """Report daily engagement without the plays of devices that look automated or cloned."""
+    tables = ("plays", "device_accounts", "client_log", "cohort_days")
+    plays, sign_ins, log, cohort = (load(spark, source, table) for table in tables)
+    believable = without_abnormal(plays, abnormal_devices(plays, sign_ins, log))
+    return cohort_engagement(believable, sign_ins, cohort, days)

@@ -1,4 +1,4 @@
-"""Checks on the sources themselves: missing days, and ids lost to spelling."""
+"""Checks on the sources themselves: missing days, late uploads, and ids lost to spelling."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from screentally import defaults
 from screentally.functions.days import DayRange, compact_day, day_text, from_compact
 from screentally.functions.ids import clean_id, is_present
-from screentally.functions.numbers import sum_or_zero
+from screentally.functions.numbers import share, sum_or_zero
 from screentally.operators.frames import stack
 from screentally.operators.spine import date_spine
 from screentally.sources.tables import load
@@ -29,8 +29,9 @@ def source_day_coverage(tables: Mapping[str, DataFrame], days: DayRange) -> Data
     """Say for every named daily source and day whether it is missing, has no ids, or is fine."""
     parts = []
     for name, rows in tables.items():
-        part = stack(_daily_counts(rows, *DAILY_SOURCES[name], days), date_spine(rows.sparkSession, days))
-        parts.append(part.withColumn("source", F.lit(name)))
+        counts = _daily_counts(rows, *DAILY_SOURCES[name], days)
+        calendar = date_spine(rows.sparkSession, days)
+        parts.append(stack(counts, calendar).withColumn("source", F.lit(name)))
     row_count = F.col("row_count")
     status = F.when(row_count == 0, "missing").when(row_count == F.col("blank_ids"), "no_ids")
     return (
@@ -73,6 +74,34 @@ def id_spelling_audit(links: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataF
     )
 
 
+def upload_delays(plays: DataFrame, log: DataFrame, max_days: int = 30) -> DataFrame:
+    """Count each source's rows by the days from the set's clock time to their arrival.
+
+    ``complete_share`` is the share that has arrived after that many days. Rows without a time, or
+    with one that is after their arrival or more than ``max_days`` before it, are put down to a
+    wrong clock: they have a null ``delay_days`` and no part in the shares.
+    """
+    delays = {
+        "plays": (plays, F.datediff("partition_day", "start_time")),
+        "client_log": (log, F.datediff(from_compact("log_day"), "event_time")),
+    }
+    rows = stack(
+        *(
+            table.select(F.lit(name).alias("source"), delay.alias("delay"))
+            for name, (table, delay) in delays.items()
+        )
+    )
+    believable = F.when(F.col("delay").between(0, max_days), F.col("delay"))
+    timed_rows = F.sum(F.when(F.col("delay_days").isNotNull(), F.col("row_count")))
+    source = Window.partitionBy("source")
+    arrived = timed_rows.over(source.orderBy(F.asc_nulls_first("delay_days")))
+    return (
+        rows.groupBy("source", believable.alias("delay_days"))
+        .agg(F.count("source").alias("row_count"))
+        .withColumn("complete_share", share(arrived, timed_rows.over(source)))
+    )
+
+
 def _daily_counts(rows: DataFrame, day_column: str, id_column: str, days: DayRange) -> DataFrame:
     day, in_range = F.col(day_column), days.covers(day_column)
     if day_column == "log_day":
@@ -97,6 +126,11 @@ def run_source_day_coverage(
     return source_day_coverage(tables, days)
 
 
+def run_upload_delays(spark: SparkSession, source: str) -> DataFrame:
+    """Measure how late plays and events arrive, to tell when a day's figures are final."""
+    return upload_delays(load(spark, source, "plays"), load(spark, source, "client_log"))
+
+
 def run_id_spelling_audit(spark: SparkSession, source: str) -> DataFrame:
     """Measure how many ids the reports fail to match only because of case, spaces or colons."""
 

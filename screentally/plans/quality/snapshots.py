@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screentally import defaults
-from screentally.functions.days import compact_day
-from screentally.functions.numbers import sum_money
+from screentally.functions.days import compact_day, day_text
+from screentally.functions.numbers import MONEY, sum_money, sum_or_zero
+from screentally.operators.frames import stack
+from screentally.plans.payers.lines import paid_lines
 from screentally.sources.schemas import SCHEMAS
 from screentally.sources.tables import load
 from screentally.sources.versioned import VersionedTable
@@ -85,9 +87,35 @@ def vip_snapshot_diff(orders: DataFrame, old: str, new: str) -> DataFrame:
         *(F.sum(lines_in(side)).alias(f"{side}_lines") for side in snapshots),
         *(sum_money(amount).alias(name) for name, amount in amounts.items()),
     )
-    kind = F.when(lines_in("old") == 0, "added").when(lines_in("new") == 0, "removed")
-    return per_order.where("differs").select(
-        "order_no", kind.otherwise("changed").alias("change_kind"), *map(lines_in, snapshots), *amounts
+    one_sided = F.when(lines_in("old") == 0, "added").when(lines_in("new") == 0, "removed")
+    kind = one_sided.otherwise("changed").alias("change_kind")
+    return per_order.where("differs").select("order_no", kind, *map(lines_in, snapshots), *amounts)
+
+
+def revenue_restatement(orders: DataFrame, old: str, new: str) -> DataFrame:
+    """Show, for each pay date through snapshot ``old``, how snapshot ``new`` moves its revenue.
+
+    The move is split into money of orders that were ``added`` to the day, ``removed`` from it,
+    and ``repriced`` within it, which together lead from the old amount to the new.
+    """
+    old_amount, new_amount = F.col("old_amount"), F.col("new_amount")
+    lines = stack(
+        paid_lines(orders, old).withColumnRenamed("price", "old_amount"),
+        paid_lines(orders, new).withColumnRenamed("price", "new_amount"),
+    )
+    figures = {
+        "old_amount": old_amount,
+        "added": F.when(old_amount.isNull(), new_amount),
+        "removed": F.when(new_amount.isNull(), old_amount),
+        "repriced": new_amount - old_amount,
+        "new_amount": new_amount,
+    }
+    return (
+        lines.where(F.col("pay_date") <= old)
+        .groupBy("pay_date", "order_no")
+        .agg(*(sum_money(name).alias(name) for name in ("old_amount", "new_amount")))
+        .groupBy(day_text("pay_date").alias("dt"))
+        .agg(*(sum_or_zero(amount).cast(MONEY).alias(name) for name, amount in figures.items()))
     )
 
 
@@ -111,3 +139,14 @@ def run_vip_snapshot_diff(
 ) -> DataFrame:
     """List the subscription orders added, removed or changed, to explain restated revenue."""
     return vip_snapshot_diff(load(spark, source, "vip_orders"), earlier_snapshot, snapshot)
+
+
+def run_revenue_restatement(
+    spark: SparkSession,
+    source: str,
+    *,
+    snapshot: str = defaults.SUBSCRIPTION_SNAPSHOT,
+    earlier_snapshot: str = defaults.EARLIER_SUBSCRIPTION_SNAPSHOT,
+) -> DataFrame:
+    """Show which days' revenue a newer snapshot moves, to decide how far back to restate."""
+    return revenue_restatement(load(spark, source, "vip_orders"), earlier_snapshot, snapshot)

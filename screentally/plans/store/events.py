@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screentally.functions.days import compact_day, day_text, from_compact
+from screentally.functions.days import DayRange, compact_day, day_text, from_compact
 from screentally.functions.ids import is_present
 from screentally.rules import STORE_PRODUCT
 from screentally.sources.catalog import replace_table
@@ -18,6 +18,11 @@ def log_of_day(log: DataFrame, day: str) -> DataFrame:
     return log.where(F.col("log_day") == compact_day(day))
 
 
+def log_within(log: DataFrame, days: DayRange) -> DataFrame:
+    """Keep the log rows that arrived on one of ``days``."""
+    return log.where(F.col("log_day").between(compact_day(days.start), compact_day(days.end)))
+
+
 def log_through(log: DataFrame, day: str) -> DataFrame:
     """Keep the log rows that had arrived by the end of a ``yyyy-MM-dd`` day."""
     return log.where(F.col("log_day") <= compact_day(day))
@@ -68,4 +73,5 @@ def run_client_log_flatten(
 ) -> DataFrame:
     """Store the app store's log as a flat table by day, without resent events."""
     events = client_log_flatten(load(spark, source, "client_log"))
-    return replace_table(events, (workspace or Workspace.fresh(spark)).table(table), day_column="dt")
+    target = (workspace or Workspace.fresh(spark)).table(table)
+    return replace_table(events, target, day_column="dt")

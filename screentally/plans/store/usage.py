@@ -37,7 +37,7 @@ def app_download_install_start(log: DataFrame) -> DataFrame:
 
 
 def app_active_devices(log: DataFrame, last_day: str) -> DataFrame:
-    """Report accumulated, new and active devices from each app's first start through ``last_day``."""
+    """Count accumulated, new and active devices from each app's first start to ``last_day``."""
     in_order = Window.partitionBy("apk").orderBy("day")
     before_next = F.coalesce(F.date_sub(F.lead("day").over(in_order), 1), day_literal(last_day))
     active_days = (
@@ -71,6 +71,9 @@ def app_new_device_retention(log: DataFrame) -> DataFrame:
     def nth_day(number: int) -> Column:
         return F.date_add("first", number - 1)
 
+    def came_back(number: int) -> Column:
+        return F.count_if(F.array_contains("days", nth_day(number)))
+
     def known_share(number: int) -> Column:
         return F.when(nth_day(number) <= F.col("latest"), share(f"back_{number}", "new_devices"))
 
@@ -80,7 +83,7 @@ def app_new_device_retention(log: DataFrame) -> DataFrame:
         .groupBy("first", "apk")
         .agg(
             F.count("mac").alias("new_devices"),
-            *(F.count_if(F.array_contains("days", nth_day(n))).alias(f"back_{n}") for n in day_numbers),
+            *(came_back(number).alias(f"back_{number}") for number in day_numbers),
         )
         .withColumn("latest", log.agg(from_compact(F.max("log_day"))).scalar())
         .select(

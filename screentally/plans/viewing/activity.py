@@ -1,4 +1,4 @@
-"""Viewing over stretches of the calendar: fixed periods, trailing windows, days around a payment."""
+"""Viewing over stretches of time: fixed periods, trailing windows, days around a payment."""
 
 from __future__ import annotations
 
@@ -29,18 +29,19 @@ def viewing_by_period(
     if not 1 <= period_days <= MAX_PERIOD_DAYS:
         raise ValueError(f"a period must have 1 to {MAX_PERIOD_DAYS} days")
     day_in_period = F.datediff("dt", day_literal(days.start)) % period_days
+    day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), day_in_period)
     per_device = (
         dedup_plays(plays.where(days.widen(after=period_days - 1).covers("partition_day")), rule)
         .groupBy(F.date_sub("dt", day_in_period).alias("first"), "mac")
         .agg(
-            F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), day_in_period)).alias("on"),
+            F.bit_or(day_bit).alias("on"),
             F.count("dur").alias("vv"),
             F.sum("dur").alias("dur"),
         )
     )
-    periods = date_spine(plays.sparkSession, days, period_days)
+    starts = date_spine(plays.sparkSession, days, period_days)
     return (
-        stack(per_device.where(days.covers("first")), periods.select(F.to_date("dt").alias("first")))
+        stack(per_device.where(days.covers("first")), starts.select(F.to_date("dt").alias("first")))
         .groupBy("first")
         .agg(
             day_text("first").alias("period_start"),

@@ -2,16 +2,29 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from screentally import defaults
 from screentally.functions.days import DayRange
-from screentally.plans.viewing.engagement import ENGAGEMENT_NEEDS, cohort_engagement
-from screentally.sources.catalog import append_rows, read_table, replace_days
+from screentally.plans.viewing.engagement import (
+    ENGAGEMENT_NEEDS,
+    FIGURES,
+    REPORT_SCHEMA,
+    cohort_engagement,
+)
+from screentally.session import concurrently
+from screentally.sources.catalog import append_rows, create_table, read_table, replace_days
 from screentally.sources.tables import load_from_catalog
 from screentally.workspace import Workspace
 
+# While one chunk is being committed, the next ones keep the executors busy.
+CHUNKS_AT_ONCE = 4
+
+_ORIGIN = {"chunk_start": "string", "run_no": "int"}
+
 
 class EngagementBackfill:
     """Fills the engagement table a chunk of days at a time.
@@ -32,6 +45,10 @@ class EngagementBackfill:
         self.inputs = (plays, sign_ins, cohort)
         self.table = workspace.table(name)
         self.progress_table = workspace.table(f"{name}_progress")
+        self._one_append_at_a_time = threading.Lock()
+        origin = ", ".join(f"{column} {kind}" for column, kind in _ORIGIN.items())
+        create_table(self.spark, self.table, f"{REPORT_SCHEMA}, {origin}", partition_by=["dt"])
+        create_table(self.spark, self.progress_table, f"{origin}, chunk_end string")
 
     def run(
         self, days: DayRange, chunk_days: int = 10, max_chunks: int | None = None
@@ -41,17 +58,17 @@ class EngagementBackfill:
         finished = {DayRange(row.chunk_start, row.chunk_end) for row in progress}
         run_no = max((row.run_no for row in progress), default=0) + 1
         pending = [chunk for chunk in days.chunks(chunk_days) if chunk not in finished][:max_chunks]
-        for chunk in pending:
+
+        def fill(chunk: DayRange) -> None:
             replace_days(self._rows(chunk, run_no), self.table, chunk.each())
             self._mark_finished(chunk, run_no)
+
+        concurrently(self.spark, fill, pending, at_once=CHUNKS_AT_ONCE)
         return pending
 
-    def result(self) -> DataFrame:
-        """Return the stored days, each with the chunk and the run that wrote it."""
-        layout = self._rows(DayRange.single(defaults.LATEST_DAY), 0)
-        if not self.spark.catalog.tableExists(self.table):
-            return layout.limit(0)
-        return read_table(self.spark, self.table).select(*layout.columns)
+    def result(self, days: DayRange) -> DataFrame:
+        """Return the stored rows of ``days``, each with the chunk and the run that wrote it."""
+        return read_table(self.spark, self.table, days).select("dt", *FIGURES, *_ORIGIN)
 
     def _rows(self, chunk: DayRange, run_no: int) -> DataFrame:
         origin = {"chunk_start": F.lit(chunk.start), "run_no": F.lit(run_no)}
@@ -59,8 +76,6 @@ class EngagementBackfill:
 
     def _progress(self) -> list[Row]:
         """Fetch the progress table, which has one row per finished chunk."""
-        if not self.spark.catalog.tableExists(self.progress_table):
-            return []
         return read_table(self.spark, self.progress_table).collect()
 
     def _mark_finished(self, chunk: DayRange, run_no: int) -> None:
@@ -68,7 +83,8 @@ class EngagementBackfill:
             "SELECT :first AS chunk_start, :last AS chunk_end, :run_no AS run_no",
             {"first": chunk.start, "last": chunk.end, "run_no": run_no},
         )
-        append_rows(entry, self.progress_table)
+        with self._one_append_at_a_time:
+            append_rows(entry, self.progress_table)
 
 
 def run_engagement_backfill_restart(
@@ -80,10 +96,13 @@ def run_engagement_backfill_restart(
     workspace: Workspace | None = None,
     table: str = "engagement_backfill",
 ) -> DataFrame:
-    """Backfill engagement in ten-day chunks, in a short first run and a second that resumes it."""
+    """Backfill engagement in ten-day chunks, in a short first run and a second that resumes it.
+
+    A third run, as a scheduler would start it the next day, finds nothing left to do.
+    """
     workspace = workspace or Workspace.fresh(spark)
     inputs = load_from_catalog(spark, source, ENGAGEMENT_NEEDS)
-    EngagementBackfill(workspace, *inputs, table).run(days, max_chunks=first_run_chunks)
-    resumed = EngagementBackfill(workspace, *inputs, table)
-    resumed.run(days)
-    return resumed.result()
+    for max_chunks in (first_run_chunks, None, None):
+        backfill = EngagementBackfill(workspace, *inputs, table)
+        backfill.run(days, max_chunks=max_chunks)
+    return backfill.result(days)

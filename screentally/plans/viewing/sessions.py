@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screentally.functions.clock import HOUR, SECOND, from_micros, to_micros
+from screentally.functions.clock import HOUR, MINUTE, SECOND, from_micros, to_micros
 from screentally.functions.ids import is_present
 from screentally.functions.numbers import whole_quotient
 from screentally.operators.intervals import merge_intervals, peak_concurrency
@@ -44,7 +44,8 @@ def viewing_sessions(plays: DataFrame, gap_seconds: int = 1800) -> DataFrame:
 
 def peak_concurrent_plays(plays: DataFrame) -> DataFrame:
     """Return the plays started, and the most running at once, per partner and clock hour."""
-    peaks = peak_concurrency(_as_intervals(_timed(plays, "partner", "mac")), "partner", HOUR)
+    intervals = _as_intervals(_timed(plays, "partner", "mac"))
+    peaks = peak_concurrency(intervals, "partner", period=HOUR, slot=MINUTE)
     return peaks.select("partner", from_micros("period").alias("hour_start"), "started", "peak")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -14,7 +15,10 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_SETTINGS_LOCK = threading.RLock()
+# For each session and setting: how many blocks are using it, and its value before the first.
+_users: Counter[tuple[SparkSession, str]] = Counter()
+_earlier: dict[tuple[SparkSession, str], str | None] = {}
+_lock = threading.Lock()
 
 
 def build_session(app_name: str, *, hive: bool = False) -> SparkSession:
@@ -33,26 +37,39 @@ def is_local(spark: SparkSession) -> bool:
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a ``with`` block and put the earlier values back after it.
 
-    Settings belong to the whole session, so blocks of different threads take turns.
+    Settings belong to the whole session. Blocks of different threads may overlap as long as they
+    agree on the values; a setting goes back when the last block that uses it ends.
     """
-    with _SETTINGS_LOCK:
-        earlier = {key: spark.conf.get(key, None) for key in values}
-        try:
+    try:
+        with _lock:
+            for key in values:
+                _earlier.setdefault((spark, key), spark.conf.get(key, None))
+                _users[spark, key] += 1
             for key, value in values.items():
                 spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in earlier.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
+        yield
+    finally:
+        with _lock:
+            for key in values:
+                _release(spark, key)
 
 
 def concurrently(
-    spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:
     """Run independent steps side by side, under the caller's job group, and return the results."""
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
         return [future.result() for future in running]
+
+
+def _release(spark: SparkSession, key: str) -> None:
+    _users[spark, key] -= 1
+    if _users[spark, key]:
+        return
+    del _users[spark, key]
+    value = _earlier.pop((spark, key))
+    if value is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, value)

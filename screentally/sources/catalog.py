@@ -1,7 +1,8 @@
 """Catalog tables as source and sink.
 
-Every writer creates a missing table as Snappy-compressed Parquet, matches columns to an existing
-table by name, and returns the stored table in the column order of the rows it was given.
+Every writer creates a missing table as Parquet, matches columns to an existing table by name,
+compresses with Snappy unless the table names a codec of its own, and returns the stored table in
+the column order of the rows it was given.
 """
 
 from __future__ import annotations
@@ -19,7 +20,11 @@ from screentally.session import settings
 
 # Writing is paid for per file, so small partitions are still spread over all cores.
 PARALLEL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
-_ONLY_WRITTEN_PARTITIONS = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
+_ONLY_WRITTEN_PARTITIONS = {
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "hive.exec.dynamic.partition.mode": "nonstrict",
+}
+_SNAPPY = {f"spark.sql.{kind}.compression.codec": "snappy" for kind in ("parquet", "orc")}
 
 
 def read_table(
@@ -35,18 +40,30 @@ def read_table(
     return rows if days is None else rows.where(days.covers(day_column))
 
 
+def create_table(
+    spark: SparkSession, name: str, schema: str, partition_by: Sequence[str] = ()
+) -> None:
+    """Create an empty table of Snappy-compressed Parquet unless one of that name exists."""
+    partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({schema}) "
+        f"USING parquet OPTIONS (compression 'snappy') {partitioning}"
+    )
+
+
 def append_rows(rows: DataFrame, name: str) -> DataFrame:
     """Add rows to a table. Running it twice stores them twice; see :func:`replace_days`."""
-    _in_table_order(rows, name).write.insertInto(name)
+    _insert(_in_table_order(rows, name), name, overwrite=False)
     return _stored(rows, name)
 
 
 def replace_table(rows: DataFrame, name: str, day_column: str | None = None) -> DataFrame:
     """Make ``rows`` the whole content of a table, partitioned by ``day_column`` if one is given."""
     if day_column is not None:
-        stored_days = [values[day_column] for values in partitions(rows.sparkSession, name)]
-        return replace_days(rows, name, stored_days, day_column)
-    _in_table_order(rows, name).write.insertInto(name, overwrite=True)
+        return replace_days(rows, name, _stored_days(rows, name, day_column), day_column)
+    ordered = _in_table_order(rows, name)
+    _require_partitioning(rows.sparkSession, name, [])
+    _insert(ordered, name, overwrite=True)
     return _stored(rows, name)
 
 
@@ -59,27 +76,24 @@ def replace_days(
     old days remain readable until the new ones are fully computed.
     """
     spark = rows.sparkSession
-    stored_days = {values.get(day_column) for values in partitions(spark, name)}
-    written_days = {day for (day,) in replace_partitions(rows, name, [day_column])}
+    stored_days = _stored_days(rows, name, day_column)
+    written_days = {str(day) for (day,) in replace_partitions(rows, name, [day_column])}
     for day in sorted(stored_days.intersection(days) - written_days):
         spark.sql(f"ALTER TABLE {name} DROP PARTITION ({day_column} = :day)", {"day": day})
     return _stored(rows, name)
 
 
 def replace_partitions(rows: DataFrame, name: str, columns: Sequence[str]) -> list[Row]:
-    """Replace the partitions that occur in ``rows``, and return their values as text.
+    """Replace the partitions that occur in ``rows``, and return their values.
 
     Rows are rebalanced first, so a small partition becomes one file and a large one is split.
     """
-    spark = rows.sparkSession
-    ordered = _in_table_order(rows, name, columns)
-    if partition_columns(spark, name) != list(columns):
-        raise SchemaError(f"{name} is not partitioned by {', '.join(columns)}")
+    ordered = _in_table_order(rows, name, columns).hint("rebalance", *columns)
+    _require_partitioning(rows.sparkSession, name, columns)
     written = Observation()
-    values = F.struct(*(F.col(column).cast("string").alias(column) for column in columns))
-    observed = ordered.hint("rebalance", *columns).observe(written, F.collect_set(values).alias("all"))
-    with settings(spark, _ONLY_WRITTEN_PARTITIONS | PARALLEL_WRITES):
-        observed.write.insertInto(name, overwrite=True)
+    observed = ordered.observe(written, F.collect_set(F.struct(*columns)).alias("all"))
+    with settings(rows.sparkSession, PARALLEL_WRITES):
+        _insert(observed, name, overwrite=True)
     return list(written.get["all"])
 
 
@@ -100,16 +114,27 @@ def partitions(spark: SparkSession, name: str) -> list[dict[str, str]]:
 def _in_table_order(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Order columns as the table does, because Spark inserts by position."""
     spark = rows.sparkSession
-    partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({rows.schema.toNullable().toDDL()}) "
-        f"USING parquet OPTIONS (compression 'snappy') {partitioning}"
-    )
+    create_table(spark, name, rows.schema.toNullable().toDDL(), partition_by)
     target = spark.table(name).columns
     if sorted(target) != sorted(rows.columns):
         raise SchemaError(f"{name} has the columns {target}, but the rows have {rows.columns}")
     return rows.select(*target)
 
 
+def _require_partitioning(spark: SparkSession, name: str, columns: Sequence[str]) -> None:
+    found = partition_columns(spark, name)
+    if found != list(columns):
+        raise SchemaError(f"{name} is partitioned by {found}, but the job needs {list(columns)}")
+
+
+def _insert(rows: DataFrame, name: str, overwrite: bool) -> None:
+    with settings(rows.sparkSession, _SNAPPY | _ONLY_WRITTEN_PARTITIONS):
+        rows.write.insertInto(name, overwrite)
+
+
+def _stored_days(rows: DataFrame, name: str, day_column: str) -> set[str]:
+    return {values.get(day_column) for values in partitions(rows.sparkSession, name)}
+
+
 def _stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name).select(*rows.columns)

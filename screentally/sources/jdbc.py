@@ -12,7 +12,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
-from py4j.java_gateway import JavaClass, JavaObject
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,16 +82,12 @@ class Database:
                 rows = rows.where(column == value)
         return rows
 
-    def has_table(self, table: str) -> bool:
-        """Tell whether the database has a table of this name."""
-        with closing(self._connect()) as connection:
-            return self._jdbc_class("JdbcUtils").tableExists(connection, self._options(table))
-
     def seed(self, rows: DataFrame, table: str) -> None:
-        """Load rows into a new table; it is an error if the table exists."""
-        with self._staged(rows, ()) as staging:
-            self._save(rows.limit(0), table, "error", ())
-            self._publish(staging, table, rows.columns)
+        """Load rows into a table that is missing or empty; leave any other as it is."""
+        self._prepare(rows, table, ())
+        if self._first_number(f"SELECT 1 FROM {table}") is None:
+            with self._staged(rows, ()) as staging:
+                self._publish(staging, table, rows.columns)
 
     def append(self, rows: DataFrame, table: str, keys: Sequence[str] = ()) -> None:
         """Add rows to a table, matching columns by name and creating the table if needed.
@@ -138,7 +134,7 @@ class Database:
         try:
             for _ in range(STAGING_ATTEMPTS):
                 self._save(rows, staging, "append", keys)
-                if self._count(staging) == size:
+                if self._first_number(f"SELECT COUNT(*) FROM {staging}") == size:
                     break
                 self._execute(f"DELETE FROM {staging}")
             else:
@@ -151,11 +147,12 @@ class Database:
         names = ", ".join(self._quoted(columns))
         self._execute(*before, f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}")
 
-    def _count(self, table: str) -> int:
+    def _first_number(self, sql: str) -> int | None:
         with closing(self._connect()) as connection:
-            result = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {table}")
-            result.next()
-            return result.getLong(1)
+            statement = connection.createStatement()
+            statement.setMaxRows(1)
+            with closing(statement.executeQuery(sql)) as result:
+                return result.getLong(1) if result.next() else None
 
     def _execute(self, *statements: str) -> None:
         """Run statements in one transaction."""
@@ -170,19 +167,16 @@ class Database:
                 raise
 
     def _quoted(self, columns: Sequence[str]) -> list[str]:
-        dialect = self._dialect()
-        return [dialect.quoteIdentifier(name) for name in columns]
-
-    def _dialect(self) -> JavaObject:
-        return getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+        with closing(self._connect()) as connection:
+            quote = connection.getMetaData().getIdentifierQuoteString()
+        return [f"{quote}{name.replace(quote, quote * 2)}{quote}" for name in columns]
 
     def _connect(self) -> JavaObject:
-        """Connect the way Spark does, so that the same jars and credentials apply."""
-        return self._dialect().createConnectionFactory(self._options("any_table")).apply(-1)
+        """Open a plain JDBC connection for the statements that Spark's writer cannot send.
 
-    def _options(self, table: str) -> JavaObject:
-        properties = self.spark._jvm.PythonUtils.toScalaMap(dict(self.properties))
-        return self._jdbc_class("JdbcOptionsInWrite")(self.url, table, properties)
-
-    def _jdbc_class(self, name: str) -> JavaClass:
-        return getattr(self.spark._jvm, f"org.apache.spark.sql.execution.datasources.jdbc.{name}")
+        Spark has always connected before, and so has registered the database's JDBC jar.
+        """
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.properties))
+        return java.sql.DriverManager.getConnection(self.url, properties)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from screentally.sources.catalog import partitions, read_table
+from screentally.sources.catalog import create_table, partitions, read_table
 from screentally.workspace import Workspace
 
 FULL = "full"
@@ -38,10 +38,8 @@ class VersionedTable:
         self.name = workspace.table(name)
         self.folder = workspace.path("versions", name)
         self.schema = StructType.fromDDL(schema)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({schema}, version int, label string) "
-            "USING parquet PARTITIONED BY (version, label)"
-        )
+        stored = f"{schema}, version int, label string"
+        create_table(self.spark, self.name, stored, partition_by=["version", "label"])
 
     def versions(self, before: int | None = None) -> list[Version]:
         """List the complete versions, oldest first."""
@@ -70,9 +68,8 @@ class VersionedTable:
             change = f"{partition} SET LOCATION :folder"
         else:
             change = f"ADD {partition} LOCATION :folder"
-        self.spark.sql(
-            f"ALTER TABLE {self.name} {change}", {"number": number, "label": label, "folder": folder}
-        )
+        values = {"number": number, "label": label, "folder": folder}
+        self.spark.sql(f"ALTER TABLE {self.name} {change}", values)
 
 
 class KeyedTable:

@@ -9,9 +9,14 @@ from screentally import defaults
 from screentally.functions.days import day_text
 from screentally.functions.numbers import sum_or_zero
 from screentally.operators.cumulative import running_total
-from screentally.operators.frames import stack
+from screentally.operators.frames import at_grains, stack
 from screentally.plans.cohort.payments import qualifying_payments
-from screentally.plans.viewing.engagement import REPORT_PREFIXES, cohort_devices, split_by_cohort
+from screentally.plans.viewing.engagement import (
+    FIGURES,
+    REPORT_SCHEMA,
+    cohort_devices,
+    split_by_cohort,
+)
 from screentally.plans.viewing.plays import PLAY_KEY, counted_records
 from screentally.rules import MAIN_PARTNER, PaymentRule
 from screentally.sources.tables import load
@@ -30,7 +35,8 @@ class ReachStream(StreamingJob):
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
         self.members = FirstDays(workspace, f"{self.name}_members", "open_id")
-        self.days = VersionedTable(workspace, self.name, "dt string, new_members bigint, cnt bigint")
+        schema = "dt string, new_members bigint, cnt bigint"
+        self.days = VersionedTable(workspace, self.name, schema)
 
     def plan(self, cohort: DataFrame) -> DataFrame:
         return cohort.select("dt", "open_id")
@@ -60,7 +66,8 @@ class ConversionStream(StreamingJob):
     def __init__(self, workspace: Workspace, rule: PaymentRule) -> None:
         super().__init__(workspace)
         self.rule = rule
-        self.pairs = KeyedTable(workspace, self.name, "dt string, open_id string", ["dt", "open_id"])
+        schema = "dt string, open_id string"
+        self.pairs = KeyedTable(workspace, self.name, schema, ["dt", "open_id"])
 
     def plan(self, cohort: DataFrame, orders: DataFrame) -> DataFrame:
         return (
@@ -90,21 +97,20 @@ class EngagementStream(StreamingJob):
 
     name = "live_engagement"
     reads = ("plays",)
-    figures = tuple(f"{scope}_{name}" for scope in REPORT_PREFIXES for name in ("uv", "vv", "dur"))
 
     def __init__(self, workspace: Workspace, sign_ins: DataFrame, cohort: DataFrame) -> None:
         super().__init__(workspace)
         self.sign_ins, self.cohort = sign_ins, cohort
         self.seen = SeenRows(workspace, f"{self.name}_plays", "dt")
-        schema = ", ".join(["dt string", *(f"{name} bigint" for name in self.figures)])
-        self.days = VersionedTable(workspace, self.name, schema)
+        self.days = VersionedTable(workspace, self.name, REPORT_SCHEMA)
 
     def plan(self, plays: DataFrame) -> DataFrame:
-        return counted_records(plays, MAIN_PARTNER).select(*PLAY_KEY)
+        """Pass on each record, and a copy without a duration that stands for the device's day."""
+        records = counted_records(plays, MAIN_PARTNER).select(*PLAY_KEY)
+        return at_grains(records, {"play": PLAY_KEY, "viewer": ("dt", "mac")}).drop("grain")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        # A row without a duration stands for the device's day.
-        new, days = self.seen.add(stack(batch, batch.select("dt", "mac")), number)
+        new, days = self.seen.add(batch, number)
         added = new.groupBy("dt", "mac").agg(
             F.when(F.bool_or(F.col("dur").isNull()), F.col("mac")).alias("new_viewer"),
             F.count("dur").alias("vv"),
@@ -113,7 +119,7 @@ class EngagementStream(StreamingJob):
         touched = F.col("dt").isin(days)
         devices = cohort_devices(self.sign_ins.where(touched), self.cohort.where(touched))
         both = stack(self.days.latest(before=number), split_by_cohort(added, devices, "new_viewer"))
-        self.days.write(both.groupBy("dt").agg(*(F.sum(n).alias(n) for n in self.figures)), number)
+        self.days.write(both.groupBy("dt").agg(*(F.sum(n).alias(n) for n in FIGURES)), number)
 
     def result(self) -> DataFrame:
         return self.days.latest()

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from screentally.session import settings
 from screentally.sources.tables import load
-from screentally.streaming.landing import LandingFolder, history_deliveries
+from screentally.streaming.landing import LandingFolder
 from screentally.workspace import Workspace
 
 # State that no watermark expires outgrows the heap, so it is kept on the executors' disks.
@@ -26,6 +26,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Results never wait for a watermark, so expired state can go with the next batch that has rows.
+_NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 class StreamingJob(ABC):
@@ -53,7 +55,7 @@ class StreamingJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start or resume the job, running ``every`` so often or else until it has caught up."""
         writer = self.writer(self.plan(*streams), "result", every).outputMode("update")
-        with settings(self.spark, _STATE_ON_DISK):
+        with settings(self.spark, _STATE_ON_DISK | _NO_IDLE_BATCHES):
             return [writer.foreachBatch(self.apply).start()]
 
     def writer(self, stream: DataFrame, part: str, every: str | None) -> DataStreamWriter:
@@ -81,12 +83,10 @@ class StreamingJob(ABC):
 
         Deliveries that landed in an earlier run are not made again.
         """
-        history = {
-            table: history_deliveries(load(self.spark, source, table), table, deliveries)
+        feeds = [
+            self.landing(table).deliver_history(load(self.spark, source, table), deliveries)
             for table in self.reads
-        }
-        for position in range(deliveries):
-            for table, parts in history.items():
-                self.landing(table).deliver(parts[position], f"history-{position}")
+        ]
+        for _ in zip(*feeds, strict=True):
             self.catch_up()
         return self.result()

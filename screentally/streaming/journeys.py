@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screentally.functions.clock import MINUTE, from_micros, to_micros
-from screentally.functions.days import day_text, shift_day
 from screentally.functions.ids import is_present
 from screentally.operators.frames import stack
 from screentally.operators.intervals import merge_intervals
@@ -34,7 +33,7 @@ class DownloadAttributionStream(StreamingJob):
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        self.events = SeenRows(workspace, f"{self.name}_events", "dt")
+        self.events = SeenRows(workspace, f"{self.name}_events", "clock_day")
         schema = "mac string, apk string, at bigint, viewed_at bigint, page string"
         self.downloads = KeyedTable(workspace, self.name, schema, ["mac", "apk", "at"])
 
@@ -47,7 +46,7 @@ class DownloadAttributionStream(StreamingJob):
         touched = new.select("mac", "apk").distinct()
 
         def near_batch(event_name: str, *offsets: int) -> DataFrame:
-            near = {shift_day(day, by) for day in days for by in offsets}
+            near = {day + by for day in days for by in offsets}
             events = self.events.of_days(near, number + 1).where(F.col("event_name") == event_name)
             return splittable_join(events, touched, ["mac", "apk"], "left_semi")
 
@@ -80,7 +79,7 @@ class StoreVisitStream(StreamingJob):
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        self.events = SeenRows(workspace, f"{self.name}_events", "dt")
+        self.events = SeenRows(workspace, f"{self.name}_events", "clock_day")
         figures = ", ".join(f"{name} bigint" for name in ("start", "end", *self.counts))
         self.visits = KeyedTable(workspace, self.name, f"mac string, {figures}", ["mac", "start"])
 
@@ -118,8 +117,12 @@ class StoreVisitStream(StreamingJob):
 
 
 def _clock() -> tuple[Column, Column]:
-    """Give an event's day and instant by the set's clock, which resending does not change."""
-    return day_text("event_time").alias("dt"), to_micros("event_time").alias("at")
+    """Give an event's day and instant by the set's clock, which resending does not change.
+
+    Both count from 1970, since a wrong clock may show a year that cannot be written as a day.
+    """
+    day = F.unix_date(F.to_date("event_time"))
+    return day.alias("clock_day"), to_micros("event_time").alias("at")
 
 
 def run_stream_download_attribution(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,9 +34,28 @@ class LandingFolder:
     def deliver(self, rows: DataFrame, name: str) -> None:
         """Let ``rows`` arrive all at once, unless a delivery of that name already has."""
         if name not in child_names(self.spark, self.root):
-            unfinished = f"{self.root}-incoming/{uuid.uuid4().hex}"
-            rows.write.parquet(unfinished)
-            move_folder(self.spark, unfinished, f"{self.root}/{name}")
+            incoming = self._incoming()
+            rows.write.parquet(incoming)
+            move_folder(self.spark, incoming, f"{self.root}/{name}")
+
+    def deliver_history(self, rows: DataFrame, count: int) -> Iterator[str]:
+        """Let a whole table arrive in ``count`` stretches of time, yielding after each one.
+
+        All stretches are written in one pass. Those that landed in an earlier run are skipped.
+        """
+        landed = child_names(self.spark, self.root)
+        names = [f"history-{position}" for position in range(count)]
+        missing = [name for name in names if name not in landed]
+        incoming = self._incoming()
+        if missing:
+            named = rows.withColumn("delivery", F.get(F.lit(names), self._stretch(rows, count)))
+            wanted = named.where(F.col("delivery").isin(missing))
+            wanted.write.partitionBy("delivery").parquet(incoming)
+        for name in names:
+            if name in missing:
+                make_folder(self.spark, f"{incoming}/delivery={name}")
+                move_folder(self.spark, f"{incoming}/delivery={name}", f"{self.root}/{name}")
+            yield name
 
     def stream(self, **options: str) -> DataFrame:
         """Read the arrivals as a stream with the table's declared schema.
@@ -47,14 +66,12 @@ class LandingFolder:
         reader = self.spark.readStream.schema(ddl(self.table))
         return reader.options(recursiveFileLookup=True, **options).parquet(self.root)
 
+    def _incoming(self) -> str:
+        return f"{self.root}-incoming/{uuid.uuid4().hex}"
 
-def history_deliveries(rows: DataFrame, table: str, count: int) -> list[DataFrame]:
-    """Divide all rows of a table into ``count`` consecutive stretches of arrival dates.
-
-    Rows without a readable date come with the first.
-    """
-    read_date, column = _ARRIVAL[table]
-    arrival = F.unix_date(read_date(column))
-    first, last = (day or 0 for day in rows.agg(F.min(arrival), F.max(arrival)).first())
-    stretch = F.zeroifnull(F.floor((arrival - first) * count / (last - first + 1)))
-    return [rows.where(stretch == position) for position in range(count)]
+    def _stretch(self, rows: DataFrame, count: int) -> Column:
+        """Number equal stretches of the arrival dates; rows without a readable date come first."""
+        read_date, column = _ARRIVAL[self.table]
+        arrival = F.unix_date(read_date(column)).cast("long")
+        first, last = (day or 0 for day in rows.agg(F.min(arrival), F.max(arrival)).first())
+        return F.zeroifnull(F.floor((arrival - first) * count / (last - first + 1))).cast("int")

@@ -18,6 +18,9 @@ from screentally.sources.catalog import read_table, replace_partitions
 from screentally.sources.versioned import KeyedTable
 from screentally.workspace import Workspace
 
+# A day as text or as a number.
+Day = str | int
+
 # The hashes of a batch of up to this many rows are broadcast, at 8 bytes each.
 SMALL_BATCH_ROWS = 1_000_000
 
@@ -44,7 +47,7 @@ class SeenRows:
         self.table = workspace.table(name)
         self.day_column = day_column
 
-    def add(self, rows: DataFrame, number: int) -> tuple[DataFrame, list[str]]:
+    def add(self, rows: DataFrame, number: int) -> tuple[DataFrame, list[Day]]:
         """Take in batch ``number``; return its rows that no earlier batch had, and their days."""
         earlier = self._earlier_copies(rows, number).withColumn("_earlier", F.lit(True))
         new = (
@@ -57,7 +60,7 @@ class SeenRows:
         days = [day for day, _ in replace_partitions(new, self.table, [self.day_column, "batch"])]
         return self._read(days, F.col("batch") == number), days
 
-    def of_days(self, days: Collection[str], before: int) -> DataFrame:
+    def of_days(self, days: Collection[Day], before: int) -> DataFrame:
         """Return the rows of some days that came ahead of batch ``before``."""
         return self._read(days, F.col("batch") < before)
 
@@ -73,7 +76,7 @@ class SeenRows:
         hashes = F.broadcast(rows.select(row_hash.alias("_hash")))
         return stored.join(hashes, row_hash == F.col("_hash"), "left_semi")
 
-    def _read(self, days: Collection[str], batches: Column) -> DataFrame:
+    def _read(self, days: Collection[Day], batches: Column) -> DataFrame:
         wanted = F.col(self.day_column).isin(list(days)) & batches
         return read_table(self.spark, self.table).where(wanted).drop("batch")
 

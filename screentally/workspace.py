@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from screentally.errors import ConfigurationError
 from screentally.session import is_local
+from screentally.sources.files import child_names
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -35,10 +36,11 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Write ``rows`` to the shared folder and read them back, in ``spark`` if one is given.
 
     This cuts the lineage in a way that outlives any executor, and it gives the planner the true
-    size of the data.
+    size of the data. The files lie in a folder per application, needed only while it runs.
     """
     spark = spark or rows.sparkSession
-    path = f"{shared_folder(spark)}/screentally_scratch/{uuid.uuid4().hex}"
+    application = spark.sparkContext.applicationId
+    path = f"{shared_folder(spark)}/screentally_scratch/{application}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -68,7 +70,14 @@ class Workspace:
 
     @classmethod
     def open(cls, spark: SparkSession, database: str) -> Workspace:
-        """Use a lasting database, so that later runs continue from what earlier ones stored."""
+        """Use a lasting database, so that later runs continue from what earlier ones stored.
+
+        That takes a lasting catalog, too. Files whose tables the catalog has forgotten are
+        refused, because a job would take their work for done and report nothing.
+        """
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/{database.lower()}.db"
+        if not spark.catalog.databaseExists(database) and child_names(spark, folder):
+            raise ConfigurationError(f"{folder} has files, but the catalog has no {database}")
         spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
         return cls(spark, database, spark.catalog.getDatabase(database).locationUri)
 

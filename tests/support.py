@@ -16,8 +16,19 @@ from pyspark.sql.types import StructType
 
 from screentally.sources.schemas import SCHEMAS, ddl
 
-# The tests run thousands of tiny queries, for which the JVM's optimising compiler is wasted.
-_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# The tests run thousands of tiny queries, whose time goes into start-up and bookkeeping.
+_QUICK_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g "
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+)
+_QUICK_QUERIES = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
 
 
 def start_session(scratch: Path) -> SparkSession:
@@ -26,9 +37,9 @@ def start_session(scratch: Path) -> SparkSession:
     Its zone has daylight saving, so that any dependence of clock times on the zone shows, and a
     task that fails is tried again, as on a cluster.
     """
-    java_options = f"-Dderby.system.home={scratch} {_QUICK_START}"
     session = (
         SparkSession.builder.master("local[*,2]")
+        .config(map=_QUICK_QUERIES)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
@@ -36,8 +47,7 @@ def start_session(scratch: Path) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", java_options)
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch} {_QUICK_JVM}")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -23,7 +23,8 @@ def results(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dic
     def run(name: str, folder: str) -> pa.Table:
         return JOBS[name](spark, folder).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {
         (case["name"], case["source"]): pool.submit(
@@ -34,8 +35,8 @@ def results(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dic
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("source", SOURCES)
+@pytest.mark.parametrize("name", JOBS)
 def test_job_agrees_with_its_sql(request, results, name, source):
     folder = request.getfixturevalue(source)
     assert_matches_sql(results[name, source].result(), folder, plain_sql(JOBS[name]))
