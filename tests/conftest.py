@@ -21,25 +21,21 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def data_dir() -> Path:
-    """The folder that holds the sample tables at their several sizes."""
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
-@pytest.fixture(scope="session")
-def sample_source(data_dir: Path) -> str:
-    return str(data_dir / "sf0.01")
-
-
 @pytest.fixture(scope="session")
 def odd_source(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_source(tmp_path_factory.mktemp("odd"), OddTables(seed=1).all())
 
 
 @pytest.fixture(scope="session")
-def empty_source(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_source(tmp_path_factory.mktemp("empty"), {})
+def sources(odd_source: str, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+    """Source folders by kind: the sample tables at two sizes, awkward rows, and no rows."""
+    samples = Path(os.environ["TEST_DATA_DIR"])
+    return {
+        "sample": str(samples / "sf0.01"),
+        "large": str(samples / "sf0.1"),
+        "odd": odd_source,
+        "empty": write_source(tmp_path_factory.mktemp("empty"), {}),
+    }
 
 
 @pytest.fixture

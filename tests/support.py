@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+import io
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -30,6 +34,12 @@ _QUICK_QUERIES = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+class Stopped(Exception):
+    """Stands for the loss of the process at the point where a test raises it."""
+
 
 def start_session(scratch: Path) -> SparkSession:
     """Start a local session that writes only below ``scratch``.
@@ -54,6 +64,20 @@ def start_session(scratch: Path) -> SparkSession:
     return session
 
 
+def in_parallel(request: pytest.FixtureRequest, work: Callable) -> Iterator[Callable]:
+    """Start ``work`` for the parameters of every selected test that uses the calling fixture.
+
+    Each case is too small to keep the cores busy, so several run at a time. The function that is
+    yielded takes a case's parameters and returns its outcome, or raises its error.
+    """
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    cases = [item.callspec.params for item in users if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=7)
+    started = {frozenset(case.items()): pool.submit(work, **case) for case in cases}
+    yield lambda **case: started[frozenset(case.items())].result()
+    pool.shutdown(cancel_futures=True)
+
+
 def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
     """Turn tuples into an Arrow table with a schema given in Spark's notation."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -79,6 +103,18 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """Return the physical plan of a frame, with its scans described in full."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def files_of(rows: DataFrame) -> list[Path]:
+    """List the local files that a frame reads."""
+    return [Path(unquote(urlparse(file).path)) for file in rows.inputFiles()]
+
+
 def duck(folder: Path | str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the source tables in ``folder``."""
     with duckdb.connect() as connection:

@@ -2,41 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
-import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
 
 from screentally.jobs import all_jobs, plain_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, in_parallel
 
 JOBS = {name: job for name, job in all_jobs().items() if plain_sql(job)}
-SOURCES = ("sample_source", "odd_source", "empty_source")
 
 
 @pytest.fixture(scope="module")
-def results(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple, Future]]:
-    """Start the jobs of all selected cases, several at a time, since each one is tiny."""
-
-    def run(name: str, folder: str) -> pa.Table:
-        return JOBS[name](spark, folder).toArrow()
-
-    selected = [item for item in request.session.items if item.module is request.module]
-    cases = [item.callspec.params for item in selected]
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {
-        (case["name"], case["source"]): pool.submit(
-            run, case["name"], request.getfixturevalue(case["source"])
-        )
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+def results(request, spark, sources):
+    yield from in_parallel(request, lambda name, kind: JOBS[name](spark, sources[kind]).toArrow())
 
 
-@pytest.mark.parametrize("source", SOURCES)
+@pytest.mark.parametrize("kind", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_agrees_with_its_sql(request, results, name, source):
-    folder = request.getfixturevalue(source)
-    assert_matches_sql(results[name, source].result(), folder, plain_sql(JOBS[name]))
+def test_job_agrees_with_its_sql(results, sources, name, kind):
+    assert_matches_sql(results(name=name, kind=kind), sources[kind], plain_sql(JOBS[name]))
