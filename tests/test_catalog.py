@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from screentally.errors import SchemaError
 from screentally.functions.days import DayRange
 from screentally.plans.cohort.reach import run_cumulative_reach
-from screentally.session import settings
 from screentally.sources.catalog import append_rows, read_table, replace_days, replace_table
 from screentally.sources.day_folders import DayFolders
 from screentally.sources.schemas import conform, ddl, require_schema
