@@ -1,8 +1,8 @@
 """Connected components, nearest sources and PageRank.
 
 Each algorithm iterates with salted joins and writes every step to shared storage, so neither a
-hub nor a lost executor stops it. A piece of graph that has been counted at no more than
-``task_edges`` edges is finished inside one task, which saves the long tail of tiny steps.
+hub nor a lost executor stops it. A graph that Spark has reduced is finished inside a task once it
+has been counted at no more than ``task_edges`` edges, which saves the long tail of tiny steps.
 """
 
 from __future__ import annotations
@@ -52,17 +52,19 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
 def node_components(links: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """Label every ``node`` of distinct ``node``-``hub`` links; nodes that share a hub connect.
 
-    Each hub ties its nodes to the smallest of them, its anchor, which takes one edge per link
-    rather than one per pair of nodes. Summing ``anchored_hubs`` gives a component's hubs.
+    Each hub is stood for by its smallest node, its anchor, and each node by its smallest anchor.
+    That settles stars of any size at once. Only nodes with several anchors leave edges to iterate
+    on, one per anchor rather than one per pair. Summing ``anchored_hubs`` gives a component's hubs.
     """
     anchors = links.groupBy("hub").agg(F.min("node").alias("dst"))
-    edges = materialize(salted_join(links, anchors, ["hub"]).select("node", "dst"))
-    labels = connected_components(edges.withColumnRenamed("node", "src"), task_edges)
-    return (
-        edges.groupBy("node")
-        .agg(F.count_if(F.col("node") == F.col("dst")).alias("anchored_hubs"))
-        .join(labels, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
+    anchored = materialize(salted_join(links, anchors, ["hub"]).select("node", "dst"))
+    nodes = anchored.groupBy("node").agg(
+        F.min("dst").alias("src"), F.count_if(F.col("node") == F.col("dst")).alias("anchored_hubs")
+    )
+    bridges = salted_join(anchored.distinct(), nodes.select("node", "src"), ["node"])
+    labels = connected_components(bridges, task_edges).withColumnRenamed("node", "src")
+    return salted_join(nodes, labels, ["src"], "left").select(
+        "node", "anchored_hubs", F.coalesce("component", "src").alias("component")
     )
 
 

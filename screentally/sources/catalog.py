@@ -104,9 +104,7 @@ def partition_columns(spark: SparkSession, name: str) -> list[str]:
 
 
 def partitions(spark: SparkSession, name: str) -> list[dict[str, str]]:
-    """List a table's partitions from the catalog, each as its column values."""
-    if not spark.catalog.tableExists(name) or not partition_columns(spark, name):
-        return []
+    """List a partitioned table's partitions from the catalog, each as its column values."""
     listed = spark.sql(f"SHOW PARTITIONS {name}").collect()
     return [dict(map(unquote, part.split("=")) for part in row[0].split("/")) for row in listed]
 
@@ -133,7 +131,11 @@ def _insert(rows: DataFrame, name: str, overwrite: bool) -> None:
 
 
 def _stored_days(rows: DataFrame, name: str, day_column: str) -> set[str]:
-    return {values.get(day_column) for values in partitions(rows.sparkSession, name)}
+    spark = rows.sparkSession
+    if not spark.catalog.tableExists(name):
+        return set()
+    _require_partitioning(spark, name, [day_column])
+    return {values[day_column] for values in partitions(spark, name)}
 
 
 def _stored(rows: DataFrame, name: str) -> DataFrame:

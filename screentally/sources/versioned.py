@@ -100,8 +100,9 @@ class KeyedTable:
     ) -> DataFrame:
         """Return the table's rows, or its rows as they were ahead of version ``before``.
 
-        ``where`` is a condition on key columns and ``matching`` a frame of key columns. Both
-        narrow the read before versions are merged, so only the wanted keys are aggregated.
+        The condition ``where`` and the frame of key columns ``matching`` narrow the read before
+        versions are merged, so only the wanted keys are aggregated. A key that passes ``where``
+        in one version must therefore pass it in all later ones.
         """
         versions = self._since_compaction(before)
         rows = self.log.read(versions)

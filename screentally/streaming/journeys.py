@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screentally.functions.clock import MINUTE, from_micros, to_micros
+from screentally.functions.clock import DAY, MINUTE, floor_to, from_micros, to_micros
 from screentally.functions.ids import is_present
 from screentally.operators.frames import stack
 from screentally.operators.intervals import merge_intervals
@@ -70,7 +72,7 @@ class StoreVisitStream(StreamingJob):
     """Keeps each device's visits: runs of store events at most half an hour apart.
 
     Each event is let through once. New events are merged with the stored visits of their devices
-    rather than with those visits' events, and visits that they swallow are removed.
+    and days rather than with those visits' events, and visits that they swallow are removed.
     """
 
     name = "live_store_visits"
@@ -88,7 +90,7 @@ class StoreVisitStream(StreamingJob):
         return events.select(*_clock(), "mac", "event_name", "apk")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        new, _ = self.events.add(batch, number)
+        new, days = self.events.add(batch, number)
         events = new.select(
             "mac",
             *(F.col("at").alias(name) for name in ("start", "end")),
@@ -96,13 +98,15 @@ class StoreVisitStream(StreamingJob):
             F.col("event_name").eqNullSafe(EXPOSURE).cast("int").alias("exposures"),
             F.col("event_name").eqNullSafe(DOWNLOAD).cast("int").alias("downloads"),
         )
-        stored = self.visits.current(before=number, matching=events.select("mac").distinct())
+        stored = self.visits.current(number, _may_touch(days), events.select("mac").distinct())
         merged = merge_intervals(
             stack(stored, events), "mac", HALF_HOUR, HALF_HOUR, [*self.counts, "new_events"]
         )
+        keys = self.visits.keys
         changes = (
-            merged.join(stored.select(*self.visits.keys), self.visits.keys, "full")
+            merged.join(stored.select(*keys, F.col("end").alias("stored_end")), keys, "full")
             .withColumn("removed", F.col("end").isNull())
+            .withColumn("end", F.coalesce("end", "stored_end"))
             .where("removed OR new_events > 0")
         )
         self.visits.upsert(changes, number)
@@ -116,6 +120,17 @@ class StoreVisitStream(StreamingJob):
         )
 
 
+def _may_touch(days: Collection[int]) -> Column:
+    """Keep the visits that could reach into one of the numbered ``days``.
+
+    A visit's end only grows, and stays on the row that removes it. So if one version of a visit
+    passes, all later ones do.
+    """
+    midnights = [day * DAY for day in days]
+    first, last = floor_to(F.col("start") - HALF_HOUR, DAY), floor_to(F.col("end") + HALF_HOUR, DAY)
+    return first.isin(midnights) | last.isin(midnights) | (last - first > DAY)
+
+
 def _clock() -> tuple[Column, Column]:
     """Give an event's day and instant by the set's clock, which resending does not change.
 

@@ -27,7 +27,7 @@ def hops_from(links: list[tuple[str, str]], source: str) -> dict[str, int]:
     return hops
 
 
-@pytest.mark.parametrize("task_edges", [0, 8, TASK_EDGES])
+@pytest.mark.parametrize("task_edges", [0, 5, TASK_EDGES])
 def test_components_do_not_depend_on_when_a_task_takes_over(spark, task_edges):
     showroom = [(f"visitor{n}", "shop") for n in range(12)] + [("a03", "shop")]
     links = [*chain("a", 9), *chain("b", 2), *showroom, ("alone", "hut"), ("alone", "shed")]

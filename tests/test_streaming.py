@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -109,6 +110,17 @@ def test_a_late_event_joins_two_visits(workspace):
     assert_rows(job.result(), [("TV", at(times[0]), at(times[2]), 3, 2, 1)])
 
 
+def test_a_swallowed_visit_stays_gone_when_a_visit_of_several_days_is_revisited(workspace):
+    job = StoreVisitStream(workspace)
+    times = [at("2020-01-01") + timedelta(minutes=30 * step) for step in range(4 * 48)]
+    events = [event("TV", "KITE", time.isoformat(" ")) for time in times]
+    feed = Feed(job)
+    for batch in ([events[120]], events, [event("TV", "OTHER", "2020-01-03 12:10")]):
+        feed.send("client_log", batch)
+        job.catch_up()
+    assert_rows(job.result(), [("TV", times[0], times[-1], len(times) + 1, len(times) + 1, 0)])
+
+
 def test_a_running_stream_revises_a_download_when_its_view_arrives(workspace):
     job = DownloadAttributionStream(workspace)
     feed, viewed, downloaded = Feed(job), "9999-12-30 23:50", "9999-12-31 00:20"
