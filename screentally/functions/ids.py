@@ -9,8 +9,13 @@ from screentally.rules import PLACEHOLDER_MAC
 
 
 def is_present(column: str) -> Column:
-    """Keep ids that are neither null nor empty."""
-    return F.col(column).isNotNull() & (F.col(column) != "")
+    """Keep ids that are neither null nor empty; for the opposite, see :func:`is_blank`."""
+    return F.col(column) != ""
+
+
+def is_blank(column: str) -> Column:
+    """Keep ids that are null or empty."""
+    return F.col(column).isNull() | (F.col(column) == "")
 
 
 def is_real_device(column: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from screentally import defaults
 from screentally.functions.days import DayRange, compact_day, day_text, from_compact
-from screentally.functions.ids import clean_id, is_present
+from screentally.functions.ids import clean_id, is_blank, is_present
 from screentally.functions.numbers import share, sum_or_zero
 from screentally.operators.frames import stack
 from screentally.operators.spine import date_spine
@@ -112,7 +112,7 @@ def _daily_counts(rows: DataFrame, day_column: str, id_column: str, days: DayRan
         .groupBy(day_column)
         .agg(
             F.count(day_column).alias("row_count"),
-            F.count_if(~is_present(id_column)).alias("blank_ids"),
+            F.count_if(is_blank(id_column)).alias("blank_ids"),
         )
     )
     return counts.select(day.alias("dt"), "row_count", "blank_ids")

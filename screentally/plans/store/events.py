@@ -50,7 +50,8 @@ def store_events(log: DataFrame, *event_names: str) -> DataFrame:
 
 def app_events(log: DataFrame, *event_names: str) -> DataFrame:
     """Like :func:`store_events`, keeping only the events that name a device and a package."""
-    return store_events(log.where(is_present("mac")), *event_names).where(is_present("apk"))
+    named = log.where(is_present("mac") & is_present("payload.app_package_name"))
+    return store_events(named, *event_names)
 
 
 def client_log_flatten(log: DataFrame) -> DataFrame:

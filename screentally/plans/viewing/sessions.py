@@ -45,7 +45,7 @@ def viewing_sessions(plays: DataFrame, gap_seconds: int = 1800) -> DataFrame:
 def peak_concurrent_plays(plays: DataFrame) -> DataFrame:
     """Return the plays started, and the most running at once, per partner and clock hour."""
     intervals = _as_intervals(_timed(plays, "partner", "mac"))
-    peaks = peak_concurrency(intervals, "partner", period=HOUR, slot=MINUTE)
+    peaks = peak_concurrency(intervals, "partner", period=HOUR, slot=5 * MINUTE)
     return peaks.select("partner", from_micros("period").alias("hour_start"), "started", "peak")
 
 

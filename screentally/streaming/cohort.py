@@ -22,7 +22,7 @@ from screentally.rules import MAIN_PARTNER, PaymentRule
 from screentally.sources.tables import load
 from screentally.sources.versioned import KeyedTable, VersionedTable
 from screentally.streaming.job import StreamingJob
-from screentally.streaming.state import FirstDays, SeenRows
+from screentally.streaming.state import ArrivalLog, FirstDays
 from screentally.workspace import Workspace, materialize
 
 
@@ -101,7 +101,7 @@ class EngagementStream(StreamingJob):
     def __init__(self, workspace: Workspace, sign_ins: DataFrame, cohort: DataFrame) -> None:
         super().__init__(workspace)
         self.sign_ins, self.cohort = sign_ins, cohort
-        self.seen = SeenRows(workspace, f"{self.name}_plays", "dt")
+        self.records = ArrivalLog(workspace, f"{self.name}_plays", "dt")
         self.days = VersionedTable(workspace, self.name, REPORT_SCHEMA)
 
     def plan(self, plays: DataFrame) -> DataFrame:
@@ -110,7 +110,8 @@ class EngagementStream(StreamingJob):
         return at_grains(records, {"play": PLAY_KEY, "viewer": ("dt", "mac")}).drop("grain")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        new, days = self.seen.add(batch, number)
+        days = self.records.add(batch, number)
+        new = self.records.first_seen(number, days)
         added = new.groupBy("dt", "mac").agg(
             F.when(F.bool_or(F.col("dur").isNull()), F.col("mac")).alias("new_viewer"),
             F.count("dur").alias("vv"),

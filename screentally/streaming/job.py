@@ -10,10 +10,10 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from screentally.session import settings
+from screentally.session import is_local, settings
 from screentally.sources.tables import load
 from screentally.streaming.landing import LandingFolder
 from screentally.workspace import Workspace
@@ -55,7 +55,7 @@ class StreamingJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start or resume the job, running ``every`` so often or else until it has caught up."""
         writer = self.writer(self.plan(*streams), "result", every).outputMode("update")
-        with settings(self.spark, _STATE_ON_DISK | _NO_IDLE_BATCHES):
+        with settings(self.spark, _STATE_ON_DISK | _NO_IDLE_BATCHES | _local_width(self.spark)):
             return [writer.foreachBatch(self.apply).start()]
 
     def writer(self, stream: DataFrame, part: str, every: str | None) -> DataStreamWriter:
@@ -90,3 +90,11 @@ class StreamingJob(ABC):
         for _ in zip(*feeds, strict=True):
             self.catch_up()
         return self.result()
+
+
+def _local_width(spark: SparkSession) -> dict[str, str]:
+    """Open a state store per core, not Spark's 200, in a local session that has not chosen."""
+    width = "spark.sql.shuffle.partitions"
+    if is_local(spark) and spark.conf.get(width, None) is None:
+        return {width: str(spark.sparkContext.defaultParallelism)}
+    return {}

@@ -17,7 +17,7 @@ from screentally.plans.store.events import app_events, store_events
 from screentally.rules import DOWNLOAD, EXPOSURE
 from screentally.sources.versioned import KeyedTable
 from screentally.streaming.job import StreamingJob
-from screentally.streaming.state import SeenRows
+from screentally.streaming.state import ArrivalLog
 from screentally.workspace import Workspace
 
 HALF_HOUR = 30 * MINUTE
@@ -35,7 +35,7 @@ class DownloadAttributionStream(StreamingJob):
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        self.events = SeenRows(workspace, f"{self.name}_events", "clock_day")
+        self.events = ArrivalLog(workspace, f"{self.name}_events", "clock_day")
         schema = "mac string, apk string, at bigint, viewed_at bigint, page string"
         self.downloads = KeyedTable(workspace, self.name, schema, ["mac", "apk", "at"])
 
@@ -44,8 +44,8 @@ class DownloadAttributionStream(StreamingJob):
         return events.select(*_clock(), "mac", "apk", "event_name", "page")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        new, days = self.events.add(batch, number)
-        touched = new.select("mac", "apk").distinct()
+        days = self.events.add(batch, number)
+        touched = self.events.of_batch(number).select("mac", "apk").distinct()
 
         def near_batch(event_name: str, *offsets: int) -> DataFrame:
             near = {day + by for day in days for by in offsets}
@@ -81,7 +81,7 @@ class StoreVisitStream(StreamingJob):
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        self.events = SeenRows(workspace, f"{self.name}_events", "clock_day")
+        self.events = ArrivalLog(workspace, f"{self.name}_events", "clock_day")
         figures = ", ".join(f"{name} bigint" for name in ("start", "end", *self.counts))
         self.visits = KeyedTable(workspace, self.name, f"mac string, {figures}", ["mac", "start"])
 
@@ -90,15 +90,16 @@ class StoreVisitStream(StreamingJob):
         return events.select(*_clock(), "mac", "event_name", "apk")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        new, days = self.events.add(batch, number)
-        events = new.select(
+        days = self.events.add(batch, number)
+        events = self.events.first_seen(number, days).select(
             "mac",
             *(F.col("at").alias(name) for name in ("start", "end")),
             *(F.lit(1).alias(name) for name in ("event_count", "new_events")),
             F.col("event_name").eqNullSafe(EXPOSURE).cast("int").alias("exposures"),
             F.col("event_name").eqNullSafe(DOWNLOAD).cast("int").alias("downloads"),
         )
-        stored = self.visits.current(number, _may_touch(days), events.select("mac").distinct())
+        devices = self.events.of_batch(number).select("mac").distinct()
+        stored = self.visits.current(before=number, where=_may_touch(days), matching=devices)
         merged = merge_intervals(
             stack(stored, events), "mac", HALF_HOUR, HALF_HOUR, [*self.counts, "new_events"]
         )

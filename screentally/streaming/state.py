@@ -39,45 +39,44 @@ def is_new_group() -> Column:
     return F.min("batch_time") == F.max("batch_time")
 
 
-class SeenRows:
-    """A stored set of rows, partitioned by their day and by the batch that brought them."""
+class ArrivalLog:
+    """A stored log of rows, partitioned by their day and by the batch that brought them."""
 
     def __init__(self, workspace: Workspace, name: str, day_column: str) -> None:
         self.spark = workspace.spark
         self.table = workspace.table(name)
         self.day_column = day_column
 
-    def add(self, rows: DataFrame, number: int) -> tuple[DataFrame, list[Day]]:
-        """Take in batch ``number``; return its rows that no earlier batch had, and their days."""
-        earlier = self._earlier_copies(rows, number).withColumn("_earlier", F.lit(True))
-        new = (
-            stack(earlier, rows)
+    def add(self, rows: DataFrame, number: int) -> list[Day]:
+        """Store batch ``number`` and return the days that it touches."""
+        numbered = rows.withColumn("batch", F.lit(number))
+        written = replace_partitions(numbered, self.table, [self.day_column, "batch"])
+        return [day for day, _ in written]
+
+    def of_batch(self, number: int) -> DataFrame:
+        """Return the rows of one batch."""
+        return self._read(F.col("batch") == number)
+
+    def of_days(self, days: Collection[Day], before: int) -> DataFrame:
+        """Return the rows of some days that came ahead of batch ``before``."""
+        return self._read(F.col(self.day_column).isin(list(days)) & (F.col("batch") < before))
+
+    def first_seen(self, number: int, days: Collection[Day]) -> DataFrame:
+        """Return, once each, the rows of a batch that no earlier batch had on its ``days``."""
+        rows, earlier = self.of_batch(number), self.of_days(days, before=number)
+        if number and rows.count() <= SMALL_BATCH_ROWS:
+            row_hash = F.xxhash64(*rows.columns)
+            hashes = F.broadcast(rows.select(row_hash.alias("_hash")))
+            earlier = earlier.join(hashes, row_hash == F.col("_hash"), "left_semi")
+        return (
+            stack(rows, earlier.withColumn("_earlier", F.lit(True)))
             .groupBy(*rows.columns)
             .agg(F.count("_earlier").alias("_earlier"))
             .where(F.col("_earlier") == 0)
-            .select(*rows.columns, F.lit(number).alias("batch"))
+            .drop("_earlier")
         )
-        days = [day for day, _ in replace_partitions(new, self.table, [self.day_column, "batch"])]
-        return self._read(days, F.col("batch") == number), days
 
-    def of_days(self, days: Collection[Day], before: int) -> DataFrame:
-        """Return the rows of some days that came ahead of batch ``before``."""
-        return self._read(days, F.col("batch") < before)
-
-    def _earlier_copies(self, rows: DataFrame, number: int) -> DataFrame:
-        """Narrow the stored rows to those that might equal one of ``rows``."""
-        if not self.spark.catalog.tableExists(self.table):
-            return rows.limit(0)
-        size, days = rows.agg(F.count(F.lit(1)), F.collect_set(self.day_column)).first()
-        stored = self.of_days(days, before=number)
-        if size > SMALL_BATCH_ROWS:
-            return stored
-        row_hash = F.xxhash64(*rows.columns)
-        hashes = F.broadcast(rows.select(row_hash.alias("_hash")))
-        return stored.join(hashes, row_hash == F.col("_hash"), "left_semi")
-
-    def _read(self, days: Collection[Day], batches: Column) -> DataFrame:
-        wanted = F.col(self.day_column).isin(list(days)) & batches
+    def _read(self, wanted: Column) -> DataFrame:
         return read_table(self.spark, self.table).where(wanted).drop("batch")
 
 
