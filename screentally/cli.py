@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import dataclasses
 import inspect
+import logging
 import sys
 from collections.abc import Mapping, Sequence
 from pathlib import Path
@@ -30,6 +31,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, job in jobs.items():
             print(f"{name:32}{purpose(job)}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("screentally").setLevel(logging.INFO)
     try:
         _run(run_all_reports if options.command == "reports" else jobs[options.job], options)
     except ScreentallyError as error:

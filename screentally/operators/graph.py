@@ -71,33 +71,31 @@ def node_components(links: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame
 def nearest_sources(
     links: DataFrame, sources: DataFrame, task_edges: int = TASK_EDGES
 ) -> DataFrame:
-    """Return ``node``, ``hops`` and ``origin`` for every node from which a source can be reached.
+    """Give each linked ``node`` its ``hops`` from the nearest source, which is its ``origin``.
 
     ``links`` holds distinct ``node``-``hub`` pairs, and nodes that share a hub are one hop apart.
-    ``origin`` is the smallest of the nearest ``sources``.
+    The smallest of equally near ``sources`` wins; both values are null where none can be reached.
 
-    The search advances one hop per step and drops the links behind it. What remains soon falls
-    apart; whenever the number of hops has doubled, the parts that fit into a task are finished
-    there, so a long chain does not cost a step per hop.
+    Only sources and nodes with several hubs can pass the search on, so it runs over their links
+    alone and finds hubs. Every node then takes the best of its hubs.
     """
-    frontier = sources.select("node", F.col("node").alias("origin")).distinct()
-    settled, hops = [], 0
-    while True:
-        settled.append(frontier.select("node", F.lit(hops).alias("hops"), "origin"))
-        links, counts = materialize_observed(
-            salted_join(links, frontier, ["node"], "left"),
-            size=F.count("node"),
-            reached=F.count("origin"),
-        )
-        if not counts["reached"]:
-            return stack(*settled)
-        if hops and counts["size"] <= task_edges:
-            return stack(*settled, _walk(links.withColumn("task", F.lit(0)), hops))
-        if hops >= 2 and hops.bit_count() == 1:
-            small, links = _split_off_small_parts(links, counts["size"], task_edges)
-            settled.append(_walk(small, hops))
-        links, frontier = _advance(links)
-        hops += 1
+    sources = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin"))
+    relays = (
+        stack(links, sources)
+        .groupBy("node")
+        .agg(F.count("hub").alias("hubs"), (F.count("origin") > 0).alias("is_source"))
+        .where("hubs > 1 OR is_source")
+        .select("node", F.when(F.col("is_source"), F.col("node")).alias("origin"))
+    )
+    hubs = _search(salted_join(links, relays, ["node"]), task_edges)
+    offer = F.when(F.col("origin").isNotNull(), F.struct("hops", "origin"))
+    return (
+        stack(salted_join(links, hubs, ["hub"], "left"), sources)
+        .groupBy("node")
+        .agg(F.min(offer).alias("nearest"), F.count("hub").alias("hubs"))
+        .where(F.col("hubs") > 0)
+        .select("node", "nearest.*")
+    )
 
 
 def page_rank(
@@ -162,13 +160,35 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _advance(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Move one hop on; return the links of unvisited hubs and the next frontier."""
+def _search(links: DataFrame, task_edges: int) -> DataFrame:
+    """Spread out from the links with an ``origin``; say after how many ``hops`` it meets a ``hub``.
+
+    The search advances one hop per step and drops the links behind it. What remains soon falls
+    apart; whenever the number of hops has doubled, the parts that fit into a task are finished
+    there, so a long chain does not cost a step per hop.
+    """
+    found, done = [], 0
+    while True:
+        links, counts = materialize_observed(links, size=F.count("hub"), frontier=F.count("origin"))
+        if done and not counts["frontier"]:
+            return stack(*found)
+        if done and counts["size"] <= task_edges:
+            return stack(*found, _walk(links.withColumn("task", F.lit(0)), done))
+        if done >= 2 and done.bit_count() == 1:
+            small, links = _split_off_small_parts(links, counts["size"], task_edges)
+            found.append(_walk(small, done))
+        done += 1
+        hubs = links.dropna(subset="origin").groupBy("hub").agg(F.min("origin").alias("origin"))
+        found.append(hubs.withColumn("hops", F.lit(done)))
+        links = _beyond(links, hubs)
+
+
+def _beyond(links: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Return the links of unvisited hubs, with an ``origin`` on the nodes that ``hubs`` lead to."""
     is_reached = F.col("origin").isNotNull()
-    hubs = links.where(is_reached).groupBy("hub").agg(F.min("origin").alias("origin"))
     ahead = materialize(salted_join(links.where(~is_reached).drop("origin"), hubs, ["hub"], "left"))
     frontier = ahead.where(is_reached).groupBy("node").agg(F.min("origin").alias("origin"))
-    return ahead.where(~is_reached).drop("origin"), frontier
+    return salted_join(ahead.where(~is_reached).drop("origin"), frontier, ["node"], "left")
 
 
 def _split_off_small_parts(
@@ -193,9 +213,8 @@ def _split_off_small_parts(
     )
 
 
-def _walk(links: DataFrame, hops: int) -> DataFrame:
-    """Finish the search inside each ``task``, whose frontier lies ``hops`` from the sources."""
-    found = links.groupBy("task").applyInPandas(
-        walk_outwards, "node string, hops int, origin string"
-    )
-    return found.withColumn("hops", F.col("hops") + hops)
+def _walk(links: DataFrame, done: int) -> DataFrame:
+    """Finish the search inside each ``task``, after ``done`` hops were made on Spark."""
+    tasks = links.groupBy("task")
+    found = tasks.applyInPandas(walk_outwards, "hub string, hops int, origin string")
+    return found.withColumn("hops", F.col("hops") + done)

@@ -26,7 +26,7 @@ def label_components(edges: pd.DataFrame) -> pd.DataFrame:
 
 
 def walk_outwards(links: pd.DataFrame) -> pd.DataFrame:
-    """Search breadth-first from the nodes that have an ``origin``; return those newly reached."""
+    """Search breadth-first from the nodes that have an ``origin``; return the hubs it meets."""
     hubs_of, nodes_of = defaultdict(list), defaultdict(list)
     for node, hub in zip(links["node"], links["hub"]):
         hubs_of[node].append(hub)
@@ -35,13 +35,13 @@ def walk_outwards(links: pd.DataFrame) -> pd.DataFrame:
     # Keeping the queue in the order of origins lets the smallest origin win every tie.
     starts = links.dropna(subset="origin").drop_duplicates("node").sort_values("origin")
     queue = [(node, 0, origin) for node, origin in zip(starts["node"], starts["origin"])]
-    seen = set(starts["node"])
+    met = []
     for node, hops, origin in queue:
-        for hub in hubs_of[node]:
-            fresh = [other for other in nodes_of.pop(hub, ()) if other not in seen]
-            seen.update(fresh)
-            queue.extend((other, hops + 1, origin) for other in fresh)
-    return pd.DataFrame(queue[len(starts) :], columns=["node", "hops", "origin"])
+        for hub in hubs_of.pop(node, ()):
+            if hub in nodes_of:
+                met.append((hub, hops + 1, origin))
+                queue.extend((other, hops + 1, origin) for other in nodes_of.pop(hub))
+    return pd.DataFrame(met, columns=["hub", "hops", "origin"])
 
 
 def rank_nodes(edges: pd.DataFrame, damping: float, tolerance: float) -> pd.DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screentally.operators.frames import stack
-from screentally.operators.joins import splittable_join
+from screentally.operators.joins import dimension_join, splittable_join
 from screentally.operators.ranking import top_per_group
 from screentally.workspace import materialize
 
@@ -52,7 +52,7 @@ def nearest_items(
         )
     )
     others = items.toDF("other", "other_size", "other_class")
-    wide_overlaps = _class_overlaps(memberships.where(is_wide), items)
+    wide_overlaps = materialize(_class_overlaps(memberships.where(is_wide), items))
 
     smallest = top_per_group(others, ["other_class"], ["other_size", "other"], count + 1)
     offers = wide_overlaps.join(smallest, "other_class").select("class", "other")
@@ -67,7 +67,7 @@ def nearest_items(
     scored = (
         candidates.join(others, "other")
         .join(items, "item")
-        .transform(splittable_join, wide_overlaps, ["class", "other_class"], "left")
+        .transform(dimension_join, wide_overlaps, ["class", "other_class"], "left")
         .withColumn("shared", F.zeroifnull("narrow") + F.zeroifnull("wide"))
         .withColumn("similarity", measure(F.col("shared"), F.col("size"), F.col("other_size")))
         .select("item", "other", "shared", "similarity")

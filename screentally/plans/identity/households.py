@@ -64,14 +64,9 @@ def household_reach(sign_ins: DataFrame, cohort: DataFrame, days: DayRange) -> D
 
 def payer_distance(sign_ins: DataFrame, lines: DataFrame) -> DataFrame:
     """Give each linked account the hops to its nearest subscriber; nulls if it reaches none."""
-    links = account_links(sign_ins)
-    nearest = nearest_sources(links, as_accounts(lines).select(F.col("open_id").alias("node")))
-    return (
-        links.select("node")
-        .distinct()
-        .join(nearest, "node", "left")
-        .select(F.col("node").alias("open_id"), "hops", F.col("origin").alias("nearest_payer"))
-    )
+    subscribers = as_accounts(lines).select(F.col("open_id").alias("node"))
+    nearest = nearest_sources(account_links(sign_ins), subscribers)
+    return nearest.withColumnsRenamed({"node": "open_id", "origin": "nearest_payer"})
 
 
 def run_household_groups(spark: SparkSession, source: str) -> DataFrame:

@@ -5,8 +5,9 @@ WITH lines AS (
     FROM vip_orders
     WHERE dt = '2020-01-08' AND price > 0 AND paid_on IS NOT NULL AND payer <> ''
 ), calendar AS (
-    SELECT moment::DATE AS d, strftime(moment, '%Y-%m-%d') AS dt
-    FROM generate_series(DATE '1970-01-01', DATE '2020-01-01', INTERVAL 1 MONTH) AS t(moment)
+    SELECT unnest(generate_series(
+        date_trunc('month', min(paid_on)), DATE '2020-01-01', INTERVAL 1 MONTH))::DATE AS d
+    FROM lines
 ), dated AS (
     SELECT payer, price, date_trunc('month', paid_on)::DATE AS paid_in,
         date_trunc('month', min(paid_on) OVER (PARTITION BY payer))::DATE AS intake

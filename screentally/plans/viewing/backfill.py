@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -20,6 +21,8 @@ from screentally.sources.catalog import append_rows, create_table, read_table, r
 from screentally.sources.tables import load_from_catalog
 from screentally.workspace import Workspace
 
+logger = logging.getLogger(__name__)
+
 # While one chunk is being committed, the next ones keep the executors busy.
 CHUNKS_AT_ONCE = 4
 
@@ -62,6 +65,7 @@ class EngagementBackfill:
         def fill(chunk: DayRange) -> None:
             replace_days(self._rows(chunk, run_no), self.table, chunk.each())
             self._mark_finished(chunk, run_no)
+            logger.info("run %d finished %s through %s", run_no, chunk.start, chunk.end)
 
         concurrently(self.spark, fill, pending, at_once=CHUNKS_AT_ONCE)
         return pending

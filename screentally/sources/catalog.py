@@ -8,6 +8,7 @@ the column order of the rows it was given.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
@@ -18,6 +19,8 @@ from screentally.errors import SchemaError
 from screentally.functions.days import DayRange
 from screentally.session import settings
 
+logger = logging.getLogger(__name__)
+
 # Writing is paid for per file, so small partitions are still spread over all cores.
 PARALLEL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
 _ONLY_WRITTEN_PARTITIONS = {
@@ -80,6 +83,7 @@ def replace_days(
     written_days = {str(day) for (day,) in replace_partitions(rows, name, [day_column])}
     for day in sorted(stored_days.intersection(days) - written_days):
         spark.sql(f"ALTER TABLE {name} DROP PARTITION ({day_column} = :day)", {"day": day})
+        logger.info("%s no longer has rows for %s", name, day)
     return _stored(rows, name)
 
 
@@ -128,6 +132,7 @@ def _require_partitioning(spark: SparkSession, name: str, columns: Sequence[str]
 def _insert(rows: DataFrame, name: str, overwrite: bool) -> None:
     with settings(rows.sparkSession, _SNAPPY | _ONLY_WRITTEN_PARTITIONS):
         rows.write.insertInto(name, overwrite)
+    logger.info("%s %s", "replaced rows of" if overwrite else "appended to", name)
 
 
 def _stored_days(rows: DataFrame, name: str, day_column: str) -> set[str]:

@@ -7,6 +7,7 @@ in one transaction.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
@@ -20,6 +21,8 @@ from screentally.errors import ConfigurationError, DeliveryError
 from screentally.session import is_local
 from screentally.workspace import materialize_counted
 
+logger = logging.getLogger(__name__)
+
 SETTING_PREFIX = "spark.screentally.jdbc."
 MAX_CONNECTIONS = 8
 STAGING_ATTEMPTS = 3
@@ -136,6 +139,7 @@ class Database:
                 self._save(rows, staging, "append", keys)
                 if self._first_number(f"SELECT COUNT(*) FROM {staging}") == size:
                     break
+                logger.warning("%s does not hold the %d rows that were sent", staging, size)
                 self._execute(f"DELETE FROM {staging}")
             else:
                 raise DeliveryError("the database kept holding other rows than were sent")
@@ -146,6 +150,7 @@ class Database:
     def _publish(self, staging: str, table: str, columns: Sequence[str], *before: str) -> None:
         names = ", ".join(self._quoted(columns))
         self._execute(*before, f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}")
+        logger.info("delivered rows to %s", table)
 
     def _first_number(self, sql: str) -> int | None:
         with closing(self._connect()) as connection:

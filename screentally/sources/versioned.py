@@ -8,6 +8,7 @@ versions is left to the warehouse's retention policy.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 from screentally.sources.catalog import create_table, partitions, read_table
 from screentally.workspace import Workspace
 
+logger = logging.getLogger(__name__)
+
 FULL = "full"
 CHANGES = "changes"
 
@@ -70,6 +73,7 @@ class VersionedTable:
             change = f"ADD {partition} LOCATION :folder"
         values = {"number": number, "label": label, "folder": folder}
         self.spark.sql(f"ALTER TABLE {self.name} {change}", values)
+        logger.info("stored version %d (%s) of %s", number, label, self.name)
 
 
 class KeyedTable:

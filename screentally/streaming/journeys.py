@@ -11,7 +11,6 @@ from screentally.functions.clock import DAY, MINUTE, floor_to, from_micros, to_m
 from screentally.functions.ids import is_present
 from screentally.operators.frames import stack
 from screentally.operators.intervals import merge_intervals
-from screentally.operators.joins import splittable_join
 from screentally.operators.timeline import as_of_join
 from screentally.plans.store.events import app_events, store_events
 from screentally.rules import DOWNLOAD, EXPOSURE
@@ -27,7 +26,7 @@ class DownloadAttributionStream(StreamingJob):
     """Keeps each download with the latest view of that app's page in the half hour before it.
 
     A view may arrive any time after its download, which a watermarked join could not take back.
-    So events are kept in a table, and a batch reconsiders the devices, apps and days it touches.
+    So events are kept in a table, and a batch reconsiders the downloads close to its own events.
     """
 
     name = "live_download_attribution"
@@ -45,12 +44,15 @@ class DownloadAttributionStream(StreamingJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         days = self.events.add(batch, number)
-        touched = self.events.of_batch(number).select("mac", "apk").distinct()
-
-        def near_batch(event_name: str, *offsets: int) -> DataFrame:
-            near = {day + by for day in days for by in offsets}
-            events = self.events.of_days(near, number + 1).where(F.col("event_name") == event_name)
-            return splittable_join(events, touched, ["mac", "apk"], "left_semi")
+        slot, place = floor_to(F.col("at"), HALF_HOUR), ["mac", "apk", "slot"]
+
+        def near_batch(event_name: str, *steps: int) -> DataFrame:
+            """Fetch the events that lie so many half hours after one that has just arrived."""
+            slots = F.explode(F.array(*(slot + step * HALF_HOUR for step in steps)))
+            touched = self.events.of_batch(number).withColumn("slot", slots).select(*place)
+            stored = self.events.of_days({day + step for day in days for step in steps}, number + 1)
+            events = stored.where(F.col("event_name") == event_name).withColumn("slot", slot)
+            return events.join(touched.distinct(), place, "left_semi")
 
         keys = self.downloads.keys
         downloads = near_batch(DOWNLOAD, 0, 1).select(*keys).distinct()

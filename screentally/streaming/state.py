@@ -48,8 +48,8 @@ class ArrivalLog:
         self.day_column = day_column
 
     def add(self, rows: DataFrame, number: int) -> list[Day]:
-        """Store batch ``number`` and return the days that it touches."""
-        numbered = rows.withColumn("batch", F.lit(number))
+        """Store the distinct rows of batch ``number`` and return the days that they touch."""
+        numbered = rows.distinct().withColumn("batch", F.lit(number))
         written = replace_partitions(numbered, self.table, [self.day_column, "batch"])
         return [day for day, _ in written]
 
@@ -62,7 +62,7 @@ class ArrivalLog:
         return self._read(F.col(self.day_column).isin(list(days)) & (F.col("batch") < before))
 
     def first_seen(self, number: int, days: Collection[Day]) -> DataFrame:
-        """Return, once each, the rows of a batch that no earlier batch had on its ``days``."""
+        """Return the rows of a batch that no earlier batch had on its ``days``."""
         rows, earlier = self.of_batch(number), self.of_days(days, before=number)
         if number and rows.count() <= SMALL_BATCH_ROWS:
             row_hash = F.xxhash64(*rows.columns)

@@ -46,18 +46,18 @@ def test_components_do_not_depend_on_when_a_task_takes_over(spark, task_edges):
 @pytest.mark.parametrize("task_edges", [12, TASK_EDGES])
 def test_nearest_sources_break_ties_by_the_smallest(spark, task_edges):
     links = [*chain("long", 12), *chain("short", 4), *chain("cut_off", 1), ("alone", "hut")]
-    sources = ["long12", "long00", "long00", "short00", "alone"]
+    sources = ["long12", "long00", "long00", "short00", "alone", "unlinked"]
     found = nearest_sources(
         frame(spark, "node string, hub string", links),
         frame(spark, "node string", zip(sources)),
         task_edges,
     )
 
-    options = defaultdict(list)
-    for source in sources:
+    options = {node: [] for node, _ in links}
+    for source in options.keys() & sources:
         for node, hops in hops_from(links, source).items():
             options[node].append((hops, source))
-    assert_rows(found, [(node, *min(ways)) for node, ways in options.items()])
+    assert_rows(found, [(node, *min(ways, default=(None, None))) for node, ways in options.items()])
 
 
 @pytest.mark.parametrize(
