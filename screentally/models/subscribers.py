@@ -18,6 +18,7 @@ from screentally.workspace import Workspace
 RECENT_DAYS = 30
 LAPSE_DAYS = 40
 SPEND_DAYS = 90
+_QUARTER_DAYS = 90
 # Added to every usual amount, so that a trial for one cent does not make a huge multiple.
 _SMALL_AMOUNT = 10
 
@@ -40,15 +41,18 @@ def payer_future_spend(lines: DataFrame, cutoff: str, model_folder: str) -> Data
     """Predict each payer's spend in the 90 days after ``cutoff``, next to what they did spend.
 
     The model learns spend as a multiple of the payer's usual amount, so that it also fits accounts
-    far larger than any it was trained on.
+    far larger than any it was trained on. Shop accounts that pay on most days follow no plan and
+    are too rare to learn from, so their multiple is drawn towards carrying on as before.
     """
     usual = F.greatest("quarter_spend", "last_price").cast("double") + _SMALL_AMOUNT
     scored = StoredForest(model_folder, _FEATURES).learn_and_score(
         _examples(lines, cutoff, SPEND_DAYS), cutoff, F.col("later_spend") / usual, prior=0.0
     )
+    steadiness = F.pow(F.col("quarter_pay_days") / _QUARTER_DAYS, 2)
+    multiple = steadiness + (1 - steadiness) * F.col("prediction")
     return scored.select(
         "openid",
-        (F.col("prediction") * usual).alias("predicted_spend"),
+        (multiple * usual).alias("predicted_spend"),
         F.col("later_spend").alias("actual_spend"),
     )
 
@@ -71,9 +75,10 @@ def _examples(lines: DataFrame, cutoff: str, horizon_days: int) -> DataFrame:
             F.min(past_age).alias("idle_days"),
             F.max(past_age).alias("tenure_days"),
             F.count(past_age).alias("pay_days"),
+            F.count_if(past_age < _QUARTER_DAYS).alias("quarter_pay_days"),
             F.min_by("top_price", past_age).alias("last_price"),
-            spend_aged(0, 29).alias("month_spend"),
-            spend_aged(0, 89).alias("quarter_spend"),
+            spend_aged(0, RECENT_DAYS - 1).alias("month_spend"),
+            spend_aged(0, _QUARTER_DAYS - 1).alias("quarter_spend"),
             spend_aged(-horizon_days, -1).alias("later_spend"),
         )
         .where(F.col("pay_days") > 0)

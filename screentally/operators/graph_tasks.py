@@ -14,8 +14,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def label_components(edges: pd.DataFrame) -> pd.DataFrame:
-    """Label the ends of ``src``-``dst`` edges with one node of their component."""
-    codes, nodes = pd.factorize(pd.concat([edges["src"], edges["dst"]]))
+    """Label the ends of ``src``-``dst`` edges with the smallest node of their component.
+
+    The label must not depend on the order of the edges, or a repeated task could contradict the
+    part of its first output that was already read.
+    """
+    codes, nodes = pd.factorize(pd.concat([edges["src"], edges["dst"]]), sort=True)
     src, dst = np.split(codes, 2)
     root = np.arange(len(nodes))
     while (root[src] != root[dst]).any():

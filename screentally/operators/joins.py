@@ -77,6 +77,7 @@ def salted_join(
         for side in (facts, lookup)
     )
     shards = F.coalesce("_shards", F.lit(1))
-    left = left.withColumn("_shard", F.pmod(F.xxhash64(*facts.columns), shards))
+    hashable = [name for name, kind in facts.dtypes if "map<" not in kind]
+    left = left.withColumn("_shard", F.pmod(F.xxhash64(*hashable), shards))
     right = right.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
     return left.drop("_shards").join(right.drop("_shards"), [*keys, "_shard"], how).drop("_shard")

@@ -3,21 +3,30 @@
 from __future__ import annotations
 
 import threading
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
 from typing import TypeVar
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# For each session and setting: how many blocks are using it, and its value before the first.
-_users: Counter[tuple[SparkSession, str]] = Counter()
-_earlier: dict[tuple[SparkSession, str], str | None] = {}
+
+@dataclass
+class _Override:
+    """A setting's value before it was overridden, and how many blocks still rely on the new one."""
+
+    earlier: str | None
+    users: int = 0
+
+
+# Keyed by the JVM's session, since several Python objects can stand for the same one.
+_overrides: dict[tuple[JavaObject, str], _Override] = {}
 _lock = threading.Lock()
 
 
@@ -40,36 +49,43 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     Settings belong to the whole session. Blocks of different threads may overlap as long as they
     agree on the values; a setting goes back when the last block that uses it ends.
     """
-    try:
-        with _lock:
-            for key in values:
-                _earlier.setdefault((spark, key), spark.conf.get(key, None))
-                _users[spark, key] += 1
-            for key, value in values.items():
-                spark.conf.set(key, value)
+    with ExitStack() as overrides:
+        for key, value in values.items():
+            overrides.enter_context(_setting(spark, key, value))
         yield
-    finally:
-        with _lock:
-            for key in values:
-                _release(spark, key)
 
 
 def concurrently(
     spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:
-    """Run independent steps side by side, under the caller's job group, and return the results."""
-    with ThreadPoolExecutor(at_once) as pool:
+    """Run independent steps side by side, under the caller's job group, and return the results.
+
+    When a step is found to have failed, those that are still waiting are not started.
+    """
+    pool = ThreadPoolExecutor(at_once)
+    try:
         running = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
         return [future.result() for future in running]
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
-def _release(spark: SparkSession, key: str) -> None:
-    _users[spark, key] -= 1
-    if _users[spark, key]:
-        return
-    del _users[spark, key]
-    value = _earlier.pop((spark, key))
-    if value is None:
-        spark.conf.unset(key)
-    else:
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    place = (spark._jsparkSession, key)
+    with _lock:
+        override = _overrides.get(place) or _Override(spark.conf.get(key, None))
         spark.conf.set(key, value)
+        override.users += 1
+        _overrides[place] = override
+    try:
+        yield
+    finally:
+        with _lock:
+            override.users -= 1
+            if not override.users:
+                del _overrides[place]
+                if override.earlier is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, override.earlier)

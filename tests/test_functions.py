@@ -7,7 +7,6 @@ from datetime import date, datetime, timedelta
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from screentally.functions.clock import HOUR, floor_to, from_micros, to_micros
 from screentally.functions.days import DayRange, leading_date, parse_day, week_start

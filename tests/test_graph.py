@@ -6,10 +6,12 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from screentally.operators import similarity
 from screentally.operators.graph import TASK_EDGES, nearest_sources, node_components, page_rank
+from screentally.operators.graph_tasks import label_components
 from tests.support import assert_rows, frame
 
 
@@ -43,6 +45,13 @@ def test_components_do_not_depend_on_when_a_task_takes_over(spark, task_edges):
         assert hubs[label] == len({hub for node, hub in links if node in members})
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_a_repeated_task_gives_the_same_labels_in_whatever_order_edges_reach_it(seed):
+    edges = pd.DataFrame(map(tuple, ["db", "bc", "ca", "ed", "zy"]), columns=["src", "dst"])
+    labels = label_components(edges.sample(frac=1, random_state=seed))
+    assert_rows(labels.itertuples(index=False), zip("abcdeyz", "aaaaayy"))
+
+
 @pytest.mark.parametrize("task_edges", [12, TASK_EDGES])
 def test_nearest_sources_break_ties_by_the_smallest(spark, task_edges):
     links = [*chain("long", 12), *chain("short", 4), *chain("cut_off", 1), ("alone", "hut")]

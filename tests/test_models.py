@@ -15,10 +15,11 @@ from screentally.jobs import all_jobs
 from screentally.models.forecast import store_outlook
 from screentally.models.forest import StoredForest
 from screentally.models.segments import DAY_PARTS
-from screentally.models.subscribers import run_payer_lapse_risk
+from screentally.models.subscribers import run_payer_future_spend, run_payer_lapse_risk
 from screentally.session import concurrently
 from screentally.sources.schemas import SCHEMAS
-from tests.support import assert_rows, duck, in_parallel, tuples
+from tests.rows import line
+from tests.support import assert_rows, duck, in_parallel, tuples, write_source
 
 JOBS = all_jobs()
 
@@ -172,6 +173,14 @@ def test_a_stored_model_is_used_again_without_training(spark, odd_source, worksp
     assert_rows(run_payer_lapse_risk(spark, odd_source, workspace=workspace), first)
 
 
+def test_a_shop_account_among_one_time_buyers_is_expected_to_carry_on(spark, tmp_path):
+    days = defaults.SUBSCRIPTION_DAYS.each()
+    lines = [line(payer, day, None) for day in days for payer in ("shop", f"buyer of {day}")]
+    scored = run_payer_future_spend(spark, write_source(tmp_path, {"vip_orders": lines}))
+    (shop,) = scored.where("openid = 'shop'").collect()
+    assert shop.predicted_spend == pytest.approx(float(shop.actual_spend), rel=0.05)
+
+
 def test_a_holiday_does_not_carry_into_the_stores_outlook():
     week = [130, 130, 100, 100, 100, 100, 100]
     newest_first = [*week[:4], 900, *week[5:], *week * 3]

@@ -74,7 +74,8 @@ def test_a_dimension_is_broadcast_only_if_it_fits(spark):
 
 
 def test_salting_spreads_a_key_that_holds_half_the_facts(spark):
-    facts = spark.range(16_000).withColumn("key", F.greatest("id", F.lit(8000)))
+    columns = {"key": F.greatest("id", F.lit(8000)), "payload": F.create_map("id", "id")}
+    facts = spark.range(16_000).withColumns(columns)
     lookup = spark.range(16_000).toDF("key")
     with settings(spark, NO_AUTOMATIC_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
         joined = salted_join(facts, lookup, ["key"], rows_per_shard=100)

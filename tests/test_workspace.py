@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from copy import copy
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -51,7 +52,7 @@ def test_a_workspace_can_be_reopened_but_not_without_its_catalog(spark):
 
 def test_a_setting_lasts_until_the_last_of_overlapping_blocks_ends(spark):
     key = "spark.screentally.example"
-    first, second = (settings(spark, {key: "on"}) for _ in range(2))
+    first, second = (settings(handle, {key: "on"}) for handle in (spark, copy(spark)))
     first.__enter__()
     with second:
         first.__exit__(None, None, None)
