@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run the daily reports, or run any single job."""
+"""The command line: list or describe the jobs, run the daily reports, or run any single job."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from screentally.errors import ConfigurationError, ScreentallyError
 from screentally.functions.days import DayRange, parse_day
-from screentally.jobs import Job, all_jobs, purpose
+from screentally.jobs import Job, all_jobs, describe, purpose
 from screentally.plans.reports import REPORTS, run_all_reports
 from screentally.session import build_session
 from screentally.sources.catalog import replace_table
@@ -31,6 +31,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, job in jobs.items():
             print(f"{name:32}{purpose(job)}")
         return 0
+    if options.command == "describe":
+        print(describe(jobs[options.job]))
+        return 0
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("screentally").setLevel(logging.INFO)
     try:
@@ -46,6 +49,8 @@ def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="screentally", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every job and say what it is for")
+    explain = commands.add_parser("describe", help="say what a job returns and what it takes")
+    explain.add_argument("job", choices=jobs, metavar="JOB", help="a name from the list command")
 
     reports = commands.add_parser("reports", help="run daily reports for a range of days")
     reports.add_argument(

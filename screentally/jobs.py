@@ -31,6 +31,12 @@ def purpose(job: Job) -> str:
     return inspect.getdoc(job).splitlines()[0]
 
 
+def describe(job: Job) -> str:
+    """Say what a job does and returns, and list its arguments with their defaults."""
+    defaults = [f"  {name} = {value!r}" for name, value in (job.__kwdefaults__ or {}).items()]
+    return "\n".join([inspect.getdoc(job), "", "Arguments:", "  source", *defaults])
+
+
 def plain_sql(job: Job) -> str | None:
     """Return DuckDB SQL for what a job gives with its default arguments, if SQL can state that."""
     package = job.__module__.rpartition(".")[0]

@@ -93,5 +93,9 @@ def _devices_aged(youngest: int, oldest: int) -> Column:
 def run_app_activity_forecast(
     spark: SparkSession, source: str, *, day: str = defaults.FORECAST_CUTOFF
 ) -> DataFrame:
-    """Forecast every app's daily active devices for the week after ``day``."""
+    """Forecast every app's daily active devices for the week after ``day``.
+
+    One row per ``apk`` and ``dt``: the ``forecast``, and the ``actual`` figure as far as the log
+    has it.
+    """
     return app_activity_forecast(load(spark, source, "client_log"), day)

@@ -67,7 +67,11 @@ def run_conversion_propensity(
     rule: PaymentRule = defaults.PAYMENT_RULE,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Score current cohort members by their chance of a film payment in the next 30 days."""
+    """Score current cohort members by their chance of a film payment in the next 30 days.
+
+    One row per ``open_id`` with a probability as its ``score``. The model learns only from what was
+    known on ``day`` and is stored; ``paid`` is there to evaluate it.
+    """
     folder = (workspace or Workspace.fresh(spark)).path("models", "conversion_propensity", day)
     cohort = load(spark, source, "cohort_days")
     return conversion_propensity(cohort, load_payments(spark, source, rule), day, folder)

@@ -89,6 +89,10 @@ def _affinity(shared: Column, size: Column, other_size: Column) -> Column:
 def run_game_recommendations(
     spark: SparkSession, source: str, *, day: str = defaults.STORE_DAY
 ) -> DataFrame:
-    """Recommend to each device ten games that it has not used by ``day``."""
+    """Recommend to each device ten games that it has not used by ``day``.
+
+    One row per ``mac`` and ``place``, for the devices that have downloaded, installed or started
+    any game.
+    """
     games = game_packages(load(spark, source, "app_info"), day)
     return game_recommendations(load(spark, source, "client_log"), games, day)

@@ -33,5 +33,9 @@ def viewer_segments(plays: DataFrame) -> DataFrame:
 
 
 def run_viewer_segments(spark: SparkSession, source: str) -> DataFrame:
-    """Cluster devices into four viewing habits by the time of day at which they watch."""
+    """Cluster devices into four viewing habits by the time of day at which they watch.
+
+    One row per upper-cased ``mac``: its plays (``vv``), their shares in each quarter of the day,
+    and its ``segment`` from 0 through 3.
+    """
     return viewer_segments(load(spark, source, "plays"))

@@ -93,7 +93,11 @@ def run_payer_lapse_risk(
     snapshot: str = defaults.SUBSCRIPTION_SNAPSHOT,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Score recent subscribers by their risk of not paying again within 40 days."""
+    """Score recent subscribers by their risk of not paying again within 40 days.
+
+    One row per ``openid`` with a probability as its ``risk``. The model learns only from what was
+    known on ``day`` and is stored; ``lapsed`` is there to evaluate it.
+    """
     folder = (workspace or Workspace.fresh(spark)).path("models", "payer_lapse_risk", day)
     return payer_lapse_risk(load_lines(spark, source, snapshot), day, folder)
 
@@ -106,6 +110,10 @@ def run_payer_future_spend(
     snapshot: str = defaults.SUBSCRIPTION_SNAPSHOT,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Predict what each existing subscriber will spend in the next 90 days."""
+    """Predict what each existing subscriber will spend in the next 90 days.
+
+    One row per ``openid``. The model learns only from what was known on ``day`` and is stored;
+    ``actual_spend`` is there to evaluate ``predicted_spend``.
+    """
     folder = (workspace or Workspace.fresh(spark)).path("models", "payer_future_spend", day)
     return payer_future_spend(load_lines(spark, source, snapshot), day, folder)

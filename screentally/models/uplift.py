@@ -147,7 +147,11 @@ def run_cohort_payment_uplift(
     baseline: DayRange = defaults.UPLIFT_BASELINE_DAYS,
     rule: PaymentRule = defaults.UPLIFT_PAYMENT_RULE,
 ) -> DataFrame:
-    """Estimate how many more films those who join during ``days`` buy than similar non-members."""
+    """Estimate how many more films those who join during ``days`` buy than similar non-members.
+
+    One row per stratum and one overall: mean orders in 30 days of members and of controls, their
+    difference as ``uplift``, and its ``std_error``.
+    """
     payments = qualifying_payments(load(spark, source, "movie_orders"), rule, keep=["order_id"])
     cohort, sign_ins, plays = (
         load(spark, source, table) for table in ("cohort_days", "device_accounts", "plays")

@@ -46,6 +46,10 @@ def payment_attribution(cohort: DataFrame, payments: DataFrame, window_days: int
 def run_payment_attribution(
     spark: SparkSession, source: str, *, rule: PaymentRule = defaults.PAYMENT_RULE
 ) -> DataFrame:
-    """Credit each qualifying film order to the buyer's last cohort day of the 30 days before."""
+    """Credit each qualifying film order to the buyer's last cohort day of the 30 days before.
+
+    One row per ``order_id``. ``cohort_dt`` and ``utype`` are null for the orders that the campaign
+    cannot claim. Ids match in any case.
+    """
     payments = qualifying_payments(load(spark, source, "movie_orders"), rule, keep=["order_id"])
     return payment_attribution(load(spark, source, "cohort_days"), payments)

@@ -75,15 +75,26 @@ def cohort_weekly_retention(cohort: DataFrame) -> DataFrame:
 def run_cohort_members(
     spark: SparkSession, source: str, *, days: DayRange = defaults.COHORT_DAYS
 ) -> DataFrame:
-    """List each day's distinct cohort ids."""
+    """List each day's distinct cohort ids.
+
+    One row per ``dt`` and ``open_id`` as it is spelled, a null id included.
+    """
     return cohort_members(load(spark, source, "cohort_days").where(days.covers("dt")))
 
 
 def run_cohort_membership_spells(spark: SparkSession, source: str) -> DataFrame:
-    """Turn daily membership into unbroken spells per account."""
+    """Turn daily membership into unbroken spells per account.
+
+    One row per ``open_id`` and spell, from ``first_dt`` through ``last_dt``. Any day without the
+    account's row ends a spell, even one that the whole table lacks.
+    """
     return cohort_membership_spells(load(spark, source, "cohort_days"))
 
 
 def run_cohort_weekly_retention(spark: SparkSession, source: str) -> DataFrame:
-    """Show what share of each week's new members is present again in later weeks."""
+    """Show what share of each week's new members is present again in later weeks.
+
+    One row per ``join_week`` (a Monday) and ``week_no`` since then, with ``retention`` as
+    ``present`` over ``joined``. Ids match in any case, and members may come back after a break.
+    """
     return cohort_weekly_retention(load(spark, source, "cohort_days"))

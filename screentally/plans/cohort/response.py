@@ -72,7 +72,11 @@ def _steps(members: DataFrame, step: str, last_step: Column) -> DataFrame:
 def run_conversion_curve(
     spark: SparkSession, source: str, *, rule: PaymentRule = defaults.PAYMENT_RULE
 ) -> DataFrame:
-    """Estimate how conversion builds up after joining, allowing for members who joined late."""
+    """Estimate how conversion builds up after joining, allowing for members who joined late.
+
+    One row per ``days_since_joining`` on which a member paid or left observation: the members still
+    ``waiting``, those ``converted`` then, and the ``converted_share`` so far.
+    """
     cohort = load(spark, source, "cohort_days")
     return conversion_curve(cohort, load_payments(spark, source, rule), rule.paid.end)
 
@@ -80,6 +84,10 @@ def run_conversion_curve(
 def run_conversion_by_frequency(
     spark: SparkSession, source: str, *, rule: PaymentRule = defaults.PAYMENT_RULE
 ) -> DataFrame:
-    """Show how likely a member is to pay after each further day in the cohort."""
+    """Show how likely a member is to pay after each further day in the cohort.
+
+    One row per number of ``member_days`` at which a member paid or stopped: the members who got
+    that far unpaid (``waiting``), those ``converted`` there, and the ``rate``.
+    """
     cohort = load(spark, source, "cohort_days")
     return conversion_by_frequency(cohort, load_payments(spark, source, rule), rule.paid.end)

@@ -56,7 +56,11 @@ def device_owner_history(sign_ins: DataFrame) -> DataFrame:
 
 
 def run_canonical_id(spark: SparkSession, source: str) -> DataFrame:
-    """Choose one account for each device and day."""
+    """Choose one account for each device and day.
+
+    One row per ``dt`` and upper-cased ``mac``: the smallest upper-cased id as ``open_id``, and the
+    number of ``candidates`` that it was chosen from.
+    """
     return canonical_id(load(spark, source, "device_accounts"))
 
 
@@ -67,6 +71,10 @@ def run_device_owner_history(
     workspace: Workspace | None = None,
     table: str = "device_owner_history",
 ) -> DataFrame:
-    """Store which account stood for each device, from when to when."""
+    """Store which account stood for each device, from when to when.
+
+    One row per ``mac`` and period. ``valid_to`` is the first day of the next period, null for the
+    current one, and ``days_seen`` counts the period's days with sign-ins.
+    """
     history = device_owner_history(load(spark, source, "device_accounts"))
     return replace_table(history, (workspace or Workspace.fresh(spark)).table(table))

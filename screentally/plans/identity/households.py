@@ -70,14 +70,21 @@ def payer_distance(sign_ins: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def run_household_groups(spark: SparkSession, source: str) -> DataFrame:
-    """Group accounts into households through the devices they share."""
+    """Group accounts into households through the devices they share.
+
+    One row per linked ``open_id``, with its ``household_id`` and the household's numbers of
+    ``accounts`` and ``devices``. Sign-ins of all days count.
+    """
     return household_groups(load(spark, source, "device_accounts"))
 
 
 def run_household_reach(
     spark: SparkSession, source: str, *, days: DayRange = defaults.COHORT_DAYS
 ) -> DataFrame:
-    """Report the cohort's cumulative reach in households, so that a family counts once."""
+    """Report the cohort's cumulative reach in households, so that a family counts once.
+
+    One row per calendar day: the ``accounts`` and ``households`` so far, and ``new_households``.
+    """
     cohort = load(spark, source, "cohort_days")
     return household_reach(load(spark, source, "device_accounts"), cohort, days)
 
@@ -85,6 +92,10 @@ def run_household_reach(
 def run_payer_distance(
     spark: SparkSession, source: str, *, snapshot: str = defaults.SUBSCRIPTION_SNAPSHOT
 ) -> DataFrame:
-    """Show how far each account is from a subscriber, as a measure of shared subscriptions."""
+    """Show how far each account is from a subscriber, as a measure of shared subscriptions.
+
+    One row per linked ``open_id``. Sharing a device is one of the ``hops`` to its
+    ``nearest_payer``; a subscriber is its own at 0.
+    """
     sign_ins = load(spark, source, "device_accounts")
     return payer_distance(sign_ins, load_lines(spark, source, snapshot))

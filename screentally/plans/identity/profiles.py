@@ -62,7 +62,11 @@ def run_account_tags(
     workspace: Workspace | None = None,
     table: str = "account_tags",
 ) -> DataFrame:
-    """Rebuild the profile table from membership, devices, viewing and subscription spend."""
+    """Rebuild the profile table from membership, devices, viewing and subscription spend.
+
+    One row per upper-cased ``open_id``, for choosing audiences: ``first_cohort_dt``,
+    ``member_days``, ``devices``, seconds watched (``watch_dur``) and ``vip_amount``.
+    """
     inputs = [load(spark, source, name) for name in ("cohort_days", "device_accounts", "plays")]
     profiles = account_tags(*inputs, load_lines(spark, source, snapshot))
     return replace_table(profiles, (workspace or Workspace.fresh(spark)).table(table))

@@ -130,7 +130,11 @@ def payer_value_tags(lines: DataFrame, as_of: str, levels: int = 5) -> DataFrame
 def run_payer_lifetime_value(
     spark: SparkSession, source: str, *, snapshot: str = defaults.SUBSCRIPTION_SNAPSHOT
 ) -> DataFrame:
-    """Show how revenue per subscriber builds up for each month's new subscribers."""
+    """Show how revenue per subscriber builds up for each month's new subscribers.
+
+    One row per ``first_month`` and ``month_no`` since then: the intake's ``payers``, that month's
+    ``buyers`` and ``revenue``, and the ``value_per_payer`` so far.
+    """
     return payer_lifetime_value(load_lines(spark, source, snapshot), snapshot)
 
 
@@ -141,19 +145,31 @@ def run_payer_growth_accounting(
     days: DayRange = defaults.SUBSCRIPTION_DAYS,
     snapshot: str = defaults.SUBSCRIPTION_SNAPSHOT,
 ) -> DataFrame:
-    """Explain each month's change in paying subscribers."""
+    """Explain each month's change in paying subscribers.
+
+    A month's ``buyers`` are ``new_payers``, ``retained`` from the month before, or ``returned``
+    after a break. ``lapsed`` counts the buyers of the month before who stayed away.
+    """
     return payer_growth_accounting(load_lines(spark, source, snapshot), days)
 
 
 def run_repurchase_gaps(
     spark: SparkSession, source: str, *, snapshot: str = defaults.SUBSCRIPTION_SNAPSHOT
 ) -> DataFrame:
-    """Measure how many subscribers go on to each further purchase, and how long they take."""
+    """Measure how many subscribers go on to each further purchase, and how long they take.
+
+    One row per ``purchase_no``, where a day's orders are one purchase: its ``payers``, the
+    ``repeaters`` among them, and their mean, median and 90th-percentile wait in days.
+    """
     return repurchase_gaps(load_lines(spark, source, snapshot))
 
 
 def run_payer_value_tags(
     spark: SparkSession, source: str, *, snapshot: str = defaults.SUBSCRIPTION_SNAPSHOT
 ) -> DataFrame:
-    """Tag every subscriber with recency, frequency and spend scores from 1 to 5."""
+    """Tag every subscriber with recency, frequency and spend scores from 1 to 5.
+
+    One row per ``openid`` with ``idle_days``, ``order_count`` and ``amount``. Each score is the
+    fifth of all payers into which that figure falls, 5 being the best.
+    """
     return payer_value_tags(load_lines(spark, source, snapshot), snapshot)

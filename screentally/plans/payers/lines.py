@@ -56,12 +56,18 @@ def load_lines(spark: SparkSession, source: str, snapshot: str) -> DataFrame:
 def run_paid_lines(
     spark: SparkSession, source: str, *, snapshot: str = defaults.SUBSCRIPTION_SNAPSHOT
 ) -> DataFrame:
-    """List the paid subscription lines with the identity that each is booked to."""
+    """List the paid subscription lines with the identity that each is booked to.
+
+    These are the rows behind all subscriber figures, for tracing a figure to its orders.
+    """
     return load_lines(spark, source, snapshot)
 
 
 def run_payer_ledger(
     spark: SparkSession, source: str, *, snapshot: str = defaults.SUBSCRIPTION_SNAPSHOT
 ) -> DataFrame:
-    """Give every payer's first and last day, orders and spend."""
+    """Give every payer's first and last day, orders and spend.
+
+    One row per ``openid`` as it is spelled; the amounts add up to the snapshot's revenue.
+    """
     return payer_ledger(load_lines(spark, source, snapshot))

@@ -115,7 +115,11 @@ def _store_measures(log: DataFrame) -> DataFrame:
 
 
 def run_abnormal_devices(spark: SparkSession, source: str) -> DataFrame:
-    """Flag devices whose viewing, sign-ins or store events look automated or cloned."""
+    """Flag devices whose viewing, sign-ins or store events look automated or cloned.
+
+    One row per upper-cased ``mac`` with the measures that :class:`HouseholdLimits` bounds, whether
+    it is ``abnormal``, and the ``reasons``.
+    """
     return abnormal_devices(
         *(load(spark, source, table) for table in ("plays", "device_accounts", "client_log"))
     )
@@ -124,7 +128,10 @@ def run_abnormal_devices(spark: SparkSession, source: str) -> DataFrame:
 def run_engagement_without_abnormal(
     spark: SparkSession, source: str, *, days: DayRange = defaults.ENGAGEMENT_DAYS
 ) -> DataFrame:
-    """Report daily engagement without the plays of devices that look automated or cloned."""
+    """Report daily engagement without the plays of devices that look automated or cloned.
+
+    The columns are those of the engagement report, so the two can be set side by side.
+    """
     tables = ("plays", "device_accounts", "client_log", "cohort_days")
     plays, sign_ins, log, cohort = (load(spark, source, table) for table in tables)
     believable = without_abnormal(plays, abnormal_devices(plays, sign_ins, log))

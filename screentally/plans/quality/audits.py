@@ -121,18 +121,29 @@ def _daily_counts(rows: DataFrame, day_column: str, id_column: str, days: DayRan
 def run_source_day_coverage(
     spark: SparkSession, source: str, *, days: DayRange = defaults.UPLOAD_DAYS
 ) -> DataFrame:
-    """Check before a backfill which days each daily source lacks or has no usable ids for."""
+    """Check before a backfill which days each daily source lacks or has no usable ids for.
+
+    One row per ``source`` and calendar day with its ``row_count``, its ``blank_ids`` and a
+    ``status`` of ``missing``, ``no_ids`` or ``ok``.
+    """
     tables = {name: load(spark, source, name, columns) for name, columns in DAILY_SOURCES.items()}
     return source_day_coverage(tables, days)
 
 
 def run_upload_delays(spark: SparkSession, source: str) -> DataFrame:
-    """Measure how late plays and events arrive, to tell when a day's figures are final."""
+    """Measure how late plays and events arrive, to tell when a day's figures are final.
+
+    One row per ``source`` and ``delay_days``, with its ``row_count`` and the ``complete_share``.
+    """
     return upload_delays(load(spark, source, "plays"), load(spark, source, "client_log"))
 
 
 def run_id_spelling_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Measure how many ids the reports fail to match only because of case, spaces or colons."""
+    """Measure how many ids the reports fail to match only because of case, spaces or colons.
+
+    One row per ``link`` and ``outcome``: ``matched`` as it is, matched but for ``case``, but for
+    ``format``, or ``unmatched``. It counts both distinct ids and their rows.
+    """
 
     def ids(table: str, column: str) -> DataFrame:
         return load(spark, source, table, [column])

@@ -122,7 +122,11 @@ def revenue_restatement(orders: DataFrame, old: str, new: str) -> DataFrame:
 def run_movie_order_merge(
     spark: SparkSession, source: str, *, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Merge all film order snapshots into one current table that marks vanished orders."""
+    """Merge all film order snapshots into one current table that marks vanished orders.
+
+    One row per ``order_id`` as last seen, with the snapshots in which it appeared (``first_dt``)
+    and last changed (``changed_dt``). A later run merges only newer snapshots.
+    """
     current = CurrentOrders(workspace or Workspace.fresh(spark))
     current.catch_up(load(spark, source, "movie_orders"))
     return current.orders().select(
@@ -137,7 +141,11 @@ def run_vip_snapshot_diff(
     snapshot: str = defaults.SUBSCRIPTION_SNAPSHOT,
     earlier_snapshot: str = defaults.EARLIER_SUBSCRIPTION_SNAPSHOT,
 ) -> DataFrame:
-    """List the subscription orders added, removed or changed, to explain restated revenue."""
+    """List the subscription orders added, removed or changed, to explain restated revenue.
+
+    One row per ``order_no`` that differs, with its ``change_kind`` and its lines and amount in each
+    snapshot. Lines without an order number count as one order.
+    """
     return vip_snapshot_diff(load(spark, source, "vip_orders"), earlier_snapshot, snapshot)
 
 
@@ -148,5 +156,9 @@ def run_revenue_restatement(
     snapshot: str = defaults.SUBSCRIPTION_SNAPSHOT,
     earlier_snapshot: str = defaults.EARLIER_SUBSCRIPTION_SNAPSHOT,
 ) -> DataFrame:
-    """Show which days' revenue a newer snapshot moves, to decide how far back to restate."""
+    """Show which days' revenue a newer snapshot moves, to decide how far back to restate.
+
+    One row per pay date, in which ``old_amount`` plus ``added`` minus ``removed`` plus ``repriced``
+    is ``new_amount``.
+    """
     return revenue_restatement(load(spark, source, "vip_orders"), earlier_snapshot, snapshot)

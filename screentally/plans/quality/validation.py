@@ -71,7 +71,11 @@ def _play_fault() -> Column:
 def run_play_validation(
     spark: SparkSession, source: str, *, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Store the valid plays once, quarantine all other records, and count both by day."""
+    """Store the valid plays once, quarantine all other records, and count both by day.
+
+    A record's ``verdict`` is the first of ``bad_mac``, ``bad_time`` and ``bad_dur`` that applies;
+    otherwise ``ok`` for one copy of a play and ``repeat`` for the rest.
+    """
     accepted, refused = validate_plays(read_as_stored(spark, source, "plays"))
     workspace = workspace or Workspace.fresh(spark)
     accepted = replace_table(accepted, workspace.table("valid_plays"), day_column="partition_day")
@@ -86,7 +90,10 @@ def run_play_validation(
 def run_vip_order_validation(
     spark: SparkSession, source: str, *, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Quarantine the subscription lines that reports drop or cannot assign, and total them."""
+    """Quarantine the subscription lines that reports drop or cannot assign, and total them.
+
+    One row per snapshot and ``verdict``, ``ok`` included, with its ``line_count`` and ``amount``.
+    """
     judged = judge_subscription_lines(load(spark, source, "vip_orders"))
     quarantine = (workspace or Workspace.fresh(spark)).table("quarantined_vip_orders")
     replace_table(judged.where(F.col("verdict") != OK), quarantine)

@@ -107,7 +107,10 @@ def run_approx_cumulative_reach(
     workspace: Workspace | None = None,
     table: str = "cohort_day_sketches",
 ) -> DataFrame:
-    """Store a small summary per cohort day, and estimate total and 30-day reach from those."""
+    """Store a small summary per cohort day, and estimate total and 30-day reach from those.
+
+    One row per calendar day; ``reach`` and ``reach_30`` are good to about 2%.
+    """
     target = (workspace or Workspace.fresh(spark)).table(table)
     stored = replace_table(daily_member_sketches(load(spark, source, "cohort_days")), target)
     return reach_from_sketches(stored, days)
@@ -120,12 +123,20 @@ def run_approx_exposure_audience(
     workspace: Workspace | None = None,
     table: str = "exposure_day_sketches",
 ) -> DataFrame:
-    """Store a small summary per day and app, and estimate weekly and total audiences from those."""
+    """Store a small summary per day and app, and estimate weekly and total audiences from those.
+
+    One row per group of each ``grain``: ``week_app``, ``week``, ``app`` and ``all``. Views
+    (``show_pv``) are exact, and devices (``show_uv``) good to about 2%.
+    """
     target = (workspace or Workspace.fresh(spark)).table(table)
     stored = replace_table(daily_exposure_sketches(load(spark, source, "client_log")), target)
     return audience_from_sketches(stored)
 
 
 def run_approx_partner_overlap(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate how many devices each pair of content partners shares in each month."""
+    """Estimate how many devices each pair of content partners shares in each month.
+
+    One row per ``month_id`` and pair. ``either_uv`` and ``both_uv`` are good to about 2% of the
+    former.
+    """
     return approx_partner_overlap(load(spark, source, "plays"))

@@ -78,12 +78,18 @@ def approx_hot_ids(sources: Mapping[str, DataFrame], min_share: float = 0.0075)
 
 
 def run_approx_play_duration_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate median and tail play lengths for each day and partner."""
+    """Estimate median and tail play lengths for each day and partner.
+
+    ``vv`` counts the distinct plays exactly; ``p50``, ``p90`` and ``p99`` are lengths that occur.
+    """
     return approx_play_duration_quantiles(load(spark, source, "plays"))
 
 
 def run_approx_hot_ids(spark: SparkSession, source: str) -> DataFrame:
-    """Find placeholder and shared ids that distort a source's user counts."""
+    """Find placeholder and shared ids that distort a source's user counts.
+
+    One row per ``source`` and ``id_value`` found, with its ``est_rows`` of the ``source_rows``.
+    """
     return approx_hot_ids(
         {table: load(spark, source, table, [column]) for table, column in USER_IDS.items()}
     )

@@ -56,10 +56,18 @@ def app_browse_rank(log: DataFrame, gap_seconds: int = 1800, damping: float = 0.
 
 
 def run_similar_apps(spark: SparkSession, source: str) -> DataFrame:
-    """Find for each app the five apps whose installing devices overlap most with its own."""
+    """Find for each app the five apps whose installing devices overlap most with its own.
+
+    One row per ``apk`` and ``place``. ``similarity`` is ``shared_devices`` over the devices that
+    installed either app.
+    """
     return similar_apps(load(spark, source, "client_log"))
 
 
 def run_app_browse_rank(spark: SparkSession, source: str) -> DataFrame:
-    """Rank apps by where browsing from page to page leads in the long run."""
+    """Rank apps by where browsing from page to page leads in the long run.
+
+    One row per viewed ``apk`` with its ``moves_in``, ``moves_out`` and ``score``. A move is a
+    change of page within half an hour, and the scores add up to 1.
+    """
     return app_browse_rank(load(spark, source, "client_log"))

@@ -72,7 +72,11 @@ def run_client_log_flatten(
     workspace: Workspace | None = None,
     table: str = "store_events",
 ) -> DataFrame:
-    """Store the app store's log as a flat table by day, without resent events."""
+    """Store the app store's log as a flat table by day, without resent events.
+
+    One row per device, kind, time, title and package, dated by its first arrival, with the
+    ``copies`` that were sent.
+    """
     events = client_log_flatten(load(spark, source, "client_log"))
     target = (workspace or Workspace.fresh(spark)).table(table)
     return replace_table(events, target, day_column="dt")

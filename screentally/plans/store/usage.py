@@ -114,22 +114,36 @@ def _start_days(log: DataFrame) -> DataFrame:
 
 
 def run_app_download_install_start(spark: SparkSession, source: str) -> DataFrame:
-    """Count each app's daily downloads, installs and starts, and the devices behind them."""
+    """Count each app's daily downloads, installs and starts, and the devices behind them.
+
+    One row per ``dt`` and ``apk`` with any such event. A resent event counts once.
+    """
     return app_download_install_start(load(spark, source, "client_log"))
 
 
 def run_app_active_devices(
     spark: SparkSession, source: str, *, day: str = defaults.LATEST_DAY
 ) -> DataFrame:
-    """Report each app's accumulated, new and active devices for every day through ``day``."""
+    """Report each app's accumulated, new and active devices for every day through ``day``.
+
+    A device is active on a day on which it starts the app. Each ``apk`` has a row for every day
+    since its first start, with ``active_share`` as active over accumulated devices.
+    """
     return app_active_devices(load(spark, source, "client_log"), day)
 
 
 def run_app_new_device_retention(spark: SparkSession, source: str) -> DataFrame:
-    """Measure how many of an app's new devices are back on their second and seventh day."""
+    """Measure how many of an app's new devices are back on their second and seventh day.
+
+    One row per ``apk`` and ``dt`` on which devices first started it; that day is their first.
+    """
     return app_new_device_retention(load(spark, source, "client_log"))
 
 
 def run_app_store_funnel(spark: SparkSession, source: str) -> DataFrame:
-    """Follow devices from an app's detail page through download and install to a start."""
+    """Follow devices from an app's detail page through download and install to a start.
+
+    One row per viewed ``apk`` with the devices ``exposed``, and those that ``downloaded``,
+    ``installed`` and ``started`` it in that order within 24 hours of a view.
+    """
     return app_store_funnel(load(spark, source, "client_log"))

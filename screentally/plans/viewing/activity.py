@@ -104,14 +104,22 @@ def viewing_around_first_payment(
 def run_viewing_by_ten_days(
     spark: SparkSession, source: str, *, days: DayRange = defaults.PERIOD_DAYS
 ) -> DataFrame:
-    """Report viewers, plays and watch time in ten-day periods, empty ones included."""
+    """Report viewers, plays and watch time in ten-day periods, empty ones included.
+
+    One row per period, with its ``play_days``, devices (``uv``), plays (``vv``) and seconds
+    (``dur``) for the main partner.
+    """
     return viewing_by_period(load(spark, source, "plays"), days, period_days=10)
 
 
 def run_rolling_active_devices(
     spark: SparkSession, source: str, *, days: DayRange = defaults.UPLOAD_DAYS
 ) -> DataFrame:
-    """Count daily, weekly and monthly active devices for every day, with stickiness."""
+    """Count daily, weekly and monthly active devices for every day, with stickiness.
+
+    ``uv_1``, ``uv_7`` and ``uv_30`` are exact, over all partners. ``stickiness`` is the first over
+    the last.
+    """
     return rolling_active_devices(load(spark, source, "plays"), days)
 
 
@@ -122,6 +130,10 @@ def run_viewing_around_first_payment(
     days: DayRange = defaults.FIRST_PAYMENT_DAYS,
     snapshot: str = defaults.SUBSCRIPTION_SNAPSHOT,
 ) -> DataFrame:
-    """Show how subscribers' viewing moves in the two weeks either side of their first payment."""
+    """Show how subscribers' viewing moves in the two weeks either side of their first payment.
+
+    One row per ``day_offset`` from that payment, with ``viewers`` and the plays (``vv``) and
+    seconds (``dur``) of the devices that they were signed in on.
+    """
     sign_ins, plays = load(spark, source, "device_accounts"), load(spark, source, "plays")
     return viewing_around_first_payment(load_lines(spark, source, snapshot), sign_ins, plays, days)

@@ -38,7 +38,11 @@ def run_play_folders_read(
     calendar: DayRange = defaults.ARCHIVE_DAYS,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Archive the plays as ORC day folders, then read ``days`` back and total them."""
+    """Archive the plays as ORC day folders, then read ``days`` back and total them.
+
+    One row per calendar day, to compare with the source before it is cleared: records, devices,
+    seconds, and the first start and last stop.
+    """
     root = (workspace or Workspace.fresh(spark)).path("play_archive")
     archive = DayFolders(spark, root, ddl("plays"), "partition_day")
     archive.add(load(spark, source, "plays"), calendar)

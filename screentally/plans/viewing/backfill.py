@@ -102,6 +102,7 @@ def run_engagement_backfill_restart(
 ) -> DataFrame:
     """Backfill engagement in ten-day chunks, in a short first run and a second that resumes it.
 
+    Returns the stored days of the engagement report, each with its ``chunk_start`` and ``run_no``.
     A third run, as a scheduler would start it the next day, finds nothing left to do.
     """
     workspace = workspace or Workspace.fresh(spark)

@@ -45,10 +45,17 @@ def real_device_viewing(plays: DataFrame) -> DataFrame:
 
 
 def run_dedup_plays(spark: SparkSession, source: str) -> DataFrame:
-    """Reduce the main partner's playback records to distinct valid plays."""
+    """Reduce the main partner's playback records to distinct valid plays.
+
+    Sets resend their uploads. One row per day of arrival, ``mac``, start, stop and length, with the
+    ``copies`` that arrived.
+    """
     return dedup_plays(load(spark, source, "plays"))
 
 
 def run_device_day_totals(spark: SparkSession, source: str) -> DataFrame:
-    """Total each device's plays and watch time per day."""
+    """Total each device's plays and watch time per day.
+
+    One row per day of arrival and ``mac`` as it is spelled; the viewing reports build on these.
+    """
     return device_day_totals(load(spark, source, "plays"))

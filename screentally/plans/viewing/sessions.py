@@ -60,10 +60,18 @@ def _as_intervals(timed: DataFrame) -> DataFrame:
 
 
 def run_viewing_sessions(spark: SparkSession, source: str) -> DataFrame:
-    """Group plays into sessions that end after half an hour without viewing."""
+    """Group plays into sessions that end after half an hour without viewing.
+
+    One row per upper-cased ``mac`` and session. ``dur`` adds up its plays, while
+    ``covered_seconds`` counts the time in which plays overlap only once.
+    """
     return viewing_sessions(load(spark, source, "plays"))
 
 
 def run_peak_concurrent_plays(spark: SparkSession, source: str) -> DataFrame:
-    """Find each partner's hourly peak of simultaneous plays, for capacity and licences."""
+    """Find each partner's hourly peak of simultaneous plays, for capacity and licences.
+
+    One row per ``partner`` and ``hour_start`` in which a play runs: the plays ``started``, and the
+    ``peak``, which includes plays that began earlier.
+    """
     return peak_concurrent_plays(load(spark, source, "plays"))

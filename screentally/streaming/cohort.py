@@ -129,7 +129,11 @@ class EngagementStream(StreamingJob):
 def run_stream_cumulative_reach(
     spark: SparkSession, source: str, *, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Keep the cohort's cumulative reach current as membership rows arrive."""
+    """Keep the cohort's cumulative reach current as membership rows arrive.
+
+    Replays the source and returns the stored result: ``new_members`` and the reach ``cnt`` for each
+    day with rows.
+    """
     return ReachStream(workspace or Workspace.fresh(spark)).replay(source)
 
 
@@ -140,13 +144,19 @@ def run_stream_cohort_conversion(
     rule: PaymentRule = defaults.PAYMENT_RULE,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Emit each conversion as soon as both the membership and a payment have arrived."""
+    """Emit each conversion as soon as both the membership and a payment have arrived.
+
+    Replays the source and returns the stored pairs of ``dt`` and ``open_id``.
+    """
     return ConversionStream(workspace or Workspace.fresh(spark), rule).replay(source)
 
 
 def run_stream_cohort_engagement(
     spark: SparkSession, source: str, *, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Keep daily viewing of the whole base and the cohort current as plays arrive."""
+    """Keep daily viewing of the whole base and the cohort current as plays arrive.
+
+    Replays the source and returns the stored days, with the columns of the engagement report.
+    """
     sign_ins, cohort = load(spark, source, "device_accounts"), load(spark, source, "cohort_days")
     return EngagementStream(workspace or Workspace.fresh(spark), sign_ins, cohort).replay(source)

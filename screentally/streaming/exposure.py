@@ -94,6 +94,9 @@ def run_stream_game_exposure_hourly(
     day: str = defaults.STORE_DAY,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Count views of the games listed on ``day`` by hour, as the log arrives."""
+    """Count views of the games listed on ``day`` by hour, as the log arrives.
+
+    Replays the source and returns the stored views and devices per ``hour_start`` and ``apk``.
+    """
     games = game_packages(load(spark, source, "app_info"), day)
     return GameExposureStream(workspace or Workspace.fresh(spark), games).replay(source)

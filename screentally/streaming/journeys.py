@@ -146,12 +146,20 @@ def _clock() -> tuple[Column, Column]:
 def run_stream_download_attribution(
     spark: SparkSession, source: str, *, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Match each arriving download to the detail-page view that led to it."""
+    """Match each arriving download to the detail-page view that led to it.
+
+    Replays the source and returns the stored downloads; ``exposure_time`` and ``page`` are null for
+    those that followed no view.
+    """
     return DownloadAttributionStream(workspace or Workspace.fresh(spark)).replay(source)
 
 
 def run_stream_store_visits(
     spark: SparkSession, source: str, *, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Group arriving store events into visits, joining visits that a late event bridges."""
+    """Group arriving store events into visits, joining visits that a late event bridges.
+
+    Replays the source and returns the stored visits, each with its events, and the ``exposures``
+    and ``downloads`` among them.
+    """
     return StoreVisitStream(workspace or Workspace.fresh(spark)).replay(source)

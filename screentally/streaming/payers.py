@@ -82,5 +82,8 @@ def run_stream_payer_kpis(
     snapshot: str = defaults.SUBSCRIPTION_SNAPSHOT,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Keep daily subscriber and revenue figures current as order lines arrive."""
+    """Keep daily subscriber and revenue figures current as order lines arrive.
+
+    Replays the source and returns the stored figures of every pay date that has lines.
+    """
     return PayerKpiStream(workspace or Workspace.fresh(spark), snapshot).replay(source)

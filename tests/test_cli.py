@@ -32,6 +32,12 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(purpose.endswith(".") for purpose in listed.values())
 
 
+def test_a_description_names_the_columns_and_the_default_days(capsys):
+    assert cli.main(["describe", "payer_kpis"]) == 0
+    printed = capsys.readouterr().out
+    assert "buy_amt" in printed and defaults.REPORT_DAYS.start in printed
+
+
 @pytest.mark.parametrize(
     "words",
     [
