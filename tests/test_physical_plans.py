@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from screentally import defaults
 from screentally.jobs import all_jobs
@@ -14,7 +15,7 @@ from screentally.plans.cohort.reach import cumulative_reach
 from screentally.plans.payers.kpis import payer_kpis
 from screentally.plans.payers.lines import paid_lines
 from screentally.plans.store.exposure import exposure_rollup
-from screentally.plans.viewing.engagement import cohort_engagement
+from screentally.plans.viewing.engagement import cohort_devices, cohort_engagement
 from screentally.session import settings
 from screentally.sources.catalog import create_table
 from screentally.sources.schemas import ddl
@@ -79,6 +80,24 @@ def test_filters_and_column_choices_reach_the_files(plans):
     assert not any("utype" in plan or "event_time" in plan for plan in plans.values())
 
 
+def test_adaptive_execution_splits_an_account_that_owns_half_of_a_days_devices(spark):
+    account = F.greatest("id", F.lit(20_000)).cast("string")
+    sign_ins = spark.range(40_000, numPartitions=8).select(
+        F.lit("2020-01-01").alias("dt"), F.hex("id").alias("mac"), account.alias("third_open_id")
+    )
+    cohort = sign_ins.withColumnRenamed("third_open_id", "open_id")
+    small_partitions = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with settings(spark, NO_AUTOMATIC_BROADCAST | small_partitions):
+        devices = cohort_devices(sign_ins, cohort)
+        assert len(devices.collect()) == 40_000
+        assert "skew=true" in plan_of(devices)
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -17,6 +17,7 @@ from screentally.jobs import all_jobs, plain_sql
 from screentally.plans.store.catalogue import game_packages
 from screentally.rules import DOWNLOAD
 from screentally.sources.tables import load
+from screentally.streaming import state
 from screentally.streaming.cohort import ConversionStream, EngagementStream, ReachStream
 from screentally.streaming.exposure import GameExposureStream
 from screentally.streaming.job import StreamingJob
@@ -98,6 +99,16 @@ def test_disorder_and_a_stop_do_not_change_the_result(disturbed_results, odd_sou
     assert_matches_sql(disturbed_results(name=name), odd_source, plain_sql(all_jobs()[name]))
 
 
+@pytest.mark.parametrize("small_batch_rows", [0, state.SMALL_BATCH_ROWS])
+def test_batches_of_any_size_see_a_row_first_once(spark, workspace, monkeypatch, small_batch_rows):
+    monkeypatch.setattr(state, "SMALL_BATCH_ROWS", small_batch_rows)
+    log = state.ArrivalLog(workspace, "arrivals", "day")
+    old, new = [(1, "a"), (1, None), (2, "b")], [(1, ""), (1, "b"), (3, None)]
+    for number, rows in enumerate([old, (old + new) * 2]):
+        days = log.add(frame(spark, "day int, mac string", rows), number)
+    assert_rows(log.first_seen(1, days).select("day", "mac"), new)
+
+
 def test_a_late_event_joins_two_visits(workspace):
     job = StoreVisitStream(workspace)
     feed, times = Feed(job), ["2020-01-01 23:30", "2020-01-02 00:00", "2020-01-02 00:30"]
