@@ -75,6 +75,7 @@ def _add_job_options(parser: argparse.ArgumentParser, needs_days: bool) -> None:
     what("--earlier-snapshot", type=_day, help="snapshot to compare with or to load first")
     what("--film-snapshot", type=_day, help="snapshot of the film orders")
     what("--paid", type=_day, nargs=2, metavar=("FIRST", "LAST"), help="days of film payments")
+    what("--refresh", type=_day, nargs=2, metavar=("FIRST", "LAST"), help="days to summarise anew")
     what("--ignore-case", action="store_true", help="match ids regardless of their case")
 
     where = parser.add_argument_group("where to write").add_argument
@@ -113,6 +114,7 @@ def _job_arguments(job: Job, options: argparse.Namespace) -> dict[str, Any]:
         {
             "names": getattr(options, "names", None),
             "days": options.start and DayRange(options.start, options.end),
+            "refresh": options.refresh and DayRange(*options.refresh),
             "day": options.day,
             "snapshot": options.snapshot,
             "earlier_snapshot": options.earlier_snapshot,

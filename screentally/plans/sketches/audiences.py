@@ -14,11 +14,11 @@ from screentally.functions.ids import is_present
 from screentally.operators.cumulative import through_day
 from screentally.operators.frames import at_grains
 from screentally.operators.spine import align_days
-from screentally.plans.store.events import app_events
+from screentally.plans.store.events import app_events, log_within
 from screentally.plans.viewing.plays import counted_records
 from screentally.rules import ANY_PARTNER, EXPOSURE
-from screentally.sources.catalog import replace_table
 from screentally.sources.tables import load
+from screentally.sources.versioned import VersionedTable
 from screentally.workspace import Workspace
 
 # A sketch has 2**15 slots, which gives a standard error of under 0.6%.
@@ -53,14 +53,14 @@ def reach_from_sketches(sketches: DataFrame, days: DayRange, window_days: int =
 
 def daily_exposure_sketches(log: DataFrame) -> DataFrame:
     """Summarise each day's views of each app as their exact number and a ``sketch`` of devices."""
-    views = app_events(log, EXPOSURE)
-    return views.groupBy("day", "apk").agg(F.count("mac").alias("show_pv"), _sketch("mac"))
+    views = app_events(log, EXPOSURE).withColumnRenamed("day", "dt")
+    return views.groupBy("dt", "apk").agg(F.count("mac").alias("show_pv"), _sketch("mac"))
 
 
 def audience_from_sketches(sketches: DataFrame) -> DataFrame:
     """Give views and estimated devices per week and app, per week, per app and overall."""
     merged = (F.sum("show_pv").alias("show_pv"), F.hll_union_agg("sketch").alias("sketch"))
-    weekly = sketches.groupBy(week_start("day").alias("week_start"), "apk").agg(*merged)
+    weekly = sketches.groupBy(week_start("dt").alias("week_start"), "apk").agg(*merged)
     return (
         at_grains(weekly, _AUDIENCE_GRAINS)
         .groupBy("grain", "week_start", "apk")
@@ -95,6 +95,17 @@ def approx_partner_overlap(plays: DataFrame) -> DataFrame:
     )
 
 
+def store_sketches(
+    sketches: DataFrame, workspace: Workspace, name: str, refresh: DayRange | None
+) -> DataFrame:
+    """Replace the stored summaries of the days ``refresh``, or of all days; return all of them."""
+    table = VersionedTable(workspace, name, sketches.schema.toNullable().toDDL())
+    if refresh is not None:
+        sketches = sketches.unionByName(table.latest().where(~refresh.covers("dt")))
+    table.write_next(sketches)
+    return table.latest()
+
+
 def _sketch(column: str) -> Column:
     return F.hll_sketch_agg(F.xxhash64(column), SKETCH_BITS).alias("sketch")
 
@@ -104,15 +115,18 @@ def run_approx_cumulative_reach(
     source: str,
     *,
     days: DayRange = defaults.COHORT_DAYS,
+    refresh: DayRange | None = None,
     workspace: Workspace | None = None,
     table: str = "cohort_day_sketches",
 ) -> DataFrame:
     """Store a small summary per cohort day, and estimate total and 30-day reach from those.
 
     One row per calendar day; ``reach`` and ``reach_30`` are good to about 2%.
+    With ``refresh``, only those days are read and summarised again.
     """
-    target = (workspace or Workspace.fresh(spark)).table(table)
-    stored = replace_table(daily_member_sketches(load(spark, source, "cohort_days")), target)
+    cohort = load(spark, source, "cohort_days")
+    sketches = daily_member_sketches(cohort.where(refresh.covers("dt")) if refresh else cohort)
+    stored = store_sketches(sketches, workspace or Workspace.fresh(spark), table, refresh)
     return reach_from_sketches(stored, days)
 
 
@@ -120,6 +134,7 @@ def run_approx_exposure_audience(
     spark: SparkSession,
     source: str,
     *,
+    refresh: DayRange | None = None,
     workspace: Workspace | None = None,
     table: str = "exposure_day_sketches",
 ) -> DataFrame:
@@ -127,9 +142,11 @@ def run_approx_exposure_audience(
 
     One row per group of each ``grain``: ``week_app``, ``week``, ``app`` and ``all``. Views
     (``show_pv``) are exact, and devices (``show_uv``) good to about 2%.
+    With ``refresh``, only those days are read and summarised again.
     """
-    target = (workspace or Workspace.fresh(spark)).table(table)
-    stored = replace_table(daily_exposure_sketches(load(spark, source, "client_log")), target)
+    log = load(spark, source, "client_log")
+    sketches = daily_exposure_sketches(log_within(log, refresh) if refresh else log)
+    stored = store_sketches(sketches, workspace or Workspace.fresh(spark), table, refresh)
     return audience_from_sketches(stored)
 
 

@@ -62,6 +62,10 @@ class VersionedTable:
         """Return the newest version, or the newest below ``before``; no rows if there is none."""
         return self.read(self.versions(before)[-1:]).drop("version")
 
+    def write_next(self, rows: DataFrame, label: str = FULL) -> None:
+        """Store ``rows`` as the version after the newest."""
+        self.write(rows, max((number + 1 for number, _ in self.versions()), default=0), label)
+
     def write(self, rows: DataFrame, number: int, label: str = FULL) -> None:
         """Store ``rows`` as version ``number``."""
         folder = f"{self.folder}/{number}-{uuid.uuid4().hex}"

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from screentally import defaults
 from screentally.functions.days import DayRange
 from screentally.plans.sketches import audiences, distributions
-from tests.support import duck, tuples
+from tests.rows import event, member
+from tests.support import assert_rows, duck, tuples, write_source
 
 
 @pytest.fixture(params=["sample", "odd", "empty"])
@@ -55,6 +56,25 @@ def test_exposure_audiences(spark, source):
     assert estimates == {group: (views, about(uv, 0.05)) for group, (views, uv) in exact.items()}
 
 
+def test_a_refresh_replaces_its_days_summaries_and_keeps_the_others(spark, workspace, tmp_path):
+    days = DayRange("2020-01-01", "2020-01-02")
+    loads = [
+        (None, [(days.start, "A"), (days.end, "withdrawn")]),
+        (DayRange.single(days.end), [("2019-12-31", "unread"), (days.end, "B"), (days.end, "C")]),
+    ]
+    for number, (refresh, seen) in enumerate(loads):
+        tables = {
+            "cohort_days": [member(day, name) for day, name in seen],
+            "client_log": [event(name, "KITE", day) for day, name in seen],
+        }
+        source = write_source(tmp_path / str(number), tables)
+        options = {"refresh": refresh, "workspace": workspace}
+        reach = audiences.run_approx_cumulative_reach(spark, source, days=days, **options)
+        audience = audiences.run_approx_exposure_audience(spark, source, **options)
+    assert_rows(reach, [(days.start, 1, 1), (days.end, 3, 3)])
+    assert_rows(audience.where("grain = 'all'"), [("all", None, None, 3, 3)])
+
+
 def test_partner_overlap(spark, source):
     estimates = by_key(audiences.run_approx_partner_overlap(spark, source).collect(), 3)
     sql = """
