@@ -23,12 +23,16 @@ class DayFolders:
     day_column: str
 
     def add(self, rows: DataFrame, calendar: DayRange) -> None:
-        """Archive the days in ``rows``; a day that already has a folder is left as it is.
+        """Archive the days in ``rows``; a day that already has files is left as it is.
 
         Days of ``calendar`` without rows get an empty folder, which tells readers that the day
-        was processed and had nothing.
+        was processed and has had nothing so far.
         """
-        archived = [name.partition("=")[2] for name in child_names(self.spark, self.root)]
+        archived = [
+            name.partition("=")[2]
+            for name in child_names(self.spark, self.root)
+            if child_names(self.spark, f"{self.root}/{name}")
+        ]
         new = rows.where(~F.col(self.day_column).isin(archived)).hint("rebalance", self.day_column)
         with settings(self.spark, PARALLEL_WRITES):
             new.write.orc(self.root, "append", partitionBy=self.day_column, compression="snappy")

@@ -83,13 +83,14 @@ class StreamingJob(ABC):
 
         Deliveries that landed in an earlier run are not made again.
         """
-        feeds = [
-            self.landing(table).deliver_history(load(self.spark, source, table), deliveries)
-            for table in self.reads
-        ]
-        for _ in zip(*feeds, strict=True):
+        landings = [self.landing(table) for table in self.reads]
+        for landing in landings:
+            landing.stage_history(load(self.spark, source, landing.table), deliveries)
+        while True:
+            still_waiting = [landing.release_history() for landing in landings]
             self.catch_up()
-        return self.result()
+            if not any(still_waiting):
+                return self.result()
 
 
 def _local_width(spark: SparkSession) -> dict[str, str]:

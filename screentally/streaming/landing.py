@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +21,7 @@ _ARRIVAL: Mapping[str, tuple[Callable[[str], Column], str]] = {
     "vip_orders": (leading_date, "vip_pay_time"),
     "client_log": (from_compact, "log_day"),
 }
+_HISTORY = "history"
 
 
 @dataclass(frozen=True)
@@ -34,28 +35,27 @@ class LandingFolder:
     def deliver(self, rows: DataFrame, name: str) -> None:
         """Let ``rows`` arrive all at once, unless a delivery of that name already has."""
         if name not in child_names(self.spark, self.root):
-            incoming = self._incoming()
-            rows.write.parquet(incoming)
-            move_folder(self.spark, incoming, f"{self.root}/{name}")
+            self._write(rows, f"{self.root}/{name}")
 
-    def deliver_history(self, rows: DataFrame, count: int) -> Iterator[str]:
-        """Let a whole table arrive in ``count`` stretches of time, yielding after each one.
+    def stage_history(self, rows: DataFrame, count: int) -> None:
+        """Prepare a whole table for arriving in ``count`` stretches of time.
 
-        All stretches are written in one pass. Those that landed in an earlier run are skipped.
+        This happens only once, so a replay that is resumed after the table has grown still
+        delivers each of the original rows exactly once.
         """
-        landed = child_names(self.spark, self.root)
-        names = [f"history-{position}" for position in range(count)]
-        missing = [name for name in names if name not in landed]
-        incoming = self._incoming()
-        if missing:
-            named = rows.withColumn("delivery", F.get(F.lit(names), self._stretch(rows, count)))
-            wanted = named.where(F.col("delivery").isin(missing))
-            wanted.write.partitionBy("delivery").parquet(incoming)
-        for name in names:
-            if name in missing:
-                make_folder(self.spark, f"{incoming}/delivery={name}")
-                move_folder(self.spark, f"{incoming}/delivery={name}", f"{self.root}/{name}")
-            yield name
+        if _HISTORY not in child_names(self.spark, self._waiting):
+            numbered = rows.withColumn("stretch", self._stretch(rows, count))
+            self._write(numbered, f"{self._waiting}/{_HISTORY}", partition_by="stretch")
+
+    def release_history(self) -> bool:
+        """Let the oldest staged stretch arrive, if there is one; tell whether more are waiting."""
+        prefix, staged = "stretch=", f"{self._waiting}/{_HISTORY}"
+        folders = (name for name in child_names(self.spark, staged) if name.startswith(prefix))
+        numbers = [int(name.removeprefix(prefix)) for name in folders]
+        if numbers:
+            first = min(numbers)
+            move_folder(self.spark, f"{staged}/{prefix}{first}", f"{self.root}/{_HISTORY}-{first}")
+        return len(numbers) > 1
 
     def stream(self, **options: str) -> DataFrame:
         """Read the arrivals as a stream with the table's declared schema.
@@ -66,12 +66,18 @@ class LandingFolder:
         reader = self.spark.readStream.schema(ddl(self.table))
         return reader.options(recursiveFileLookup=True, **options).parquet(self.root)
 
-    def _incoming(self) -> str:
-        return f"{self.root}-incoming/{uuid.uuid4().hex}"
+    @property
+    def _waiting(self) -> str:
+        return f"{self.root}-waiting"
+
+    def _write(self, rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
+        unfinished = f"{self._waiting}/{uuid.uuid4().hex}"
+        rows.write.parquet(unfinished, partitionBy=partition_by)
+        move_folder(self.spark, unfinished, folder)
 
     def _stretch(self, rows: DataFrame, count: int) -> Column:
         """Number equal stretches of the arrival dates; rows without a readable date come first."""
         read_date, column = _ARRIVAL[self.table]
         arrival = F.unix_date(read_date(column)).cast("long")
         first, last = (day or 0 for day in rows.agg(F.min(arrival), F.max(arrival)).first())
-        return F.zeroifnull(F.floor((arrival - first) * count / (last - first + 1))).cast("int")
+        return F.zeroifnull(F.floor((arrival - first) * count / (last - first + 1)))

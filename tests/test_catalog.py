@@ -122,3 +122,6 @@ def test_day_folders_archive_each_day_once_and_read_only_the_days_asked_for(spar
     assert not any(Path(archive.root, "partition_day=2020-01-02").iterdir())
     for day in ("2020-01-02", "2020-01-03"):
         assert archive.read(DayRange.single(day)).isEmpty()
+
+    archive.add(frame(spark, "plays", [play("late", day="2020-01-02")]), DAYS)
+    assert_rows(archive.read(DayRange.single("2020-01-02")).select("mac"), [("late",)])

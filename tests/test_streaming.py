@@ -24,8 +24,17 @@ from screentally.streaming.job import StreamingJob
 from screentally.streaming.journeys import DownloadAttributionStream, StoreVisitStream
 from screentally.streaming.payers import PayerKpiStream
 from screentally.workspace import Workspace
-from tests.rows import event
-from tests.support import Stopped, assert_matches_sql, assert_rows, at, frame, in_parallel, tuples
+from tests.rows import event, member
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    frame,
+    in_parallel,
+    tuples,
+    write_source,
+)
 
 # Each stream, and how to get its further arguments from a function that reads a source table.
 STREAMS = {
@@ -158,8 +167,19 @@ def test_wrongly_timed_views_are_set_aside_and_close_no_hour(spark, workspace):
     assert_rows(job.set_aside().select("event_time"), zip(wrong))
 
 
-def test_replaying_history_again_delivers_nothing_twice(odd_source, workspace):
-    first = ReachStream(workspace).replay(odd_source, deliveries=2).collect()
-    again = ReachStream(workspace)
-    assert_rows(again.replay(odd_source, deliveries=2), first)
-    assert [version.number for version in again.days.versions()] == [0, 1]
+def test_a_replay_that_resumes_on_a_changed_table_delivers_each_row_once(workspace, tmp_path):
+    members = [member("2020-01-01", "A"), member("2020-01-02", "B")]
+    before = write_source(tmp_path / "before", {"cohort_days": members})
+    grown = write_source(tmp_path / "grown", {"cohort_days": [*members, member("2020-02-01", "C")]})
+    landing = ReachStream(workspace).landing("cohort_days")
+    landing.stage_history(load(workspace.spark, before, "cohort_days"), 2)
+    assert landing.release_history()
+    for _ in range(2):
+        resumed = ReachStream(workspace).replay(grown, deliveries=2)
+        assert_rows(resumed, [("2020-01-01", 1, 1), ("2020-01-02", 1, 2)])
+
+
+def test_history_arrives_in_as_many_batches_as_asked_for(odd_source, workspace):
+    job = ReachStream(workspace)
+    job.replay(odd_source, deliveries=2)
+    assert [version.number for version in job.days.versions()] == [0, 1]
