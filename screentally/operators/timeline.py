@@ -1,4 +1,4 @@
-"""Questions about the order of one key's events: as-of lookups, neighbours and funnels.
+"""Questions about the order of one key's events: as-of lookups and neighbours.
 
 A window over a key's whole history would put a busy key into one task. Where an event only looks a
 limited time back, the history is cut into slots that overlap by that much and each slot is sorted
@@ -73,31 +73,3 @@ def with_previous(events: DataFrame, key: str, time: str, value: str, reach: int
         .where("_own")
         .drop("_slot", "_own")
     )
-
-
-def funnel_depth(
-    events: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    kind: str,
-    stages: Sequence[str],
-    within: int,
-) -> DataFrame:
-    """Return each key's ``depth``: how many ``stages`` it passed in order inside ``within``.
-
-    Of all chains that lead to an event, the one that began last leaves the most time, so each
-    stage only carries forward the latest beginning. Equal times count as in order.
-    """
-    instants = events.groupBy(*keys, time).agg(
-        *(F.bool_or(F.col(kind) == stage).alias(f"_is_{n}") for n, stage in enumerate(stages))
-    )
-    so_far = Window.partitionBy(*keys, "_slot").orderBy(time)
-    chains = with_lookback(instants, time, within, 2 * within)
-    chains = chains.withColumn("_began_0", F.when(F.col("_is_0"), F.col(time)))
-    for n in range(1, len(stages)):
-        began = F.max(f"_began_{n - 1}").over(so_far)
-        chains = chains.withColumn(f"_began_{n}", F.when(F.col(f"_is_{n}"), began))
-    reached = [
-        F.when(F.col(time) - F.col(f"_began_{n}") <= within, n + 1) for n in range(len(stages))
-    ]
-    return chains.groupBy(*keys).agg(F.max(F.greatest(F.lit(0), *reached)).alias("depth"))

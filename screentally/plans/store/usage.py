@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from screentally import defaults
-from screentally.functions.clock import DAY, to_micros
+from screentally.functions.clock import DAY, HOUR, to_micros
 from screentally.functions.days import day_literal, day_text, from_compact
 from screentally.functions.numbers import share
 from screentally.operators.cumulative import day_sets
-from screentally.operators.timeline import funnel_depth
+from screentally.operators.funnel import funnel_depth
 from screentally.plans.store.events import app_events, log_through
 from screentally.rules import APP_START, DOWNLOAD, EXPOSURE, INSTALL
 from screentally.sources.tables import load
@@ -102,7 +102,7 @@ def app_store_funnel(log: DataFrame) -> DataFrame:
     timed = events.withColumn("at", to_micros("event_time"))
     depth = F.col("depth")
     return (
-        funnel_depth(timed, ["mac", "apk"], "at", "event_name", stages, within=DAY)
+        funnel_depth(timed, ["mac", "apk"], "at", "event_name", stages, within=DAY, slot=HOUR)
         .where(depth > 0)
         .groupBy("apk")
         .agg(*(F.count_if(depth > passed).alias(name) for passed, name in enumerate(_FUNNEL)))

@@ -15,11 +15,12 @@ from screentally.functions.days import DayRange
 from screentally.operators.clustering import fit_centres
 from screentally.operators.cumulative import trailing_distinct
 from screentally.operators.frames import repeat_rows
+from screentally.operators.funnel import funnel_depth
 from screentally.operators.intervals import merge_intervals, peak_concurrency
 from screentally.operators.joins import dimension_join, salted_join, splittable_join
 from screentally.operators.ranking import with_quantile_scores
 from screentally.operators.spine import date_spine
-from screentally.operators.timeline import as_of_join, funnel_depth, with_previous
+from screentally.operators.timeline import as_of_join, with_previous
 from screentally.session import settings
 from tests.support import NO_AUTOMATIC_BROADCAST, assert_rows, frame, plan_of
 
@@ -179,15 +180,17 @@ class TestTimelines:
         rows = frame(spark, "key string, at bigint, value string", events)
         assert_rows(with_previous(rows, "key", "at", "value", reach=3), expected)
 
-    def test_funnel_depth_is_that_of_the_best_chain(self, spark, draw):
-        events = [(draw.randrange(60), draw.randrange(30), draw.choice("abc")) for _ in range(600)]
+    @pytest.mark.parametrize("slot", [1, 3, 5])
+    @pytest.mark.parametrize("stages", ["abc", "abcd"])
+    def test_funnel_depth_is_that_of_the_best_chain(self, spark, draw, stages, slot):
+        events = [(draw.randrange(90), draw.randrange(30), draw.choice(stages)) for _ in range(999)]
 
-        def reaches(key, stages):
-            times = ([t for k, t, kind in events if (k, kind) == (key, s)] for s in stages)
+        def reaches(key, depth):
+            times = ([t for k, t, kind in events if (k, kind) == (key, s)] for s in stages[:depth])
             return any(list(c) == sorted(c) and c[-1] - c[0] <= 5 for c in product(*times))
 
-        keys = {key for key, _, _ in events}
-        expected = [(key, sum(reaches(key, s) for s in ("a", "ab", "abc"))) for key in keys]
-        assert {depth for _, depth in expected} == {0, 1, 2, 3}
+        keys, depths = {key for key, _, _ in events}, range(1, len(stages) + 1)
+        expected = [(key, sum(reaches(key, depth) for depth in depths)) for key in keys]
+        assert {depth for _, depth in expected} == {0, *depths}
         rows = frame(spark, "key int, at bigint, kind string", events)
-        assert_rows(funnel_depth(rows, ["key"], "at", "kind", "abc", within=5), expected)
+        assert_rows(funnel_depth(rows, ["key"], "at", "kind", stages, 5, slot), expected)
