@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from screentally.functions.days import day_literal, shift_day
 from screentally.sources.files import child_names, move_folder
-from screentally.workspace import materialize_observed
+from screentally.workspace import Scratch
 
 TRAINING_ORIGINS = 5
 DAYS_BETWEEN_ORIGINS = 25
@@ -57,7 +57,8 @@ class StoredForest:
         Without any earlier examples there is nothing to learn, and all predictions are ``prior``.
         """
         is_past = F.col("origin") < cutoff
-        examples, counts = materialize_observed(examples, past=F.count_if(is_past))
+        lasting = Scratch(examples.sparkSession)
+        examples, counts = lasting.store_observed(examples, past=F.count_if(is_past))
         current = examples.where(~is_past)
         if not child_names(examples.sparkSession, self.folder):
             if not counts["past"]:

@@ -1,220 +1,254 @@
 """Connected components, nearest sources and PageRank.
 
-Each algorithm iterates with salted joins and writes every step to shared storage, so neither a
-hub nor a lost executor stops it. A graph that Spark has reduced is finished inside a task once it
-has been counted at no more than ``task_edges`` edges, which saves the long tail of tiny steps.
+Each algorithm is a loop of joins and aggregations. It writes its state to shared storage every few
+steps, so that a lost executor costs little, and removes the state before that. Hubs are looked for
+once per stored set of edges and then spread over shards in every join.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screentally.operators.frames import stack
-from screentally.operators.graph_tasks import label_components, rank_nodes, walk_outwards
-from screentally.operators.joins import salted_join
-from screentally.workspace import materialize, materialize_counted, materialize_observed
+from screentally.operators.joins import ROWS_PER_SHARD, heavy_keys, salted_join, sharded_join
+from screentally.workspace import Scratch, materialize
 
-TASK_EDGES = 250_000
+STEPS_PER_WRITE = 6
+# The part of its score that the jump node keeps in a step, which stops the scores from oscillating.
+_JUMP_REST = 0.25
 
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """Label each ``node`` that has a neighbour with a ``component``: one of that component's nodes.
+def connected_components(edges: DataFrame, rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
+    """Label each ``node`` with the smallest of its ``component``; that one itself has no row.
 
-    ``edges`` has the text columns ``src`` and ``dst``. In each step, every node merges into the
-    neighbour with the lowest hash, itself included. A fresh hash per step shrinks any graph by a
-    constant factor, so even a chain needs only a logarithmic number of steps (randomised
-    contraction; Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    ``edges`` has the columns ``src`` and ``dst``, of any ordered type. In turns, every node hands
+    its larger and then its smaller neighbours to the smallest node it knows, until only stars are
+    left. A chain halves with each step (Kiveris et al., "Connected components in MapReduce and
+    beyond", 2014).
     """
-    edges, size = materialize_counted(_simplified(edges))
-    merges: list[DataFrame] = []
-    while size > task_edges:
-        merge = materialize(_lowest_neighbours(edges, seed=len(merges)))
-        for end in ("src", "dst"):
-            edges = salted_join(edges, merge.withColumnRenamed("node", end), [end])
-            edges = edges.drop(end).withColumnRenamed("component", end)
-        edges, size = materialize_counted(_simplified(edges))
-        merges.append(merge)
-
-    labels = edges.groupBy().applyInPandas(label_components, "node string, component string")
-    for merge in reversed(merges):
-        later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        labels = materialize(
-            salted_join(merge, later, ["component"], "left").select(
-                "node", F.coalesce("final", "component").alias("component")
-            )
+    downward = edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
+    )
+    scratch = Scratch(edges.sparkSession)
+    stars, size = scratch.store_counted(downward.distinct())
+    moved = size
+    while moved:
+        ends = stars.select(F.explode(F.array("src", "dst")).alias("node"))
+        hubs = heavy_keys(ends, ["node"], rows_per_shard) if size > rows_per_shard else None
+        flatter, counts = scratch.store_observed(
+            _flattened(stars, hubs), size=F.count("src"), moved=F.count_if("moved")
         )
-    return labels
+        scratch.release(stars)
+        stars, size, moved = flatter, counts["size"], counts["moved"]
+    return stars.select(F.col("src").alias("node"), F.col("dst").alias("component"))
 
 
-def node_components(links: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def node_components(links: DataFrame) -> DataFrame:
     """Label every ``node`` of distinct ``node``-``hub`` links; nodes that share a hub connect.
 
-    Each hub is stood for by its smallest node, its anchor, and each node by its smallest anchor.
-    That settles stars of any size at once. Only nodes with several anchors leave edges to iterate
-    on, one per anchor rather than one per pair. Summing ``anchored_hubs`` gives a component's hubs.
+    Each hub is stood for by its smallest node, its anchor, which leaves one edge per link rather
+    than one per pair. Summing ``anchored_hubs`` gives a component's hubs.
     """
     anchors = links.groupBy("hub").agg(F.min("node").alias("dst"))
-    anchored = materialize(salted_join(links, anchors, ["hub"]).select("node", "dst"))
-    nodes = anchored.groupBy("node").agg(
-        F.min("dst").alias("src"), F.count_if(F.col("node") == F.col("dst")).alias("anchored_hubs")
-    )
-    bridges = salted_join(anchored.distinct(), nodes.select("node", "src"), ["node"])
-    labels = connected_components(bridges, task_edges).withColumnRenamed("node", "src")
-    return salted_join(nodes, labels, ["src"], "left").select(
-        "node", "anchored_hubs", F.coalesce("component", "src").alias("component")
+    edges = salted_join(links, anchors, ["hub"]).withColumnRenamed("node", "src")
+    return (
+        stack(links.select("node"), anchors.toDF("hub", "node"), connected_components(edges))
+        .groupBy("node")
+        .agg(
+            F.count("hub").alias("anchored_hubs"),
+            F.coalesce(F.min("component"), "node").alias("component"),
+        )
     )
 
 
 def nearest_sources(
-    links: DataFrame, sources: DataFrame, task_edges: int = TASK_EDGES
+    links: DataFrame, sources: DataFrame, rows_per_shard: int = ROWS_PER_SHARD
 ) -> DataFrame:
     """Give each linked ``node`` its ``hops`` from the nearest source, which is its ``origin``.
 
     ``links`` holds distinct ``node``-``hub`` pairs, and nodes that share a hub are one hop apart.
     The smallest of equally near ``sources`` wins; both values are null where none can be reached.
 
-    Only sources and nodes with several hubs can pass the search on, so it runs over their links
-    alone and finds hubs. Every node then takes the best of its hubs.
+    The search runs from hub to hub, over the nodes that have several. Every node then takes the
+    best of its hubs. The number of steps grows with the longest distance found.
     """
     sources = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin"))
-    relays = (
-        stack(links, sources)
-        .groupBy("node")
-        .agg(F.count("hub").alias("hubs"), (F.count("origin") > 0).alias("is_source"))
-        .where("hubs > 1 OR is_source")
-        .select("node", F.when(F.col("is_source"), F.col("node")).alias("origin"))
+    first_hubs = (
+        salted_join(links, sources.select("node").distinct(), ["node"])
+        .groupBy(_vertex("hub").alias("vertex"))
+        .agg(F.lit(1).alias("hops"), F.min("node").alias("origin"))
     )
-    hubs = _search(salted_join(links, relays, ["node"]), task_edges)
+    hubs = _shortest_paths(_relays(links), first_hubs, rows_per_shard)
+    to_hubs = links.select("node", _vertex("hub").alias("vertex"))
     offer = F.when(F.col("origin").isNotNull(), F.struct("hops", "origin"))
     return (
-        stack(salted_join(links, hubs, ["hub"], "left"), sources)
+        stack(salted_join(to_hubs, hubs, ["vertex"], "left"), sources)
         .groupBy("node")
-        .agg(F.min(offer).alias("nearest"), F.count("hub").alias("hubs"))
+        .agg(F.min(offer).alias("nearest"), F.count("vertex").alias("hubs"))
         .where(F.col("hubs") > 0)
         .select("node", "nearest.*")
     )
 
 
 def page_rank(
-    edges: DataFrame, damping: float, tolerance: float = 1e-10, task_edges: int = TASK_EDGES
+    edges: DataFrame,
+    damping: float,
+    tolerance: float = 1e-10,
+    rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
     """Return the PageRank ``score`` of each ``node``, iterated until the scores stop changing.
 
     ``edges`` has ``src``, ``dst`` and ``weight``. Every node occurs as a ``dst``; a row with a null
     ``src`` only declares its node. Random jumps, and the score of nodes without outgoing edges,
-    are spread evenly.
+    are spread evenly. They pass through one extra node, so that a step needs no global sum.
     """
-    totals = edges.groupBy("src").agg(F.sum("weight").alias("total"))
-    edges, size = materialize_counted(
-        salted_join(edges, totals, ["src"], "left").select(
-            "src", "dst", (F.col("weight") / F.col("total")).alias("share")
+    with Scratch(edges.sparkSession) as scratch:
+        moves, size = scratch.store_counted(_with_jumps(edges, damping))
+        hubs = _stored_hubs(scratch, moves, size, rows_per_shard)
+        scores = scratch.store(
+            moves.where("src.node IS NULL").select("dst", "share").toDF("src", "score")
         )
+        change = 1.0
+        while change > tolerance:
+            stored = scores
+            for _ in range(STEPS_PER_WRITE):
+                before = scores.select("src", "score")
+                scores = (
+                    sharded_join(moves, before, ["src"], hubs)
+                    .groupBy(F.col("dst").alias("src"))
+                    .agg(
+                        F.sum(F.col("share") * F.col("score")).alias("score"),
+                        F.max(F.when(F.col("src") == F.col("dst"), F.col("score"))).alias("before"),
+                    )
+                )
+            scores, sums = scratch.store_observed(
+                scores,
+                change=F.sum(F.abs(F.col("score") - F.col("before"))),
+                on_nodes=F.sum(F.when(F.col("src.node").isNotNull(), F.col("score"))),
+            )
+            scratch.release(stored)
+            change = sums["change"] or 0.0
+        shares = scores.select("src.node", (F.col("score") / sums["on_nodes"]).alias("score"))
+        return materialize(shares.dropna(subset="node"))
+
+
+def _flattened(edges: DataFrame, hubs: DataFrame | None) -> DataFrame:
+    """Take one large-star and one small-star step on edges that point to their smaller end."""
+    edges = edges.select("src", "dst")
+    lowest = edges.groupBy("src").agg(F.min("dst")).toDF("dst", "lowest")
+    lifted = sharded_join(edges, lowest, ["dst"], hubs, "left").select(
+        "src", F.coalesce("lowest", "dst").alias("dst"), F.col("lowest").isNotNull().alias("moved")
     )
-    if size <= task_edges:
-        return edges.groupBy().applyInPandas(
-            lambda piece: rank_nodes(piece, damping, tolerance), "node string, score double"
+    lowest = lifted.groupBy("src").agg(F.min("dst").alias("lowest"))
+    is_handed_over = F.col("dst") != F.col("lowest")
+    return (
+        sharded_join(lifted, lowest, ["src"], hubs)
+        .select(
+            F.when(is_handed_over, F.col("dst")).otherwise(F.col("src")).alias("src"),
+            F.col("lowest").alias("dst"),
+            (F.col("moved") | is_handed_over).alias("moved"),
         )
+        .groupBy("src", "dst")
+        .agg(F.bool_or("moved").alias("moved"))
+    )
+
+
+def _stored_hubs(
+    scratch: Scratch, edges: DataFrame, size: int, rows_per_shard: int
+) -> DataFrame | None:
+    """Find the sources of many of the ``size`` edges; nothing if there is no such hub."""
+    if size <= rows_per_shard:
+        return None
+    hubs, count = scratch.store_counted(heavy_keys(edges, ["src"], rows_per_shard))
+    return hubs if count else None
 
-    nodes, node_count = materialize_counted(edges.select(F.col("dst").alias("node")).distinct())
-    scores = nodes.select("node", F.lit(0.0).alias("inflow"), F.lit(1 / node_count).alias("score"))
-    edges = edges.where(F.col("src").isNotNull())
-    while True:
-        sent = salted_join(edges, scores.select(F.col("node").alias("src"), "score"), ["src"])
-        flows = stack(
-            sent.select(F.col("dst").alias("node"), (sent.share * sent.score).alias("flow")),
-            scores.select("node", F.lit(0.0).alias("flow"), F.col("inflow").alias("before")),
-        )
-        step, sums = materialize_observed(
-            flows.groupBy("node").agg(
-                (F.sum("flow") * damping).alias("inflow"), F.max("before").alias("before")
-            ),
-            passed_on=F.sum("inflow"),
-            change=F.sum(F.abs(F.col("inflow") - F.col("before"))),
-        )
-        scores = step.withColumn("score", F.col("inflow") + (1 - sums["passed_on"]) / node_count)
-        if sums["change"] <= tolerance:
-            return scores.select("node", "score")
 
+def _vertex(kind: str, name: str | None = None) -> Column:
+    """Put a hub's or a node's kind before its name, since the two may share names."""
+    return F.concat(F.lit(f"{kind}:"), name or kind)
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    """Drop loops, directions and repeats."""
-    between_two = edges.where(F.col("src") != F.col("dst"))
-    return between_two.select(
-        F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
-    ).distinct()
 
+def _relays(links: DataFrame) -> DataFrame:
+    """Return the directed edges, with their ``length``, by which nodes join their hubs.
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Choose for each node the one with the lowest hash among itself and its neighbours."""
-    src, dst = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
-        for end in ("src", "dst")
+    A node with two hubs is an edge between them. One with more is a vertex in their middle.
+    """
+    nodes = links.groupBy("node").agg(
+        F.count("hub").alias("hubs"), F.min("hub").alias("first"), F.max("hub").alias("last")
     )
-    return (
-        edges.select(F.explode(F.array("src", "dst")).alias("node"), F.least(src, dst).alias("low"))
-        .groupBy("node")
-        .agg(F.min("low")["node"].alias("component"))
+
+    def both_ways(one: Column, other: Column, there: int, back: int) -> Column:
+        ways = (one, other, there), (other, one, back)
+        edges = (F.struct(a.alias("src"), b.alias("dst"), F.lit(n).alias("length")) for a, b, n in ways)
+        return F.inline(F.array(*edges))
+
+    spokes = salted_join(links, nodes.where("hubs > 2").select("node"), ["node"])
+    direct = both_ways(_vertex("hub", "first"), _vertex("hub", "last"), 1, 1)
+    return stack(
+        nodes.where("hubs = 2").select(direct),
+        spokes.select(both_ways(_vertex("hub"), _vertex("node"), 0, 1)),
     )
 
 
-def _search(links: DataFrame, task_edges: int) -> DataFrame:
-    """Spread out from the links with an ``origin``; say after how many ``hops`` it meets a ``hub``.
+def _shortest_paths(edges: DataFrame, start: DataFrame, rows_per_shard: int) -> DataFrame:
+    """Extend the ``hops`` and ``origin`` of the ``start`` vertices along edges until none improves.
 
-    The search advances one hop per step and drops the links behind it. What remains soon falls
-    apart; whenever the number of hops has doubled, the parts that fit into a task are finished
-    there, so a long chain does not cost a step per hop.
+    Each stretch of steps sets out only from the vertices that the stretch before it improved.
     """
-    found, done = [], 0
-    while True:
-        links, counts = materialize_observed(links, size=F.count("hub"), frontier=F.count("origin"))
-        if done and not counts["frontier"]:
-            return stack(*found)
-        if done and counts["size"] <= task_edges:
-            return stack(*found, _walk(links.withColumn("task", F.lit(0)), done))
-        if done >= 2 and done.bit_count() == 1:
-            small, links = _split_off_small_parts(links, counts["size"], task_edges)
-            found.append(_walk(small, done))
-        done += 1
-        hubs = links.dropna(subset="origin").groupBy("hub").agg(F.min("origin").alias("origin"))
-        found.append(hubs.withColumn("hops", F.lit(done)))
-        links = _beyond(links, hubs)
-
-
-def _beyond(links: DataFrame, hubs: DataFrame) -> DataFrame:
-    """Return the links of unvisited hubs, with an ``origin`` on the nodes that ``hubs`` lead to."""
-    is_reached = F.col("origin").isNotNull()
-    ahead = materialize(salted_join(links.where(~is_reached).drop("origin"), hubs, ["hub"], "left"))
-    frontier = ahead.where(is_reached).groupBy("node").agg(F.min("origin").alias("origin"))
-    return salted_join(ahead.where(~is_reached).drop("origin"), frontier, ["node"], "left")
-
-
-def _split_off_small_parts(
-    links: DataFrame, size: int, task_edges: int
-) -> tuple[DataFrame, DataFrame]:
-    """Separate the components that fit into a task, dealt out as ``task``, from the larger ones.
-
-    Components that the search has not touched cannot be reached any more and are in neither.
+    best = F.min(F.struct("hops", "origin", "step")).alias("best")
+    with Scratch(edges.sparkSession) as scratch:
+        staying = edges.select("src", F.col("src").alias("dst"), F.lit(0).alias("length"))
+        edges, size = scratch.store_counted(stack(edges, staying).distinct())
+        hubs = _stored_hubs(scratch, edges, size, rows_per_shard)
+        known, moving = scratch.store_counted(start.withColumn("step", F.lit(0)))
+        step = 0
+        while moving:
+            reached = known.where(F.col("step") == step)
+            for step in range(step + 1, step + 1 + STEPS_PER_WRITE):
+                sent = sharded_join(edges, reached.withColumnRenamed("vertex", "src"), ["src"], hubs)
+                arrived = sent.select(
+                    F.col("dst").alias("vertex"),
+                    (F.col("hops") + F.col("length")).alias("hops"),
+                    "origin",
+                    F.when(F.col("src") == F.col("dst"), F.col("step")).otherwise(step).alias("step"),
+                )
+                reached = arrived.groupBy("vertex").agg(best).select("vertex", "best.*")
+            improved, counts = scratch.store_observed(
+                stack(known, reached).groupBy("vertex").agg(best).select("vertex", "best.*"),
+                moving=F.count_if(F.col("step") == step),
+            )
+            scratch.release(known)
+            known, moving = improved, counts["moving"]
+        return materialize(known.drop("step"))
+
+
+def _with_jumps(edges: DataFrame, damping: float) -> DataFrame:
+    """Return the ``share`` of its score that each ``src`` sends to each ``dst``.
+
+    Names are wrapped as ``node``, which is null for the jump node. Every node also has a move to
+    itself, which carries its last score into the next step.
     """
-    components = node_components(links.select("node", "hub"), task_edges)
-    labelled = materialize(salted_join(links, components, ["node"]))
-    parts = (
-        labelled.groupBy("component")
-        .agg((F.count("node") <= task_edges).alias("fits"), F.count("origin").alias("reached"))
-        .where(F.col("reached") > 0)
-    )
-    reachable = materialize(salted_join(labelled, parts, ["component"]))
-    task = F.pmod(F.xxhash64("component"), F.lit(math.ceil(size / max(task_edges, 1))))
-    return (
-        reachable.where("fits").select(*links.columns, task.alias("task")),
-        reachable.where(~F.col("fits")).select(*links.columns),
-    )
 
+    def move(src: Column, dst: Column, share: Column) -> Column:
+        ends = (F.struct(end.alias("node")).alias(name) for name, end in (("src", src), ("dst", dst)))
+        return F.struct(*ends, share.alias("share"))
 
-def _walk(links: DataFrame, done: int) -> DataFrame:
-    """Finish the search inside each ``task``, after ``done`` hops were made on Spark."""
-    tasks = links.groupBy("task")
-    found = tasks.applyInPandas(walk_outwards, "hub string, hops int, origin string")
-    return found.withColumn("hops", F.col("hops") + done)
+    links = edges.dropna(subset="src")
+    totals = (
+        stack(links, edges.select(F.col("dst").alias("src")))
+        .groupBy("src")
+        .agg(F.sum("weight").alias("total"))
+    )
+    node, jump = F.col("src"), F.lit(None).cast(edges.schema["dst"].dataType)
+    followed = move(node, F.col("dst"), damping * F.col("weight") / F.col("total"))
+    jumps = F.array(
+        move(node, node, F.lit(0.0)),
+        move(node, jump, F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping)),
+        move(jump, node, F.lit((1 - _JUMP_REST) / max(totals.count(), 1))),
+    )
+    return stack(
+        salted_join(links, totals, ["src"]).select(F.inline(F.array(followed))),
+        totals.select(F.inline(jumps)),
+        edges.sparkSession.range(1).select(F.inline(F.array(move(jump, jump, F.lit(_JUMP_REST))))),
+    )

@@ -3,6 +3,7 @@
 * :func:`dimension_join` is for lookups that are expected to be small.
 * :func:`splittable_join` is for keys that include the day, which already spreads a busy id.
 * :func:`salted_join` is for keys of which a single one may own a large share of the facts.
+  Loops find those keys once, with :func:`heavy_keys`, and pass them to :func:`sharded_join`.
 
 All take ``how`` as ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 """
@@ -20,6 +21,12 @@ MAX_SHARDS = 4096
 SALTED_KEYS = 1024
 
 
+def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """Measure whether ``rows`` are few enough to be sent to every executor."""
+    row_bytes = F.octet_length(F.to_json(F.struct(*rows.columns)))
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
+
+
 def dimension_join(
     facts: DataFrame,
     dimension: DataFrame,
@@ -28,9 +35,7 @@ def dimension_join(
     max_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Measure the dimension, then broadcast it if it fits and shuffle both sides if not."""
-    row_bytes = F.octet_length(F.to_json(F.struct(*dimension.columns)))
-    size = dimension.agg(F.sum(row_bytes)).first()[0] or 0
-    if size <= max_bytes:
+    if fits_broadcast(dimension, max_bytes):
         return facts.join(F.broadcast(dimension), list(keys), how)
     if facts.isStreaming:
         return facts.join(dimension, list(keys), how)
@@ -56,24 +61,49 @@ def salted_join(
     how: str = "inner",
     rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
-    """Spread the facts of the heaviest keys over shards, copying only those keys' lookup rows.
+    """Find the heaviest keys of the facts, and join with those spread over shards."""
+    return sharded_join(facts, lookup, keys, heavy_keys(facts, keys, rows_per_shard), how)
+
 
-    At most ``SALTED_KEYS`` keys are sharded, which bounds what is broadcast; any other key holds
-    under a thousandth of the facts and joins as usual. The shard comes from a row's content, so a
-    repeated task sends it to the same place.
+def heavy_keys(
+    facts: DataFrame,
+    keys: Sequence[str],
+    rows_per_shard: int = ROWS_PER_SHARD,
+    counted: str | None = None,
+) -> DataFrame:
+    """Find the keys whose facts need several shards; ``counted`` names a column of row counts.
+
+    At most ``SALTED_KEYS`` keys are returned, which bounds what is broadcast; any other key holds
+    under a thousandth of the facts and joins as usual.
     """
-    key_hash = F.xxhash64(*keys)
     shard_count = F.least(F.ceil(F.col("count") / rows_per_shard), F.lit(MAX_SHARDS))
-    heavy = F.broadcast(
-        facts.groupBy(key_hash.alias("_hash"))
-        .count()
+    return (
+        facts.groupBy(F.xxhash64(*keys).alias("_hash"))
+        .agg(F.sum(counted or F.lit(1)).alias("count"))
         .where(F.col("count") > rows_per_shard)
         .orderBy(F.desc("count"), "_hash")
         .limit(SALTED_KEYS)
         .select("_hash", shard_count.alias("_shards"))
     )
+
+
+def sharded_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    heavy: DataFrame | None,
+    how: str = "inner",
+) -> DataFrame:
+    """Spread the facts of the ``heavy`` keys, if any, copying only those keys' lookup rows.
+
+    The shard comes from a row's content, so a repeated task sends it to the same place.
+    """
+    if heavy is None:
+        return facts.join(lookup, list(keys), how)
     left, right = (
-        side.withColumn("_hash", key_hash).join(heavy, "_hash", "left").drop("_hash")
+        side.withColumn("_hash", F.xxhash64(*keys))
+        .join(F.broadcast(heavy), "_hash", "left")
+        .drop("_hash")
         for side in (facts, lookup)
     )
     shards = F.coalesce("_shards", F.lit(1))

@@ -2,12 +2,32 @@
 
 from __future__ import annotations
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from screentally.errors import DeliveryError
 
 
+class OwnFolder:
+    """A new folder with a unique name. It is the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/{uuid.uuid4().hex}"
+        self._file_system, self._made = _locate(spark, self.path)
+        self._file_system.mkdirs(self._made)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was put into it."""
+        self._file_system.cancelDeleteOnExit(self._made)
+        self._file_system.delete(self._made, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._file_system.deleteOnExit(self._made)
+
+
 def qualified(spark: SparkSession, folder: str) -> str:
     """Return the full address of a folder, with its scheme and no relative parts."""
     file_system, path = _locate(spark, folder)

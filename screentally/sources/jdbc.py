@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from screentally.errors import ConfigurationError, DeliveryError
 from screentally.session import is_local
-from screentally.workspace import materialize_counted
+from screentally.workspace import Scratch
 
 logger = logging.getLogger(__name__)
 
@@ -131,22 +131,24 @@ class Database:
     @contextmanager
     def _staged(self, rows: DataFrame, keys: Sequence[str]) -> Iterator[str]:
         """Give the name of a new table that holds each row exactly once, and drop it afterwards."""
-        rows, size = materialize_counted(rows)
         staging = f"staging_{uuid.uuid4().hex[:16]}"
         self._prepare(rows, staging, keys)
         try:
-            for _ in range(STAGING_ATTEMPTS):
-                self._save(rows, staging, "append", keys)
-                if self._first_number(f"SELECT COUNT(*) FROM {staging}") == size:
-                    break
-                logger.warning("%s does not hold the %d rows that were sent", staging, size)
-                self._execute(f"DELETE FROM {staging}")
-            else:
-                raise DeliveryError("the database kept holding other rows than were sent")
+            with Scratch(self.spark) as scratch:
+                self._fill(staging, *scratch.store_counted(rows), keys)
             yield staging
         finally:
             self._execute(f"DROP TABLE {staging}")
 
+    def _fill(self, staging: str, rows: DataFrame, size: int, keys: Sequence[str]) -> None:
+        for _ in range(STAGING_ATTEMPTS):
+            self._save(rows, staging, "append", keys)
+            if self._first_number(f"SELECT COUNT(*) FROM {staging}") == size:
+                return
+            logger.warning("%s does not hold the %d rows that were sent", staging, size)
+            self._execute(f"DELETE FROM {staging}")
+        raise DeliveryError("the database kept holding other rows than were sent")
+
     def _publish(self, staging: str, table: str, columns: Sequence[str], *before: str) -> None:
         names = ", ".join(self._quoted(columns))
         self._execute(*before, f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}")

@@ -22,8 +22,13 @@ CATALOG_PREFIX = "catalog:"
 Needs = Mapping[str, Sequence[str]]
 
 
-def read_as_stored(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """Read a source table with whatever columns it has; a folder without files has no rows."""
+def read_as_stored(
+    spark: SparkSession, source: str, table: str, schema: str | None = None
+) -> DataFrame:
+    """Read a source table with whatever columns it has.
+
+    A folder without files has no rows, and the columns of ``schema`` or else the declared ones.
+    """
     if source.startswith(CATALOG_PREFIX):
         return read_table(spark, f"{source.removeprefix(CATALOG_PREFIX)}.{table}")
     try:
@@ -31,7 +36,7 @@ def read_as_stored(spark: SparkSession, source: str, table: str) -> DataFrame:
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        return spark.read.schema(ddl(table)).parquet(_path(source, table))
+        return spark.read.schema(schema or ddl(table)).parquet(_path(source, table))
 
 
 def load(

@@ -23,7 +23,7 @@ from screentally.sources.tables import load
 from screentally.sources.versioned import KeyedTable, VersionedTable
 from screentally.streaming.job import StreamingJob
 from screentally.streaming.state import ArrivalLog, FirstDays
-from screentally.workspace import Workspace, materialize
+from screentally.workspace import Scratch, Workspace
 
 
 class ReachStream(StreamingJob):
@@ -81,7 +81,7 @@ class ConversionStream(StreamingJob):
         )
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        converted = materialize(batch, self.spark)
+        converted = Scratch(self.spark).store(batch)
         emitted = self.pairs.current(before=number, matching=converted)
         self.pairs.upsert(converted.join(emitted, self.pairs.keys, "left_anti"), number)
 

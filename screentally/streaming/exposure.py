@@ -19,7 +19,7 @@ from screentally.sources.tables import load
 from screentally.sources.versioned import KeyedTable
 from screentally.streaming.job import StreamingJob
 from screentally.streaming.state import is_new_group, stamped
-from screentally.workspace import Workspace, materialize_observed
+from screentally.workspace import Scratch, Workspace
 
 
 class GameExposureStream(StreamingJob):
@@ -61,11 +61,10 @@ class GameExposureStream(StreamingJob):
         )
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        news, seen = materialize_observed(
+        news, seen = Scratch(self.spark).store_observed(
             batch.groupBy(F.unix_micros("hour").alias("hour"), "apk").agg(
                 F.max("views").alias("show_pv"), F.count("mac").alias("show_uv")
             ),
-            self.spark,
             earliest=F.min("hour"),
         )
         keys = self.hours.keys

@@ -15,7 +15,7 @@ from screentally.plans.payers.lines import paid_lines
 from screentally.sources.versioned import KeyedTable
 from screentally.streaming.job import StreamingJob
 from screentally.streaming.state import FirstDays, is_new_group, stamped
-from screentally.workspace import Workspace, materialize
+from screentally.workspace import Scratch, Workspace
 
 _COUNTS = ("arrived", "new_user", "buy_user", "buy_cnt")
 
@@ -51,7 +51,7 @@ class PayerKpiStream(StreamingJob):
         )
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        news = materialize(batch, self.spark)
+        news = Scratch(self.spark).store(batch)
         purchases = news.groupBy(day_text("pay_date").alias("dt")).agg(
             F.count("openid").alias("buy_user"),
             F.count("order_no").alias("buy_cnt"),

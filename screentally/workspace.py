@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from dataclasses import dataclass
 from typing import Any
@@ -11,53 +10,81 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from screentally.errors import ConfigurationError
-from screentally.session import is_local
-from screentally.sources.files import child_names
+from screentally.session import settings
+from screentally.sources.files import OwnFolder, child_names
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Nothing reads the shuffles behind a table again once that table is written.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-def shared_folder(spark: SparkSession) -> str:
-    """Return the scratch folder that every executor can reach.
 
-    A local session that names none gets a temporary folder; a cluster has to name one.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not is_local(spark):
-            raise ConfigurationError(f"set {SHARED_FOLDER_SETTING} to a folder on shared storage")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="screentally-"))
-        folder = context.getCheckpointDir()
+def shared_folder(spark: SparkSession) -> str:
+    """Return the folder that every executor can reach: the checkpoints', or else the warehouse."""
+    folder = (
+        spark.conf.get(SHARED_FOLDER_SETTING, None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
     return folder.rstrip("/")
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back, in ``spark`` if one is given.
+def scratch_folder(spark: SparkSession) -> OwnFolder:
+    """Make a folder on shared storage that goes when the application ends, if not before."""
+    folder = OwnFolder(spark, f"{shared_folder(spark)}/screentally_scratch")
+    folder.remove_at_exit()
+    return folder
+
+
+class Scratch:
+    """Intermediate tables on shared storage, removed when their ``with`` block ends.
 
-    This cuts the lineage in a way that outlives any executor, and it gives the planner the true
-    size of the data. The files lie in a folder per application, needed only while it runs.
+    Writing rows and reading them back cuts the lineage in a way that outlives any executor, and
+    it gives the planner the true size of the data.
     """
-    spark = spark or rows.sparkSession
-    application = spark.sparkContext.applicationId
-    path = f"{shared_folder(spark)}/screentally_scratch/{application}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
 
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self._folders: dict[DataFrame, OwnFolder] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` and return them as read back."""
+        folder = scratch_folder(self.spark)
+        path = f"{folder.path}/rows"
+        with settings(rows.sparkSession, _RELEASE_SHUFFLES):
+            rows.write.parquet(path, compression="zstd")
+        stored = self.spark.read.schema(rows.schema).parquet(path)
+        self._folders[stored] = folder
+        return stored
+
+    def store_observed(
+        self, rows: DataFrame, **metrics: Column
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        """Like :meth:`store`, also returning aggregates gathered during the same write."""
+        observation = Observation()
+        named = [metric.alias(name) for name, metric in metrics.items()]
+        return self.store(rows.observe(observation, *named)), observation.get
+
+    def store_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Like :meth:`store`, also returning the number of rows."""
+        stored, metrics = self.store_observed(rows, size=F.count(F.lit(1)))
+        return stored, metrics["size"]
 
-def materialize_observed(
-    rows: DataFrame, spark: SparkSession | None = None, **metrics: Column
-) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, also returning aggregates gathered during the same write."""
-    observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    return materialize(rows.observe(observation, *named), spark), observation.get
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that were stored here and that nothing will read again."""
+        for table in tables:
+            self._folders.pop(table).remove()
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, also returning the number of rows."""
-    stored, metrics = materialize_observed(rows, size=F.count(F.lit(1)))
-    return stored, metrics["size"]
+def materialize(rows: DataFrame) -> DataFrame:
+    """Store rows that a returned plan depends on. They last as long as the application."""
+    return Scratch(rows.sparkSession).store(rows)
 
 
 @dataclass(frozen=True)
@@ -83,11 +110,11 @@ class Workspace:
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Workspace:
-        """Make an empty database for one run in the shared folder."""
+        """Make an empty database for one run; its files last as long as the application."""
         database = f"screentally_{uuid.uuid4().hex[:16]}"
         spark.sql(
             "CREATE DATABASE IDENTIFIER(:name) LOCATION :folder",
-            {"name": database, "folder": f"{shared_folder(spark)}/{database}"},
+            {"name": database, "folder": scratch_folder(spark).path},
         )
         return cls(spark, database, spark.catalog.getDatabase(database).locationUri)
 

@@ -115,6 +115,11 @@ def files_of(rows: DataFrame) -> list[Path]:
     return [Path(unquote(urlparse(file).path)) for file in rows.inputFiles()]
 
 
+def scratch_tables(spark: SparkSession) -> set[Path]:
+    """List the intermediate tables that the session has at present."""
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("screentally_scratch/*/rows"))
+
+
 def duck(folder: Path | str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the source tables in ``folder``."""
     with duckdb.connect() as connection:

@@ -1,4 +1,4 @@
-"""Graph and similarity operators against plain Python, on each of their paths."""
+"""Graph and similarity operators against plain Python."""
 
 from __future__ import annotations
 
@@ -6,13 +6,16 @@ import random
 from collections import defaultdict
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from screentally.operators import similarity
-from screentally.operators.graph import TASK_EDGES, nearest_sources, node_components, page_rank
-from screentally.operators.graph_tasks import label_components
-from tests.support import assert_rows, frame
+from screentally.operators.graph import (
+    connected_components,
+    nearest_sources,
+    node_components,
+    page_rank,
+)
+from tests.support import assert_rows, frame, scratch_tables
 
 
 def chain(name: str, length: int) -> list[tuple[str, str]]:
@@ -29,11 +32,10 @@ def hops_from(links: list[tuple[str, str]], source: str) -> dict[str, int]:
     return hops
 
 
-@pytest.mark.parametrize("task_edges", [0, 5, TASK_EDGES])
-def test_components_do_not_depend_on_when_a_task_takes_over(spark, task_edges):
+def test_nodes_that_share_hubs_form_components(spark):
     showroom = [(f"visitor{n}", "shop") for n in range(12)] + [("a03", "shop")]
     links = [*chain("a", 9), *chain("b", 2), *showroom, ("alone", "hut"), ("alone", "shed")]
-    rows = node_components(frame(spark, "node string, hub string", links), task_edges).collect()
+    rows = node_components(frame(spark, "node string, hub string", links)).collect()
 
     nodes, hubs = defaultdict(set), defaultdict(int)
     for row in rows:
@@ -45,21 +47,24 @@ def test_components_do_not_depend_on_when_a_task_takes_over(spark, task_edges):
         assert hubs[label] == len({hub for node, hub in links if node in members})
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_a_repeated_task_gives_the_same_labels_in_whatever_order_edges_reach_it(seed):
-    edges = pd.DataFrame(map(tuple, ["db", "bc", "ca", "ed", "zy"]), columns=["src", "dst"])
-    labels = label_components(edges.sample(frac=1, random_state=seed))
-    assert_rows(labels.itertuples(index=False), zip("abcdeyz", "aaaaayy"))
+def test_a_long_chain_and_a_sharded_hub_leave_a_single_table_behind(spark):
+    names = random.Random(1).sample(range(1000), 400)
+    edges = [*zip(names, names[1:]), *((2000, n) for n in range(1000, 1300)), (5000, 5000)]
+    earlier = scratch_tables(spark)
+    labels = connected_components(frame(spark, "src int, dst int", edges), rows_per_shard=50)
+    expected = [(n, min(names)) for n in names] + [(n, 1000) for n in (*range(1000, 1300), 2000)]
+    assert_rows(labels, [(node, label) for node, label in expected if node != label])
+    assert len(scratch_tables(spark) - earlier) == 1
 
 
-@pytest.mark.parametrize("task_edges", [12, TASK_EDGES])
-def test_nearest_sources_break_ties_by_the_smallest(spark, task_edges):
-    links = [*chain("long", 12), *chain("short", 4), *chain("cut_off", 1), ("alone", "hut")]
-    sources = ["long12", "long00", "long00", "short00", "alone", "unlinked"]
+def test_nearest_sources_break_ties_by_the_smallest(spark):
+    links = [*chain("long", 30), *chain("short", 4), *chain("cut_off", 1), ("alone", "hut")]
+    links += [(node, f"set{n}") for n in range(40) for node in ("short03", f"visitor{n}")]
+    sources = ["long30", "long00", "long00", "short00", "alone", "unlinked"]
     found = nearest_sources(
         frame(spark, "node string, hub string", links),
         frame(spark, "node string", zip(sources)),
-        task_edges,
+        rows_per_shard=10,
     )
 
     options = {node: [] for node, _ in links}
@@ -69,15 +74,14 @@ def test_nearest_sources_break_ties_by_the_smallest(spark, task_edges):
     assert_rows(found, [(node, *min(ways, default=(None, None))) for node, ways in options.items()])
 
 
-@pytest.mark.parametrize(
-    ("task_edges", "damping", "tolerance"), [(TASK_EDGES, 0.85, 1e-10), (0, 0.3, 1e-4)]
-)
-def test_page_rank_solves_its_linear_system(spark, task_edges, damping, tolerance):
+@pytest.mark.parametrize(("rows_per_shard", "tolerance"), [(20_000, 1e-10), (4, 1e-3)])
+def test_page_rank_solves_its_linear_system(spark, rows_per_shard, tolerance):
+    damping = 0.85
     nodes = ["a", "b", "c", "dead_end", "unlinked"]
     edges = [("a", "b", 3), ("a", "c", 1), ("b", "a", 2), ("b", "dead_end", 1), ("c", "b", 5)]
     declared = [(None, node, 1) for node in nodes]
     rows = frame(spark, "src string, dst string, weight bigint", edges + declared)
-    scores = dict(page_rank(rows, damping, tolerance, task_edges).collect())
+    scores = dict(page_rank(rows, damping, tolerance, rows_per_shard).collect())
 
     weights = np.zeros((len(nodes), len(nodes)))
     for src, dst, weight in edges:

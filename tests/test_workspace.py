@@ -12,13 +12,8 @@ from pyspark import TaskContext
 
 from screentally.errors import ConfigurationError
 from screentally.session import settings
-from screentally.workspace import (
-    SHARED_FOLDER_SETTING,
-    Workspace,
-    materialize_counted,
-    shared_folder,
-)
-from tests.support import assert_rows, files_of, plan_of
+from screentally.workspace import SHARED_FOLDER_SETTING, Scratch, Workspace, shared_folder
+from tests.support import Stopped, assert_rows, files_of, plan_of
 
 
 def test_materialized_rows_lie_in_the_shared_folder_and_survive_failed_tasks(spark):
@@ -28,7 +23,7 @@ def test_materialized_rows_lie_in_the_shared_folder_and_survive_failed_tasks(spa
             raise RuntimeError("the task is lost after producing its rows")
 
     rows = spark.range(100, numPartitions=2).mapInArrow(lose_first_attempts, "id bigint")
-    stored, size = materialize_counted(rows)
+    stored, size = Scratch(spark).store_counted(rows)
     assert size == 100
     assert_rows(stored, zip(range(100)))
     assert "MapInArrow" not in plan_of(stored)
@@ -36,10 +31,20 @@ def test_materialized_rows_lie_in_the_shared_folder_and_survive_failed_tasks(spa
     assert all(file.is_relative_to(shared) for file in files_of(stored))
 
 
-def test_a_cluster_has_to_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(ConfigurationError, match=SHARED_FOLDER_SETTING):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+def test_scratch_tables_go_when_released_or_when_their_block_ends(spark):
+    with pytest.raises(Stopped), Scratch(spark) as scratch:
+        early, late = (scratch.store(spark.range(3)) for _ in range(2))
+        early_file, late_file = files_of(early)[0], files_of(late)[0]
+        scratch.release(early)
+        assert not early_file.parent.parent.exists() and late_file.exists()
+        raise Stopped
+    assert not late_file.exists()
+
+
+def test_without_a_checkpoint_folder_the_warehouse_is_shared():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:/w/"}, sparkContext=context)
+    assert shared_folder(session) == "hdfs:/w"
 
 
 def test_a_workspace_can_be_reopened_but_not_without_its_catalog(spark):
