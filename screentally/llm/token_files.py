@@ -11,6 +11,7 @@ once it has a manifest, and files left by lost or repeated tasks do no harm.
 
 from __future__ import annotations
 
+import os
 import uuid
 import zlib
 from functools import partial
@@ -107,6 +108,8 @@ def _write_file(folder: str, tokenizer: Broadcast, end_id: int, slices: Batches)
     first = next(slices, None)
     if first is None:
         return
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     place = TaskContext.get().partitionId()
     name = f"tokens-{place:06}-{uuid.uuid4().hex}.s8b"
     file_system, path = locate(folder)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import chain, islice, pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +11,10 @@ from tokenizers import Tokenizer
 
 from screentally.llm.arrays import Ragged, offsets_of, ranges
 
-REMEMBERED_WORDS = 1 << 19
+REMEMBERED_WORDS = 690_000
 _LONGEST_REMEMBERED = 32
 _WORDS_PER_CALL = 256
+_SEPARATOR = " \x01 "
 _SPACING_PROBE = " It's  one\nof 12 34\t's ... , x\r\ny\x0b\x0cz \N{COMBINING ACUTE ACCENT}e "
 
 
@@ -47,9 +48,8 @@ def token_ids(texts: pa.Array, tokenizer: Tokenizer, known: dict[str, bytes] | N
     word is then encoded once, and the first ones met are remembered there for later batches.
     """
     if known is None:
-        rows = [tokenizer.encode(text.as_py(), add_special_tokens=False).ids for text in texts]
-        ids = np.fromiter(chain.from_iterable(rows), np.uint32)
-        return Ragged(ids, offsets_of(np.fromiter(map(len, rows), np.int64)))
+        rows = [_encode([text.as_py()], tokenizer)[0] for text in texts]
+        return Ragged(np.concatenate(rows), offsets_of(np.fromiter(map(len, rows), np.int64)))
 
     lists = pc.ascii_split_whitespace(texts)
     coded = lists.flatten().dictionary_encode()
@@ -58,8 +58,8 @@ def token_ids(texts: pa.Array, tokenizer: Tokenizer, known: dict[str, bytes] | N
     missing = [place for place, ids in enumerate(encoded) if ids is None]
     for place, ids in zip(missing, _encode_words([words[place] for place in missing], tokenizer)):
         encoded[place] = ids
-    short = (place for place in missing if len(words[place]) <= _LONGEST_REMEMBERED)
-    known.update((words[n], encoded[n]) for n in islice(short, REMEMBERED_WORDS - len(known)))
+        if len(known) < REMEMBERED_WORDS and len(words[place]) <= _LONGEST_REMEMBERED:
+            known[words[place]] = ids
 
     table = np.frombuffer(b"".join(encoded), np.uint32)
     sizes = np.fromiter(map(len, encoded), np.int64) // table.itemsize
@@ -70,12 +70,25 @@ def token_ids(texts: pa.Array, tokenizer: Tokenizer, known: dict[str, bytes] | N
 
 
 def _encode_words(words: list[str], tokenizer: Tokenizer) -> list[bytes]:
-    """Return the ids of each word as 32-bit numbers."""
+    """Return the ids of each word as 32-bit numbers.
+
+    A call costs more than a word does, so many are encoded as one text with a separator after
+    each. If the separator's id also turns up inside a word, they are encoded one by one.
+    """
+    (separator,) = _encode([_SEPARATOR], tokenizer)
     encoded = []
     for first in range(0, len(words), _WORDS_PER_CALL):
         some = words[first : first + _WORDS_PER_CALL]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        data = np.array(encoding.ids, np.uint32).tobytes()
-        bounds = 4 * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-        encoded += [data[start:end] for start, end in pairwise(bounds.tolist())]
+        (ids,) = _encode([_SEPARATOR.join([*some, ""])], tokenizer)
+        ends = np.flatnonzero(ids == separator).tolist() if len(separator) == 1 else []
+        if len(ends) == len(some):
+            data = ids.tobytes()
+            encoded += [data[4 * before + 4 : 4 * end] for before, end in pairwise([-1, *ends])]
+        else:
+            encoded += [ids.tobytes() for ids in _encode(some, tokenizer)]
     return encoded
+
+
+def _encode(texts: list[str], tokenizer: Tokenizer) -> list[np.ndarray]:
+    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    return [np.array(encoding.ids, np.uint32) for encoding in encodings]
