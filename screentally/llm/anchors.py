@@ -58,7 +58,7 @@ def _anchor_changes(
     changes, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     choices, previous = length - anchor_bytes + 1, -1
     for first in range(0, len(data) - length + 1, _WINDOWS_AT_ONCE):
-        hashes = _substring_hashes(data[first : first + _WINDOWS_AT_ONCE + length - 1], anchor_bytes)
+        hashes = _substring_hashes(data[first:][: _WINDOWS_AT_ONCE + length - 1], anchor_bytes)
         lowest = hashes & ~_PLACE | np.arange(len(hashes), dtype=np.uint64)
         covered = 1
         while step := min(covered, choices - covered):

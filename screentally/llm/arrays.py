@@ -48,7 +48,8 @@ class Ragged(NamedTuple):
 
     def as_binaries(self) -> pa.Array:
         """Return the bytes of each row as an Arrow binary."""
-        buffers = [None, pa.py_buffer(self.offsets * self.values.itemsize), pa.py_buffer(self.values)]
+        bounds = self.offsets * self.values.itemsize
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(self.values)]
         rows = pa.Array.from_buffers(pa.large_binary(), len(self.offsets) - 1, buffers)
         return rows.cast(pa.binary())
 

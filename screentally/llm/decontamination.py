@@ -106,7 +106,7 @@ def _leaks(documents: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
         for number in range(blocks):
             shared = spark.sparkContext.broadcast(weighted.where(block == number).toArrow())
             search = partial(_search, shared, rule)
-            schema = f"{KEY}, item_id bigint, similarity double"
+            schema = f"key {KEY}, item_id bigint, similarity double"
             matches.append(scratch.store(map_slices(texts, search, schema)))
             shared.unpersist()
         leaks = stack(*matches).groupBy("key").agg(
@@ -117,7 +117,7 @@ def _leaks(documents: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
 
 
 def _weighted_items(items: DataFrame, rule: LeakRule, scratch: Scratch) -> DataFrame:
-    """Give each distinct ``item`` its word ``pairs``, and its distinct ``shingles`` with weights."""
+    """Give each distinct ``item`` its word ``pairs``, and its ``shingles`` with their weights."""
 
     def cut(slices: Batches) -> Batches:
         for batch in slices:

@@ -62,7 +62,9 @@ class SuffixSorter:
         """View the ``size`` bytes from each position on as one string."""
         return np.ndarray(len(self._data) - size + 1, f"S{size}", self._data, strides=(1,))
 
-    def _by_prefix(self, suffixes: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _by_prefix(
+        self, suffixes: np.ndarray, size: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield each bucket sorted by ``PERIOD`` bytes, with the offsets of its runs of ties."""
         heads = self._heads[suffixes].astype(np.uint64)
         stride = max(size // 32, 1)
@@ -75,7 +77,7 @@ class SuffixSorter:
             yield bucket[order], run_offsets(prefixes[order])
 
     def _rank_sample(self, periods: int) -> np.ndarray:
-        """Rank the suffixes that start in the cover: name their prefixes, then double the length."""
+        """Rank the suffixes that start in the cover: name their prefixes, then keep doubling."""
         sample = (np.arange(periods)[:, None] * PERIOD + COVER).ravel()
         ranks, named = np.zeros(len(sample), np.int64), 0
         for bucket, ties in self._by_prefix(sample, BUCKET_SUFFIXES):

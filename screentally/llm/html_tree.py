@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -30,7 +31,7 @@ _ENDS = {
     **dict.fromkeys((*HEADINGS, "p"), (tuple(HEADINGS), ())),
 }
 # Words in a class or id that mark an advert, even in the middle of a sentence.
-ADVERT_WORDS = frozenset("ad ads adsbygoogle advert adverts advertisement sponsor sponsored".split())
+ADVERT_WORDS = frozenset("ad ads advert adverts advertisement sponsor sponsored".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _GENERATED_NAME = re.compile(r"\b(?=[a-zA-Z]*\d+[a-zA-Z])[a-zA-Z\d]+")
@@ -147,12 +148,12 @@ class _PageBuilder(HTMLParser):
                 self.page.paragraphs.append(Paragraph(self._open[-1].container, text, self._linked))
             self._pieces, self._linked = [], 0
 
-    def _end_implied(self, tags: tuple[str, ...], shields: tuple[str, ...] | frozenset[str]) -> None:
+    def _end_implied(self, tags: Iterable[str], shields: Iterable[str]) -> None:
         depth = self._innermost(tags)
         if depth and depth > self._innermost(shields):
             self._end_from(depth)
 
-    def _innermost(self, tags: tuple[str, ...] | frozenset[str]) -> int:
+    def _innermost(self, tags: Iterable[str]) -> int:
         return max([self._depths[tag][-1] for tag in tags if self._depths[tag]], default=0)
 
     def _end_from(self, depth: int) -> None:

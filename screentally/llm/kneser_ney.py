@@ -72,9 +72,12 @@ def _counts(
             grams = vocabulary.grams(known["text"], known["group"].to_numpy())[-1]
             yield pa.record_batch({"gram": np.delete(grams.values, grams.offsets[:-1])})
 
-    listed = map_slices(texts, lambda slices: tallied(list_grams(slices)), "gram bigint, count bigint")
+    schema = "gram bigint, count bigint"
+    listed = map_slices(texts, lambda slices: tallied(list_grams(slices)), schema)
     highest = listed.groupBy("gram").agg(
-        F.lit(vocabulary.order).alias("order"), *(F.sum("count").alias(n) for n in ("count", "seen"))
+        F.lit(vocabulary.order).alias("order"),
+        F.sum("count").alias("count"),
+        F.sum("count").alias("seen"),
     )
     stored, sums = scratch.store_observed(highest, total=F.sum("seen"))
     counts = [stored]
@@ -144,6 +147,6 @@ def _weights(shares: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         is_empty.alias("is_common"),
     )
     contexts = stack(backoffs, *gains[:-1]).groupBy("gram")
-    summed = contexts.agg(F.sum("weight").alias("weight"), F.bool_or("is_common").alias("is_common"))
+    summed = contexts.agg(F.sum("weight"), F.bool_or("is_common")).toDF(*backoffs.columns)
     units = F.rint(F.col("weight") * UNITS_PER_NAT).cast("int")
     return stack(summed, gains[-1]).withColumn("weight", units)

@@ -17,7 +17,7 @@ import xxhash
 
 from screentally.llm.arrays import GOLDEN, Ragged, mix, ranges, run_offsets
 from screentally.llm.rows import Batches
-from screentally.llm.words import shingles, spaced_words
+from screentally.llm.words import bare_words, shingles
 
 _PAIRS_AT_ONCE = 1 << 20
 _WORDS_AT_ONCE = 1 << 18
@@ -72,7 +72,7 @@ class Forest:
 def sign(forest: Forest, slices: Batches) -> Batches:
     """Give each ``key`` a digest of its ``wording``, its ``size`` in bytes and its ``paths``."""
     for batch in slices:
-        words = spaced_words(batch["text"])
+        words = bare_words(batch["text"])
         paths = forest.paths(shingles(words, forest.shingle_words))
         digests = [xxhash.xxh3_128_digest(row.tobytes()) for row in words.rows()]
         yield pa.record_batch(
@@ -94,7 +94,7 @@ def link_leaves(forest: Forest, length: int, leaves: pa.Table) -> pa.Table:
     imply at each prefix length.
     """
     order = ["tree", "prefix", "low", "high", "block", "path"]
-    leaves = leaves.sort_by([(name, "ascending") for name in order]).combine_chunks().to_batches()[0]
+    (leaves,) = leaves.sort_by([(n, "ascending") for n in order]).combine_chunks().to_batches()
     count, copies = len(leaves), leaves["copies"].to_numpy()
     roots, partners = np.arange(count), np.zeros(count, np.int64)
     links, implied = np.zeros(count, np.int64), np.zeros((count, len(forest.lengths())))
@@ -129,7 +129,8 @@ def _new_pairs(
         leaves[name].to_numpy() for name in ("tree", "prefix", "low", "high", "block")
     )
     paths = leaves["paths"].flatten().to_numpy().reshape(len(leaves), -1).T
-    tiles, blocks = run_offsets(tree, prefix, low, high), run_offsets(tree, prefix, low, high, block)
+    tiles = run_offsets(tree, prefix, low, high)
+    blocks = run_offsets(tree, prefix, low, high, block)
     tile_end, block_end = (np.repeat(runs[1:], np.diff(runs)) for runs in (tiles, blocks))
     places = np.arange(len(leaves))
     first_partner = np.where(low == high, places + 1, block_end)
@@ -151,7 +152,7 @@ def _new_pairs(
 def _jaccard(texts: pa.Array, left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """Compute exact similarities, with a bit for each shingle that several of the texts have."""
     members, places = np.unique(np.concatenate([left, right]), return_inverse=True)
-    hashes = shingles(spaced_words(texts.take(members)), size)
+    hashes = shingles(bare_words(texts.take(members)), size)
     order = np.argsort(hashes.values, kind="stable")
     values, owners = hashes.values[order], hashes.owners()[order]
     distinct = run_offsets(values, owners)[:-1]

@@ -21,8 +21,9 @@ _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _FURNITURE_WORDS = ADVERT_WORDS | frozenset(
     "alert alertdialog banner breadcrumb breadcrumbs comment commentlist comments complementary "
     "consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo recommended related "
-    "replies reply share sharing side sidebar signup social subscribe toolbar topbar widget".split()
+    "modal nav navbar navigation newsletter notice pager pagination popup promo recommended "
+    "related replies reply share sharing side sidebar signup social subscribe toolbar topbar "
+    "widget".split()
 )
 # Words that mark an article or a wrapper around it.
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())

@@ -38,17 +38,17 @@ from screentally.workspace import Scratch, materialize
 logger = logging.getLogger(__name__)
 
 _NODE = ["tree", "prefix"]
-_SIGNED = f"{KEY}, wording binary, size int, paths array<bigint>"
-_LINKED = f"{KEY}, {KEY.replace('key', 'root')}, partners bigint, links bigint, implied array<double>"
+_SIGNED = f"key {KEY}, wording binary, size int, paths array<bigint>"
+_LINKED = f"key {KEY}, root {KEY}, partners bigint, links bigint, implied array<double>"
 
 
 def with_duplicate_classes(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """Add each document's ``class_id``, and as ``n_links`` how many others it is similar to.
 
     A class is all that links connect, and is named by its smallest ``doc_id``; null if it has only
-    null ids. Words are what lies between white space, in lower case. A text shorter than a shingle
-    is similar only to texts of the same words, so all null and blank texts form one class. A row
-    that repeats is linked to its repeats.
+    null ids. Case, punctuation and spacing are ignored. A text shorter than a shingle is similar
+    only to texts of the same words, so all texts without words, null ones too, form one class. A
+    row that repeats is linked to its repeats.
     """
     classes = _classes(documents, forest)
     found = packed(documents, row_key()).join(classes, "key", "left")
@@ -77,9 +77,10 @@ def _classes(documents: DataFrame, forest: Forest) -> DataFrame:
     with Scratch(documents.sparkSession) as scratch:
         sized = bodies.withColumn("size", F.octet_length("text"))
         signed = scratch.store(map_slices(sized, partial(sign, forest), _SIGNED))
+        first_copy = F.min(F.struct("key", "size", "paths"))
         texts = scratch.store(
             signed.groupBy("wording")
-            .agg(F.count("key").alias("copies"), F.min(F.struct("key", "size", "paths")).alias("one"))
+            .agg(F.count("key").alias("copies"), first_copy.alias("one"))
             .select("wording", "copies", "one.*")
         )
         linked = _links(_with_neighbours(texts, bodies, forest, scratch), forest, scratch)
@@ -105,7 +106,7 @@ def _classes(documents: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _leaves(texts: DataFrame, forest: Forest, length: int, *columns: str) -> DataFrame:
-    """List each text in each ``tree``, with its ``path`` and the ``prefix`` of ``length`` symbols."""
+    """List each text in each ``tree``, with its ``path`` and its ``prefix`` of this length."""
     leaves = texts.select(*columns, F.posexplode("paths").alias("tree", "path"))
     return leaves.withColumn("prefix", F.shiftright("path", forest.cut(length)))
 
@@ -138,7 +139,7 @@ def _links(texts: DataFrame, forest: Forest, scratch: Scratch) -> DataFrame:
         searched.append(nodes)
         found.append(linked.select("key", "root", "partners"))
         sums.update({name: value or 0 for name, value in added.items()})
-        # One assumed link at the threshold keeps a search that has found little from stopping early.
+        # One assumed link at the threshold keeps a search that has found little from stopping.
         assumed = 1 / forest.recall(forest.threshold, length)
         recall = (sums["links"] + 1) / (sums[str(length)] + assumed)
         logger.info("%d links at %d symbols, estimated recall %.7f", sums["links"], length, recall)
@@ -147,7 +148,9 @@ def _links(texts: DataFrame, forest: Forest, scratch: Scratch) -> DataFrame:
     return stack(*found)
 
 
-def _new_nodes(texts: DataFrame, forest: Forest, length: int, searched: list[DataFrame]) -> DataFrame:
+def _new_nodes(
+    texts: DataFrame, forest: Forest, length: int, searched: list[DataFrame]
+) -> DataFrame:
     """Find the nodes with several leaves, and into how many ``blocks`` each has to be cut.
 
     Close copies meet in most trees, so a set of ``members`` is taken only where it first occurs.
@@ -160,7 +163,9 @@ def _new_nodes(texts: DataFrame, forest: Forest, length: int, searched: list[Dat
         .where("members.count > 1")
     )
     first = F.min_by(F.struct("length", *_NODE, "size"), F.struct(-F.col("length"), "tree"))
-    blocks = F.greatest(F.col("members.count") / forest.block_texts, F.col("size") / forest.block_bytes)
+    blocks = F.greatest(
+        F.col("members.count") / forest.block_texts, F.col("size") / forest.block_bytes
+    )
     return (
         stack(nodes, *searched)
         .groupBy("members")
@@ -185,4 +190,5 @@ def _verified(
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .withColumn("task", F.pmod(F.xxhash64(*_NODE, "low", "high"), F.lit(tasks)))
     )
-    return tiled.groupBy("task").applyInArrow(lambda rows: link_leaves(forest, length, rows), _LINKED)
+    shares = tiled.groupBy("task")
+    return shares.applyInArrow(lambda leaves: link_leaves(forest, length, leaves), _LINKED)

@@ -40,7 +40,7 @@ _BYTE_SHAPES = np.array([_byte_shape(byte) for byte in range(256)])
 
 @dataclass(frozen=True, eq=False)
 class Vocabulary:
-    """The frequent tokens of each group, hashed with their group, and the ``ids`` they stand for."""
+    """The frequent tokens of each group, hashed together with the group, and their ``ids``."""
 
     order: int
     frequent: int
@@ -118,7 +118,8 @@ def learn_vocabulary(texts: DataFrame, order: int, frequent: int) -> Vocabulary:
     group, token, place = (column.to_numpy() for column in kept.columns)
     ids = place.astype(np.int64) + _FIRST_FREQUENT - 1
     vocabulary = Vocabulary(order, frequent, pd.Index(np.unique(group)), pd.Index(token), ids)
-    if len(kept) > MAX_ENTRIES or max(len(vocabulary.groups), 1) << order * vocabulary.bits >= 2**63:
+    largest_number = max(len(vocabulary.groups), 1) << order * vocabulary.bits
+    if len(kept) > MAX_ENTRIES or largest_number >= 2**63:
         raise ConfigurationError(f"too many languages for {order}-grams of {frequent} tokens")
     return vocabulary
 

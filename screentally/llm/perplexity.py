@@ -138,7 +138,8 @@ def _wrapped(*columns: np.ndarray) -> bytes:
 
 
 def _unwrapped(parcel: bytes) -> list[np.ndarray]:
-    numbers = np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(parcel), np.int64)
+    data = zstandard.ZstdDecompressor().decompressobj().decompress(parcel)
+    numbers = np.frombuffer(data, np.int64)
     lengths, body = np.split(numbers[1:], [numbers[0]])
     planes = Ragged(body, offsets_of(lengths)).rows()
     return [column.view(np.uint8).reshape(8, -1).T.ravel().view(np.int64) for column in planes]

@@ -1,7 +1,7 @@
 """Removing every passage that occurs more than once in a corpus, found by suffix arrays.
 
 A *window* is the fixed number of bytes from some position of a text. Spark deals the windows out by
-their :mod:`anchors <screentally.llm.anchors>`, so that equal ones meet in one shard of bounded size.
+their :mod:`anchors <screentally.llm.anchors>`, so that equal ones meet in a shard of bounded size.
 
 1. Anchors are counted without moving any text. A suffix under an anchor that occurs once has no
    possible partner and needs no sorting.
@@ -203,7 +203,7 @@ def _spans(starts: Column, ends: Column, shortest: int = 1) -> Column:
 
 
 def _between(spans: Column, size: Column) -> Column:
-    """Return the stretches from 0 up to ``size`` that sorted spans, which may overlap, leave out."""
+    """Return the stretches up to ``size`` that sorted spans, which may overlap, leave out."""
     ends, starts = (F.coalesce(spans[name], F.array()) for name in ("end", "start"))
     return _spans(F.concat(F.array(F.lit(0)), ends), F.concat(starts, F.array(size)))
 

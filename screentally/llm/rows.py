@@ -18,7 +18,7 @@ SLICE_BYTES = 1 << 19
 BATCH_BYTES = 8 << 20
 # Stands for a null id inside a key, where it sorts last.
 NO_ID = 2**63 - 1
-KEY = "key struct<id: bigint, digest: bigint>"
+KEY = "struct<id: bigint, digest: bigint>"
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -38,7 +38,8 @@ def row_key(*further: str) -> Column:
     """
     doc_id = F.col("doc_id").cast("bigint")
     digest = F.xxhash64(doc_id, F.coalesce("text", F.lit("")), *further)
-    return F.struct(F.coalesce(doc_id, F.lit(NO_ID)).alias("id"), digest.alias("digest")).alias("key")
+    known_id = F.coalesce(doc_id, F.lit(NO_ID))
+    return F.struct(known_id.alias("id"), digest.alias("digest")).alias("key")
 
 
 def packed(documents: DataFrame, key: Column) -> DataFrame:

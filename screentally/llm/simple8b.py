@@ -43,7 +43,7 @@ def encode(ids: np.ndarray) -> bytes:
 
 
 def decode(data: bytes | memoryview, first: int = 0, end: int | None = None) -> np.ndarray:
-    """Return the ids from place ``first`` up to ``end``, touching only the blocks that hold them."""
+    """Return the ids from place ``first`` up to ``end``, touching only their own blocks."""
     count = int.from_bytes(data[:8], "little")
     end = count if end is None else min(end, count)
     table = np.frombuffer(data, "<i8", 3 * -(-count // BLOCK), 8).reshape(-1, 3)

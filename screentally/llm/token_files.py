@@ -36,9 +36,10 @@ MAGIC = b"TOKS8B01"
 SEGMENT_TEXT_BYTES = 2 << 20
 
 _MANIFEST = "manifest"
-_SEGMENT = pa.struct(dict.fromkeys(["offset", "size", "crc32", "first_token", "n_tokens"], pa.int64()))
+_SEGMENT_FIELDS = "offset", "size", "crc32", "first_token", "n_tokens"
+_SEGMENTS = pa.list_(pa.struct(dict.fromkeys(_SEGMENT_FIELDS, pa.int64())))
 _FILES = pa.schema(
-    {"place": pa.int64(), "file": pa.string(), "n_tokens": pa.int64(), "segments": pa.list_(_SEGMENT)}
+    {"place": pa.int64(), "file": pa.string(), "n_tokens": pa.int64(), "segments": _SEGMENTS}
 )
 
 
@@ -50,7 +51,7 @@ def write_token_files(
     files: int | None = None,
     segment_bytes: int = SEGMENT_TEXT_BYTES,
 ) -> None:
-    """Encode every whole text, append ``end_id`` to it, and store all in ascending ``doc_id`` order.
+    """Encode every whole text, append ``end_id``, and store all in ascending ``doc_id`` order.
 
     There are up to ``files`` files, by default one per shuffle partition. A null or empty text is
     its end id alone. Null ids come last, and rows with equal ids follow the hash of their text, so

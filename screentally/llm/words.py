@@ -67,14 +67,6 @@ def bare_words(texts: pa.Array) -> Ragged:
     return found.hashes.where(found.is_word)
 
 
-def spaced_words(texts: pa.Array) -> Ragged:
-    """Hash what lies between white space in each text, regardless of case."""
-    lists = pc.utf8_split_whitespace(pc.utf8_lower(texts))
-    words = bytes_of(lists.flatten())
-    hashes = hash_spans(words.values, words.offsets[:-1], words.lengths)
-    return Ragged(hashes, lists.offsets.to_numpy()).where(words.lengths > 0)
-
-
 def shingles(words: Ragged, size: int) -> Ragged:
     """Hash every ``size`` consecutive words. A shorter text, even an empty one, is one shingle."""
     missing = np.maximum(size - words.lengths, 0)

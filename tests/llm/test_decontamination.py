@@ -45,7 +45,8 @@ def test_windows_are_nearly_as_long_as_their_items():
 @pytest.mark.parametrize("block_words", [200_000, 300])
 def test_planted_items_are_found_and_clean_documents_left_alone(spark, block_words):
     short, usual, long = prose(1, 5), prose(2, 50), prose(3, 400)
-    items = [(1, short), (2, usual), (2, usual), (3, long), (4, None), (5, "w1"), (None, prose(6, 20))]
+    items = [(1, short), (2, usual), (2, usual), (3, long)]
+    items += [(4, None), (5, "w1"), (None, prose(6, 20))]
     planted = {
         10: (short, [1]),
         11: (f"{prose(11, 30_000)}\n({usual.upper().replace(' ', ', ')})", [2]),

@@ -49,8 +49,8 @@ def test_the_article_is_found_in_any_layout(page):
 @pytest.mark.parametrize(
     ("page", "text"),
     [
-        ("<p> a&amp;b &lt;p&gt;\n\t&#233;&#x4E2D;&nbsp; &amp;amp; &none;", "a&b <p> é中 &amp; &none;"),
-        ("<p>un<b>bro</b>ken <a href=x>link</a>, then more<p>next", "unbroken link, then more next"),
+        ("<p> a&amp;b &lt;p&gt;\n\t&#233;&#x4E2D;&nbsp; &amp;amp; &zz;", "a&b <p> é中 &amp; &zz;"),
+        ("<p>un<b>bro</b>ken <a href=x>link</a>, and more<p>next", "unbroken link, and more next"),
         ("<article><p><b>bold<br><p>pl</b>ain<ul><li>a<li>b</ul></article>", "bold plain a b"),
         ("<article><table><tr><td>1<td>2<tr><td>3</table><pre> x\n y</pre></article>", "1 2 3 x y"),
         ("just text <![odd[ x ]]> 1 < 2", "just text 1 < 2"),
@@ -62,9 +62,11 @@ def test_text_is_decoded_and_joined(page, text):
     assert main_text(page) == text
 
 
+MARKUP = "< </ > <p> </p> <div> </div> </a> <li> <h1> <svg> </svg> <article> <nav> <b> </b> <td>"
+
+
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from("< </ > <p> </p> <div> </div> <a\thref> </a> <li> <h1> <svg> </svg> "
-                                "<article> <nav> <b> </b> <td> <!-- <![ &# x, word".split())))
+@given(st.lists(st.sampled_from([*MARKUP.split(), "<a href>", "<!--", "<![", "&#", "x,", " word"])))
 def test_broken_markup_never_fails(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -14,20 +15,20 @@ import pytest
 from screentally.llm.jobs import run_duplicate_classes
 from screentally.llm.lsh_forest import Forest
 from screentally.llm.near_duplicates import drop_near_duplicates, with_duplicate_classes
-from screentally.llm.words import shingles, spaced_words
+from screentally.llm.words import bare_words, shingles
 from tests.llm.texts import ODD, collected, documents, edited, prose
 from tests.support import assert_rows, tuples
 
-CROWD = [edited(prose(1, 120), n, n * 7 % 120 * (n % 2), mark=f"m{n}_") for n in range(90)]
+CROWD = [edited(prose(1, 120), n, n * 7 % 120 * (n % 2), mark=f"m{n}x") for n in range(90)]
 CHAIN = [edited(prose(2, 200), *range(0, 30 * n, 10)) for n in range(7)]
 AT_THRESHOLD = [prose(3, 104), prose(3, 84), prose(4, 104), prose(4, 83)]
-COPIES = [CROWD[0]] * 30 + [CROWD[0].upper(), "two words", "Two  words", "two words more"]
+COPIES = [CROWD[0]] * 30 + [CROWD[0].upper(), "two words", "Two,  words!", "two words more"]
 ROWS = [*ODD, *enumerate(CROWD + CHAIN + AT_THRESHOLD + COPIES), (None, CHAIN[0])]
 
 
 def brute_force(rows: list[tuple]) -> list[tuple]:
     """Return each row's id, class id and number of links, and the rows of its class."""
-    words = [(row[1] or "").lower().split() for row in rows]
+    words = [re.findall(r"[^\W_]+", (row[1] or "").lower()) for row in rows]
     sets = [{tuple(own[n : n + 5]) for n in range(max(len(own) - 4, 1))} for own in words]
     holders = defaultdict(list)
     for place, own in enumerate(sets):
@@ -48,7 +49,7 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
 def test_prefixes_match_as_often_as_the_recall_formula_assumes():
     texts = [prose(seed, size) for seed in range(400) for size in (104, 84)]
     forest = Forest()
-    paths = forest.paths(shingles(spaced_words(pa.array(texts)), 5))
+    paths = forest.paths(shingles(bare_words(pa.array(texts)), 5))
     for length in (1, 4, 7):
         matches = (paths[::2] ^ paths[1::2]) >> forest.cut(length) == 0
         assert np.mean(matches) == pytest.approx(0.8**length, abs=0.02)
@@ -63,7 +64,8 @@ def test_classes_and_link_counts_are_exact_however_nodes_are_tiled(spark, forest
 
 def test_prefixes_are_shortened_only_while_links_seem_to_be_missing(spark, caplog):
     def searched_lengths(edits: range) -> list[int]:
-        texts = [text for n in range(150) for text in (prose(n, 200), edited(prose(n, 200), *edits))]
+        texts = [prose(seed, 200) for seed in range(150)]
+        texts += [edited(text, *edits) for text in texts]
         caplog.clear()
         with caplog.at_level(logging.INFO, "screentally.llm.near_duplicates"):
             forest = Forest(trees=4, target_recall=0.8)

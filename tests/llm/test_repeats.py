@@ -9,7 +9,6 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -21,7 +20,8 @@ from screentally.llm.repeats import with_repeats_removed
 from tests.llm.texts import ODD, collected, documents, prose
 from tests.support import assert_rows, tuples
 
-REPETITIVE = st.lists(st.tuples(st.text("abé\x00", max_size=5), st.integers(1, 70)), max_size=6).map(
+PERIODIC = st.tuples(st.text("abé\x00", max_size=5), st.integers(1, 70))
+REPETITIVE = st.lists(PERIODIC, max_size=6).map(
     lambda parts: "".join(part * times for part, times in parts).encode()
 )
 
@@ -101,5 +101,6 @@ def test_the_sample_corpus(spark, sources):
     expected = []
     for row, (doc_id, runs, kept) in zip(rows, brute_force(rows, 200)):
         size = len(row[1].encode())
-        expected.append((doc_id, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest()))
+        digest = hashlib.sha256(kept).hexdigest()
+        expected.append((doc_id, size, size - len(kept), len(runs), digest))
     assert_rows(run_repeated_passages(spark, sources["sample"]), expected)

@@ -64,7 +64,7 @@ PIECES = [*"aB9'sΣİ.é漢 \n\t\x1c\x85\xa0\N{COMBINING ACUTE ACCENT}", "<|endo
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=20).map("".join), min_size=1, max_size=4))
+@given(st.lists(st.lists(st.sampled_from(PIECES)).map("".join), min_size=1, max_size=4))
 def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer, texts):
     known, expected = {}, [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     for _ in range(2):

@@ -103,7 +103,7 @@ def test_pushed_conditions_select_what_spark_would(spark, tmp_path):
 @pytest.mark.parametrize("min_bytes", [0, 5])
 def test_equal_payloads_are_stored_once_under_the_largest_id(spark, tmp_path, min_bytes):
     same, long = "<p>é\r\n\r\nWARC/1.1</p>", "<p>long</p>" * 300_000
-    pages = [(1, "u1", same), (3, None, same), (3, None, same), (None, "a\nb", same), (2, "u", long)]
+    pages = [(1, "u1", same), *[(3, None, same)] * 2, (None, "a\nb", same), (2, "u", long)]
     pages += [(4, "u4", None), (5, "u5", ""), (None, "u6", "only without id"), (1, "u1", "other")]
     archive_pages(frame(spark, PAGES, [(*page, 0, 0) for page in pages]), str(tmp_path), min_bytes)
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from screentally.llm.arrays import Ragged
-from screentally.llm.words import bare_words, shingles, spaced_words, tokens
+from screentally.llm.words import bare_words, shingles, tokens
 
 
 def assert_stands_for(hashes: Ragged, rows: list[list]) -> None:
@@ -20,20 +22,21 @@ def assert_stands_for(hashes: Ragged, rows: list[list]) -> None:
 @settings(deadline=None, database=None)
 @given(st.lists(st.text("aAbé\x00 \n", max_size=40), min_size=1, max_size=5), st.integers(1, 4))
 def test_shingles_are_those_of_the_lower_case_words(texts, size):
-    words = [text.lower().split() for text in texts]
+    words = [re.findall(r"\w+", text.lower()) for text in texts]
     runs = [[tuple(row[n : n + size]) for n in range(max(len(row) - size + 1, 1))] for row in words]
-    hashed = spaced_words(pa.array(["left out", *texts]).slice(1))
+    hashed = bare_words(pa.array(["left out", *texts]).slice(1))
     assert_stands_for(hashed, words)
     assert_stands_for(shingles(hashed, size), runs)
 
 
 def test_long_words_differ_by_any_byte_and_by_the_order_of_their_parts():
     words = ["a" * n + "b" + "a" * (40 - n) for n in range(41)] + ["a" * n for n in range(1, 42)]
-    assert_stands_for(spaced_words(pa.array([" ".join(words * 2)])), [words * 2])
+    assert_stands_for(bare_words(pa.array([" ".join(words * 2)])), [words * 2])
 
 
 def test_tokens_separate_words_punctuation_lines_and_ideographs():
     texts = pa.array(["Où est-il?! 12b\nOù", "", "漢字。a—«b»", "b"])
     expected = [["Où", "est", "-", "il", "?!", "12b", "\n", "Où"], [], list("漢字。a—«b»"), ["b"]]
     assert_stands_for(tokens(texts).hashes, expected)
-    assert_stands_for(bare_words(texts), [["où", "est", "il", "12b", "où"], [], list("漢字ab"), ["b"]])
+    words = [["où", "est", "il", "12b", "où"], [], list("漢字ab"), ["b"]]
+    assert_stands_for(bare_words(texts), words)

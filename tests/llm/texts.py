@@ -42,7 +42,7 @@ ODD = [
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence], partitions: int = 3) -> DataFrame:
-    """Build documents with further columns of clashing names; language and source may be left out."""
+    """Build documents with further columns of clashing names; language and source are optional."""
     complete = [(*row, "en", "a")[:4] for row in rows]
     extra = [F.lit("mine").alias(name) for name in CLASHING]
     return frame(spark, DOCUMENTS, complete).coalesce(partitions).select("*", *extra)
