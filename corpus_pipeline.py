@@ -24,7 +24,7 @@ from screentally.workspace import Scratch
 
 
 def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are more perplexing than nearly all trusted ones of their language."""
+    """Drop documents that are more perplexing than nearly all trusted ones of their language."""
     return drop_low_quality(docs, trusted_ids(spark, sf_dir))
 
 
@@ -61,7 +61,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Apply all stages to a source's documents; the token files go to ``folder`` or a scratch one."""
+    """Apply all stages to a source's documents; token files go to ``folder`` or a scratch one."""
     *selecting, (_, export) = STAGES
     docs = load_table(spark, sf_dir, "documents")
     with Scratch(spark) as scratch:
@@ -80,7 +80,8 @@ def main() -> None:
     parser.add_argument("target", help="a new folder on shared storage for the token files")
     parser.add_argument("--hive", action="store_true", help="use the Hive metastore as the catalog")
     options = parser.parse_args()
-    written = run(build_session("corpus pipeline", hive=options.hive), options.source, options.target)
+    spark = build_session("corpus pipeline", hive=options.hive)
+    written = run(spark, options.source, options.target)
     written.agg(F.count("start").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
 
 
