@@ -76,6 +76,9 @@ def _add_job_options(parser: argparse.ArgumentParser, needs_days: bool) -> None:
     what("--film-snapshot", type=_day, help="snapshot of the film orders")
     what("--paid", type=_day, nargs=2, metavar=("FIRST", "LAST"), help="days of film payments")
     what("--refresh", type=_day, nargs=2, metavar=("FIRST", "LAST"), help="days to summarise anew")
+    what("--load-no", type=int, help="number of a load, so that repeating it changes nothing")
+    what("--every", metavar="INTERVAL", help="keep a stream running, such as with '1 hour'")
+    what("--seed", type=int, help="seed of a random draw")
     what("--ignore-case", action="store_true", help="match ids regardless of their case")
 
     where = parser.add_argument_group("where to write").add_argument
@@ -119,6 +122,9 @@ def _job_arguments(job: Job, options: argparse.Namespace) -> dict[str, Any]:
             "snapshot": options.snapshot,
             "earlier_snapshot": options.earlier_snapshot,
             "rule": _given(rule),
+            "load_no": options.load_no,
+            "every": options.every,
+            "seed": options.seed,
             "ignore_case": options.ignore_case,
             "workspace": options.workspace,
             "table": options.table,
@@ -136,7 +142,7 @@ def _job_arguments(job: Job, options: argparse.Namespace) -> dict[str, Any]:
 
 
 def _given(values: Mapping[str, Any]) -> dict[str, Any]:
-    return {name: value for name, value in values.items() if value}
+    return {name: value for name, value in values.items() if value or type(value) is int}
 
 
 def _database(spark: SparkSession, url: str, options_file: Path | None) -> Database:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Iterable, Sequence
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
@@ -92,19 +93,33 @@ def replace_partitions(rows: DataFrame, name: str, columns: Sequence[str]) -> li
 
     Rows are rebalanced first, so a small partition becomes one file and a large one is split.
     """
-    ordered = _in_table_order(rows, name, columns).hint("rebalance", *columns)
-    _require_partitioning(rows.sparkSession, name, columns)
-    written = Observation()
-    observed = ordered.observe(written, F.collect_set(F.struct(*columns)).alias("all"))
-    with settings(rows.sparkSession, PARALLEL_WRITES):
-        _insert(observed, name, overwrite=True)
-    return list(written.get["all"])
+    return _write_partitions(rows, name, columns, overwrite=True)
+
+
+def append_partitions(rows: DataFrame, name: str, columns: Sequence[str]) -> list[Row]:
+    """Like :func:`replace_partitions`, keeping the rows that those partitions already have."""
+    return _write_partitions(rows, name, columns, overwrite=False)
+
+
+def description(spark: SparkSession, name: str) -> dict[str, Any]:
+    """Return what the catalog knows about a table or view."""
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()[0][0])
 
 
 def partition_columns(spark: SparkSession, name: str) -> list[str]:
     """Name the columns that a table is partitioned by."""
-    (description,) = spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()
-    return json.loads(description[0]).get("partition_columns", [])
+    return description(spark, name).get("partition_columns", [])
+
+
+def table_property(spark: SparkSession, name: str, key: str) -> int | None:
+    """Return a number that :func:`set_table_property` has stored with a table."""
+    value = description(spark, name).get("table_properties", {}).get(key)
+    return None if value is None else int(value)
+
+
+def set_table_property(spark: SparkSession, name: str, key: str, value: int) -> None:
+    """Store a number with a table, in a single change to the catalog."""
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{key}' = '{value:d}')")
 
 
 def partitions(spark: SparkSession, name: str) -> list[dict[str, str]]:
@@ -113,6 +128,18 @@ def partitions(spark: SparkSession, name: str) -> list[dict[str, str]]:
     return [dict(map(unquote, part.split("=")) for part in row[0].split("/")) for row in listed]
 
 
+def _write_partitions(
+    rows: DataFrame, name: str, columns: Sequence[str], overwrite: bool
+) -> list[Row]:
+    ordered = _in_table_order(rows, name, columns).hint("rebalance", *columns)
+    _require_partitioning(rows.sparkSession, name, columns)
+    written = Observation()
+    observed = ordered.observe(written, F.collect_set(F.struct(*columns)).alias("all"))
+    with settings(rows.sparkSession, PARALLEL_WRITES):
+        _insert(observed, name, overwrite)
+    return list(written.get["all"])
+
+
 def _in_table_order(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Order columns as the table does, because Spark inserts by position."""
     spark = rows.sparkSession

@@ -34,6 +34,12 @@ def qualified(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def is_file(spark: SparkSession, address: str) -> bool:
+    """Tell a single file from a folder."""
+    file_system, path = _locate(spark, address)
+    return file_system.isFile(path)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, path = _locate(spark, folder)

@@ -6,6 +6,8 @@ for a catalog database whose tables or views carry those names.
 
 from __future__ import annotations
 
+import hashlib
+import threading
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
@@ -21,6 +23,8 @@ CATALOG_PREFIX = "catalog:"
 # The tables that a job reads, each with the columns it needs.
 Needs = Mapping[str, Sequence[str]]
 
+_declaring = threading.Lock()
+
 
 def read_as_stored(
     spark: SparkSession, source: str, table: str, schema: str | None = None
@@ -32,11 +36,11 @@ def read_as_stored(
     if source.startswith(CATALOG_PREFIX):
         return read_table(spark, f"{source.removeprefix(CATALOG_PREFIX)}.{table}")
     try:
-        return spark.read.parquet(_path(source, table))
+        return spark.read.parquet(table_path(source, table))
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        return spark.read.schema(schema or ddl(table)).parquet(_path(source, table))
+        return spark.read.schema(schema or ddl(table)).parquet(table_path(source, table))
 
 
 def load(
@@ -53,18 +57,28 @@ def load_from_catalog(spark: SparkSession, source: str, needs: Needs) -> list[Da
 
 
 def in_catalog(spark: SparkSession, source: str, tables: Iterable[str]) -> str:
-    """Return a catalog source for ``tables``, declaring a folder's files as external tables."""
+    """Return a catalog source for ``tables``, declaring a folder's files as external tables.
+
+    A folder keeps its database from run to run, so repeated jobs add nothing to the catalog.
+    """
     if source.startswith(CATALOG_PREFIX):
         return source
-    declared = Workspace.fresh(spark)
-    for table in tables:
-        name = declared.table(table)
-        schema = read_as_stored(spark, source, table).schema
-        spark.catalog.createTable(name, qualified(spark, _path(source, table)), "parquet", schema)
-        if partition_columns(spark, name):
-            spark.catalog.recoverPartitions(name)
-    return CATALOG_PREFIX + declared.database
-
-
-def _path(folder: str, table: str) -> str:
+    database = "screentally_" + hashlib.sha256(qualified(spark, source).encode()).hexdigest()[:16]
+    with _declaring:
+        if not spark.catalog.databaseExists(database):
+            Workspace.fresh(spark, database)
+        for table in tables:
+            name, schema = f"{database}.{table}", read_as_stored(spark, source, table).schema
+            if spark.catalog.tableExists(name) and spark.table(name).schema != schema:
+                spark.sql(f"DROP TABLE {name}")
+            if not spark.catalog.tableExists(name):
+                location = qualified(spark, table_path(source, table))
+                spark.catalog.createTable(name, location, "parquet", schema)
+            if partition_columns(spark, name):
+                spark.catalog.recoverPartitions(name)
+    return CATALOG_PREFIX + database
+
+
+def table_path(folder: str, table: str) -> str:
+    """Return where a source folder keeps a table."""
     return f"{folder.rstrip('/')}/{table}.parquet"

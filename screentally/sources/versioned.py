@@ -1,30 +1,23 @@
-"""Catalog tables that incremental jobs can update safely.
+"""A catalog table that a job can rebuild from its own last content.
 
-Each update is one partition of an ordinary table. Its files go to a new folder, and the catalog is
-pointed at that folder only when they are complete. An update that stops halfway is therefore
-invisible, and writing a version again replaces it. Nothing is deleted; clearing out superseded
-versions is left to the warehouse's retention policy.
+The content alternates between two tables, and a view of the plain name shows the newer. An update
+counts only once it is recorded as finished, so one that stops halfway leaves the last version.
 """
 
 from __future__ import annotations
 
 import logging
-import uuid
-from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from screentally.sources.catalog import create_table, partitions, read_table
+from screentally.sources.catalog import create_table, read_table, replace_table
+from screentally.sources.files import child_names, make_folder
 from screentally.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
-FULL = "full"
-CHANGES = "changes"
-
 
 class Version(NamedTuple):
     """One stored update: its position, and a label that says what it was."""
@@ -34,114 +27,35 @@ class Version(NamedTuple):
 
 
 class VersionedTable:
-    """A table of which every version holds the whole content."""
+    """A table of which every version holds the whole content; only the last two take up space."""
 
     def __init__(self, workspace: Workspace, name: str, schema: str) -> None:
         self.spark = workspace.spark
         self.name = workspace.table(name)
-        self.folder = workspace.path("versions", name)
         self.schema = StructType.fromDDL(schema)
-        stored = f"{schema}, version int, label string"
-        create_table(self.spark, self.name, stored, partition_by=["version", "label"])
-
-    def versions(self, before: int | None = None) -> list[Version]:
-        """List the complete versions, oldest first."""
-        stored = partitions(self.spark, self.name)
-        found = sorted(Version(int(values["version"]), values["label"]) for values in stored)
-        return [version for version in found if before is None or version.number < before]
-
-    def read(self, versions: Sequence[Version]) -> DataFrame:
-        """Return the rows of ``versions``, with the column ``version``."""
-        wanted = F.lit(False)
-        for label in {version.label for version in versions}:
-            numbers = [version.number for version in versions if version.label == label]
-            wanted |= (F.col("label") == label) & F.col("version").isin(numbers)
-        return read_table(self.spark, self.name).where(wanted).drop("label")
-
-    def latest(self, before: int | None = None) -> DataFrame:
-        """Return the newest version, or the newest below ``before``; no rows if there is none."""
-        return self.read(self.versions(before)[-1:]).drop("version")
-
-    def write_next(self, rows: DataFrame, label: str = FULL) -> None:
+        self._finished = workspace.path("versions", name)
+        create_table(self.spark, self._copy(0), schema)
+
+    def versions(self) -> list[Version]:
+        """List the finished versions, oldest first."""
+        names = (name.partition("-") for name in child_names(self.spark, self._finished))
+        return sorted(Version(int(number), label) for number, _, label in names)
+
+    def latest(self) -> DataFrame:
+        """Return the newest version; no rows if there is none."""
+        return read_table(self.spark, self._copy(len(self.versions())))
+
+    def write_next(self, rows: DataFrame, label: str = "full") -> None:
         """Store ``rows`` as the version after the newest."""
         self.write(rows, max((number + 1 for number, _ in self.versions()), default=0), label)
 
-    def write(self, rows: DataFrame, number: int, label: str = FULL) -> None:
-        """Store ``rows`` as version ``number``."""
-        folder = f"{self.folder}/{number}-{uuid.uuid4().hex}"
-        rows.select(*self.schema.names).to(self.schema).write.parquet(folder)
-        partition = "PARTITION (version = :number, label = :label)"
-        if Version(number, label) in self.versions():
-            change = f"{partition} SET LOCATION :folder"
-        else:
-            change = f"ADD {partition} LOCATION :folder"
-        values = {"number": number, "label": label, "folder": folder}
-        self.spark.sql(f"ALTER TABLE {self.name} {change}", values)
+    def write(self, rows: DataFrame, number: int, label: str = "full") -> None:
+        """Store ``rows`` as version ``number``, which is higher than all before it."""
+        target = self._copy(len(self.versions()) + 1)
+        replace_table(rows.select(*self.schema.names).to(self.schema), target)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS SELECT * FROM {target}")
+        make_folder(self.spark, f"{self._finished}/{number}-{label}")
         logger.info("stored version %d (%s) of %s", number, label, self.name)
 
-
-class KeyedTable:
-    """A table updated by key, where a version stores only the rows that changed.
-
-    Readers take each key's newest row. After ``compact_every`` versions the whole content is
-    stored once more, which bounds the number of partitions that a reader has to merge.
-    """
-
-    def __init__(
-        self,
-        workspace: Workspace,
-        name: str,
-        schema: str,
-        keys: Sequence[str],
-        compact_every: int = 32,
-    ) -> None:
-        self.log = VersionedTable(workspace, name, f"{schema}, removed boolean")
-        self.keys = list(keys)
-        self.columns = self.log.schema.names[:-1]
-        self.compact_every = compact_every
-
-    def current(
-        self,
-        before: int | None = None,
-        where: Column | None = None,
-        matching: DataFrame | None = None,
-    ) -> DataFrame:
-        """Return the table's rows, or its rows as they were ahead of version ``before``.
-
-        The condition ``where`` and the frame of key columns ``matching`` narrow the read before
-        versions are merged, so only the wanted keys are aggregated. A key that passes ``where``
-        in one version must therefore pass it in all later ones.
-        """
-        versions = self._since_compaction(before)
-        rows = self.log.read(versions)
-        if where is not None:
-            rows = rows.where(where)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if len(versions) > 1:
-            values = F.struct("removed", *(name for name in self.columns if name not in self.keys))
-            rows = rows.groupBy(*self.keys).agg(F.max_by(values, "version").alias("newest"))
-            rows = rows.select(*self.keys, "newest.*")
-        return rows.where(~F.col("removed")).select(*self.columns)
-
-    def upsert(self, rows: DataFrame, number: int) -> None:
-        """Store one row per changed key as version ``number``.
-
-        A row with a true ``removed`` column deletes its key.
-        """
-        if "removed" not in rows.columns:
-            rows = rows.withColumn("removed", F.lit(False))
-        earlier = self._since_compaction(number)
-        if len(earlier) > self.compact_every:
-            whole = self.current(before=number).withColumn("removed", F.lit(False))
-            self.log.write(whole, earlier[-1].number, FULL)
-        self.log.write(rows, number, CHANGES)
-
-    def changes(self, number: int) -> DataFrame:
-        """Return the rows that version ``number`` was given."""
-        return self.log.read([Version(number, CHANGES)]).drop("version")
-
-    def _since_compaction(self, before: int | None) -> list[Version]:
-        versions = self.log.versions(before)
-        complete = [position for position, version in enumerate(versions) if version.label == FULL]
-        return versions[max(complete, default=0) :]
+    def _copy(self, versions: int) -> str:
+        return f"{self.name}_copy_{versions % 2}"

@@ -19,10 +19,10 @@ from screentally.plans.viewing.engagement import (
 )
 from screentally.plans.viewing.plays import PLAY_KEY, counted_records
 from screentally.rules import MAIN_PARTNER, PaymentRule
+from screentally.sources.catalog import read_table
 from screentally.sources.tables import load
-from screentally.sources.versioned import KeyedTable, VersionedTable
-from screentally.streaming.job import StreamingJob
-from screentally.streaming.state import ArrivalLog, FirstDays
+from screentally.streaming.job import Sink, StreamingJob
+from screentally.streaming.state import ArrivalLog, FirstDays, StateTable, stamped
 from screentally.workspace import Scratch, Workspace
 
 
@@ -34,30 +34,39 @@ class ReachStream(StreamingJob):
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        self.members = FirstDays(workspace, f"{self.name}_members", "open_id")
-        schema = "dt string, new_members bigint, cnt bigint"
-        self.days = VersionedTable(workspace, self.name, schema)
-
-    def plan(self, cohort: DataFrame) -> DataFrame:
-        return cohort.select("dt", "open_id")
+        self.members = FirstDays(self.tables, "open_id")
+        self.days = StateTable(self.tables, "dt string, new_members bigint, cnt bigint", ["dt"])
+
+    def sinks(self, cohort: DataFrame) -> list[Sink]:
+        """Let through each day once, and each member whenever its first day changes."""
+        news = (
+            stamped(cohort.withColumn("day", F.to_date("dt")))
+            .groupingSets([("dt",), ("open_id",)], "dt", "open_id")
+            .agg(*self.members.aggregates("day"))
+        )
+        return [Sink(news.dropna(subset="first_day"), self.apply)]
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        moves = self.members.update(batch, "dt", number).withColumnRenamed("change", "new_members")
-        daily = (
-            stack(self.days.latest(before=number), moves, batch.select("dt"))
-            .groupBy("dt")
-            .agg(sum_or_zero("new_members").alias("new_members"))
-        )
-        self.days.write(daily.withColumn("cnt", running_total("new_members")), number)
+        """Add a batch's first days to the daily counts."""
+        with Scratch(self.spark) as scratch:
+            news = scratch.store(batch)
+            moves = self.members.changes(news, number).withColumnRenamed("change", "new_members")
+            daily = (
+                stack(self.days.read(), moves, news.select("dt").dropna())
+                .groupBy("dt")
+                .agg(sum_or_zero("new_members").alias("new_members"))
+            )
+            self.days.upsert(daily.withColumn("cnt", running_total("new_members")), number)
 
     def result(self) -> DataFrame:
-        return self.days.latest()
+        return self.days.read()
 
 
 class ConversionStream(StreamingJob):
     """Appends each converted day of membership once, whichever of its two rows arrives first.
 
-    The state is one row per account: its days, which the calendar bounds, and its last payment.
+    The state holds each account's days and pay dates once, so the calendar bounds both sides of
+    the join. A batch looks up its own accounts and never reads the stored result.
     """
 
     name = "live_conversion"
@@ -66,27 +75,18 @@ class ConversionStream(StreamingJob):
     def __init__(self, workspace: Workspace, rule: PaymentRule) -> None:
         super().__init__(workspace)
         self.rule = rule
-        schema = "dt string, open_id string"
-        self.pairs = KeyedTable(workspace, self.name, schema, ["dt", "open_id"])
-
-    def plan(self, cohort: DataFrame, orders: DataFrame) -> DataFrame:
-        return (
-            stack(cohort, qualifying_payments(orders, self.rule))
-            .dropna(subset="open_id")
-            .groupBy("open_id")
-            .agg(F.collect_set(F.to_date("dt")).alias("days"), F.max("pay_date").alias("last_paid"))
-            .withColumn("day", F.explode("days"))
-            .where(F.col("day") <= F.col("last_paid"))
-            .select(day_text("day").alias("dt"), "open_id")
-        )
+        self.pairs = self.tables.claim()
 
-    def apply(self, batch: DataFrame, number: int) -> None:
-        converted = Scratch(self.spark).store(batch)
-        emitted = self.pairs.current(before=number, matching=converted)
-        self.pairs.upsert(converted.join(emitted, self.pairs.keys, "left_anti"), number)
+    def sinks(self, cohort: DataFrame, orders: DataFrame) -> list[Sink]:
+        members = cohort.select("open_id", F.to_date("dt").alias("day"))
+        payments = qualifying_payments(orders, self.rule).select("open_id", "pay_date")
+        members, payments = (side.dropna().dropDuplicates() for side in (members, payments))
+        converted = members.join(payments, "open_id").where(F.col("day") <= F.col("pay_date"))
+        pairs = converted.select(day_text("day").alias("dt"), "open_id").dropDuplicates()
+        return [Sink(pairs, self.pairs)]
 
     def result(self) -> DataFrame:
-        return self.pairs.current()
+        return read_table(self.spark, self.pairs)
 
 
 class EngagementStream(StreamingJob):
@@ -101,15 +101,17 @@ class EngagementStream(StreamingJob):
     def __init__(self, workspace: Workspace, sign_ins: DataFrame, cohort: DataFrame) -> None:
         super().__init__(workspace)
         self.sign_ins, self.cohort = sign_ins, cohort
-        self.records = ArrivalLog(workspace, f"{self.name}_plays", "dt")
-        self.days = VersionedTable(workspace, self.name, REPORT_SCHEMA)
+        self.records = ArrivalLog(self.tables, "_plays", "dt")
+        self.days = StateTable(self.tables, REPORT_SCHEMA, ["dt"])
 
-    def plan(self, plays: DataFrame) -> DataFrame:
+    def sinks(self, plays: DataFrame) -> list[Sink]:
         """Pass on each record, and a copy without a duration that stands for the device's day."""
         records = counted_records(plays, MAIN_PARTNER).select(*PLAY_KEY)
-        return at_grains(records, {"play": PLAY_KEY, "viewer": ("dt", "mac")}).drop("grain")
+        both = at_grains(records, {"play": PLAY_KEY, "viewer": ("dt", "mac")})
+        return [Sink(both.drop("grain"), self.apply)]
 
     def apply(self, batch: DataFrame, number: int) -> None:
+        """Add the plays and viewers that a batch brings for the first time."""
         days = self.records.add(batch, number)
         new = self.records.first_seen(number, days)
         added = new.groupBy("dt", "mac").agg(
@@ -119,22 +121,26 @@ class EngagementStream(StreamingJob):
         )
         touched = F.col("dt").isin(days)
         devices = cohort_devices(self.sign_ins.where(touched), self.cohort.where(touched))
-        both = stack(self.days.latest(before=number), split_by_cohort(added, devices, "new_viewer"))
-        self.days.write(both.groupBy("dt").agg(*(F.sum(n).alias(n) for n in FIGURES)), number)
+        both = stack(self.days.read().where(touched), split_by_cohort(added, devices, "new_viewer"))
+        self.days.upsert(both.groupBy("dt").agg(*(F.sum(n).alias(n) for n in FIGURES)), number)
 
     def result(self) -> DataFrame:
-        return self.days.latest()
+        return self.days.read()
 
 
 def run_stream_cumulative_reach(
-    spark: SparkSession, source: str, *, workspace: Workspace | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    workspace: Workspace | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep the cohort's cumulative reach current as membership rows arrive.
 
-    Replays the source and returns the stored result: ``new_members`` and the reach ``cnt`` for each
+    Follows the source and returns the stored result: ``new_members`` and the reach ``cnt`` for each
     day with rows.
     """
-    return ReachStream(workspace or Workspace.fresh(spark)).replay(source)
+    return ReachStream(workspace or Workspace.fresh(spark)).follow(source, every)
 
 
 def run_stream_cohort_conversion(
@@ -143,20 +149,26 @@ def run_stream_cohort_conversion(
     *,
     rule: PaymentRule = defaults.PAYMENT_RULE,
     workspace: Workspace | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Emit each conversion as soon as both the membership and a payment have arrived.
 
-    Replays the source and returns the stored pairs of ``dt`` and ``open_id``.
+    Follows the source and returns the stored pairs of ``dt`` and ``open_id``.
     """
-    return ConversionStream(workspace or Workspace.fresh(spark), rule).replay(source)
+    return ConversionStream(workspace or Workspace.fresh(spark), rule).follow(source, every)
 
 
 def run_stream_cohort_engagement(
-    spark: SparkSession, source: str, *, workspace: Workspace | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    workspace: Workspace | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep daily viewing of the whole base and the cohort current as plays arrive.
 
-    Replays the source and returns the stored days, with the columns of the engagement report.
+    Follows the source and returns the stored days, with the columns of the engagement report.
     """
     sign_ins, cohort = load(spark, source, "device_accounts"), load(spark, source, "cohort_days")
-    return EngagementStream(workspace or Workspace.fresh(spark), sign_ins, cohort).replay(source)
+    job = EngagementStream(workspace or Workspace.fresh(spark), sign_ins, cohort)
+    return job.follow(source, every)

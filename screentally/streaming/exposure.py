@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from screentally import defaults
 from screentally.functions.clock import HOUR, floor_to, from_micros, to_micros
+from screentally.functions.days import day_text
 from screentally.functions.numbers import sum_or_zero
 from screentally.operators.frames import stack
 from screentally.operators.joins import dimension_join
@@ -16,69 +16,56 @@ from screentally.plans.store.events import store_events
 from screentally.rules import EXPOSURE
 from screentally.sources.catalog import read_table
 from screentally.sources.tables import load
-from screentally.sources.versioned import KeyedTable
-from screentally.streaming.job import StreamingJob
-from screentally.streaming.state import is_new_group, stamped
+from screentally.streaming.job import Sink, StreamingJob
+from screentally.streaming.state import ArrivalLog, StateTable
 from screentally.workspace import Scratch, Workspace
 
 
 class GameExposureStream(StreamingJob):
     """Keeps views and devices per clock hour and game, and sets wrongly timed views aside.
 
-    A view is timely if it happened on its day of arrival or the day before. While the log arrives
-    day after day, an hour is therefore final after 48 hours, and its state is dropped. Raise
-    ``keep_hours`` if whole days of the log can overtake each other.
+    A view is timely if it happened on its day of arrival or the day before. No hour is ever closed,
+    so a day of the log that is delivered late still counts.
     """
 
     name = "live_game_exposure"
     reads = ("client_log",)
 
-    def __init__(self, workspace: Workspace, games: DataFrame, keep_hours: int = 48) -> None:
+    def __init__(self, workspace: Workspace, games: DataFrame) -> None:
         super().__init__(workspace)
-        self.games, self.keep_hours = games, keep_hours
-        self.side_table = workspace.table(f"{self.name}_set_aside")
-        schema = "hour bigint, apk string, show_pv bigint, show_uv bigint"
-        self.hours = KeyedTable(workspace, self.name, schema, ["hour", "apk"])
+        self.games = games
+        self.side_table = self.tables.claim("_set_aside")
+        self.viewers = ArrivalLog(self.tables, "_viewers", "dt")
+        schema = "dt string, hour bigint, apk string, show_pv bigint, show_uv bigint"
+        self.hours = StateTable(self.tables, schema, ["dt", "hour", "apk"], partition="dt")
 
-    def start(self, log: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+    def sinks(self, log: DataFrame) -> list[Sink]:
         views = dimension_join(store_events(log, EXPOSURE), self.games, ["apk"])
         is_timely = F.datediff("day", "event_time").between(0, 1).eqNullSafe(True)
-        set_aside = self.writer(views.where(~is_timely), "set_aside", every).format("parquet")
-        counting = super().start(views.where(is_timely), every=every)
-        return [*counting, set_aside.toTable(self.side_table)]
-
-    def plan(self, views: DataFrame) -> DataFrame:
-        """Let through each hour's running views, and each of its devices once."""
-        hour = F.timestamp_micros(floor_to(to_micros("event_time"), HOUR))
-        # The row without a device is the total; a view without an address feeds only that one.
-        total_and_device = F.explode(F.array_distinct(F.array(F.lit(None), "mac")))
-        return (
-            stamped(views.select(hour.alias("hour"), "apk", total_and_device.alias("mac")))
-            .withWatermark("hour", f"{self.keep_hours} hours")
-            .groupBy("hour", "apk", "mac")
-            .agg(F.count("apk").alias("views"), is_new_group().alias("is_new"))
-            .where("is_new OR mac IS NULL")
-        )
+        hour = floor_to(to_micros("event_time"), HOUR).alias("hour")
+        day = day_text("event_time").alias("dt")
+        timely = views.where(is_timely).select(day, hour, "apk", "mac")
+        return [Sink(timely, self.apply), Sink(views.where(~is_timely), self.side_table)]
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        news, seen = Scratch(self.spark).store_observed(
-            batch.groupBy(F.unix_micros("hour").alias("hour"), "apk").agg(
-                F.max("views").alias("show_pv"), F.count("mac").alias("show_uv")
-            ),
-            earliest=F.min("hour"),
-        )
+        """Add a batch's views, and those of its devices that are new to their hour and game."""
         keys = self.hours.keys
-        recent = F.col("hour") >= F.lit(seen["earliest"])
-        stored = self.hours.current(before=number, where=recent, matching=news.select(*keys))
-        updated = (
-            stack(stored, news)
-            .groupBy(*keys)
-            .agg(F.max("show_pv").alias("show_pv"), sum_or_zero("show_uv").alias("show_uv"))
-        )
-        self.hours.upsert(updated, number)
+        with Scratch(self.spark) as scratch:
+            views = scratch.store(batch.groupBy(*keys, "mac").agg(F.count("apk").alias("show_pv")))
+            days = self.viewers.add(views.drop("show_pv"), number)
+            newcomers = self.viewers.first_seen(number, days)
+            updated = (
+                stack(self.hours.read(days), views.drop("mac"), newcomers)
+                .groupBy(*keys)
+                .agg(
+                    F.sum("show_pv").alias("show_pv"),
+                    (sum_or_zero("show_uv") + F.count("mac")).alias("show_uv"),
+                )
+            )
+            self.hours.upsert(updated, number, days)
 
     def result(self) -> DataFrame:
-        hours = self.hours.current()
+        hours = self.hours.read()
         return hours.select(from_micros("hour").alias("hour_start"), "apk", "show_pv", "show_uv")
 
     def set_aside(self) -> DataFrame:
@@ -92,10 +79,11 @@ def run_stream_game_exposure_hourly(
     *,
     day: str = defaults.STORE_DAY,
     workspace: Workspace | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Count views of the games listed on ``day`` by hour, as the log arrives.
 
-    Replays the source and returns the stored views and devices per ``hour_start`` and ``apk``.
+    Follows the source and returns the stored views and devices per ``hour_start`` and ``apk``.
     """
     games = game_packages(load(spark, source, "app_info"), day)
-    return GameExposureStream(workspace or Workspace.fresh(spark), games).replay(source)
+    return GameExposureStream(workspace or Workspace.fresh(spark), games).follow(source, every)

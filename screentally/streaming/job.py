@@ -1,24 +1,37 @@
-"""What all streaming jobs share: starting, resuming, and bootstrapping from stored history.
+"""What all streaming jobs share: following a source, stopping and resuming.
 
-A job writes each micro-batch as the version of its tables that has the batch's number, and reads
-only versions before that. Spark hands a batch that was interrupted over again under the same
-number and with the same rows, so a restart neither loses nor doubles anything.
+Spark hands a batch that was interrupted over again under the same number and with the same rows.
+Every table of a job takes each number once, so a restart neither loses nor doubles anything.
 """
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
-from typing import ClassVar
+from collections.abc import Callable
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from screentally.operators.frames import stack
 from screentally.session import is_local, settings
-from screentally.sources.tables import load
-from screentally.streaming.landing import LandingFolder
+from screentally.sources.catalog import (
+    create_table,
+    read_table,
+    replace_table,
+    set_table_property,
+    table_property,
+)
+from screentally.streaming.feed import FILE_COLUMNS, Feed, was_rewritten
+from screentally.streaming.state import JobTables
 from screentally.workspace import Workspace
 
-# State that no watermark expires outgrows the heap, so it is kept on the executors' disks.
+logger = logging.getLogger(__name__)
+
+FILES_PER_BATCH = 10_000
+
+# No watermark expires the state, so it is kept on the executors' disks rather than their heaps.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,8 +39,14 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# Results never wait for a watermark, so expired state can go with the next batch that has rows.
-_NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+_GENERATION = "screentally.generation"
+
+
+class Sink(NamedTuple):
+    """A stream, and the table to append it to or the function that takes its numbered batches."""
+
+    rows: DataFrame
+    target: str | Callable[[DataFrame, int], None]
 
 
 class StreamingJob(ABC):
@@ -39,58 +58,60 @@ class StreamingJob(ABC):
     def __init__(self, workspace: Workspace) -> None:
         self.workspace = workspace
         self.spark = workspace.spark
+        self.tables = JobTables(workspace, self.name)
+        self._files = workspace.table(f"{self.name}_source_files")
+        create_table(self.spark, self._files, FILE_COLUMNS)
 
     @abstractmethod
-    def plan(self, *streams: DataFrame) -> DataFrame:
-        """Return the stream of rows that :meth:`apply` receives batch by batch."""
-
-    @abstractmethod
-    def apply(self, batch: DataFrame, number: int) -> None:
-        """Bring the stored tables up to date with one batch; repeating it changes nothing."""
+    def sinks(self, *streams: DataFrame) -> list[Sink]:
+        """Say what to compute from the streams and where it goes."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """Return the stored result."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Start or resume the job, running ``every`` so often or else until it has caught up."""
-        writer = self.writer(self.plan(*streams), "result", every).outputMode("update")
-        with settings(self.spark, _STATE_ON_DISK | _NO_IDLE_BATCHES | _local_width(self.spark)):
-            return [writer.foreachBatch(self.apply).start()]
+    def follow(
+        self, source: str, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    ) -> DataFrame:
+        """Take in the files that a source has gained, and return the result.
 
-    def writer(self, stream: DataFrame, part: str, every: str | None) -> DataStreamWriter:
-        """Prepare a writer with the job's trigger and a checkpoint of its own."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        checkpoint = self.workspace.path("checkpoints", self.name, part)
-        return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
-
-    def landing(self, table: str) -> LandingFolder:
-        """Return the folder in which new files of a source table reach this job."""
-        return LandingFolder(self.spark, self.workspace.path("landing", self.name, table), table)
-
-    def catch_up(self) -> None:
-        """Process whatever has landed since the last run, and stop."""
-        queries = self.start(*(self.landing(table).stream() for table in self.reads))
+        With ``every``, keep looking for more so often until the job is stopped. If files that were
+        read earlier have been rewritten, or the source has moved, the result is built anew.
+        """
+        feeds = [Feed.of(self.spark, source, table) for table in self.reads]
+        files = stack(*(feed.files() for feed in feeds))
+        if was_rewritten(read_table(self.spark, self._files), files):
+            logger.warning("%s starts over, because its source was rewritten", self.name)
+            set_table_property(self.spark, self._files, _GENERATION, self._generation() + 1)
+            self.tables.clear()
+        replace_table(files, self._files)
+
+        queries = self.start(*(feed.stream(files_per_batch) for feed in feeds), every=every)
         try:
-            for query in queries:
-                query.awaitTermination()
+            while not all([query.awaitTermination(timeout=1) for query in queries]):
+                continue
         finally:
             for query in queries:
                 query.stop()
+        return self.result()
 
-    def replay(self, source: str, deliveries: int = 3) -> DataFrame:
-        """Feed the job a source's history in order of arrival, stopping after each delivery.
-
-        Deliveries that landed in an earlier run are not made again.
-        """
-        landings = [self.landing(table) for table in self.reads]
-        for landing in landings:
-            landing.stage_history(load(self.spark, source, landing.table), deliveries)
-        while True:
-            still_waiting = [landing.release_history() for landing in landings]
-            self.catch_up()
-            if not any(still_waiting):
-                return self.result()
+    def start(self, *streams: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+        """Start or resume on any streams, running ``every`` so often or else until caught up."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        checkpoints = self.workspace.path("checkpoints", self.name, str(self._generation()))
+        queries = []
+        with settings(self.spark, _STATE_ON_DISK | _local_width(self.spark)):
+            for place, (rows, target) in enumerate(self.sinks(*streams)):
+                writer = rows.writeStream.trigger(**trigger)
+                writer = writer.option("checkpointLocation", f"{checkpoints}/{place}")
+                if isinstance(target, str):
+                    queries.append(writer.toTable(target, "parquet"))
+                else:
+                    queries.append(writer.outputMode("update").foreachBatch(target).start())
+        return queries
+
+    def _generation(self) -> int:
+        return table_property(self.spark, self._files, _GENERATION) or 0
 
 
 def _local_width(spark: SparkSession) -> dict[str, str]:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +12,13 @@ from screentally.operators.intervals import merge_intervals
 from screentally.operators.timeline import as_of_join
 from screentally.plans.store.events import app_events, store_events
 from screentally.rules import DOWNLOAD, EXPOSURE
-from screentally.sources.versioned import KeyedTable
-from screentally.streaming.job import StreamingJob
-from screentally.streaming.state import ArrivalLog
+from screentally.streaming.job import Sink, StreamingJob
+from screentally.streaming.state import ArrivalLog, StateTable
 from screentally.workspace import Workspace
 
 HALF_HOUR = 30 * MINUTE
+# The partition of the few visits that pass more than one midnight; no clock shows this day.
+_LONG_VISITS = 2**31 - 1
 
 
 class DownloadAttributionStream(StreamingJob):
@@ -34,34 +33,36 @@ class DownloadAttributionStream(StreamingJob):
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        self.events = ArrivalLog(workspace, f"{self.name}_events", "clock_day")
-        schema = "mac string, apk string, at bigint, viewed_at bigint, page string"
-        self.downloads = KeyedTable(workspace, self.name, schema, ["mac", "apk", "at"])
+        self.events = ArrivalLog(self.tables, "_events", "clock_day")
+        schema = "clock_day int, mac string, apk string, at bigint, viewed_at bigint, page string"
+        keys = ["clock_day", "mac", "apk", "at"]
+        self.downloads = StateTable(self.tables, schema, keys, partition="clock_day")
 
-    def plan(self, log: DataFrame) -> DataFrame:
+    def sinks(self, log: DataFrame) -> list[Sink]:
         events = app_events(log.dropna(subset="event_time"), EXPOSURE, DOWNLOAD)
-        return events.select(*_clock(), "mac", "apk", "event_name", "page")
+        return [Sink(events.select(*_clock(), "mac", "apk", "event_name", "page"), self.apply)]
 
     def apply(self, batch: DataFrame, number: int) -> None:
+        """Credit the downloads close to a batch's events anew."""
         days = self.events.add(batch, number)
         slot, place = floor_to(F.col("at"), HALF_HOUR), ["mac", "apk", "slot"]
 
         def near_batch(event_name: str, *steps: int) -> DataFrame:
             """Fetch the events that lie so many half hours after one that has just arrived."""
             slots = F.explode(F.array(*(slot + step * HALF_HOUR for step in steps)))
-            touched = self.events.of_batch(number).withColumn("slot", slots).select(*place)
+            touched = self.events.of_batch(number, days).withColumn("slot", slots).select(*place)
             stored = self.events.of_days({day + step for day in days for step in steps}, number + 1)
             events = stored.where(F.col("event_name") == event_name).withColumn("slot", slot)
             return events.join(touched.distinct(), place, "left_semi")
 
-        keys = self.downloads.keys
-        downloads = near_batch(DOWNLOAD, 0, 1).select(*keys).distinct()
-        views = near_batch(EXPOSURE, -1, 0, 1).groupBy(*keys).agg(F.min("page").alias("page"))
+        downloads = near_batch(DOWNLOAD, 0, 1).select(*self.downloads.keys).distinct()
+        instants = near_batch(EXPOSURE, -1, 0, 1).groupBy("mac", "apk", "at")
+        views = instants.agg(F.min("page").alias("page"))
         credited = as_of_join(downloads, views, ["mac", "apk"], "at", "viewed_at", HALF_HOUR)
-        self.downloads.upsert(credited, number)
+        self.downloads.upsert(credited, number, {day + step for day in days for step in (0, 1)})
 
     def result(self) -> DataFrame:
-        return self.downloads.current().select(
+        return self.downloads.read().select(
             "mac",
             "apk",
             from_micros("at").alias("download_time"),
@@ -83,15 +84,17 @@ class StoreVisitStream(StreamingJob):
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        self.events = ArrivalLog(workspace, f"{self.name}_events", "clock_day")
+        self.events = ArrivalLog(self.tables, "_events", "clock_day")
         figures = ", ".join(f"{name} bigint" for name in ("start", "end", *self.counts))
-        self.visits = KeyedTable(workspace, self.name, f"mac string, {figures}", ["mac", "start"])
+        schema, keys = f"clock_day int, mac string, {figures}", ["clock_day", "mac", "start"]
+        self.visits = StateTable(self.tables, schema, keys, partition="clock_day")
 
-    def plan(self, log: DataFrame) -> DataFrame:
+    def sinks(self, log: DataFrame) -> list[Sink]:
         events = store_events(log.where(is_present("mac")).dropna(subset="event_time"))
-        return events.select(*_clock(), "mac", "event_name", "apk")
+        return [Sink(events.select(*_clock(), "mac", "event_name", "apk"), self.apply)]
 
     def apply(self, batch: DataFrame, number: int) -> None:
+        """Merge a batch's new events with the visits that start near enough to reach them."""
         days = self.events.add(batch, number)
         events = self.events.first_seen(number, days).select(
             "mac",
@@ -100,22 +103,24 @@ class StoreVisitStream(StreamingJob):
             F.col("event_name").eqNullSafe(EXPOSURE).cast("int").alias("exposures"),
             F.col("event_name").eqNullSafe(DOWNLOAD).cast("int").alias("downloads"),
         )
-        devices = self.events.of_batch(number).select("mac").distinct()
-        stored = self.visits.current(before=number, where=_may_touch(days), matching=devices)
+        devices = self.events.of_batch(number, days).select("mac").distinct()
+        near = {_LONG_VISITS, *(day + step for day in days for step in (-2, -1, 0, 1))}
+        stored = self.visits.read(near).join(devices, "mac", "left_semi")
         merged = merge_intervals(
             stack(stored, events), "mac", HALF_HOUR, HALF_HOUR, [*self.counts, "new_events"]
         )
-        keys = self.visits.keys
+        first, last = (F.unix_date(F.to_date(from_micros(name))) for name in ("start", "end"))
+        home = F.when(last - first <= 1, first).otherwise(_LONG_VISITS).cast("int")
         changes = (
-            merged.join(stored.select(*keys, F.col("end").alias("stored_end")), keys, "full")
+            merged.withColumn("clock_day", home)
+            .join(stored.select(*self.visits.keys), self.visits.keys, "full")
             .withColumn("removed", F.col("end").isNull())
-            .withColumn("end", F.coalesce("end", "stored_end"))
             .where("removed OR new_events > 0")
         )
-        self.visits.upsert(changes, number)
+        self.visits.upsert(changes, number, near)
 
     def result(self) -> DataFrame:
-        return self.visits.current().select(
+        return self.visits.read().select(
             "mac",
             from_micros("start").alias("visit_start"),
             from_micros("end").alias("visit_end"),
@@ -123,17 +128,6 @@ class StoreVisitStream(StreamingJob):
         )
 
 
-def _may_touch(days: Collection[int]) -> Column:
-    """Keep the visits that could reach into one of the numbered ``days``.
-
-    A visit's end only grows, and stays on the row that removes it. So if one version of a visit
-    passes, all later ones do.
-    """
-    midnights = [day * DAY for day in days]
-    first, last = floor_to(F.col("start") - HALF_HOUR, DAY), floor_to(F.col("end") + HALF_HOUR, DAY)
-    return first.isin(midnights) | last.isin(midnights) | (last - first > DAY)
-
-
 def _clock() -> tuple[Column, Column]:
     """Give an event's day and instant by the set's clock, which resending does not change.
 
@@ -144,22 +138,30 @@ def _clock() -> tuple[Column, Column]:
 
 
 def run_stream_download_attribution(
-    spark: SparkSession, source: str, *, workspace: Workspace | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    workspace: Workspace | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Match each arriving download to the detail-page view that led to it.
 
-    Replays the source and returns the stored downloads; ``exposure_time`` and ``page`` are null for
+    Follows the source and returns the stored downloads; ``exposure_time`` and ``page`` are null for
     those that followed no view.
     """
-    return DownloadAttributionStream(workspace or Workspace.fresh(spark)).replay(source)
+    return DownloadAttributionStream(workspace or Workspace.fresh(spark)).follow(source, every)
 
 
 def run_stream_store_visits(
-    spark: SparkSession, source: str, *, workspace: Workspace | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    workspace: Workspace | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Group arriving store events into visits, joining visits that a late event bridges.
 
-    Replays the source and returns the stored visits, each with its events, and the ``exposures``
+    Follows the source and returns the stored visits, each with its events, and the ``exposures``
     and ``downloads`` among them.
     """
-    return StoreVisitStream(workspace or Workspace.fresh(spark)).replay(source)
+    return StoreVisitStream(workspace or Workspace.fresh(spark)).follow(source, every)

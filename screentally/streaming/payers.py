@@ -12,9 +12,8 @@ from screentally.functions.numbers import sum_money, sum_or_zero
 from screentally.operators.frames import stack
 from screentally.plans.payers.kpis import KPI_COLUMNS, with_kpis
 from screentally.plans.payers.lines import paid_lines
-from screentally.sources.versioned import KeyedTable
-from screentally.streaming.job import StreamingJob
-from screentally.streaming.state import FirstDays, is_new_group, stamped
+from screentally.streaming.job import Sink, StreamingJob
+from screentally.streaming.state import FirstDays, StateTable, stamped
 from screentally.workspace import Scratch, Workspace
 
 _COUNTS = ("arrived", "new_user", "buy_user", "buy_cnt")
@@ -23,7 +22,8 @@ _COUNTS = ("arrived", "new_user", "buy_user", "buy_cnt")
 class PayerKpiStream(StreamingJob):
     """Keeps the figures of every pay date; a late line restates its own and all later days.
 
-    The state lets through each payer and each order once per day, and keeps each day's revenue.
+    The state lets through each payer and each order once per day, and keeps each day's revenue and
+    each payer's first day.
     """
 
     name = "live_payer_kpis"
@@ -32,47 +32,47 @@ class PayerKpiStream(StreamingJob):
     def __init__(self, workspace: Workspace, snapshot: str) -> None:
         super().__init__(workspace)
         self.snapshot = snapshot
-        self.payers = FirstDays(workspace, f"{self.name}_payers", "openid")
+        self.payers = FirstDays(self.tables, "openid")
         counts = ", ".join(f"{name} bigint" for name in ("total_user", *_COUNTS))
-        schema = f"dt string, {counts}, buy_amt decimal(28,2)"
-        self.days = KeyedTable(workspace, self.name, schema, ["dt"])
+        self.days = StateTable(self.tables, f"dt string, {counts}, buy_amt decimal(28,2)", ["dt"])
 
-    def plan(self, orders: DataFrame) -> DataFrame:
-        sets = [("pay_date",), ("pay_date", "openid"), ("pay_date", "order_no")]
+    def sinks(self, orders: DataFrame) -> list[Sink]:
+        sets = [("dt",), ("dt", "openid"), ("dt", "order_no"), ("openid",)]
         is_whole_day = F.grouping("openid") == F.grouping("order_no")
-        return (
-            stamped(paid_lines(orders, self.snapshot))
-            .groupingSets(sets, "pay_date", "openid", "order_no")
+        news = (
+            stamped(paid_lines(orders, self.snapshot).withColumn("dt", day_text("pay_date")))
+            .groupingSets(sets, "dt", "openid", "order_no")
             .agg(
-                is_new_group().alias("is_new"),
                 F.when(is_whole_day, sum_money("price")).alias("buy_amt"),
+                *self.payers.aggregates("pay_date"),
             )
-            .where("is_new OR buy_amt IS NOT NULL")
         )
+        return [Sink(news.dropna("all", subset=["first_day", "buy_amt"]), self.apply)]
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        news = Scratch(self.spark).store(batch)
-        purchases = news.groupBy(day_text("pay_date").alias("dt")).agg(
-            F.count("openid").alias("buy_user"),
-            F.count("order_no").alias("buy_cnt"),
-            F.max("buy_amt").alias("buy_amt"),
-        )
-        arrivals = self.payers.update(news, "pay_date", number).select(
-            "dt",
-            F.col("change").alias("arrived"),
-            F.when(is_present("openid"), F.col("change")).alias("new_user"),
-        )
-        stored = self.days.current(before=number)
-        # Prices are positive, so a day's newest running revenue is also its largest.
-        tallies = (
-            stack(stored, purchases, arrivals)
-            .groupBy("dt")
-            .agg(*(sum_or_zero(n).alias(n) for n in _COUNTS), F.max("buy_amt").alias("buy_amt"))
-        )
-        self.days.upsert(with_kpis(tallies).select(*stored.columns).subtract(stored), number)
+        """Upsert the days whose figures a batch changes."""
+        with Scratch(self.spark) as scratch:
+            news, stored = scratch.store(batch), self.days.read()
+            purchases = news.dropna(subset="dt").groupBy("dt").agg(
+                F.count("openid").alias("buy_user"),
+                F.count("order_no").alias("buy_cnt"),
+                F.max("buy_amt").alias("buy_amt"),
+            )
+            arrivals = self.payers.changes(news.where("dt IS NULL"), number).select(
+                "dt",
+                F.col("change").alias("arrived"),
+                F.when(is_present("openid"), F.col("change")).alias("new_user"),
+            )
+            # Prices are positive, so a day's newest running revenue is also its largest.
+            tallies = (
+                stack(stored, purchases, arrivals)
+                .groupBy("dt")
+                .agg(*(sum_or_zero(n).alias(n) for n in _COUNTS), F.max("buy_amt").alias("buy_amt"))
+            )
+            self.days.upsert(with_kpis(tallies).select(*stored.columns).subtract(stored), number)
 
     def result(self) -> DataFrame:
-        return self.days.current().select(*KPI_COLUMNS)
+        return self.days.read().select(*KPI_COLUMNS)
 
 
 def run_stream_payer_kpis(
@@ -81,9 +81,10 @@ def run_stream_payer_kpis(
     *,
     snapshot: str = defaults.SUBSCRIPTION_SNAPSHOT,
     workspace: Workspace | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep daily subscriber and revenue figures current as order lines arrive.
 
-    Replays the source and returns the stored figures of every pay date that has lines.
+    Follows the source and returns the stored figures of every pay date that has lines.
     """
-    return PayerKpiStream(workspace or Workspace.fresh(spark), snapshot).replay(source)
+    return PayerKpiStream(workspace or Workspace.fresh(spark), snapshot).follow(source, every)

@@ -1,21 +1,27 @@
-"""Remembering across batches what has been seen, and when first.
+"""Remembering across batches what has been seen, at a cost that follows the batch.
 
-State that is small, or that a watermark expires, lives in Spark's state store. Whole logs that
-must be remembered for good live in tables instead, where a batch reads only the days it touches.
+What belongs to an id lives in Spark's state store and is looked up by key. What belongs to a day
+lives in tables partitioned by day, of which a batch reads only the days it touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screentally.functions.days import day_text
-from screentally.operators.cumulative import first_days
 from screentally.operators.frames import stack
-from screentally.sources.catalog import read_table, replace_partitions
-from screentally.sources.versioned import KeyedTable
+from screentally.sources.catalog import (
+    append_partitions,
+    create_table,
+    read_table,
+    replace_partitions,
+    replace_table,
+    set_table_property,
+    table_property,
+)
 from screentally.workspace import Workspace
 
 # A day as text or as a number.
@@ -24,6 +30,9 @@ Day = str | int
 # The hashes of a batch of up to this many rows are broadcast, at 8 bytes each.
 SMALL_BATCH_ROWS = 1_000_000
 
+_HELD_BATCH = "screentally.batch"
+_NO_BATCH = -1
+
 
 def stamped(stream: DataFrame) -> DataFrame:
     """Mark each row with the time of its batch, for :func:`is_new_group`."""
@@ -39,31 +48,101 @@ def is_new_group() -> Column:
     return F.min("batch_time") == F.max("batch_time")
 
 
-class ArrivalLog:
-    """A stored log of rows, partitioned by their day and by the batch that brought them."""
+class JobTables:
+    """The tables of one job, named after it."""
 
-    def __init__(self, workspace: Workspace, name: str, day_column: str) -> None:
+    def __init__(self, workspace: Workspace, job: str) -> None:
         self.spark = workspace.spark
-        self.table = workspace.table(name)
+        self._prefix = workspace.table(job)
+        self._names: list[str] = []
+
+    def claim(self, suffix: str = "") -> str:
+        """Return the qualified name of one of the job's tables."""
+        self._names.append(self._prefix + suffix)
+        return self._names[-1]
+
+    def clear(self) -> None:
+        """Empty the claimed tables, so that the job can start over."""
+        for name in filter(self.spark.catalog.tableExists, self._names):
+            set_table_property(self.spark, name, _HELD_BATCH, _NO_BATCH)
+            self.spark.sql(f"TRUNCATE TABLE {name}")
+
+
+class StateTable:
+    """A table that batches update by ``keys``, each exactly once.
+
+    The new content of the touched partitions first goes to a pending table, which records its
+    batch. A batch that is repeated only publishes that content again.
+    """
+
+    def __init__(
+        self, tables: JobTables, schema: str, keys: Sequence[str], partition: str | None = None
+    ) -> None:
+        self.spark, self.keys, self.partition = tables.spark, list(keys), partition
+        self.name, self._pending = tables.claim(), tables.claim("_pending")
+        partitioning = [partition] if partition else []
+        create_table(self.spark, self.name, f"{schema}, removed boolean", partitioning)
+        create_table(self.spark, self._pending, f"{schema}, removed boolean")
+
+    def read(self, partitions: Collection[Day] | None = None) -> DataFrame:
+        """Return the rows of some partitions, or of all."""
+        rows = read_table(self.spark, self.name).where(F.col("removed").isNull()).drop("removed")
+        return rows if partitions is None else rows.where(F.col(self.partition).isin(*partitions))
+
+    def upsert(
+        self, changes: DataFrame, number: int, partitions: Collection[Day] | None = None
+    ) -> None:
+        """Apply the changed rows of batch ``number``, which all lie in ``partitions``.
+
+        A row with a true ``removed`` column deletes its key.
+        """
+        if table_property(self.spark, self._pending, _HELD_BATCH) != number:
+            columns = self.spark.table(self._pending).columns
+            stored = self.read(partitions).withColumn("removed", F.lit(None).cast("boolean"))
+            values = F.struct(*(name for name in columns if name not in self.keys))
+            merged = (
+                stack(stored, changes.withColumn("is_change", F.lit(True)))
+                .groupBy(*self.keys)
+                .agg(F.max_by(values, F.col("is_change").isNotNull()).alias("newest"))
+                .select(*self.keys, "newest.*")
+                .withColumn("removed", F.nullif("removed", F.lit(False)))
+            )
+            replace_table(merged, self._pending)
+            set_table_property(self.spark, self._pending, _HELD_BATCH, number)
+        pending = read_table(self.spark, self._pending)
+        if self.partition:
+            replace_partitions(pending, self.name, [self.partition])
+        else:
+            replace_table(pending, self.name)
+
+
+class ArrivalLog:
+    """A stored set of rows, partitioned by their day and marked with the batch that brought them.
+
+    A repeated batch adds its rows again, which no reader can tell.
+    """
+
+    def __init__(self, tables: JobTables, suffix: str, day_column: str) -> None:
+        self.spark = tables.spark
+        self.table = tables.claim(suffix)
         self.day_column = day_column
 
     def add(self, rows: DataFrame, number: int) -> list[Day]:
         """Store the distinct rows of batch ``number`` and return the days that they touch."""
         numbered = rows.distinct().withColumn("batch", F.lit(number))
-        written = replace_partitions(numbered, self.table, [self.day_column, "batch"])
-        return [day for day, _ in written]
+        return [day for (day,) in append_partitions(numbered, self.table, [self.day_column])]
 
-    def of_batch(self, number: int) -> DataFrame:
-        """Return the rows of one batch."""
-        return self._read(F.col("batch") == number)
+    def of_batch(self, number: int, days: Collection[Day]) -> DataFrame:
+        """Return the rows of one batch, which touched ``days``."""
+        return self._read(days, F.col("batch") == number)
 
     def of_days(self, days: Collection[Day], before: int) -> DataFrame:
         """Return the rows of some days that came ahead of batch ``before``."""
-        return self._read(F.col(self.day_column).isin(list(days)) & (F.col("batch") < before))
+        return self._read(days, F.col("batch") < before)
 
     def first_seen(self, number: int, days: Collection[Day]) -> DataFrame:
         """Return the rows of a batch that no earlier batch had on its ``days``."""
-        rows, earlier = self.of_batch(number), self.of_days(days, before=number)
+        rows, earlier = self.of_batch(number, days), self.of_days(days, before=number)
         if number and rows.count() <= SMALL_BATCH_ROWS:
             row_hash = F.xxhash64(*rows.columns)
             hashes = F.broadcast(rows.select(row_hash.alias("_hash")))
@@ -76,31 +155,43 @@ class ArrivalLog:
             .drop("_earlier")
         )
 
-    def _read(self, wanted: Column) -> DataFrame:
-        return read_table(self.spark, self.table).where(wanted).drop("batch")
+    def _read(self, days: Collection[Day], wanted: Column) -> DataFrame:
+        rows = read_table(self.spark, self.table).where(F.col(self.day_column).isin(*days))
+        return rows.where(wanted).drop("batch")
 
 
 class FirstDays:
-    """A stored table of each key's earliest day, which a late row can move back."""
+    """Each key's earliest day, which a late row can move back.
+
+    The state store knows a key's first day and its *origin*, the day under which it was first
+    counted. Only the few moves are logged, by origin, to tell which day a further move replaces.
+    """
 
-    def __init__(self, workspace: Workspace, name: str, key: str) -> None:
+    def __init__(self, tables: JobTables, key: str) -> None:
         self.key = key
-        self.table = KeyedTable(workspace, name, f"{key} string, dt date, was date", [key])
+        self.moves = ArrivalLog(tables, "_moves", "origin")
+
+    @staticmethod
+    def aggregates(day: str) -> tuple[Column, Column]:
+        """Give stamped rows' ``first_day`` if this batch set it, and an older key's ``origin``."""
+        earliest = F.min(F.struct(day, "batch_time"))
+        first_day = F.when(earliest["batch_time"] == F.max("batch_time"), earliest[day])
+        origin = F.when(~is_new_group(), F.min(F.struct("batch_time", day))[day])
+        return day_text(first_day).alias("first_day"), day_text(origin).alias("origin")
 
-    def update(self, rows: DataFrame, day: str, number: int) -> DataFrame:
-        """Take in batch ``number`` and return its effect on the daily counts of first days.
+    def changes(self, news: DataFrame, number: int) -> DataFrame:
+        """Return the effect of batch ``number`` on the daily counts of first days.
 
         The result has the key, ``dt`` and ``change``: 1 on a key's new first day, and -1 on the
         day that this replaces.
         """
-        arrived = first_days(rows, self.key, day)
-        known = self.table.current(before=number, matching=arrived.select(self.key))
-        compared = known.select(self.key, F.col("dt").alias("was")).join(arrived, self.key, "right")
-        self.table.upsert(compared.where("was IS NULL OR dt < was"), number)
-
-        effects = (
-            F.struct(day_text(column).alias("dt"), F.lit(change).alias("change"))
-            for column, change in (("dt", 1), ("was", -1))
+        changed = news.select(self.key, "first_day", "origin")
+        changed = changed.dropna(subset=[self.key, "first_day"])
+        moved = changed.dropna(subset="origin")
+        earlier = self.moves.of_days(self.moves.add(moved, number), before=number)
+        replaced = earlier.groupBy(self.key).agg(F.min("first_day").alias("was"))
+        losses = moved.join(replaced, self.key, "left").select(
+            self.key, F.coalesce("was", "origin").alias("dt"), F.lit(-1).alias("change")
         )
-        moves = self.table.changes(number).select(self.key, F.inline(F.array(*effects)))
-        return moves.dropna(subset="dt")
+        gains = changed.select(self.key, F.col("first_day").alias("dt"), F.lit(1).alias("change"))
+        return stack(gains, losses)

@@ -109,9 +109,9 @@ class Workspace:
         return cls(spark, database, spark.catalog.getDatabase(database).locationUri)
 
     @classmethod
-    def fresh(cls, spark: SparkSession) -> Workspace:
+    def fresh(cls, spark: SparkSession, database: str | None = None) -> Workspace:
         """Make an empty database for one run; its files last as long as the application."""
-        database = f"screentally_{uuid.uuid4().hex[:16]}"
+        database = database or f"screentally_{uuid.uuid4().hex[:16]}"
         spark.sql(
             "CREATE DATABASE IDENTIFIER(:name) LOCATION :folder",
             {"name": database, "folder": scratch_folder(spark).path},

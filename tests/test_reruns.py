@@ -17,26 +17,10 @@ from screentally.plans.store.exposure import run_exposure_backfill
 from screentally.plans.viewing.backfill import EngagementBackfill
 from screentally.rules import PaymentRule
 from screentally.sources.tables import load
-from screentally.sources.versioned import KeyedTable
 from tests.rows import DAY, SNAPSHOT, event, film_order, line, member, play
 from tests.support import Stopped, assert_rows, frame, write_source
 
 
-def test_a_keyed_table_keeps_the_newest_rows_through_repeats_and_compaction(spark, workspace):
-    table = KeyedTable(workspace, "keyed", "key string, n int", ["key"], compact_every=1)
-
-    def upsert(number, *changes):
-        table.upsert(frame(spark, "key string, n int, removed boolean", changes), number)
-
-    upsert(0, ("a", 0, False), ("b", 0, False), (None, 0, False))
-    upsert(1, ("a", None, False), ("b", None, True))
-    upsert(2, ("abandoned", 2, False))
-    upsert(2, ("c", 2, False))
-    assert_rows(table.current(), [("a", None), (None, 0), ("c", 2)])
-    assert_rows(table.current(before=1), [("a", 0), ("b", 0), (None, 0)])
-    assert (1, "full") in table.log.versions()
-
-
 def test_overlapping_and_repeated_loads_count_a_members_day_once(spark, workspace):
     def merge(load_no, *members):
         return MemberTable(workspace).merge(frame(spark, "cohort_days", members), load_no)

@@ -3,35 +3,39 @@
 from __future__ import annotations
 
 import random
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from screentally import defaults
 from screentally.jobs import all_jobs, plain_sql
 from screentally.plans.store.catalogue import game_packages
-from screentally.rules import DOWNLOAD
+from screentally.rules import DOWNLOAD, EXPOSURE
+from screentally.sources.schemas import ddl
 from screentally.sources.tables import load
 from screentally.streaming import state
 from screentally.streaming.cohort import ConversionStream, EngagementStream, ReachStream
 from screentally.streaming.exposure import GameExposureStream
+from screentally.streaming.feed import FILE_COLUMNS, Feed, was_rewritten
 from screentally.streaming.job import StreamingJob
 from screentally.streaming.journeys import DownloadAttributionStream, StoreVisitStream
 from screentally.streaming.payers import PayerKpiStream
 from screentally.workspace import Workspace
-from tests.rows import event, member
+from tests.rows import event, film_order, line, listing, member, play
 from tests.support import (
-    Stopped,
+    arrow_table,
     assert_matches_sql,
     assert_rows,
     at,
     frame,
     in_parallel,
+    scratch_tables,
     tuples,
     write_source,
 )
@@ -55,131 +59,195 @@ STREAMS = {
 
 
 @dataclass
-class Feed:
-    """Delivers rows to a job under running numbers."""
+class Arrivals:
+    """A source folder whose tables grow file by file."""
 
-    job: StreamingJob
-    delivered: int = 0
+    folder: Path
 
-    def send(self, table: str, rows: Sequence[tuple]) -> None:
-        self.delivered += 1
-        self.job.landing(table).deliver(frame(self.job.spark, table, rows), str(self.delivered))
+    def send(self, table: str, rows: Sequence[tuple]) -> str:
+        """Let a finished file arrive, and return the source."""
+        target = self.folder / f"{table}.parquet"
+        target.mkdir(exist_ok=True)
+        pq.write_table(arrow_table(ddl(table), rows), target / "_unfinished")
+        (target / "_unfinished").rename(target / f"{uuid.uuid4().hex}.parquet")
+        return str(self.folder)
 
 
-def stop_before_the_commit(job: StreamingJob) -> None:
-    store = job.apply
+@pytest.fixture
+def arrivals(tmp_path) -> Arrivals:
+    return Arrivals(tmp_path)
 
-    def store_and_stop(batch, number):
-        store(batch, number)
-        raise Stopped
 
-    job.apply = store_and_stop
-    with pytest.raises(StreamingQueryException, match="Stopped"):
-        job.catch_up()
+def lose_the_last_commits(workspace: Workspace) -> None:
+    """Leave a job as if it had been stopped after storing a batch but before committing it."""
+    folders = list(Path(urlparse(workspace.path("checkpoints")).path).glob("*/*/*/commits"))
+    assert folders
+    for commits in folders:
+        last = max(int(file.name) for file in commits.glob("[0-9]*"))
+        for name in (str(last), f".{last}.crc"):
+            (commits / name).unlink(missing_ok=True)
 
 
 @pytest.fixture(scope="module")
-def disturbed_results(request, spark, odd_source):
+def disturbed_results(request, spark, odd_source, tmp_path_factory):
     def run(name: str):
         kind, arguments = STREAMS[name]
-        workspace = Workspace.fresh(spark)
+        workspace, arrivals = Workspace.fresh(spark), Arrivals(tmp_path_factory.mktemp(name))
 
         def restarted() -> StreamingJob:
             return kind(workspace, *arguments(lambda table: load(spark, odd_source, table)))
 
-        feed = Feed(restarted())
         for third in range(3):
             for table in kind.reads:
                 rows = tuples(pq.read_table(Path(odd_source, f"{table}.parquet")))
                 random.Random(5).shuffle(rows)
-                if kind is GameExposureStream:
-                    rows.sort(key=lambda row: row[0])
-                feed.send(table, rows[third * len(rows) // 3 : (third + 1) * len(rows) // 3])
+                arrivals.send(table, rows[third * len(rows) // 3 : (third + 1) * len(rows) // 3])
+            restarted().follow(str(arrivals.folder))
             if third == 1:
-                stop_before_the_commit(restarted())
-            restarted().catch_up()
-        return restarted().result().toArrow()
+                lose_the_last_commits(workspace)
+        return restarted().result().toArrow(), restarted().follow(odd_source).toArrow()
 
     yield from in_parallel(request, run)
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_disorder_and_a_stop_do_not_change_the_result(disturbed_results, odd_source, name):
-    assert_matches_sql(disturbed_results(name=name), odd_source, plain_sql(all_jobs()[name]))
+def test_disorder_a_stop_and_a_moved_source_change_nothing(disturbed_results, odd_source, name):
+    for result in disturbed_results(name=name):
+        assert_matches_sql(result, odd_source, plain_sql(all_jobs()[name]))
 
 
 @pytest.mark.parametrize("small_batch_rows", [0, state.SMALL_BATCH_ROWS])
 def test_batches_of_any_size_see_a_row_first_once(spark, workspace, monkeypatch, small_batch_rows):
     monkeypatch.setattr(state, "SMALL_BATCH_ROWS", small_batch_rows)
-    log = state.ArrivalLog(workspace, "arrivals", "day")
+    log = state.ArrivalLog(state.JobTables(workspace, "job"), "_arrivals", "day")
     old, new = [(1, "a"), (1, None), (2, "b")], [(1, ""), (1, "b"), (3, None)]
     for number, rows in enumerate([old, (old + new) * 2]):
         days = log.add(frame(spark, "day int, mac string", rows), number)
     assert_rows(log.first_seen(1, days).select("day", "mac"), new)
 
 
-def test_a_late_event_joins_two_visits(workspace):
-    job = StoreVisitStream(workspace)
-    feed, times = Feed(job), ["2020-01-01 23:30", "2020-01-02 00:00", "2020-01-02 00:30"]
-    feed.send("client_log", [event("TV", "KITE", times[0]), event("TV", "KITE", times[2])])
-    job.catch_up()
-    assert job.result().count() == 2
-    resent = event("tv", "kite", times[0])
-    feed.send("client_log", [event("tv", "KITE", times[1], DOWNLOAD), resent])
-    job.catch_up()
-    assert_rows(job.result(), [("TV", at(times[0]), at(times[2]), 3, 2, 1)])
+def test_a_repeated_batch_restores_a_partition_lost_while_it_was_published(spark, workspace):
+    schema = "key string, n int, day int"
+    table = state.StateTable(state.JobTables(workspace, "job"), schema, ["day", "key"], "day")
+
+    def upsert(number: int, *rows: tuple) -> None:
+        changes = frame(spark, f"{schema}, removed boolean", rows)
+        table.upsert(changes, number, {row[2] for row in rows})
+
+    upsert(0, ("a", 0, 1, False), (None, 0, 1, None), ("b", 0, 2, False), ("c", 0, 3, False))
+    upsert(1, ("a", None, 1, False), ("b", None, 2, True))
+    spark.sql(f"ALTER TABLE {table.name} DROP PARTITION (day = 1)")
+    upsert(1, ("a", None, 1, False), ("b", None, 2, True))
+    assert_rows(table.read(), [("a", None, 1), (None, 0, 1), ("c", 0, 3)])
+
+
+def one_day(day: str) -> dict[str, list[tuple]]:
+    """Give every stream something to do for one account and device on a day."""
+    return {
+        "cohort_days": [member(day, "A")],
+        "movie_orders": [film_order("A", day, dt=defaults.PAYMENT_RULE.snapshot)],
+        "vip_orders": [line("A", day, day)],
+        "plays": [play("TV", day=day)],
+        "client_log": [event("TV", "KITE", f"{day} 20:00", kind) for kind in (EXPOSURE, DOWNLOAD)],
+    }
+
+
+@pytest.fixture(scope="module")
+def partition_counts(request, spark, tmp_path_factory):
+    def run(name: str) -> list[int]:
+        kind, arguments = STREAMS[name]
+        static = {"app_info": [listing("KITE")]}
+        workspace, arrivals = Workspace.fresh(spark), Arrivals(tmp_path_factory.mktemp(name))
+        job = kind(workspace, *arguments(lambda table: frame(spark, table, static.get(table, []))))
+        tables, counts = Path(urlparse(workspace.root).path), []
+        for day in ("2019-10-01", "2019-11-01", "2019-11-01"):
+            for table in kind.reads:
+                arrivals.send(table, one_day(day)[table])
+            job.follow(str(arrivals.folder))
+            if not counts:
+                # All state of the first day, but its row of totals, is corrupted on purpose.
+                for pattern in ("*/*=*/*.parquet", "live_conversion/*.parquet"):
+                    for file in tables.glob(pattern):
+                        file.write_bytes(b"a batch that opens this file fails")
+            counts.append(len(list(tables.glob("*/*=*"))))
+        return counts
+
+    yield from in_parallel(request, run)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_batch_reads_no_other_days_and_adds_no_partitions_to_its_own(partition_counts, name):
+    _, second, third = partition_counts(name=name)
+    assert second == third
 
 
-def test_a_swallowed_visit_stays_gone_when_a_visit_of_several_days_is_revisited(workspace):
+def test_a_late_event_joins_two_visits(workspace, arrivals):
     job = StoreVisitStream(workspace)
-    times = [at("2020-01-01") + timedelta(minutes=30 * step) for step in range(4 * 48)]
+    times = ["2020-01-01 23:30", "2020-01-02 00:00", "2020-01-02 00:30"]
+    apart = [event("TV", "KITE", times[0]), event("TV", "KITE", times[2])]
+    assert job.follow(arrivals.send("client_log", apart)).count() == 2
+    late = [event("tv", "KITE", times[1], DOWNLOAD), event("tv", "kite", times[0])]
+    visits = job.follow(arrivals.send("client_log", late))
+    assert_rows(visits, [("TV", at(times[0]), at(times[2]), 3, 2, 1)])
+
+
+def test_a_swallowed_visit_stays_gone_when_a_long_visit_is_revisited(workspace, arrivals):
+    times = [at("2020-01-01") + timedelta(minutes=30 * step) for step in range(6 * 48)]
     events = [event("TV", "KITE", time.isoformat(" ")) for time in times]
-    feed = Feed(job)
-    for batch in ([events[120]], events, [event("TV", "OTHER", "2020-01-03 12:10")]):
-        feed.send("client_log", batch)
-        job.catch_up()
-    assert_rows(job.result(), [("TV", times[0], times[-1], len(times) + 1, len(times) + 1, 0)])
+    for batch in ([events[0], events[120]], events, [event("TV", "OTHER", "2020-01-05 12:10")]):
+        visits = StoreVisitStream(workspace).follow(arrivals.send("client_log", batch))
+    assert_rows(visits, [("TV", times[0], times[-1], len(times) + 1, len(times) + 1, 0)])
 
 
-def test_a_running_stream_revises_a_download_when_its_view_arrives(workspace):
+def test_a_running_stream_revises_a_download_when_its_view_arrives(spark, workspace, arrivals):
     job = DownloadAttributionStream(workspace)
-    feed, viewed, downloaded = Feed(job), "9999-12-30 23:50", "9999-12-31 00:20"
-    (query,) = job.start(job.landing("client_log").stream(), every="100 milliseconds")
+    viewed, downloaded = "9999-12-30 23:50", "9999-12-31 00:20"
+    source = arrivals.send("client_log", [event("TV", "KITE", downloaded, DOWNLOAD)])
+    (query,) = job.start(Feed.of(spark, source, "client_log").stream(1), every="100 milliseconds")
     try:
-        feed.send("client_log", [event("TV", "KITE", downloaded, DOWNLOAD)])
         query.processAllAvailable()
         assert_rows(job.result(), [("TV", "KITE", at(downloaded), None, None)])
-        feed.send("client_log", [event("TV", "KITE", viewed)])
+        arrivals.send("client_log", [event("TV", "KITE", viewed)])
         query.processAllAvailable()
         assert_rows(job.result(), [("TV", "KITE", at(downloaded), at(viewed), "home")])
     finally:
         query.stop()
 
 
-def test_wrongly_timed_views_are_set_aside_and_close_no_hour(spark, workspace):
+def test_wrongly_timed_views_are_set_aside_and_a_delayed_day_counts(spark, workspace, arrivals):
     job = GameExposureStream(workspace, frame(spark, "apk string", [("KITE",)]))
-    feed, wrong = Feed(job), [None, at("2019-12-30 23:59"), at("2030-01-01")]
-    feed.send("client_log", [event("TV", "KITE", event_time=time) for time in wrong])
-    job.catch_up()
-    feed.send("client_log", [event(None, "KITE", event_time=at("2019-12-31 00:00"))])
-    job.catch_up()
-    assert_rows(job.result(), [(at("2019-12-31 00:00"), "KITE", 1, 0)])
+    wrong = [None, at("2019-12-30 23:59"), at("2030-01-01")]
+    views = [event("TV", "KITE", event_time=time) for time in wrong]
+    job.follow(arrivals.send("client_log", [*views, event("TV", "KITE", "2020-01-06 20:00")]))
+    delayed = [event(None, "KITE", event_time=at("2019-12-31 00:00"))]
+    hours = job.follow(arrivals.send("client_log", delayed))
+    assert_rows(hours, [(at("2020-01-06 20:00"), "KITE", 1, 1), (at("2019-12-31"), "KITE", 1, 0)])
     assert_rows(job.set_aside().select("event_time"), zip(wrong))
 
 
-def test_a_replay_that_resumes_on_a_changed_table_delivers_each_row_once(workspace, tmp_path):
+def test_a_source_file_that_is_replaced_by_a_grown_one_counts_once(workspace, tmp_path):
     members = [member("2020-01-01", "A"), member("2020-01-02", "B")]
-    before = write_source(tmp_path / "before", {"cohort_days": members})
-    grown = write_source(tmp_path / "grown", {"cohort_days": [*members, member("2020-02-01", "C")]})
-    landing = ReachStream(workspace).landing("cohort_days")
-    landing.stage_history(load(workspace.spark, before, "cohort_days"), 2)
-    assert landing.release_history()
+    ReachStream(workspace).follow(write_source(tmp_path, {"cohort_days": members}))
+    grown = write_source(tmp_path, {"cohort_days": [*members, member("2020-02-01", "C")]})
     for _ in range(2):
-        resumed = ReachStream(workspace).replay(grown, deliveries=2)
-        assert_rows(resumed, [("2020-01-01", 1, 1), ("2020-01-02", 1, 2)])
+        resumed = ReachStream(workspace).follow(grown)
+        assert_rows(resumed, [("2020-01-01", 1, 1), ("2020-01-02", 1, 2), ("2020-02-01", 1, 3)])
+
+
+def test_a_first_day_moves_back_in_batch_after_batch_and_leaves_nothing(spark, workspace, arrivals):
+    days = ["2020-01-03", "2020-01-02", "2020-01-01"]
+    for day in days:
+        source = arrivals.send("cohort_days", [member(day, "A")])
+    earlier = scratch_tables(spark)
+    reach = ReachStream(workspace).follow(source, files_per_batch=1)
+    assert_rows(reach, zip(days, (0, 0, 1), (1, 1, 1)))
+    assert scratch_tables(spark) == earlier
+
 
+def test_growth_and_retention_are_no_rewrite(spark):
+    def files(*paths: str, stamp: int = 0):
+        return frame(spark, FILE_COLUMNS, [("root", path[0], path, stamp) for path in paths])
 
-def test_history_arrives_in_as_many_batches_as_asked_for(odd_source, workspace):
-    job = ReachStream(workspace)
-    job.replay(odd_source, deliveries=2)
-    assert [version.number for version in job.days.versions()] == [0, 1]
+    assert not was_rewritten(files("1/a", "2/a"), files("2/a", "2/b", "3/a"))
+    assert was_rewritten(files("1/a", "2/a"), files("1/a", "2/b"))
+    assert was_rewritten(files("1/a"), files("1/a", stamp=1))
