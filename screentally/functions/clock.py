@@ -34,3 +34,13 @@ def from_micros(column: str) -> Column:
 def floor_to(value: Column, step: int) -> Column:
     """Return the largest multiple of ``step`` that does not exceed ``value``."""
     return value - F.pmod(value, F.lit(step))
+
+
+def clock_fault(column: str, arrival: Column) -> Column:
+    """Say why a time cannot be right for a row that arrived on a day; null if it can."""
+    day = F.to_date(column)
+    return (
+        F.when(day.isNull(), "missing")
+        .when(F.year(day) <= 1970, "reset")
+        .when(day > F.to_date(arrival), "future")
+    )

@@ -7,6 +7,7 @@ their outcomes were complete by the cutoff, are learned from.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -18,9 +19,8 @@ from pyspark.sql import functions as F
 
 from screentally.functions.days import day_literal, shift_day
 from screentally.sources.files import child_names, move_folder
-from screentally.workspace import Scratch
+from screentally.workspace import Scratch, Workspace
 
-TRAINING_ORIGINS = 5
 DAYS_BETWEEN_ORIGINS = 25
 EXAMPLES_PER_TASK = 50_000
 FOREST = {
@@ -32,11 +32,22 @@ FOREST = {
 }
 
 
-def each_origin(cutoff: str, horizon_days: int) -> Column:
-    """Repeat a row for the cutoff and for each earlier origin whose outcome is known by then."""
-    latest = shift_day(cutoff, -horizon_days)
-    earlier = [shift_day(latest, -n * DAYS_BETWEEN_ORIGINS) for n in range(TRAINING_ORIGINS)]
-    return F.explode(F.array(*map(day_literal, [cutoff, *earlier])))
+def each_origin(cutoff: str, horizon_days: int, first_day: Column) -> Column:
+    """Repeat a row for the cutoff and for each earlier origin whose outcome is known by then.
+
+    Origins go back in equal steps over an account's whole history, which begins on ``first_day``.
+    """
+    latest = day_literal(shift_day(cutoff, -horizon_days))
+    oldest = F.greatest(F.datediff(latest, first_day), F.lit(0))
+    ages = F.sequence(F.lit(0), oldest, F.lit(DAYS_BETWEEN_ORIGINS))
+    earlier = F.transform(ages, lambda age: F.date_sub(latest, age))
+    return F.explode(F.array_append(earlier, day_literal(cutoff)))
+
+
+def model_path(workspace: Workspace, name: str, cutoff: str, *inputs: object) -> str:
+    """Name a model's folder after all that it learns from, so that other ``inputs`` retrain it."""
+    digest = hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]
+    return workspace.path("models", name, f"{cutoff}-{digest}")
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screentally import defaults
-from screentally.models.forest import StoredForest, each_origin
+from screentally.models.forest import StoredForest, each_origin, model_path
 from screentally.operators.cumulative import day_sets
 from screentally.plans.cohort.membership import known_members
 from screentally.plans.cohort.payments import load_payments
@@ -48,7 +48,7 @@ def conversion_propensity(
     examples = (
         day_sets(known_members(cohort).where(F.col("dt") <= cutoff), ["open_id"], "dt", "days")
         .join(day_sets(payments, ["open_id"], "pay_date", "pay_dates"), "open_id", "left")
-        .withColumn("origin", each_origin(cutoff, HORIZON_DAYS))
+        .withColumn("origin", each_origin(cutoff, HORIZON_DAYS, F.array_min("days")))
         .withColumns({"held": ages("days"), "bought": ages("pay_dates")})
         .where(F.array_min("held") < CURRENT_DAYS)
         .withColumns({"paid": pays_soon.eqNullSafe(True), **features})
@@ -72,6 +72,7 @@ def run_conversion_propensity(
     One row per ``open_id`` with a probability as its ``score``. The model learns only from what was
     known on ``day`` and is stored; ``paid`` is there to evaluate it.
     """
-    folder = (workspace or Workspace.fresh(spark)).path("models", "conversion_propensity", day)
+    workspace = workspace or Workspace.fresh(spark)
+    folder = model_path(workspace, "conversion_propensity", day, source, rule)
     cohort = load(spark, source, "cohort_days")
     return conversion_propensity(cohort, load_payments(spark, source, rule), day, folder)

@@ -22,14 +22,16 @@ from screentally.rules import APP_START, DOWNLOAD, INSTALL
 from screentally.sources.tables import load
 from screentally.workspace import materialize
 
-NEIGHBOURS = 20
 POPULARITY_WEIGHT = 0.01
 
 
 def game_recommendations(
-    log: DataFrame, games: DataFrame, cutoff: str, count: int = 10
+    log: DataFrame, games: DataFrame, cutoff: str, count: int = 10, neighbours: int = 20
 ) -> DataFrame:
-    """Recommend, from the log through ``cutoff``, games that others use and a device does not."""
+    """Recommend, from the log through ``cutoff``, games that others use and a device does not.
+
+    Each game has affinities to its ``neighbours`` nearest games.
+    """
     uses = app_events(log_through(log, cutoff), DOWNLOAD, INSTALL, APP_START).select("mac", "apk")
     history = materialize(dimension_join(uses.distinct(), games, ["apk"], "left_semi"))
 
@@ -42,23 +44,24 @@ def game_recommendations(
         .agg(F.collect_set("apk").alias("used"))
         .select("mac", F.inline(F.concat(by_game, by_rank)))
     )
+    score = (F.sum("weight") + F.max("popularity")).cast("double")
     scores = (
-        dimension_join(cues, materialize(_offers(history)), ["game", "rank"])
+        dimension_join(cues, materialize(_offers(history, neighbours)), ["game", "rank"])
         .groupBy("mac", "apk")
-        .agg(F.sum("weight").cast("double").alias("score"), F.count("is_own").alias("own"))
+        .agg(score.alias("score"), F.count("is_own").alias("own"))
         .where(F.col("own") == 0)
     )
     best = top_per_group(scores, ["mac"], [F.desc("score"), "apk"], count)
     return best.select("mac", "place", "apk", "score")
 
 
-def _offers(history: DataFrame) -> DataFrame:
-    """Return the model: which ``apk`` each cue offers, and with what ``weight``.
+def _offers(history: DataFrame, count: int) -> DataFrame:
+    """Return the model: which ``apk`` each cue offers, with its ``weight`` and ``popularity``.
 
-    Weights are decimals, so that their sums do not depend on the order of adding.
+    Both are decimals, so that their sums do not depend on the order of adding.
     """
     neighbours = nearest_items(
-        history.withColumnsRenamed({"mac": "member", "apk": "item"}), NEIGHBOURS, _affinity
+        history.withColumnsRenamed({"mac": "member", "apk": "item"}), count, _affinity
     ).select(F.col("item").alias("game"), F.col("other").alias("apk"), "similarity")
     # One row per game in the catalogue, so a single window can rank them.
     by_devices = Window.orderBy(F.desc("count"), "apk")
@@ -66,14 +69,16 @@ def _offers(history: DataFrame) -> DataFrame:
     popular = played.select(
         F.row_number().over(by_devices).alias("rank"),
         "apk",
-        (F.col("count") / F.first("count").over(by_devices)).alias("popularity"),
+        (POPULARITY_WEIGHT * F.col("count") / F.first("count").over(by_devices)).alias("share"),
     )
     own = played.select(F.col("apk").alias("game"), "apk", F.lit(True).alias("is_own"))
-    weight = F.coalesce("similarity", F.col("popularity") * POPULARITY_WEIGHT)
+    terms = {"weight": F.zeroifnull("similarity"), "popularity": F.col("share")}
     return (
-        stack(neighbours, popular, own)
+        stack(neighbours, popular.drop("share"), own)
         .fillna({"game": "", "rank": 0})
-        .select("game", "rank", "apk", "is_own", weight.cast("decimal(18,12)").alias("weight"))
+        .join(popular.drop("rank"), "apk")
+        .withColumns({name: term.cast("decimal(18,12)") for name, term in terms.items()})
+        .select("game", "rank", "apk", "is_own", *terms)
     )
 
 
@@ -87,12 +92,13 @@ def _affinity(shared: Column, size: Column, other_size: Column) -> Column:
 
 
 def run_game_recommendations(
-    spark: SparkSession, source: str, *, day: str = defaults.STORE_DAY
+    spark: SparkSession, source: str, *, day: str = defaults.STORE_DAY, neighbours: int = 20
 ) -> DataFrame:
     """Recommend to each device ten games that it has not used by ``day``.
 
     One row per ``mac`` and ``place``, for the devices that have downloaded, installed or started
-    any game.
+    any game. Each game lends its score to its ``neighbours`` nearest games.
     """
     games = game_packages(load(spark, source, "app_info"), day)
-    return game_recommendations(load(spark, source, "client_log"), games, day)
+    log = load(spark, source, "client_log")
+    return game_recommendations(log, games, day, neighbours=neighbours)

@@ -6,12 +6,12 @@ together with the idle days it tells when a renewal falls due.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from screentally import defaults
 from screentally.functions.numbers import MONEY, sum_money, sum_or_zero
-from screentally.models.forest import StoredForest, each_origin
+from screentally.models.forest import StoredForest, each_origin, model_path
 from screentally.plans.payers.lines import known_payers, load_lines
 from screentally.workspace import Workspace
 
@@ -69,7 +69,8 @@ def _examples(lines: DataFrame, cutoff: str, horizon_days: int) -> DataFrame:
         known_payers(lines)
         .groupBy("openid", "pay_date")
         .agg(sum_money("price").alias("spend"), F.max("price").alias("top_price"))
-        .withColumn("origin", each_origin(cutoff, horizon_days))
+        .withColumn("first_paid", F.min("pay_date").over(Window.partitionBy("openid")))
+        .withColumn("origin", each_origin(cutoff, horizon_days, F.col("first_paid")))
         .groupBy("openid", "origin")
         .agg(
             F.min(past_age).alias("idle_days"),
@@ -98,7 +99,8 @@ def run_payer_lapse_risk(
     One row per ``openid`` with a probability as its ``risk``. The model learns only from what was
     known on ``day`` and is stored; ``lapsed`` is there to evaluate it.
     """
-    folder = (workspace or Workspace.fresh(spark)).path("models", "payer_lapse_risk", day)
+    workspace = workspace or Workspace.fresh(spark)
+    folder = model_path(workspace, "payer_lapse_risk", day, source, snapshot)
     return payer_lapse_risk(load_lines(spark, source, snapshot), day, folder)
 
 
@@ -115,5 +117,6 @@ def run_payer_future_spend(
     One row per ``openid``. The model learns only from what was known on ``day`` and is stored;
     ``actual_spend`` is there to evaluate ``predicted_spend``.
     """
-    folder = (workspace or Workspace.fresh(spark)).path("models", "payer_future_spend", day)
+    workspace = workspace or Workspace.fresh(spark)
+    folder = model_path(workspace, "payer_future_spend", day, source, snapshot)
     return payer_future_spend(load_lines(spark, source, snapshot), day, folder)

@@ -35,15 +35,15 @@ def fit_centres(
     features: Sequence[str],
     start: Sequence[Centre],
     tolerance: float = 1e-3,
-    max_steps: int = 50,
 ) -> list[Centre]:
     """Move two or more centres to the means of their points until none moves by ``tolerance``.
 
     Each step is one aggregation that returns a row per cluster. A centre without points jumps to
-    the point that lies farthest from its own centre.
+    the point that lies farthest from its own centre. Every step lowers the summed distances, so
+    the loop ends.
     """
     centres = list(start)
-    for _ in range(max_steps):
+    while True:
         clusters = (
             points.withColumn("nearest", nearest_centre(features, centres))
             .groupBy("nearest.cluster")
@@ -60,6 +60,5 @@ def fit_centres(
             for cluster, centre in enumerate(centres)
         ]
         if max(map(math.dist, centres, moved)) <= tolerance:
-            break
+            return centres
         centres = moved
-    return centres

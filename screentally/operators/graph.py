@@ -180,7 +180,10 @@ def _relays(links: DataFrame) -> DataFrame:
 
     def both_ways(one: Column, other: Column, there: int, back: int) -> Column:
         ways = (one, other, there), (other, one, back)
-        edges = (F.struct(a.alias("src"), b.alias("dst"), F.lit(n).alias("length")) for a, b, n in ways)
+        edges = (
+            F.struct(src.alias("src"), dst.alias("dst"), F.lit(length).alias("length"))
+            for src, dst, length in ways
+        )
         return F.inline(F.array(*edges))
 
     spokes = salted_join(links, nodes.where("hubs > 2").select("node"), ["node"])
@@ -197,6 +200,7 @@ def _shortest_paths(edges: DataFrame, start: DataFrame, rows_per_shard: int) ->
     Each stretch of steps sets out only from the vertices that the stretch before it improved.
     """
     best = F.min(F.struct("hops", "origin", "step")).alias("best")
+    stays = F.col("src") == F.col("dst")
     with Scratch(edges.sparkSession) as scratch:
         staying = edges.select("src", F.col("src").alias("dst"), F.lit(0).alias("length"))
         edges, size = scratch.store_counted(stack(edges, staying).distinct())
@@ -206,12 +210,13 @@ def _shortest_paths(edges: DataFrame, start: DataFrame, rows_per_shard: int) ->
         while moving:
             reached = known.where(F.col("step") == step)
             for step in range(step + 1, step + 1 + STEPS_PER_WRITE):
-                sent = sharded_join(edges, reached.withColumnRenamed("vertex", "src"), ["src"], hubs)
+                senders = reached.withColumnRenamed("vertex", "src")
+                sent = sharded_join(edges, senders, ["src"], hubs)
                 arrived = sent.select(
                     F.col("dst").alias("vertex"),
                     (F.col("hops") + F.col("length")).alias("hops"),
                     "origin",
-                    F.when(F.col("src") == F.col("dst"), F.col("step")).otherwise(step).alias("step"),
+                    F.when(stays, F.col("step")).otherwise(step).alias("step"),
                 )
                 reached = arrived.groupBy("vertex").agg(best).select("vertex", "best.*")
             improved, counts = scratch.store_observed(
@@ -231,7 +236,7 @@ def _with_jumps(edges: DataFrame, damping: float) -> DataFrame:
     """
 
     def move(src: Column, dst: Column, share: Column) -> Column:
-        ends = (F.struct(end.alias("node")).alias(name) for name, end in (("src", src), ("dst", dst)))
+        ends = F.struct(src.alias("node")).alias("src"), F.struct(dst.alias("node")).alias("dst")
         return F.struct(*ends, share.alias("share"))
 
     links = edges.dropna(subset="src")

@@ -1,10 +1,8 @@
 """Exact nearest neighbours of items by the overlap of their members.
 
-Overlaps are counted member by member, which is only affordable for members with few items. The
-others, *wide* members such as a placeholder address that has installed everything, are never
-expanded into pairs of items. Items with the same wide members form a *class*, and wide overlaps
-are counted between classes. Within a class, an item that shares nothing but wide members is the
-more similar the smaller it is, so only the smallest few of each class can reach a top list.
+Members with the same basket of items are counted together. A basket is cut into slices, and each
+two slices are a tile that any task can expand, so even a placeholder address that has installed
+everything spreads evenly. Tasks add up their overlaps before those are shuffled.
 """
 
 from __future__ import annotations
@@ -14,13 +12,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from screentally.operators.frames import stack
-from screentally.operators.joins import dimension_join, splittable_join
 from screentally.operators.ranking import top_per_group
 from screentally.workspace import materialize
 
-NARROW_ITEMS = 32
-CLASSES_PER_SHARD = 128
+ITEMS_PER_SLICE = 64
 
 
 def jaccard(shared: Column, size: Column, other_size: Column) -> Column:
@@ -32,76 +27,47 @@ def nearest_items(
     memberships: DataFrame,
     count: int,
     measure: Callable[[Column, Column, Column], Column] = jaccard,
-    narrow_items: int = NARROW_ITEMS,
+    items_per_slice: int = ITEMS_PER_SLICE,
 ) -> DataFrame:
     """Return each ``item``'s ``count`` most similar ``other`` items among those sharing a member.
 
     ``memberships`` has the columns ``member`` and ``item``. The result also has ``shared``,
-    ``similarity`` and ``place``; ties go to the smaller ``other``. ``measure`` must rise with the
-    shared members and fall with the other item's size.
+    ``similarity`` and ``place``; ties go to the smaller ``other``.
     """
-    memberships = memberships.select("member", "item").distinct()
-    breadths = memberships.groupBy("member").agg(F.count("item").alias("breadth"))
-    memberships = materialize(splittable_join(memberships, breadths, ["member"]))
-    is_wide = F.col("breadth") > narrow_items
-    # Two independent 64-bit digests identify a set of wide members without collecting it.
-    digests = (F.bit_xor(F.when(is_wide, F.xxhash64(F.lit(seed), "member"))) for seed in (1, 2))
-    items = materialize(
-        memberships.groupBy("item").agg(
-            F.count("member").alias("size"), F.concat_ws("/", *digests).alias("class")
-        )
+    baskets = materialize(
+        memberships.groupBy("member")
+        .agg(F.sort_array(F.collect_set("item")).alias("items"))
+        .groupBy("items")
+        .agg(F.count(F.lit(1)).alias("members"))
     )
-    others = items.toDF("other", "other_size", "other_class")
-    wide_overlaps = materialize(_class_overlaps(memberships.where(is_wide), items))
-
-    smallest = top_per_group(others, ["other_class"], ["other_size", "other"], count + 1)
-    offers = wide_overlaps.join(smallest, "other_class").select("class", "other")
-    by_wide_members = splittable_join(items, offers, ["class"]).select("item", "other")
-    candidates = (
-        stack(_narrow_pairs(memberships.where(~is_wide)), by_wide_members)
-        .where(F.col("item") != F.col("other"))
-        .groupBy("item", "other")
-        .agg(F.sum("narrow").alias("narrow"))
-    )
-
+    held = baskets.select(F.explode("items").alias("item"), "members")
+    sizes = held.groupBy("item").agg(F.sum("members").alias("size"))
     scored = (
-        candidates.join(others, "other")
-        .join(items, "item")
-        .transform(dimension_join, wide_overlaps, ["class", "other_class"], "left")
-        .withColumn("shared", F.zeroifnull("narrow") + F.zeroifnull("wide"))
+        _overlaps(baskets, items_per_slice)
+        .join(sizes.toDF("other", "other_size"), "other")
+        .join(sizes, "item")
         .withColumn("similarity", measure(F.col("shared"), F.col("size"), F.col("other_size")))
         .select("item", "other", "shared", "similarity")
     )
     return top_per_group(scored, ["item"], [F.desc("similarity"), "other"], count)
 
 
-def _narrow_pairs(memberships: DataFrame) -> DataFrame:
-    """Expand each distinct small set of items once, with its number of members as ``narrow``."""
-    baskets = memberships.groupBy("member").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    return (
-        baskets.groupBy("items")
-        .agg(F.count("member").alias("narrow"))
-        .withColumn("item", F.explode("items"))
-        .select("item", F.explode("items").alias("other"), "narrow")
-    )
-
-
-def _class_overlaps(memberships: DataFrame, items: DataFrame) -> DataFrame:
-    """Count, as ``wide``, the wide members that each two classes have in common.
-
-    A member's classes are dealt out in shards, so that the widest one does not fall to one task.
-    """
-    shards = F.ceil(F.col("breadth") / CLASSES_PER_SHARD)
-    held = splittable_join(memberships, items, ["item"])
-    classes = held.select("member", "breadth", "class").distinct()
-    dealt = classes.select("member", "class", F.pmod(F.xxhash64("class"), shards).alias("shard"))
-    copied = classes.select(
-        "member",
-        F.col("class").alias("other_class"),
-        F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"),
-    )
+def _overlaps(baskets: DataFrame, width: int) -> DataFrame:
+    """Count the members that each two different items have ``shared``."""
+    starts = F.sequence(F.lit(1), F.size("items"), F.lit(width))
+    slices = F.explode(F.transform(starts, lambda start: F.slice("items", start, width)))
+    # A stated number of tasks keeps Spark from merging these small rows, which expand greatly.
+    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        dealt.join(copied, ["member", "shard"])
-        .groupBy("class", "other_class")
-        .agg(F.count("member").alias("wide"))
+        baskets.where(F.size("items") > 1)
+        .withColumn("ones", slices)
+        .select("ones", slices.alias("others"), "members")
+        .repartition(tasks, "ones", "others")
+        .groupBy("ones", "others")
+        .agg(F.sum("members").alias("members"))
+        .withColumn("item", F.explode("ones"))
+        .select("item", F.explode("others").alias("other"), "members")
+        .where(F.col("item") != F.col("other"))
+        .groupBy("item", "other")
+        .agg(F.sum("members").alias("shared"))
     )

@@ -28,11 +28,13 @@ _SECONDS_PER_DAY = 86400
 class HouseholdLimits:
     """The most that one television in a home is believed to do.
 
-    A set left running or a backlog of uploads can overfill a day or two, but not more. People also
-    do not play exactly the same number of seconds time after time.
+    A set left running or a backlog of uploads can overfill a day or two, and over a long history a
+    small share of its active days, but not more. People also do not play exactly the same number of
+    seconds time after time.
     """
 
     overfull_days: int = 2
+    overfull_share: float = 0.1
     same_length_plays: int = 30
     same_length_share: float = 0.5
     daily_accounts: int = 8
@@ -60,8 +62,11 @@ def abnormal_devices(
     usual_repeats = F.greatest(
         F.lit(limits.same_length_plays), F.col("plays") * limits.same_length_share
     )
+    usual_overfull = F.greatest(
+        F.lit(limits.overfull_days), F.col("active_days") * limits.overfull_share
+    )
     signs = {
-        "more_than_a_day_per_day": F.col("overfull_days") > limits.overfull_days,
+        "more_than_a_day_per_day": F.col("overfull_days") > usual_overfull,
         "identical_plays": F.col("same_length_plays") > usual_repeats,
         "many_accounts": F.col("daily_accounts") > limits.daily_accounts,
         "event_bursts": F.col("hourly_store_events") > limits.hourly_store_events,
@@ -91,6 +96,7 @@ def _viewing_measures(plays: DataFrame) -> DataFrame:
         .groupBy("mac")
         .agg(
             F.sum(F.when(is_day_total, F.col("plays"))).alias("plays"),
+            F.count_if(is_day_total).alias("active_days"),
             F.count_if(is_day_total & (F.col("seconds") > _SECONDS_PER_DAY)).alias("overfull_days"),
             F.max(F.when(~is_day_total, F.col("plays"))).alias("same_length_plays"),
         )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from screentally import defaults
+from screentally.functions.clock import clock_fault
 from screentally.functions.days import DayRange, compact_day, day_text, from_compact
 from screentally.functions.ids import clean_id, is_blank, is_present
 from screentally.functions.numbers import share, sum_or_zero
@@ -74,29 +75,33 @@ def id_spelling_audit(links: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataF
     )
 
 
-def upload_delays(plays: DataFrame, log: DataFrame, max_days: int = 30) -> DataFrame:
+def upload_delays(plays: DataFrame, log: DataFrame) -> DataFrame:
     """Count each source's rows by the days from the set's clock time to their arrival.
 
-    ``complete_share`` is the share that has arrived after that many days. Rows without a time, or
-    with one that is after their arrival or more than ``max_days`` before it, are put down to a
-    wrong clock: they have a null ``delay_days`` and no part in the shares.
+    ``complete_share`` is the share that has arrived after that many days, however many they are.
+    Rows whose ``clock`` is ``missing``, ``reset`` to 1970 or in the ``future`` are counted under
+    that label; they have a null ``delay_days`` and no part in the shares.
     """
-    delays = {
-        "plays": (plays, F.datediff("partition_day", "start_time")),
-        "client_log": (log, F.datediff(from_compact("log_day"), "event_time")),
+    times = {
+        "plays": (plays, F.col("partition_day"), "start_time"),
+        "client_log": (log, from_compact("log_day"), "event_time"),
     }
     rows = stack(
         *(
-            table.select(F.lit(name).alias("source"), delay.alias("delay"))
-            for name, (table, delay) in delays.items()
+            table.select(
+                F.lit(name).alias("source"),
+                F.coalesce(clock_fault(time, arrival), F.lit("ok")).alias("clock"),
+                F.datediff(arrival, time).alias("delay"),
+            )
+            for name, (table, arrival, time) in times.items()
         )
     )
-    believable = F.when(F.col("delay").between(0, max_days), F.col("delay"))
+    believable = F.when(F.col("clock") == "ok", F.col("delay"))
     timed_rows = F.sum(F.when(F.col("delay_days").isNotNull(), F.col("row_count")))
     source = Window.partitionBy("source")
     arrived = timed_rows.over(source.orderBy(F.asc_nulls_first("delay_days")))
     return (
-        rows.groupBy("source", believable.alias("delay_days"))
+        rows.groupBy("source", "clock", believable.alias("delay_days"))
         .agg(F.count("source").alias("row_count"))
         .withColumn("complete_share", share(arrived, timed_rows.over(source)))
     )
@@ -133,7 +138,7 @@ def run_source_day_coverage(
 def run_upload_delays(spark: SparkSession, source: str) -> DataFrame:
     """Measure how late plays and events arrive, to tell when a day's figures are final.
 
-    One row per ``source`` and ``delay_days``, with its ``row_count`` and the ``complete_share``.
+    One row per ``source``, ``clock`` and ``delay_days``, with ``row_count`` and ``complete_share``.
     """
     return upload_delays(load(spark, source, "plays"), load(spark, source, "client_log"))
 

@@ -54,3 +54,12 @@ def test_the_cleaned_report_drops_flagged_devices_and_keeps_unaddressed_plays(sp
         report.select("dt", "sdk_uv", "sdk_vv"),
         [("2019-12-01", 1, 2), ("2019-12-02", 1, 2), (DAY, 2, LIMITS.same_length_plays + 2)],
     )
+
+
+def test_a_long_history_may_have_a_few_more_overfull_days(spark, tmp_path):
+    days = DayRange("2019-09-24", DAY).each()
+    plays = [play(mac, 50_000 + n, day) for mac in ("USUAL", "BUSY") for n, day in enumerate(days)]
+    for mac, overfull in (("USUAL", 10), ("BUSY", 11)):
+        plays += [play(mac, 40_000, day) for day in days[:overfull]]
+    devices = run_abnormal_devices(spark, write_source(tmp_path, {"plays": plays}))
+    assert_rows(devices.select("mac", "abnormal"), [("USUAL", False), ("BUSY", True)])

@@ -92,11 +92,10 @@ def test_page_rank_solves_its_linear_system(spark, rows_per_shard, tolerance):
     assert scores == pytest.approx(dict(zip(nodes, exact)), abs=tolerance / (1 - damping))
 
 
-@pytest.mark.parametrize("narrow_items", [0, 3, similarity.NARROW_ITEMS])
-def test_nearest_items_are_exact_whichever_members_count_as_wide(spark, monkeypatch, narrow_items):
-    monkeypatch.setattr(similarity, "CLASSES_PER_SHARD", 4)
+@pytest.mark.parametrize("items_per_slice", [1, 4, similarity.ITEMS_PER_SLICE])
+def test_nearest_items_are_exact_with_many_wide_members_in_any_slices(spark, items_per_slice):
     draw, items = random.Random(3), [f"app{n:02}" for n in range(30)]
-    breadths = [30, 12, 7] + [1, 1, 2, 3] * 8
+    breadths = [30, 30, *range(7, 30)] + [1, 1, 2, 3] * 8
     held = [(m, item) for m, breadth in enumerate(breadths) for item in draw.sample(items, breadth)]
     audience = {item: {m for m, other in held if other == item} for item in items}
 
@@ -110,4 +109,4 @@ def test_nearest_items_are_exact_whichever_members_count_as_wide(spark, monkeypa
         best = sorted(scored, key=lambda row: (-row[3], row[1]))[:4]
         expected += [(*row, place) for place, row in enumerate(best, 1)]
     rows = frame(spark, "member int, item string", [*held, *held[:9], (99, "unshared")])
-    assert_rows(similarity.nearest_items(rows, 4, narrow_items=narrow_items), expected)
+    assert_rows(similarity.nearest_items(rows, 4, items_per_slice=items_per_slice), expected)

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from datetime import date
+from itertools import permutations
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from screentally import defaults
 from screentally.jobs import all_jobs
 from screentally.models.forecast import store_outlook
-from screentally.models.forest import StoredForest
+from screentally.models.forest import StoredForest, each_origin
 from screentally.models.segments import DAY_PARTS
 from screentally.models.subscribers import run_payer_future_spend, run_payer_lapse_risk
 from screentally.session import concurrently
@@ -167,10 +170,40 @@ def test_each_device_gets_a_full_ordered_list_of_games_new_to_it(results, source
         assert scores == sorted(scores, reverse=True)
 
 
-def test_a_stored_model_is_used_again_without_training(spark, odd_source, workspace, monkeypatch):
+@pytest.mark.parametrize("kind", ["sample", "large"])
+@pytest.mark.parametrize("name", ["game_recommendations"])
+def test_recommendations_are_the_best_of_scoring_every_game(results, sources, name, kind):
+    history, _ = games_used(sources[kind])
+    devices = Counter(game for own in history.values() for game in own)
+    shared = Counter(pair for own in history.values() for pair in permutations(own, 2))
+    affinities = {game: [] for game in devices}
+    for (game, other), count in shared.items():
+        affinities[game].append((-count / (devices[game] ** 0.5 * devices[other] ** 0.25), other))
+    nearest = {game: sorted(found)[:20] for game, found in affinities.items()}
+    popularity = {game: 0.01 * count / max(devices.values()) for game, count in devices.items()}
+
+    expected = []
+    for device, own in history.items():
+        scores = dict(popularity)
+        for negated, other in (pair for game in own for pair in nearest[game]):
+            scores[other] -= negated
+        best = sorted(scores.keys() - own, key=lambda game: (-round(scores[game], 9), game))[:10]
+        expected += [(device, place, game, scores[game]) for place, game in enumerate(best, 1)]
+    assert_rows(tuples(results(name=name, kind=kind)), expected)
+
+
+def test_training_origins_reach_back_over_the_whole_history(spark):
+    origins = spark.range(1).select(each_origin("2020-01-01", 30, F.lit(date(2010, 1, 1))))
+    days = sorted(day for (day,) in origins.collect())
+    assert days[0] < date(2010, 1, 26) and days[-2:] == [date(2019, 12, 2), date(2020, 1, 1)]
+
+
+def test_a_stored_model_serves_only_its_own_snapshot(spark, odd_source, workspace, monkeypatch):
     first = run_payer_lapse_risk(spark, odd_source, workspace=workspace).collect()
     monkeypatch.delattr(StoredForest, "train")
     assert_rows(run_payer_lapse_risk(spark, odd_source, workspace=workspace), first)
+    with pytest.raises(AttributeError, match="train"):
+        run_payer_lapse_risk(spark, odd_source, snapshot="2020-01-01", workspace=workspace)
 
 
 def test_a_shop_account_among_one_time_buyers_is_expected_to_carry_on(spark, tmp_path):
