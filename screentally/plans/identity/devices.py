@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from screentally.functions.ids import is_present, is_real_device
 from screentally.sources.catalog import replace_table
 from screentally.sources.tables import load
 from screentally.workspace import Workspace
@@ -17,6 +18,11 @@ def upper_cased(sign_ins: DataFrame) -> DataFrame:
     )
 
 
+def real_sign_ins(sign_ins: DataFrame) -> DataFrame:
+    """Like :func:`upper_cased`, keeping only the sign-ins of a known account on a single set."""
+    return upper_cased(sign_ins.where(is_present("third_open_id") & is_real_device("mac")))
+
+
 def canonical_id(sign_ins: DataFrame) -> DataFrame:
     """Choose the smallest account of each device and day, so that joins to it never multiply."""
     return (

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from screentally import defaults
 from screentally.functions.days import DayRange
-from screentally.functions.ids import is_present, is_real_device
 from screentally.operators.cumulative import first_days, newcomers, running_total
 from screentally.operators.graph import nearest_sources, node_components
 from screentally.operators.joins import salted_join
 from screentally.operators.spine import align_days
 from screentally.plans.cohort.membership import known_members
+from screentally.plans.identity.devices import real_sign_ins
 from screentally.plans.payers.lines import as_accounts, load_lines
 from screentally.sources.tables import load
 from screentally.workspace import materialize
@@ -23,8 +23,7 @@ def account_links(sign_ins: DataFrame) -> DataFrame:
 
     The placeholder address is shared by unrelated sets, so it links nothing.
     """
-    linking = sign_ins.where(is_present("third_open_id") & is_real_device("mac"))
-    links = linking.select(F.upper("third_open_id").alias("node"), F.upper("mac").alias("hub"))
+    links = real_sign_ins(sign_ins).select("open_id", "mac").toDF("node", "hub")
     return materialize(links.distinct())
 
 

@@ -12,7 +12,7 @@ from screentally.functions.numbers import MONEY, sum_or_zero
 from screentally.operators.frames import stack
 from screentally.operators.joins import splittable_join
 from screentally.plans.cohort.membership import known_members
-from screentally.plans.identity.devices import upper_cased
+from screentally.plans.identity.devices import real_sign_ins, upper_cased
 from screentally.plans.payers.lines import as_accounts, load_lines
 from screentally.plans.viewing.plays import real_device_viewing
 from screentally.sources.catalog import replace_table
@@ -24,14 +24,14 @@ def account_viewing(sign_ins: DataFrame, plays: DataFrame) -> DataFrame:
     """Give each distinct sign-in its device's ``vv`` and ``dur`` of that day, null without plays.
 
     Accounts that share a device each get all of its viewing. ``mac`` is null where the address
-    names no single set.
+    names no single set; those sign-ins bypass the join, in which they would share one key a day.
     """
-    signed_in = (
-        upper_cased(sign_ins.where(is_present("third_open_id")))
-        .withColumn("mac", F.when(is_real_device("mac"), F.col("mac")))
-        .distinct()
-    )
-    return splittable_join(signed_in, real_device_viewing(plays), ["dt", "mac"], "left")
+    keys = ["dt", "mac"]
+    on_sets = real_sign_ins(sign_ins).distinct()
+    is_unnamed = ~is_real_device("mac").eqNullSafe(True)
+    elsewhere = upper_cased(sign_ins.where(is_present("third_open_id") & is_unnamed)).drop("mac")
+    viewing = splittable_join(on_sets, real_device_viewing(plays), keys, "left")
+    return stack(viewing, elsewhere.distinct())
 
 
 def account_tags(

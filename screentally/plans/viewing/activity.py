@@ -11,34 +11,26 @@ from screentally.functions.ids import is_present
 from screentally.functions.numbers import share, sum_or_zero
 from screentally.operators.cumulative import first_days, trailing_distinct
 from screentally.operators.frames import stack
+from screentally.operators.joins import salted_join, splittable_join
 from screentally.operators.spine import align_days, date_spine
-from screentally.plans.identity.profiles import account_viewing
+from screentally.plans.identity.devices import real_sign_ins
 from screentally.plans.payers.lines import as_accounts, load_lines
-from screentally.plans.viewing.plays import counted_records, dedup_plays
+from screentally.plans.viewing.plays import counted_records, device_day_totals, plays_on
 from screentally.rules import ANY_PARTNER, MAIN_PARTNER, PlayRule
 from screentally.sources.tables import load
-
-# A period's days with plays are tracked as the bits of one number.
-MAX_PERIOD_DAYS = 63
+from screentally.workspace import materialize
 
 
 def viewing_by_period(
     plays: DataFrame, days: DayRange, period_days: int, rule: PlayRule = MAIN_PARTNER
 ) -> DataFrame:
     """Report viewing for periods that begin within ``days``; the last may run past its end."""
-    if not 1 <= period_days <= MAX_PERIOD_DAYS:
-        raise ValueError(f"a period must have 1 to {MAX_PERIOD_DAYS} days")
+    if period_days < 1:
+        raise ValueError("a period must have at least one day")
     day_in_period = F.datediff("dt", day_literal(days.start)) % period_days
-    day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), day_in_period)
-    per_device = (
-        dedup_plays(plays.where(days.widen(after=period_days - 1).covers("partition_day")), rule)
-        .groupBy(F.date_sub("dt", day_in_period).alias("first"), "mac")
-        .agg(
-            F.bit_or(day_bit).alias("on"),
-            F.count("dur").alias("vv"),
-            F.sum("dur").alias("dur"),
-        )
-    )
+    covered = plays.where(days.widen(after=period_days - 1).covers("partition_day"))
+    first_day = F.date_sub("dt", day_in_period)
+    per_device = device_day_totals(covered, rule).withColumn("first", first_day)
     starts = date_spine(plays.sparkSession, days, period_days)
     return (
         stack(per_device.where(days.covers("first")), starts.select(F.to_date("dt").alias("first")))
@@ -46,8 +38,8 @@ def viewing_by_period(
         .agg(
             day_text("first").alias("period_start"),
             day_text(F.date_add("first", period_days - 1)).alias("period_end"),
-            F.zeroifnull(F.bit_count(F.bit_or("on"))).cast("long").alias("play_days"),
-            F.count("mac").alias("uv"),
+            F.count_distinct("dt").alias("play_days"),
+            F.count_distinct("mac").alias("uv"),
             sum_or_zero("vv").alias("vv"),
             F.sum("dur").alias("dur"),
         )
@@ -71,23 +63,27 @@ def rolling_active_devices(plays: DataFrame, days: DayRange) -> DataFrame:
 def viewing_around_first_payment(
     lines: DataFrame, sign_ins: DataFrame, plays: DataFrame, days: DayRange, radius: int = 14
 ) -> DataFrame:
-    """Total the viewing of payers who first paid within ``days``, by days from that payment."""
+    """Total the viewing of payers who first paid within ``days``, by days from that payment.
+
+    The payers' device days are found first, so only their plays are deduplicated.
+    """
     payers = (
         first_days(as_accounts(lines), "open_id", "pay_date")
         .where(days.covers("dt"))
         .withColumnRenamed("dt", "first_paid")
     )
     around = days.widen(radius, radius)
+    signed_in = materialize(
+        salted_join(real_sign_ins(sign_ins.where(around.covers("dt"))), payers, ["open_id"])
+        .select("dt", "mac", "open_id", F.datediff("dt", "first_paid").alias("day_offset"))
+        .where(F.abs("day_offset") <= radius)
+        .distinct()
+    )
+    watched = plays_on(plays.where(around.covers("partition_day")), signed_in)
     viewing = (
-        account_viewing(
-            sign_ins.where(around.covers("dt")), plays.where(around.covers("partition_day"))
-        )
-        .where(F.col("vv").isNotNull())
-        .groupBy("open_id", "dt")
+        splittable_join(signed_in, device_day_totals(watched, ANY_PARTNER), ["dt", "mac"])
+        .groupBy("open_id", "day_offset")
         .agg(F.sum("vv").alias("vv"), F.sum("dur").alias("dur"))
-        .join(payers, "open_id")
-        .withColumn("day_offset", F.datediff("dt", "first_paid"))
-        .where(F.abs("day_offset") <= radius)
     )
     offsets = lines.sparkSession.range(-radius, radius + 1, numPartitions=1)
     return (

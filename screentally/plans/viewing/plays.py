@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screentally.functions.ids import is_real_device
+from screentally.operators.joins import splittable_join
 from screentally.rules import ANY_PARTNER, MAIN_PARTNER, PlayRule
 from screentally.sources.tables import load
 
@@ -44,6 +45,14 @@ def real_device_viewing(plays: DataFrame) -> DataFrame:
     return device_day_totals(named, ANY_PARTNER)
 
 
+def plays_on(plays: DataFrame, device_days: DataFrame) -> DataFrame:
+    """Keep the records of single sets on some pairs of ``dt`` and ``mac``, upper-cased."""
+    keys = ["partition_day", "mac"]
+    wanted = device_days.select("dt", "mac").toDF(*keys).distinct()
+    named = plays.where(is_real_device("mac")).withColumn("mac", F.upper("mac"))
+    return splittable_join(named, wanted, keys, "left_semi")
+
+
 def run_dedup_plays(spark: SparkSession, source: str) -> DataFrame:
     """Reduce the main partner's playback records to distinct valid plays.
 

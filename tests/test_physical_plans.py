@@ -12,6 +12,7 @@ from screentally.jobs import all_jobs
 from screentally.plans.cohort.conversion import cohort_conversion
 from screentally.plans.cohort.payments import qualifying_payments
 from screentally.plans.cohort.reach import cumulative_reach
+from screentally.plans.identity.profiles import account_viewing
 from screentally.plans.payers.kpis import payer_kpis
 from screentally.plans.payers.lines import paid_lines
 from screentally.plans.store.exposure import exposure_rollup
@@ -19,6 +20,7 @@ from screentally.plans.viewing.engagement import cohort_devices, cohort_engageme
 from screentally.session import settings
 from screentally.sources.catalog import create_table
 from screentally.sources.schemas import ddl
+from screentally.sources.tables import load
 from screentally.workspace import Workspace
 from tests.support import NO_AUTOMATIC_BROADCAST, plan_of
 
@@ -98,6 +100,20 @@ def test_adaptive_execution_splits_an_account_that_owns_half_of_a_days_devices(s
         assert "skew=true" in plan_of(devices)
 
 
+def test_plays_are_narrowed_to_the_payers_devices_before_they_are_deduplicated(spark, odd_source):
+    with settings(spark, NO_AUTOMATIC_BROADCAST):
+        plan = plan_of(all_jobs()["viewing_around_first_payment"](spark, odd_source))
+    # Steps are described from the scans upwards.
+    assert plan.index("Join type: LeftSemi") < re.search(r"Keys \[5\].*start_time", plan).start()
+
+
+def test_sign_ins_without_a_device_never_reach_the_join(spark, odd_source):
+    sign_ins, plays = (load(spark, odd_source, name) for name in ("device_accounts", "plays"))
+    plan = plan_of(account_viewing(sign_ins, plays))
+    scans = re.findall(r"PushedFilters: .*third_open_id.*", plan)
+    assert ["IsNotNull(mac)" in scan for scan in scans] == [True, False]
+
+
 @pytest.mark.parametrize(
     "name",
     [
