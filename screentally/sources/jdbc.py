@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screentally.errors import ConfigurationError, DeliveryError
+from screentally.functions.days import DayRange, parse_day
 from screentally.session import is_local
 from screentally.workspace import Scratch
 
@@ -85,11 +86,16 @@ class Database:
                 rows = rows.where(column == value)
         return rows
 
-    def seed(self, rows: DataFrame, table: str) -> None:
+    def read_day(self, table: str, day_column: str, day: str) -> DataFrame:
+        """Fetch one ``yyyy-MM-dd`` day through a subquery, so that the database selects it."""
+        (column,) = self._quoted([day_column])
+        return self.query(f"SELECT * FROM {table} WHERE {column} = '{parse_day(day)}'")
+
+    def seed(self, rows: DataFrame, table: str, keys: Sequence[str] = ()) -> None:
         """Load rows into a table that is missing or empty; leave any other as it is."""
-        self._prepare(rows, table, ())
+        self._prepare(rows, table, keys)
         if self._first_number(f"SELECT 1 FROM {table}") is None:
-            with self._staged(rows, ()) as staging:
+            with self._staged(rows, keys) as staging:
                 self._publish(staging, table, rows.columns)
 
     def append(self, rows: DataFrame, table: str, keys: Sequence[str] = ()) -> None:
@@ -117,6 +123,14 @@ class Database:
             clear = f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same_key})"
             self._publish(staging, table, rows.columns, clear)
 
+    def replace_days(self, rows: DataFrame, table: str, day_column: str, days: DayRange) -> None:
+        """Make ``rows`` the content of ``days``, also of those they lack, and keep all others."""
+        with self._staged(rows, [day_column]) as staging:
+            self._prepare(rows, table, [day_column])
+            (column,) = self._quoted([day_column])
+            clear = f"DELETE FROM {table} WHERE {column} BETWEEN '{days.start}' AND '{days.end}'"
+            self._publish(staging, table, rows.columns, clear)
+
     def _save(self, rows: DataFrame, table: str, mode: str, keys: Sequence[str]) -> None:
         options = {"numPartitions": str(MAX_CONNECTIONS), **self.properties}
         text_keys = [name for name, kind in rows.dtypes if name in keys and kind == "string"]
