@@ -91,6 +91,24 @@ class EngagementBackfill:
             append_rows(entry, self.progress_table)
 
 
+def run_engagement_backfill(
+    spark: SparkSession,
+    source: str,
+    *,
+    days: DayRange = defaults.ENGAGEMENT_DAYS,
+    workspace: Workspace | None = None,
+    table: str = "engagement_backfill",
+) -> DataFrame:
+    """Fill the ten-day chunks of engagement that no earlier run has finished.
+
+    Returns the stored days of the engagement report, each with its ``chunk_start`` and ``run_no``.
+    """
+    inputs = load_from_catalog(spark, source, ENGAGEMENT_NEEDS)
+    backfill = EngagementBackfill(workspace or Workspace.fresh(spark), *inputs, table)
+    backfill.run(days)
+    return backfill.result(days)
+
+
 def run_engagement_backfill_restart(
     spark: SparkSession,
     source: str,

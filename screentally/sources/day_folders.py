@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from screentally.functions.days import DayRange
 from screentally.session import settings
@@ -23,19 +22,15 @@ class DayFolders:
     day_column: str
 
     def add(self, rows: DataFrame, calendar: DayRange) -> None:
-        """Archive the days in ``rows``; a day that already has files is left as it is.
+        """Archive the days in ``rows``; they replace what those days held before.
 
         Days of ``calendar`` without rows get an empty folder, which tells readers that the day
         was processed and has had nothing so far.
         """
-        archived = [
-            name.partition("=")[2]
-            for name in child_names(self.spark, self.root)
-            if child_names(self.spark, f"{self.root}/{name}")
-        ]
-        new = rows.where(~F.col(self.day_column).isin(archived)).hint("rebalance", self.day_column)
+        writer = rows.hint("rebalance", self.day_column).write.partitionBy(self.day_column)
         with settings(self.spark, PARALLEL_WRITES):
-            new.write.orc(self.root, "append", partitionBy=self.day_column, compression="snappy")
+            only_these_days = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            only_these_days.orc(self.root, compression="snappy")
         for name in self._names(calendar) - child_names(self.spark, self.root):
             make_folder(self.spark, f"{self.root}/{name}")
 
