@@ -36,6 +36,9 @@ ARCHIVE_READ_DAYS = DayRange("2019-11-15", "2020-01-15")
 STORE_DAY = "2020-01-01"
 LATEST_DAY = "2020-01-12"
 
+# Accounts that have not been active since this day are dormant.
+ERASURE_CUTOFF = "2019-07-12"
+
 # The last day that each model may learn from.
 PROPENSITY_CUTOFF = "2019-11-18"
 LAPSE_CUTOFF = "2019-11-29"

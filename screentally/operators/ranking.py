@@ -1,4 +1,4 @@
-"""Top lists and exact quantile scores without sorting a whole table in one task."""
+"""Top lists, random orders and exact quantile scores without sorting a whole table in one task."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from screentally.functions.numbers import MONEY, whole_quotient
 
 BAND_WIDTH = 1000
+RANDOM_BANDS = 4096
 
 
 def top_per_group(
@@ -23,6 +24,25 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
+def with_random_places(rows: DataFrame, groups: Sequence[str], key: str, seed: int) -> DataFrame:
+    """Shuffle each group by a hash of a unique ``key``, and add its ``place`` and ``group_size``.
+
+    Rows are numbered within random bands of their group, so no task sorts a whole group.
+    """
+    draw = F.xxhash64(F.lit(seed), key)
+    banded = rows.withColumn("_band", F.pmod(draw, F.lit(RANDOM_BANDS)))
+    band, group = [*groups, "_band"], Window.partitionBy(*groups)
+    sizes = banded.groupBy(*band).count()
+    offsets = sizes.select(
+        *band,
+        (F.sum("count").over(group.orderBy("_band")) - F.col("count")).alias("_before"),
+        F.sum("count").over(group).alias("group_size"),
+    )
+    in_band = F.row_number().over(Window.partitionBy(*band).orderBy(draw, key))
+    placed = banded.join(offsets, band).withColumn("place", F.col("_before") + in_band)
+    return placed.drop("_band", "_before")
+
+
 def with_quantile_scores(rows: DataFrame, merits: Mapping[str, Column], levels: int) -> DataFrame:
     """Add scores from 1 through ``levels`` by the share of rows with a strictly lower merit.
 

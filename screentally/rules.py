@@ -12,6 +12,7 @@ EXPOSURE = "detail_exposure"
 DOWNLOAD = "download"
 INSTALL = "install"
 APP_START = "app_start"
+SEARCH = "search"
 GAMES_CATEGORY = "游戏"
 
 # The address that all sets with faulty firmware report.

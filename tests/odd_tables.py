@@ -155,7 +155,8 @@ class OddTables:
         payload = {
             "app_name": self._pick(TITLES),
             "app_package_name": self._id(PACKAGES + PACKAGES[:2] * 8),
-            "page": self._pick(["home", "search", "Search", ""], null=0.2),
+            "page": (page := self._pick(["home", "search", "Search", ""], null=0.2)),
+            "keyword": page and f" {page}",
         }
         kept = {key: value for key, value in payload.items() if self.random.random() < 0.95}
         kinds = ["detail_exposure"] * 3 + ["download", "install", "app_start"] * 2 + ["search"]
