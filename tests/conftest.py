@@ -14,6 +14,15 @@ from tests.odd_tables import OddTables
 from tests.support import start_session, write_source
 
 
+class Sources(dict):
+    """Source folders by kind. The samples are looked for only when a test asks for them."""
+
+    def __missing__(self, kind: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.fail("set TEST_DATA_DIR to the folder of sf0.01 and sf0.1", pytrace=False)
+        return str(Path(os.environ["TEST_DATA_DIR"], {"sample": "sf0.01", "large": "sf0.1"}[kind]))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = start_session(tmp_path_factory.mktemp("spark"))
@@ -27,15 +36,9 @@ def odd_source(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 
 
 @pytest.fixture(scope="session")
-def sources(odd_source: str, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
-    """Source folders by kind: the sample tables at two sizes, awkward rows, and no rows."""
-    samples = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        "sample": str(samples / "sf0.01"),
-        "large": str(samples / "sf0.1"),
-        "odd": odd_source,
-        "empty": write_source(tmp_path_factory.mktemp("empty"), {}),
-    }
+def sources(odd_source: str, tmp_path_factory: pytest.TempPathFactory) -> Sources:
+    """The ``sample`` and ``large`` tables, ``odd`` ones with awkward rows, and ``empty`` ones."""
+    return Sources(odd=odd_source, empty=write_source(tmp_path_factory.mktemp("empty"), {}))
 
 
 @pytest.fixture

@@ -41,7 +41,7 @@ class Stopped(Exception):
     """Stands for the loss of the process at the point where a test raises it."""
 
 
-def start_session(scratch: Path) -> SparkSession:
+def start_session(scratch: Path, further: Mapping[str, str] | None = None) -> SparkSession:
     """Start a local session that writes only below ``scratch``.
 
     Its zone has daylight saving, so that any dependence of clock times on the zone shows, and a
@@ -49,7 +49,7 @@ def start_session(scratch: Path) -> SparkSession:
     """
     session = (
         SparkSession.builder.master("local[*,2]")
-        .config(map=_QUICK_QUERIES)
+        .config(map={**_QUICK_QUERIES, **(further or {})})
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
