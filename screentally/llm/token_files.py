@@ -29,11 +29,11 @@ from screentally.llm.arrays import Ragged
 from screentally.llm.rows import Batches, map_slices, text_of
 from screentally.llm.simple8b import decode, encode
 from screentally.llm.storage import locate
-from screentally.llm.tokenizing import load_tokenizer, splits_at_spaces, token_ids
+from screentally.llm.tokenizing import encodes_by_word, load_tokenizer, token_ids
 from screentally.sources.files import child_names, make_folder, qualified
 
 MAGIC = b"TOKS8B01"
-SEGMENT_TEXT_BYTES = 2 << 20
+SEGMENT_TEXT_BYTES = 4 << 20
 
 _MANIFEST = "manifest"
 _SEGMENT_FIELDS = "offset", "size", "crc32", "first_token", "n_tokens"
@@ -63,7 +63,7 @@ def write_token_files(
     make_folder(spark, folder)
     tokenizer = load_tokenizer(tokenizer_file)
     # Each Python worker keeps its copy of a broadcast, and with it the words it has encoded.
-    shared = spark.sparkContext.broadcast((tokenizer, {} if splits_at_spaces(tokenizer) else None))
+    shared = spark.sparkContext.broadcast((tokenizer, {} if encodes_by_word(tokenizer) else None))
 
     texts = documents.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
     order = [F.asc_nulls_last("doc_id"), F.col("tie")]

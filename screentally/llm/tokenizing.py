@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import string
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from screentally.llm.arrays import Ragged, offsets_of, ranges
+from screentally.llm.arrays import Ragged, bytes_of, offsets_of, ranges
 
 REMEMBERED_WORDS = 690_000
 _LONGEST_REMEMBERED = 32
 _WORDS_PER_CALL = 256
 _SEPARATOR = " \x01 "
-_SPACING_PROBE = " It's  one\nof 12 34\t's ... , x\r\ny\x0b\x0cz \N{COMBINING ACUTE ACCENT}e "
+_SPACES, _MARKS = " \n", ".,;:!?#$%&*"
+_LETTER, _MARK, _SPACE = range(1, 4)
+_KINDS = {_LETTER: string.ascii_letters, _MARK: _MARKS, _SPACE: _SPACES}
+_BYTE_KINDS = bytes(sum(kind for kind in _KINDS if chr(n) in _KINDS[kind]) for n in range(256))
+_PROBE = " It's  one\nof 12 34\t's ... , x\r\ny \N{COMBINING ACUTE ACCENT}e " + "a".join(_MARKS)
 
 
 def load_tokenizer(path: str) -> Tokenizer:
@@ -26,32 +30,46 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-def splits_at_spaces(tokenizer: Tokenizer) -> bool:
-    """Tell whether a tokenizer cuts at white space and drops it, so that words stand alone."""
+def cut_into_words(texts: pa.Array) -> pa.Array:
+    """Cut texts before white space, and between a letter and a punctuation mark after it."""
+    data, offsets = bytes_of(texts)
+    kinds = np.frombuffer(data.tobytes().translate(_BYTE_KINDS), np.uint8)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (kinds[1:] == _SPACE) | ((kinds[1:] == _MARK) & (kinds[:-1] == _LETTER))
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    words = Ragged(data, cuts).as_binaries().view(pa.string())
+    return pa.LargeListArray.from_arrays(np.searchsorted(cuts, offsets), words)
+
+
+def encodes_by_word(tokenizer: Tokenizer) -> bool:
+    """Tell whether a tokenizer makes all cuts of :func:`cut_into_words` itself."""
+
+    def words(text: str) -> list[str]:
+        return cut_into_words(pa.array([text]))[0].as_py()
 
     def pieces(text: str) -> list[str]:
         normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
         return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
-    if tokenizer.pre_tokenizer is None:
-        return False
     added = tokenizer.get_added_tokens_decoder().values()
-    if any(token.content.split() != [token.content] for token in added):
+    if tokenizer.pre_tokenizer is None or any(len(words(token.content)) > 1 for token in added):
         return False
-    return pieces(_SPACING_PROBE) == list(chain.from_iterable(map(pieces, _SPACING_PROBE.split())))
+    by_word = list(chain.from_iterable(map(pieces, words(_PROBE))))
+    return pieces(_PROBE) == by_word and not pieces(_SPACES)
 
 
 def token_ids(texts: pa.Array, tokenizer: Tokenizer, known: dict[str, bytes] | None) -> Ragged:
     """Encode whole texts without adding special tokens.
 
-    For a tokenizer that :func:`splits_at_spaces`, pass a dictionary as ``known``. Each distinct
+    For a tokenizer that :func:`encodes_by_word`, pass a dictionary as ``known``. Each distinct
     word is then encoded once, and the first ones met are remembered there for later batches.
     """
     if known is None:
         rows = [_encode([text.as_py()], tokenizer)[0] for text in texts]
         return Ragged(np.concatenate(rows), offsets_of(np.fromiter(map(len, rows), np.int64)))
 
-    lists = pc.ascii_split_whitespace(texts)
+    lists = cut_into_words(texts)
     coded = lists.flatten().dictionary_encode()
     words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
     encoded = list(map(known.get, words))

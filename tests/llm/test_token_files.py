@@ -19,7 +19,7 @@ from screentally.llm import tokenizing
 from screentally.llm.jobs import TOKENIZER, export_tokens
 from screentally.llm.simple8b import BLOCK, COUNTS, WIDTHS, decode, encode
 from screentally.llm.token_files import read_token_files, write_token_files
-from screentally.llm.tokenizing import load_tokenizer, splits_at_spaces, token_ids
+from screentally.llm.tokenizing import encodes_by_word, load_tokenizer, token_ids
 from tests.llm.texts import ODD, documents, prose
 from tests.support import assert_rows
 
@@ -60,7 +60,7 @@ def test_rare_large_ids_are_escaped_and_do_not_widen_their_neighbours():
     assert len(encode(ids)) == plain + 4 * BLOCK // 64
 
 
-PIECES = [*"aB9'sΣİ.é漢 \n\t\x1c\x85\xa0\N{COMBINING ACUTE ACCENT}", "<|endoftext|>", "'re", "the"]
+PIECES = [*"aB9'sΣİ.,#é漢 \n\t\x01\x1c\x85\xa0\N{COMBINING ACUTE ACCENT}", "<|endoftext|>", "'re"]
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -82,7 +82,7 @@ def test_only_so_many_words_are_remembered(tokenizer, monkeypatch):
 @pytest.mark.parametrize(("name", "by_words"), [(TOKENIZER, True), ("byte_bpe_50k.json", False)])
 def test_files_hold_every_awkward_row_in_the_order_of_its_id(spark, tmp_path, name, by_words):
     tokenizer, folder = load_tokenizer(tokenizer_file(name)), str(tmp_path / "with space")
-    assert splits_at_spaces(tokenizer) == by_words
+    assert encodes_by_word(tokenizer) == by_words
     rows = [*ODD, *((n * 37 % 200, prose(n, n)) for n in range(200))]
     write_token_files(documents(spark, rows), folder, tokenizer_file(name), 1, 4, 9000)
     Path(folder, "tokens-000001-of-a-lost-task.s8b").write_bytes(b"unfinished")
