@@ -45,13 +45,15 @@ def perplexities(texts: DataFrame, model: LanguageModel, text_bytes: int) -> Dat
     common = model.weights.where("is_common").select("gram", "weight").toArrow()
     shared = texts.sparkSession.sparkContext.broadcast(common)
     count_grams = partial(_parcels, model.vocabulary, shared, shards, lanes)
-    parcels = map_slices(texts, count_grams, "task bigint, parcel binary", _PARCEL_TEXT_BYTES)
+    parcels = map_slices(texts, count_grams, "task int, parcel binary", _PARCEL_TEXT_BYTES)
 
-    first_task = F.col("gram") % _SCATTER % shards * lanes
+    first_task = (F.col("gram") % _SCATTER % shards * lanes).cast("int")
     rare = model.weights.where(~F.col("is_common")).select(
         F.explode(F.sequence(first_task, first_task + lanes - 1)).alias("task"), "gram", "weight"
     )
-    sums = parcels.groupBy("task").cogroup(rare.groupBy("task")).applyInArrow(_joined, _SUMS)
+    # Hashing so few keys would give some partitions several tasks and leave others empty.
+    left, right = (side.repartitionById(shards * lanes, "task") for side in (parcels, rare))
+    sums = left.groupBy("task").cogroup(right.groupBy("task")).applyInArrow(_joined, _SUMS)
     # A repeated key adds its weights and its tokens as often, which leaves their ratio as it is.
     nats = -F.sum("weight") / F.sum("n_tokens") / UNITS_PER_NAT
     return sums.groupBy("key").agg(
@@ -93,7 +95,7 @@ def _parcels(
             listed = per_text[:, (sizes > 0) | (shard == home)]
             tasks.append(shard * lanes + lane)
             parcels.append(_wrapped(*listed, distinct[codes[part]], counts[part]))
-        yield pa.record_batch({"task": tasks, "parcel": parcels})
+        yield pa.record_batch({"task": pa.array(tasks, pa.int32()), "parcel": parcels})
 
 
 def _split_off_common(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screentally.llm.kneser_ney import train
@@ -103,15 +103,8 @@ def _level() -> Column:
 
 
 def _cutoffs(scores: DataFrame, rule: QualityRule) -> DataFrame:
-    """Find each language's quantile exactly, from a histogram rather than by sorting its rows."""
-    levels = scores.dropna(subset="perplexity").groupBy("language", _level().alias("level")).count()
-    language = Window.partitionBy("language")
-    running = levels.withColumns(
-        {
-            "within": F.sum("count").over(language.orderBy("level")),
-            "total": F.sum("count").over(language),
-        }
-    )
-    is_enough = F.col("within") >= rule.quantile * F.col("total")
-    reached = running.where(is_enough & (F.col("total") >= rule.min_trusted))
-    return reached.groupBy("language").agg(F.min("level").alias("highest"))
+    """Find each language's quantile exactly; tasks merge counts per level, not single scores."""
+    levels = scores.dropna(subset="perplexity").select("language", _level().alias("level"))
+    quantile = F.expr(f"percentile_disc({rule.quantile}) WITHIN GROUP (ORDER BY level)")
+    is_enough = F.count("level") >= rule.min_trusted
+    return levels.groupBy("language").agg(F.when(is_enough, quantile).alias("highest"))

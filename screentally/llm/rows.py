@@ -69,8 +69,14 @@ def map_slices(
     rows: DataFrame, work: Callable[[Batches], Batches], schema: str, size: int = SLICE_BYTES
 ) -> DataFrame:
     """Run ``work`` on each partition, cut into slices with about ``size`` bytes of ``text``."""
+
+    def run(batches: Batches) -> Batches:
+        yield from work(_slices(batches, size))
+        # The worker lives on, and its next task may need the memory for something else.
+        pa.default_memory_pool().release_unused()
+
     limit_batches(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: work(_slices(batches, size)), schema)
+    return rows.mapInArrow(run, schema)
 
 
 def _slices(batches: Iterable[pa.RecordBatch], size: int) -> Batches:
