@@ -34,7 +34,10 @@ _ENDS = {
 ADVERT_WORDS = frozenset("ad ads advert adverts advertisement sponsor sponsored".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_GENERATED_NAME = re.compile(r"\b(?=[a-zA-Z]*\d+[a-zA-Z])[a-zA-Z\d]+")
+# Names that say nothing about an element's part: generated ones, and those of a state or topic.
+_IDLE_NAME = re.compile(
+    r"\b(?=[a-zA-Z]*\d+[a-zA-Z])[a-zA-Z\d]+|\b(?:category|has|no|tag|with|without)[-_]\S+"
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _UNFINISHED_MARKUP = re.compile(r"<[a-zA-Z/!?]")
 _ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
@@ -167,7 +170,7 @@ def _name_words(attributes: dict[str, str]) -> frozenset[str]:
     names = [attributes[name] for name in ("class", "id", "role", "itemprop") if name in attributes]
     if not names:
         return frozenset()
-    return frozenset(map(str.lower, _NAME_WORD.findall(_GENERATED_NAME.sub("", " ".join(names)))))
+    return frozenset(map(str.lower, _NAME_WORD.findall(_IDLE_NAME.sub("", " ".join(names)))))
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

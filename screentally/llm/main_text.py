@@ -28,7 +28,7 @@ _FURNITURE_WORDS = ADVERT_WORDS | frozenset(
 # Words that mark an article or a wrapper around it.
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 # Elements that are part of running text, and elements that only ever hold it.
-_PROSE_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
+_PROSE_TAGS = HEADINGS | frozenset("blockquote dd dl dt figure header li ol p pre ul".split())
 _HOLDER_TAGS = frozenset("article body main section td".split())
 _COMMAS = ",،、，"
 
@@ -36,7 +36,7 @@ _COMMAS = ",،、，"
 _INHERITED = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH = 25
 _ARTICLE_POINTS = 25
-_HEADLINE_POINTS = 10
+_HEADLINE_FACTOR = 2
 _NAME_FACTOR = 1.25
 _SIBLING_SHARE = 0.2
 _SIBLING_POINTS = 10
@@ -71,7 +71,7 @@ def _without_furniture(page: Page) -> Page:
     """Remove the containers that declare themselves as something other than the article.
 
     A container that holds the main element, or the headline and further paragraphs, is a wrapper
-    whatever its name says, as in ``class="with-sidebar"`` or a form around the whole page.
+    whatever its name says. So is a form around most of a page's paragraphs.
     """
     prose, headlines, mains = Counter(), Counter(), Counter()
     for container, text, linked in page.paragraphs:
@@ -89,7 +89,9 @@ def _without_furniture(page: Page) -> Page:
         if container.parent not in in_article:
             continue
         has_only_headline = 0 < headlines[container] == headlines[root]
-        is_wrapper = mains[container] or (has_only_headline and prose[container] > 1)
+        is_page_form = container.tag == "form" and 2 * prose[container] > prose[root]
+        has_article = (has_only_headline or is_page_form) and prose[container] > 1
+        is_wrapper = mains[container] or (has_article and not mains[root])
         is_title = in_article[container.parent] and headlines[container]
         if is_wrapper or is_title or not _is_furniture(container):
             in_article[container] = in_article[container.parent] or _is_article(container)
@@ -120,6 +122,7 @@ class _ScoredPage:
 
     def __init__(self, page: Page) -> None:
         self.containers = page.containers
+        self.articles = sum(container.tag == "article" for container in page.containers)
         self.chars, self.linked, self.parts = Counter(), Counter(), Counter()
         for container, text, linked in page.paragraphs:
             self.chars[container] += len(text)
@@ -159,8 +162,9 @@ class _ScoredPage:
         """Return a container's points, with credit for its markup and less its links."""
         points = self.points[container] * (_NAME_FACTOR if container.words & _ARTICLE_WORDS else 1)
         if container in self.headed:
-            points += min(points, _HEADLINE_POINTS)
-        if container.tag == "article":
+            points += self.own_points[container] * _HEADLINE_FACTOR
+        # Teasers and comments are often articles too, but then there are several.
+        if container.tag == "article" and (self.articles == 1 or container in self.headed):
             points += _ARTICLE_POINTS
         return points * (1 - self.link_density(container))
 

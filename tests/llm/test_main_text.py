@@ -32,6 +32,9 @@ THREAD = f"<div><b>Reader</b><p>{CHAT}</p></div>" * 12
         f"<main><article>{BODY}</article><div>{THREAD[:len(THREAD) // 2]}</div></main>",
         f'<div class="cookie-bar"><p>{CHAT}</div><div class="with-sidebar"><div>{BODY}</div>'
         f'<div class="sidebar"><p>{CHAT * 9}</p></div></div>',
+        f"<div>{BODY}</div><div>{THREAD[:len(THREAD) // 3]}</div>",
+        f"<div>{BODY}</div><div>{f'<article><p>{CHAT}</article>' * 3}</div>",
+        f'<form><div class="post has-sidebar tag-social">{BODY.replace("h1", "h2")}</div></form>',
         f"<form><table><tr><td><ul>{LINKS}</ul><td>{BODY}</table></form>",
         f'<article><header><h1>Flood</h1></header><div><p>{ONE}<div class="ad">{CHAT}</div></div>'
         f"<aside>{CHAT}</aside><p>{TWO}<ul>{LINKS}</ul><form><p>{CHAT}<input></form></article>",
