@@ -4,8 +4,8 @@ A window about the size of each item slides over every text, word by word. Windo
 lies near one of the item's are candidates, and the exact overlap of weighted shingles decides.
 
 Window sizes are rungs of a ladder, each at least four fifths of the next. An item is indexed by
-all its windows of the largest rung that fits it, so a literal copy always gives an equal
-fingerprint. Fingerprints are taken over word pairs, which an edit disturbs less than shingles.
+windows of the largest rung that fits it, so a literal copy always gives an equal fingerprint.
+Fingerprints are taken over word pairs, which an edit disturbs less than shingles.
 """
 
 from __future__ import annotations
@@ -40,6 +40,8 @@ from screentally.operators.joins import splittable_join
 from screentally.workspace import Scratch, materialize
 
 _WINDOWS_AT_ONCE = 1 << 13
+# Neighbouring windows of a long item have nearly the same fingerprint, so they are spaced out.
+_INDEXED_PER_WINDOW = 64
 
 
 @dataclass(frozen=True)
@@ -166,8 +168,9 @@ class _ItemIndex:
         by_size = defaultdict(list)
         for item, pairs in enumerate(self.pairs):
             size = window_size(len(pairs))
-            prints = Windows(pairs, size).fingerprints(size)
-            by_size[size].append((prints, np.full(len(prints), item), np.arange(len(prints))))
+            offsets = np.arange(0, len(pairs) - size + 1, size // _INDEXED_PER_WINDOW + 1)
+            prints = Windows(pairs, size).fingerprints(size)[offsets]
+            by_size[size].append((prints, np.full(len(prints), item), offsets))
         self.rungs = {}
         for size, windows in by_size.items():
             prints, owners, offsets = map(np.concatenate, zip(*windows))

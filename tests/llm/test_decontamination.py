@@ -83,3 +83,9 @@ def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, ODD), frame(spark, ITEMS, [])).count() == len(ODD)
     items = frame(spark, ITEMS, [(1, prose(1, 20))])
     assert collected(with_contamination(documents(spark, []), items)) == []
+
+
+def test_a_very_long_item(spark):
+    items = frame(spark, ITEMS, [(1, prose(1, 20_000)), (2, "la " * 3000)])
+    rows = documents(spark, [(1, prose(1, 30_000)), (2, "la " * 9000), (3, prose(3, 30_000))])
+    assert_rows(with_contamination(rows, items).select("item_ids"), [([1],), ([2],), ([],)])
