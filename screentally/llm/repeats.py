@@ -64,11 +64,12 @@ def with_repeats_removed(
         unique = materialize(_joined_up(stack(lone, unmatched)))
 
     by_key = _listed(unique).select(F.struct(*_DOCUMENT).alias("key"), "unique")
-    data = _bytes("row.text")
     judged = packed(documents, row_key()).join(by_key, "key", "left")
-    spans = judged.select("row", _covered(_other_windows(data, length), length).alias("removed"))
-    kept = F.transform(_between(F.col("removed"), F.length(data)), lambda gap: _cut(data, gap))
-    return unpacked(spans, removed="removed", kept=_concatenated(kept))
+    data = _bytes("row.text")
+    size, repeated = F.length(data), _other_windows(data, length)
+    gaps = judged.select("row", _between(_covered(repeated, length), size).alias("gaps"))
+    kept = _concatenated(_cuts(data, F.col("gaps")))
+    return unpacked(gaps, removed=_between(F.col("gaps"), size), kept=kept)
 
 
 def _under_lone_anchors(texts: DataFrame, length: int) -> DataFrame:
@@ -89,12 +90,10 @@ def _under_lone_anchors(texts: DataFrame, length: int) -> DataFrame:
 
 def _open_regions(texts: DataFrame, unique: DataFrame, length: int) -> DataFrame:
     """Cut out the text under the windows that are not yet known to be unique."""
+    regions = _covered(_other_windows(F.col("text"), length), length)
+    cut = F.arrays_zip(regions["start"].alias("start"), _cuts(F.col("text"), regions).alias("text"))
     known = texts.join(_listed(unique), _DOCUMENT, "left")
-    regions = F.transform(
-        _other_windows(F.col("text"), length),
-        lambda run: F.struct(run.start.alias("start"), _cut("text", run, length - 1).alias("text")),
-    )
-    return known.select(*_DOCUMENT, F.lit(1).cast("bigint").alias("copies"), F.inline(regions))
+    return known.select(*_DOCUMENT, F.lit(1).cast("bigint").alias("copies"), F.inline(cut))
 
 
 def _pieces(
@@ -187,9 +186,13 @@ def _bytes(column: str) -> Column:
     return F.coalesce(column, F.lit("")).cast("binary")
 
 
-def _cut(data: Column | str, span: Column, further: int = 0) -> Column:
-    size = span.end - span.start + further
-    return F.substring(data, (span.start + 1).cast("int"), size.cast("int"))
+def _cuts(data: Column, spans: Column) -> Column:
+    """Cut spans out of bytes, which are bound once so that Spark does not copy them per span."""
+
+    def cut(whole: Column, span: Column) -> Column:
+        return F.substring(whole, (span.start + 1).cast("int"), (span.end - span.start).cast("int"))
+
+    return F.transform(F.array(data), lambda whole: F.transform(spans, partial(cut, whole)))[0]
 
 
 def _concatenated(parts: Column) -> Column:
@@ -197,23 +200,22 @@ def _concatenated(parts: Column) -> Column:
     return F.concat_ws("", parts.cast("array<string>")).cast("binary")
 
 
-def _spans(starts: Column, ends: Column, shortest: int = 1) -> Column:
-    spans = F.zip_with(starts, ends, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
-    return F.filter(spans, lambda span: span.end - span.start >= shortest)
-
-
 def _between(spans: Column, size: Column) -> Column:
     """Return the stretches up to ``size`` that sorted spans, which may overlap, leave out."""
     ends, starts = (F.coalesce(spans[name], F.array()) for name in ("end", "start"))
-    return _spans(F.concat(F.array(F.lit(0)), ends), F.concat(starts, F.array(size)))
+    gaps = F.zip_with(
+        F.concat(F.array(F.lit(0)), ends),
+        F.concat(starts, F.array(size)),
+        lambda start, end: F.struct(start.alias("start"), end.alias("end")),
+    )
+    return F.filter(gaps, lambda gap: gap.start < gap.end)
 
 
 def _other_windows(data: Column, length: int) -> Column:
+    """Return the runs of a text's windows that are not ``unique``."""
     return _between(F.col("unique"), F.length(data) - length + 1)
 
 
 def _covered(windows: Column, length: int) -> Column:
-    """Return the maximal runs of a row's bytes that lie under some runs of windows."""
-    size = F.octet_length(F.coalesce("row.text", F.lit("")))
-    extended = F.transform(windows, lambda run: run.withField("end", run.end + length - 1))
-    return _between(_between(extended, size), size)
+    """Return the bytes under each run of windows."""
+    return F.transform(windows, lambda run: run.withField("end", run.end + length - 1))
