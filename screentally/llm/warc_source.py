@@ -9,6 +9,9 @@ header can be read or written by naming it in the schema. These columns are no h
 
 Conditions on header columns are pushed down and tested before a record's block is touched. If the
 schema has neither ``payload`` nor ``http_head``, no block is read at all.
+
+Prefer :func:`read_warc` to loading the format directly. Spark 4.1 remembers the last conditions that
+it pushed into a loaded Python source, and applies them to later queries of the same frame, too.
 """
 
 from __future__ import annotations
@@ -62,6 +65,12 @@ _COMPARISONS = {
 Value = str | int | None
 
 
+def register_warc(spark: SparkSession) -> None:
+    """Make the format known to a session, and let that session push conditions into it."""
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    spark.dataSource.register(WarcSource)
+
+
 def read_warc(
     spark: SparkSession,
     path: str,
@@ -74,12 +83,11 @@ def read_warc(
     A task reads whole files, as many as make up ``partition_bytes``. A header that a record lacks
     is null, a folder without archives has no rows, and a damaged file fails the job by its name.
     """
-    _register(spark)
+    register_warc(spark)
     reader = spark.read.format("warc").schema(schema).option("partitionBytes", partition_bytes)
     records = reader.load(qualified(spark, path))
-    # Spark remembers the last conditions pushed into a loaded Python source and applies them to
-    # later queries, too. No condition passes an observation, so the result is safe to reuse.
     wanted = records if where is None else records.where(where)
+    # No later condition is pushed past an observation, which makes the result safe to reuse.
     return wanted.observe(f"warc_{uuid.uuid4().hex}", F.count(F.lit(1)).alias("records"))
 
 
@@ -92,7 +100,7 @@ def write_warc(
     Files stay hidden until all tasks have succeeded, so lost or repeated tasks add nothing.
     """
     spark = records.sparkSession
-    _register(spark)
+    register_warc(spark)
     limit_batches(spark)
     writer = records.write.format("warc").options(compress=compress, fileBytes=file_bytes)
     writer.mode("append").save(qualified(spark, folder))
@@ -239,11 +247,6 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         return record_bytes(headers, head + (row.get("payload") or b""), self.compress)
 
 
-def _register(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    spark.dataSource.register(WarcSource)
-
-
 def _header_name(column: str) -> str:
     words = column.split("_")
     return "-".join([word.upper() if word in _ACRONYMS else word.title() for word in words])
