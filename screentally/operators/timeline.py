@@ -2,7 +2,8 @@
 
 A window over a key's whole history would put a busy key into one task. Where an event only looks a
 limited time back, the history is cut into slots that overlap by that much and each slot is sorted
-on its own. Times are plain numbers here; see :mod:`screentally.functions.clock`.
+on its own. A shorter ``slot`` splits a busy key further and copies more rows. Times are plain
+numbers here; see :mod:`screentally.functions.clock`.
 """
 
 from __future__ import annotations
@@ -18,11 +19,12 @@ from screentally.operators.frames import stack
 REACHES_PER_SLOT = 8
 
 
-def with_lookback(rows: DataFrame, time: str, reach: int, slot: int) -> DataFrame:
+def with_lookback(rows: DataFrame, time: str, reach: int, slot: int | None = None) -> DataFrame:
     """Assign rows to time slots such that each slot also sees the ``reach`` before it.
 
     Adds ``_slot``, and ``_own``, which is false on the copy that a row lends to the next slot.
     """
+    slot = slot or max(reach, 1) * REACHES_PER_SLOT
     if slot < reach:
         raise ValueError("a slot must be at least as long as the reach")
     own = floor_to(F.col(time), slot)
@@ -37,6 +39,7 @@ def as_of_join(
     time: str,
     matched_time: str,
     tolerance: int | None = None,
+    slot: int | None = None,
 ) -> DataFrame:
     """Give each left row the latest right row of its key at or before its time, else nulls.
 
@@ -49,7 +52,7 @@ def as_of_join(
     is_left = F.col("_offer").isNull()
     match, groups, wanted = F.col("_match"), list(keys), is_left
     if tolerance is not None:
-        rows = with_lookback(rows, time, tolerance, max(tolerance, 1) * REACHES_PER_SLOT)
+        rows = with_lookback(rows, time, tolerance, slot)
         match = F.when(F.col(time) - match[matched_time] <= tolerance, match)
         groups, wanted = [*keys, "_slot"], is_left & F.col("_own")
     so_far = Window.partitionBy(*groups).orderBy(time, is_left)
@@ -60,7 +63,9 @@ def as_of_join(
     )
 
 
-def with_previous(events: DataFrame, key: str, time: str, value: str, reach: int) -> DataFrame:
+def with_previous(
+    events: DataFrame, key: str, time: str, value: str, reach: int, slot: int | None = None
+) -> DataFrame:
     """Add ``previous``: the value of the key's preceding event if that lies within ``reach``.
 
     Events are distinct, and those of one instant are ordered by value.
@@ -68,7 +73,7 @@ def with_previous(events: DataFrame, key: str, time: str, value: str, reach: int
     in_order = Window.partitionBy(key, "_slot").orderBy(time, value)
     is_near = F.col(time) - F.lag(time).over(in_order) <= reach
     return (
-        with_lookback(events, time, reach, max(reach, 1) * REACHES_PER_SLOT)
+        with_lookback(events, time, reach, slot)
         .withColumn("previous", F.when(is_near, F.lag(value).over(in_order)))
         .where("_own")
         .drop("_slot", "_own")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screentally.functions.clock import DAY, MINUTE, floor_to, from_micros, to_micros
+from screentally.functions.clock import MINUTE, floor_to, from_micros, to_micros
 from screentally.functions.ids import is_present
 from screentally.operators.frames import stack
 from screentally.operators.intervals import merge_intervals
