@@ -10,8 +10,8 @@ header can be read or written by naming it in the schema. These columns are no h
 Conditions on header columns are pushed down and tested before a record's block is touched. If the
 schema has neither ``payload`` nor ``http_head``, no block is read at all.
 
-Prefer :func:`read_warc` to loading the format directly. Spark 4.1 remembers the last conditions that
-it pushed into a loaded Python source, and applies them to later queries of the same frame, too.
+Prefer :func:`read_warc` to loading the format directly. Spark 4.1 remembers the last conditions
+that it pushed into a loaded Python source, and applies them to later queries of the same frame.
 """
 
 from __future__ import annotations
@@ -69,6 +69,8 @@ def register_warc(spark: SparkSession) -> None:
     """Make the format known to a session, and let that session push conditions into it."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
+    # Spark looks formats up in the calling thread's active session, which a new thread lacks.
+    getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
 
 
 def read_warc(

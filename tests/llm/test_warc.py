@@ -7,6 +7,7 @@ import gzip
 import hashlib
 import io
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import PythonException
@@ -124,6 +125,7 @@ def test_equal_payloads_are_stored_once_under_the_largest_id(spark, tmp_path, mi
             assert row.payload == b"" and row.http_head.startswith("HTTP/1.1 200")
 
 
-def test_no_pages_give_an_empty_archive(spark, tmp_path):
-    archive_pages(frame(spark, PAGES, []), str(tmp_path / "new"))
+def test_no_pages_give_an_empty_archive_also_from_another_thread(spark, tmp_path):
+    with ThreadPoolExecutor() as pool:
+        pool.submit(archive_pages, frame(spark, PAGES, []), str(tmp_path / "new")).result()
     assert archived_pages(spark, str(tmp_path / "new")).collect() == []
