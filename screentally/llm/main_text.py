@@ -18,12 +18,12 @@ from screentally.llm.rows import limit_batches, text_of
 
 # Elements, and words in their class, id or role, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
-_FURNITURE_WORDS = ADVERT_WORDS | frozenset(
-    "alert alertdialog banner breadcrumb breadcrumbs comment commentlist comments complementary "
-    "consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo recommended "
-    "related replies reply share sharing side sidebar signup social subscribe toolbar topbar "
-    "widget".split()
+_FURNITURE_WORDS = ADVERT_WORDS | _FURNITURE_TAGS | frozenset(
+    "advertising alert alertdialog banner breadcrumb breadcrumbs comment commentlist comments "
+    "complementary consent contentinfo cookie cookies copyright disclaimer discussion foot "
+    "masthead modal navbar navigation newsletter notice pager pagination popup promo recommended "
+    "related replies reply responses share sharing side sidebar signup social subscribe toolbar "
+    "topbar widget".split()
 )
 # Words that mark an article or a wrapper around it.
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
@@ -35,6 +35,7 @@ _COMMAS = ",،、，"
 # The part of a paragraph's points that reaches its container and each further ancestor.
 _INHERITED = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH = 25
+_LONG_PARAGRAPH = 80
 _ARTICLE_POINTS = 25
 _HEADLINE_FACTOR = 2
 _NAME_FACTOR = 1.25
@@ -91,9 +92,11 @@ def _without_furniture(page: Page) -> Page:
         has_only_headline = 0 < headlines[container] == headlines[root]
         is_page_form = container.tag == "form" and 2 * prose[container] > prose[root]
         has_article = (has_only_headline or is_page_form) and prose[container] > 1
-        is_wrapper = mains[container] or (has_article and not mains[root])
-        is_title = in_article[container.parent] and headlines[container]
-        if is_wrapper or is_title or not _is_furniture(container):
+        may_wrap = not mains[root] and container.tag not in _FURNITURE_TAGS
+        is_header = "header" in (container.tag, *container.words)
+        is_title = is_header and in_article[container.parent] and headlines[container]
+        is_needed = mains[container] or (has_article and may_wrap) or is_title
+        if is_needed or not _is_furniture(container):
             in_article[container] = in_article[container.parent] or _is_article(container)
     kept = [paragraph for paragraph in page.paragraphs if paragraph.container in in_article]
     return Page(list(in_article), kept)
@@ -103,14 +106,18 @@ def _is_furniture(container: Container) -> bool:
     if container.tag in _FURNITURE_TAGS or container.tag == "form":
         return True
     # A heading's id usually repeats the heading's own words.
-    is_named = container.words & _FURNITURE_WORDS or "header" in container.words
-    return bool(is_named) and container.tag not in HEADINGS
+    return bool(container.words & _FURNITURE_WORDS) and container.tag not in HEADINGS
 
 
 def _is_article(container: Container) -> bool:
     return container.tag in ("article", "main")
 
 
+def _kind(container: Container) -> tuple:
+    """Return what like siblings have in common."""
+    return container.parent, container.tag, container.style_class
+
+
 def _points(text: str) -> float:
     """Give a point for a paragraph, one per comma, and up to three for its length."""
     points = 1 + sum(map(text.count, _COMMAS)) + min(len(text) // 100, 3)
@@ -128,18 +135,19 @@ class _ScoredPage:
             self.chars[container] += len(text)
             self.linked[container] += linked
             self.parts[container] += 1
-        wrappers = set()
+        own_parts = self.parts.copy()
         for container in reversed(page.containers[1:]):
-            if self.chars[container]:
-                self.chars[container.parent] += self.chars[container]
-                self.linked[container.parent] += self.linked[container]
-                wrappers.add(container.parent)
+            for counts in (self.chars, self.linked, self.parts):
+                counts[container.parent] += counts[container]
 
         # Points start at the nearest container that is more than a paragraph or a list itself.
+        # Any other element counts as a paragraph if it and a like sibling each hold just one.
+        singles = {one for one, count in own_parts.items() if count == self.parts[one] == 1}
+        series = Counter(map(_kind, singles))
         holders = {}
         for container in page.containers:
-            is_single = self.parts[container] == 1 and container not in wrappers
-            is_prose = container.tag in _PROSE_TAGS or is_single
+            is_paragraph = container in singles and series[_kind(container)] > 1
+            is_prose = container.tag in _PROSE_TAGS or is_paragraph
             passes_on = is_prose and container.tag not in _HOLDER_TAGS
             holders[container] = holders[container.parent] if passes_on else container
 
@@ -174,13 +182,9 @@ class _ScoredPage:
         if best is None or self.score(best) <= 0:
             return set()
         whole = self._widened(best)
-        kept = {whole}
+        kept = {whole} if _is_article(whole) else self._with_siblings(whole, self.score(best))
         for container in self.containers[1:]:
-            if container.parent is whole.parent and not _is_article(whole):
-                belongs = self._continues(container, whole, self.score(best))
-            else:
-                belongs = container.parent in kept
-            if belongs and not self._is_link_list(container):
+            if container.parent in kept and not self._is_link_list(container):
                 kept.add(container)
         return kept
 
@@ -195,15 +199,30 @@ class _ScoredPage:
             best = best.parent
         return best
 
-    def _continues(self, sibling: Container, best: Container, best_score: float) -> bool:
-        """Tell whether a sibling of the best container is a further part of the article."""
+    def _with_siblings(self, best: Container, points: float) -> set[Container]:
+        """Add the siblings that continue an article, the prose between them, and its headings."""
+        siblings = [
+            one
+            for one in self.containers
+            if one.parent is best.parent and self.chars[one]
+            if one is best or self.link_density(one) <= _LINK_LIST_DENSITY
+        ]
+        parts = {one for one in siblings if one is best or self._continues(one, best, points)}
+        places = [place for place, one in enumerate(siblings) if one in parts or one.tag == "h1"]
+        first, last = places[0], max(place for place in places if siblings[place] in parts)
+        while first and siblings[first - 1].tag in HEADINGS:
+            first -= 1
+        return parts | {one for one in siblings[first:last] if one.tag in _PROSE_TAGS}
+
+    def _continues(self, sibling: Container, best: Container, points: float) -> bool:
         if sibling.tag in _PROSE_TAGS:
-            return self.link_density(sibling) < _LINK_LIST_DENSITY
+            return self.chars[sibling] >= _LONG_PARAGRAPH
         score = self.own_points[sibling] * (1 - self.link_density(sibling))
-        if (sibling.tag, sibling.style_class) != (best.tag, best.style_class):
-            return score >= max(_SIBLING_SHARE * best_score, _SIBLING_POINTS)
-        is_series = bool(best.style_class) or best.tag == "section"
-        return is_series or score >= _SIBLING_SHARE * best_score
+        if _kind(sibling) != _kind(best):
+            return score >= max(_SIBLING_SHARE * points, _SIBLING_POINTS)
+        are_paragraphs = self.parts[sibling] == self.parts[best] == 1
+        is_series = bool(best.style_class) or best.tag == "section" or are_paragraphs
+        return is_series or score >= _SIBLING_SHARE * points
 
     def _is_link_list(self, container: Container) -> bool:
         is_sentence = container.tag in HEADINGS or container.tag in ("p", "li", "tr", "td", "th")

@@ -35,6 +35,11 @@ THREAD = f"<div><b>Reader</b><p>{CHAT}</p></div>" * 12
         f"<div>{BODY}</div><div>{THREAD[:len(THREAD) // 3]}</div>",
         f"<div>{BODY}</div><div>{f'<article><p>{CHAT}</article>' * 3}</div>",
         f'<form><div class="post has-sidebar tag-social">{BODY.replace("h1", "h2")}</div></form>',
+        f"<h2>Flood</h2><div><p>{ONE}<p>{TWO}</div><h3>More</h3><ul>{LINKS}</ul><p>Since 1999.",
+        f'<div class="a">Welcome</div><div class="b">Flood {ONE} {TWO}</div><div class="c">Bye',
+        f'<main>{BODY}<div class="comments"><h1>Comments</h1>{THREAD}</div></main>',
+        f"<header><h1>Site</h1><p>{CHAT}<p>{CHAT}</header><div>{BODY.replace('h1', 'h2')}</div>",
+        f"<div><div><p>Flood</div><div><p>{ONE} {TWO}</div></div><div><ul>{LINKS}</ul></div>",
         f"<form><table><tr><td><ul>{LINKS}</ul><td>{BODY}</table></form>",
         f'<article><header><h1>Flood</h1></header><div><p>{ONE}<div class="ad">{CHAT}</div></div>'
         f"<aside>{CHAT}</aside><p>{TWO}<ul>{LINKS}</ul><form><p>{CHAT}<input></form></article>",
