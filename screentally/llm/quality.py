@@ -72,8 +72,10 @@ def _verdicts(documents: DataFrame, trusted: DataFrame, rule: QualityRule) -> Da
     with Scratch(documents.sparkSession) as scratch:
         ids = trusted.select(F.col("doc_id").cast("bigint"), F.lit(True).alias("is_trusted"))
         ids = broadcast_if_small(scratch.store(ids.distinct()))
-        examples = texts.join(ids, "doc_id").select(F.col("own_half").alias("group"), "text")
+        chosen = texts.join(ids, "doc_id")
+        examples = scratch.store(chosen.select(F.col("own_half").alias("group"), "text"))
         model = train(examples, rule.order, rule.frequent_tokens, scratch)
+        scratch.release(examples)
 
         sized = texts.select("key", "doc_id", "language", F.octet_length("text").alias("size"))
         listed, sums = scratch.store_observed(sized, size=F.sum("size"))

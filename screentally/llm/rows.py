@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from screentally.llm.arrays import run_offsets
 from screentally.operators.joins import fits_broadcast
@@ -66,7 +67,10 @@ def limit_batches(spark: SparkSession) -> None:
 
 
 def map_slices(
-    rows: DataFrame, work: Callable[[Batches], Batches], schema: str, size: int = SLICE_BYTES
+    rows: DataFrame,
+    work: Callable[[Batches], Batches],
+    schema: StructType | str,
+    size: int = SLICE_BYTES,
 ) -> DataFrame:
     """Run ``work`` on each partition, cut into slices with about ``size`` bytes of ``text``."""
 

@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections import Counter
 
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 
 import corpus_pipeline
+from screentally.llm import rows
 from screentally.llm.corpus import load_table
+from screentally.session import settings
 from tests.llm.test_near_duplicates import brute_force
 from tests.llm.texts import DOCUMENTS, ODD
-from tests.support import arrow_table, tuples
+from tests.support import NO_AUTOMATIC_BROADCAST, arrow_table, assert_rows, tuples
 
 
 def test_every_stage_acts_on_all_that_the_one_before_it_kept(spark, sources, monkeypatch):
@@ -42,6 +45,21 @@ def test_every_stage_acts_on_all_that_the_one_before_it_kept(spark, sources, mon
     assert [row.doc_id for row in written] == sorted(row[0] for row in mixed)
 
 
+def test_shuffled_joins_and_failed_tasks_give_the_same_token_files(spark, sources, monkeypatch):
+    expected = corpus_pipeline.run(spark, sources["sample"]).collect()
+    slices = rows._slices
+
+    def lose_first_attempts(batches, size):
+        yield from slices(batches, size)
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("the task is lost after it has done its work")
+
+    monkeypatch.setattr(rows, "_slices", lose_first_attempts)
+    monkeypatch.setattr(rows, "fits_broadcast", lambda stored: False)
+    with settings(spark, NO_AUTOMATIC_BROADCAST):
+        assert_rows(corpus_pipeline.run(spark, sources["sample"]), expected)
+
+
 def test_awkward_documents_pass_with_no_labels_and_no_benchmark(spark, tmp_path):
     pq.write_table(arrow_table(DOCUMENTS, ODD), tmp_path / "documents.parquet")
     for table in ("labels", "benchmark"):
