@@ -47,8 +47,10 @@ def train(texts: DataFrame, order: int, frequent: int, scratch: Scratch) -> Lang
     A context has at most one row per token of the vocabulary, and so has a suffix. That bounds
     every window and every key of a join, however often a phrase occurs.
     """
+    texts = scratch.store(texts)
     vocabulary = learn_vocabulary(texts, order, frequent)
     counts, total = _counts(texts, vocabulary, scratch)
+    scratch.release(texts)
     common = max(_COMMON_COUNT, math.ceil(total * COMMON_SHARE))
     shares = scratch.store(_shares(stack(*counts), vocabulary, common))
     scratch.release(*counts)

@@ -21,6 +21,7 @@ from screentally.llm.arrays import Ragged, offsets_of, ranges
 from screentally.llm.rows import Batches, map_slices
 from screentally.llm.words import tokens
 from screentally.operators.ranking import top_per_group
+from screentally.workspace import Scratch
 
 MAX_ENTRIES = 1 << 20
 # Id 0 is no token. The others are the start and the end of a text, a rare token that repeats the
@@ -114,7 +115,9 @@ def learn_vocabulary(texts: DataFrame, order: int, frequent: int) -> Vocabulary:
     counts = map_slices(texts, lambda slices: tallied(list_tokens(slices)), schema)
     totals = counts.groupBy("group", "token").agg(F.sum("count").alias("count"))
     best = top_per_group(totals, ["group"], [F.desc("count"), "token"], frequent)
-    kept = best.select("group", "token", "place").limit(MAX_ENTRIES + 1).toArrow()
+    with Scratch(texts.sparkSession) as scratch:
+        stored = scratch.store(best.select("group", "token", "place"))
+        kept = stored.limit(MAX_ENTRIES + 1).toArrow()
     group, token, place = (column.to_numpy() for column in kept.columns)
     ids = place.astype(np.int64) + _FIRST_FREQUENT - 1
     vocabulary = Vocabulary(order, frequent, pd.Index(np.unique(group)), pd.Index(token), ids)
