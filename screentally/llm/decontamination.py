@@ -180,7 +180,9 @@ class _ItemIndex:
         """Return the best similarity of each text and item that reach the threshold."""
         hashes, offsets = shingles(words, self.rule.shingle_words)
         best = {}
-        for row, item, start in set(self._candidates(shingles(words, 2))):
+        # The nearest come first, so that a literal copy spares all other alignments their check.
+        nearest = sorted(self._candidates(shingles(words, 2)))
+        for row, item, start in dict.fromkeys(candidate[1:] for candidate in nearest):
             if best.get((row, item)) != 1:
                 text = hashes[offsets[row] : offsets[row + 1]].view(np.int64)
                 similarity = self._similarity(text, item, start)
@@ -188,15 +190,16 @@ class _ItemIndex:
                     best[row, item] = similarity
         return best
 
-    def _candidates(self, pairs: Ragged) -> Iterator[tuple[int, int, int]]:
-        """Yield each text and item with near windows, and the word where the item would start."""
+    def _candidates(self, pairs: Ragged) -> Iterator[tuple[int, int, int, int]]:
+        """Yield the distance, text and item of near windows, and where the item would start."""
         for size, covered, prints, firsts in self._windows(pairs):
             index, owners, offsets = self.rungs[size]
             near, entries = index.search(prints)
             rows = np.searchsorted(pairs.offsets, firsts[near], side="right") - 1
             places = firsts[near] - pairs.offsets[rows]
             is_inside = places + covered <= pairs.lengths[rows]
-            found = rows, owners[entries], places - offsets[entries]
+            distances = np.bitwise_count(prints[near] ^ index.fingerprints[entries])
+            found = distances, rows, owners[entries], places - offsets[entries]
             yield from zip(*(column[is_inside].tolist() for column in found))
 
     def _windows(self, pairs: Ragged) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
