@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screentally import defaults
-from screentally.errors import DeliveryError
+from screentally.errors import ScreentallyError
 from screentally.functions.days import leading_date
 from screentally.functions.numbers import sum_or_zero
 from screentally.operators.frames import stack
@@ -113,5 +113,5 @@ def run_dormant_account_erasure(
 
         after = scratch.store(id_usage(dict(zip(tables, concurrently(spark, store_copy, tables)))))
         if not after.join(erased, "id").isEmpty():
-            raise DeliveryError("the stored copies still hold ids that should have been erased")
+            raise ScreentallyError("the stored copies still hold ids that should have been erased")
         return materialize(erasure_report(before, after, erased))
