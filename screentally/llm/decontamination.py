@@ -4,8 +4,10 @@ A window about the size of each item slides over every text, word by word. Windo
 lies near one of the item's are candidates, and the exact overlap of weighted shingles decides.
 
 Window sizes are rungs of a ladder, each at least four fifths of the next. An item is indexed by
-windows of the largest rung that fits it, so a literal copy always gives an equal fingerprint.
-Fingerprints are taken over word pairs, which an edit disturbs less than shingles.
+windows of the largest rung that fits it, so a literal copy always gives an equal fingerprint. So
+does a copy that is cut at its ends or changed in one word, because the item's first, middle and
+last half are indexed too. Other copies rely on the radius; fingerprints are taken over word pairs,
+which an edit disturbs less than shingles.
 """
 
 from __future__ import annotations
@@ -42,6 +44,8 @@ from screentally.workspace import Scratch, materialize
 _WINDOWS_AT_ONCE = 1 << 13
 # Neighbouring windows of a long item have nearly the same fingerprint, so they are spaced out.
 _INDEXED_PER_WINDOW = 64
+# Fewer word pairs than this are found all over a corpus.
+_SHORTEST_HALF = 3
 
 
 @dataclass(frozen=True)
@@ -94,6 +98,14 @@ def window_size(pairs: int) -> int:
     return size
 
 
+def indexed_windows(pairs: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Yield each rung at which an item of so many word pairs is indexed, and the starts there."""
+    whole, half = window_size(pairs), window_size((pairs - 1) // 2)
+    yield whole, np.arange(0, pairs - whole + 1, whole // _INDEXED_PER_WINDOW + 1)
+    if half >= _SHORTEST_HALF:
+        yield half, np.array([0, (pairs - half) // 2, pairs - half])
+
+
 def _leaks(documents: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
     """Return the ``item_ids`` and the best ``similarity`` of each contaminated document's key."""
     spark = documents.sparkSession
@@ -167,10 +179,9 @@ class _ItemIndex:
 
         by_size = defaultdict(list)
         for item, pairs in enumerate(self.pairs):
-            size = window_size(len(pairs))
-            offsets = np.arange(0, len(pairs) - size + 1, size // _INDEXED_PER_WINDOW + 1)
-            prints = Windows(pairs, size).fingerprints(size)[offsets]
-            by_size[size].append((prints, np.full(len(prints), item), offsets))
+            for size, offsets in indexed_windows(len(pairs)):
+                prints = Windows(pairs, size).fingerprints(size)[offsets]
+                by_size[size].append((prints, np.full(len(prints), item), offsets))
         self.rungs = {}
         for size, windows in by_size.items():
             prints, owners, offsets = map(np.concatenate, zip(*windows))
@@ -230,4 +241,5 @@ class _ItemIndex:
         places = np.minimum(np.searchsorted(own, window), len(own) - 1)
         is_held = np.zeros(len(own), bool)
         is_held[places[own[places] == window]] = True
-        return float(self.weights[item][is_held].sum() / self.weights[item].sum())
+        # Unrounded, four of five equal weights can come to just under four fifths.
+        return round(float(self.weights[item][is_held].sum() / self.weights[item].sum()), 12)

@@ -72,6 +72,30 @@ def test_planted_items_are_found_and_clean_documents_left_alone(spark, block_wor
     assert_rows(kept.select("doc_id", "text"), [row[:2] for row in clean])
 
 
+def best_overlap(text: str, item: str) -> float:
+    """Try every item-sized window of a text for the share of the item's shingles that it holds."""
+    held, wanted = (list(zip(*(one.split()[n:] for n in range(5)))) for one in (text, item))
+    windows = (set(held[start : start + len(wanted)]) for start in range(len(held)))
+    return max(len(window.intersection(wanted)) for window in windows) / len(wanted)
+
+
+@pytest.mark.parametrize("radius", [0, 11])
+def test_no_cut_or_once_edited_item_that_reaches_the_threshold_is_missed(spark, radius):
+    items = {size: prose(size, size) for size in (9, 14, 26, 32, 46, 56, 70)}
+    planted = []
+    for item_id, item in items.items():
+        words = item.split()
+        for place in range(len(words)):
+            before, after = words[:place], words[place:]
+            cut = [before, after, after[: -place or None]]
+            changed = [[*before, "x", *after], [*before, "x", *after[1:]], before + after[1:]]
+            planted += [(item_id, " ".join(["y"] * 20 + one + ["z"] * 20)) for one in cut + changed]
+    rows = documents(spark, enumerate(text for _, text in planted))
+    found = with_contamination(rows, frame(spark, ITEMS, items.items()), LeakRule(radius=radius))
+    expected = [[n] if best_overlap(text, items[n]) >= 0.8 else [] for n, text in planted]
+    assert_rows(found.select("doc_id", "item_ids"), list(enumerate(expected)))
+
+
 def test_a_template_that_many_items_share_is_no_leak(spark):
     template = prose(0, 60)
     items = frame(spark, ITEMS, [(n, f"{template} {prose(n, 8)}") for n in range(1, 41)])
