@@ -66,17 +66,16 @@ def likeness(first: Column | str, second: Column | str, size: int = SIGNATURE_SI
 def phrase_ends(data: bytes) -> list[int]:
     """Parse bytes as LZ78 does: each phrase is the shortest that is not yet in the dictionary.
 
-    What is left at the end repeats a known phrase and so adds none.
+    A phrase is named by its end, and is filed under its last byte and the phrase that it extends.
+    What is left at the end of the data repeats a known phrase and so adds none.
     """
-    ends = []
-    node = root = {}
+    ends, phrase = [], 0
+    extensions = [{} for _ in range(256)]
     for end, byte in enumerate(data, 1):
-        if byte in node:
-            node = node[byte]
-        else:
-            node[byte] = {}
-            node = root
+        phrase = extensions[byte].setdefault(phrase, end)
+        if phrase == end:
             ends.append(end)
+            phrase = 0
     return ends
 
 
