@@ -41,7 +41,10 @@ from screentally.operators.frames import stack
 from screentally.operators.joins import splittable_join
 from screentally.workspace import Scratch, materialize
 
-_WINDOWS_AT_ONCE = 1 << 13
+# Few windows are fingerprinted at a time and many are looked up, so that first the running counts
+# and then an index's tables stay in the processor's cache.
+_WINDOWS_AT_ONCE = 1 << 12
+_LOOKUPS_AT_ONCE = 1 << 17
 # Neighbouring windows of a long item have nearly the same fingerprint, so they are spaced out.
 _INDEXED_PER_WINDOW = 64
 # Fewer word pairs than this are found all over a corpus.
@@ -220,11 +223,16 @@ class _ItemIndex:
         """
         longest = max(self.rungs)
         step = max(_WINDOWS_AT_ONCE, longest)
-        for first in range(0, len(pairs.values), step):
-            windows = Windows(pairs.values[first : first + step + longest], longest)
-            starts = np.arange(first, first + step)
-            for size in self.rungs:
-                yield size, size, windows.fingerprints(size)[:step], starts
+        lookups = math.ceil(_LOOKUPS_AT_ONCE / step) * step
+        for low in range(0, len(pairs.values), lookups):
+            starts = np.arange(low, min(low + lookups, len(pairs.values)))
+            prints = defaultdict(list)
+            for first in starts[::step].tolist():
+                windows = Windows(pairs.values[first : first + step + longest], longest)
+                for size in self.rungs:
+                    prints[size].append(windows.fingerprints(size)[:step])
+            for size, parts in prints.items():
+                yield size, size, np.concatenate(parts), starts
 
         short = np.flatnonzero(pairs.lengths < longest)
         starts, lengths = pairs.offsets[short], pairs.lengths[short]

@@ -96,6 +96,14 @@ def test_no_cut_or_once_edited_item_that_reaches_the_threshold_is_missed(spark,
     assert_rows(found.select("doc_id", "item_ids"), list(enumerate(expected)))
 
 
+def test_items_are_found_wherever_they_lie_in_a_very_long_text(spark):
+    items = [(n, prose(n, 6)) for n in range(1, 401)]
+    listed = " ".join(text for _, text in items)
+    rows = documents(spark, [(n, f"{prose(0, 130_000 + n)} {listed}") for n in range(6)])
+    found = with_contamination(rows, frame(spark, ITEMS, items), LeakRule(radius=0))
+    assert_rows(found.select("item_ids"), [([n for n, _ in items],)] * 6)
+
+
 def test_a_template_that_many_items_share_is_no_leak(spark):
     template = prose(0, 60)
     items = frame(spark, ITEMS, [(n, f"{template} {prose(n, 8)}") for n in range(1, 41)])
