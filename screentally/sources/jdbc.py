@@ -94,9 +94,10 @@ class Database:
     def seed(self, rows: DataFrame, table: str, keys: Sequence[str] = ()) -> None:
         """Load rows into a table that is missing or empty; leave any other as it is."""
         self._prepare(rows, table, keys)
-        if self._first_number(f"SELECT 1 FROM {table}") is None:
-            with self._staged(rows, keys) as staging:
-                self._publish(staging, table, rows.columns)
+        with closing(self._connect()) as connection:
+            is_empty = _first_number(connection, f"SELECT 1 FROM {table}") is None
+        if is_empty:
+            self.append(rows, table, keys)
 
     def append(self, rows: DataFrame, table: str, keys: Sequence[str] = ()) -> None:
         """Add rows to a table, matching columns by name and creating the table if needed.
@@ -105,7 +106,7 @@ class Database:
         """
         with self._staged(rows, keys) as staging:
             self._prepare(rows, table, keys)
-            self._publish(staging, table, rows.columns)
+            staging.publish(table)
 
     def overwrite(self, rows: DataFrame, table: str) -> None:
         """Make ``rows`` the content of a table; one with other columns is created anew."""
@@ -113,23 +114,23 @@ class Database:
             self._prepare(rows, table, ())
             if set(self.read(table).columns) != set(rows.columns):
                 self._save(rows.limit(0), table, "overwrite", ())
-            self._publish(staging, table, rows.columns, f"DELETE FROM {table}")
+            staging.publish(table, f"DELETE FROM {table}")
 
     def upsert(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
         """Replace the stored rows that share their ``keys`` with one of ``rows``; add the rest."""
+        same_key = " AND ".join(f"s.{key} = {table}.{key}" for key in self._quoted(keys))
         with self._staged(rows, keys) as staging:
             self._prepare(rows, table, keys)
-            same_key = " AND ".join(f"s.{key} = {table}.{key}" for key in self._quoted(keys))
-            clear = f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same_key})"
-            self._publish(staging, table, rows.columns, clear)
+            is_restated = f"EXISTS (SELECT 1 FROM {staging.name} s WHERE {same_key})"
+            staging.publish(table, f"DELETE FROM {table} WHERE {is_restated}")
 
     def replace_days(self, rows: DataFrame, table: str, day_column: str, days: DayRange) -> None:
         """Make ``rows`` the content of ``days``, also of those they lack, and keep all others."""
+        (column,) = self._quoted([day_column])
         with self._staged(rows, [day_column]) as staging:
             self._prepare(rows, table, [day_column])
-            (column,) = self._quoted([day_column])
             clear = f"DELETE FROM {table} WHERE {column} BETWEEN '{days.start}' AND '{days.end}'"
-            self._publish(staging, table, rows.columns, clear)
+            staging.publish(table, clear)
 
     def _save(self, rows: DataFrame, table: str, mode: str, keys: Sequence[str]) -> None:
         options = {"numPartitions": str(MAX_CONNECTIONS), **self.properties}
@@ -143,54 +144,36 @@ class Database:
         self._save(rows.limit(0), table, "ignore", keys)
 
     @contextmanager
-    def _staged(self, rows: DataFrame, keys: Sequence[str]) -> Iterator[str]:
-        """Give the name of a new table that holds each row exactly once, and drop it afterwards."""
-        staging = f"staging_{uuid.uuid4().hex[:16]}"
-        self._prepare(rows, staging, keys)
-        try:
-            with Scratch(self.spark) as scratch:
-                self._fill(staging, *scratch.store_counted(rows), keys)
-            yield staging
-        finally:
-            self._execute(f"DROP TABLE {staging}")
+    def _staged(self, rows: DataFrame, keys: Sequence[str]) -> Iterator[_Staging]:
+        """Give a new table that holds each row exactly once, and drop it afterwards.
 
-    def _fill(self, staging: str, rows: DataFrame, size: int, keys: Sequence[str]) -> None:
+        The rows are computed first, so that no connection waits idly for a long job.
+        """
+        name = f"staging_{uuid.uuid4().hex[:16]}"
+        with Scratch(self.spark) as scratch:
+            stored, size = scratch.store_counted(rows)
+            self._prepare(stored, name, keys)
+            with closing(self._connect()) as connection:
+                staging = _Staging(connection, name, ", ".join(self._quoted(rows.columns)))
+                try:
+                    self._fill(staging, stored, size, keys)
+                    yield staging
+                finally:
+                    staging.execute(f"DROP TABLE {name}")
+
+    def _fill(self, staging: _Staging, rows: DataFrame, size: int, keys: Sequence[str]) -> None:
         for _ in range(STAGING_ATTEMPTS):
-            self._save(rows, staging, "append", keys)
-            if self._first_number(f"SELECT COUNT(*) FROM {staging}") == size:
+            self._save(rows, staging.name, "append", keys)
+            if staging.count() == size:
                 return
-            logger.warning("%s does not hold the %d rows that were sent", staging, size)
-            self._execute(f"DELETE FROM {staging}")
+            logger.warning("%s does not hold the %d rows that were sent", staging.name, size)
+            staging.execute(f"DELETE FROM {staging.name}")
         raise DeliveryError("the database kept holding other rows than were sent")
 
-    def _publish(self, staging: str, table: str, columns: Sequence[str], *before: str) -> None:
-        names = ", ".join(self._quoted(columns))
-        self._execute(*before, f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}")
-        logger.info("delivered rows to %s", table)
-
-    def _first_number(self, sql: str) -> int | None:
-        with closing(self._connect()) as connection:
-            statement = connection.createStatement()
-            statement.setMaxRows(1)
-            with closing(statement.executeQuery(sql)) as result:
-                return result.getLong(1) if result.next() else None
-
-    def _execute(self, *statements: str) -> None:
-        """Run statements in one transaction."""
-        with closing(self._connect()) as connection:
-            connection.setAutoCommit(False)
-            try:
-                for statement in statements:
-                    connection.createStatement().executeUpdate(statement)
-                connection.commit()
-            except BaseException:
-                connection.rollback()
-                raise
-
     def _quoted(self, columns: Sequence[str]) -> list[str]:
-        with closing(self._connect()) as connection:
-            quote = connection.getMetaData().getIdentifierQuoteString()
-        return [f"{quote}{name.replace(quote, quote * 2)}{quote}" for name in columns]
+        """Quote column names as Spark does when it creates a table in this database."""
+        dialect = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+        return [dialect.quoteIdentifier(name) for name in columns]
 
     def _connect(self) -> JavaObject:
         """Open a plain JDBC connection for the statements that Spark's writer cannot send.
@@ -201,3 +184,42 @@ class Database:
         properties = java.util.Properties()
         properties.putAll(dict(self.properties))
         return java.sql.DriverManager.getConnection(self.url, properties)
+
+
+@dataclass(frozen=True)
+class _Staging:
+    """A staging table with its quoted ``columns``, and the one connection of its delivery."""
+
+    connection: JavaObject
+    name: str
+    columns: str
+
+    def count(self) -> int:
+        """Return the number of rows that have arrived."""
+        return _first_number(self.connection, f"SELECT COUNT(*) FROM {self.name}")
+
+    def publish(self, table: str, *before: str) -> None:
+        """Copy the rows to ``table``, in one transaction with the statements ``before``."""
+        copy = f"INSERT INTO {table} ({self.columns}) SELECT {self.columns} FROM {self.name}"
+        self.execute(*before, copy)
+        logger.info("delivered rows to %s", table)
+
+    def execute(self, *statements: str) -> None:
+        """Run statements in one transaction."""
+        self.connection.setAutoCommit(False)
+        try:
+            with closing(self.connection.createStatement()) as sender:
+                for statement in statements:
+                    sender.executeUpdate(statement)
+            self.connection.commit()
+        except BaseException:
+            self.connection.rollback()
+            raise
+        self.connection.setAutoCommit(True)
+
+
+def _first_number(connection: JavaObject, sql: str) -> int | None:
+    with closing(connection.createStatement()) as statement:
+        statement.setMaxRows(1)
+        result = statement.executeQuery(sql)
+        return result.getLong(1) if result.next() else None

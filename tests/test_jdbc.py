@@ -92,6 +92,19 @@ def test_a_delivery_that_cannot_succeed_leaves_the_table_as_it_was(database, row
     assert table_names(database) == ["report"]
 
 
+def test_a_delivery_sends_its_own_statements_over_one_connection(database, rows, monkeypatch):
+    connect, opened = Database._connect, []
+
+    def recorded(self):
+        opened.append(connect(self))
+        return opened[-1]
+
+    monkeypatch.setattr(Database, "_connect", recorded)
+    database.upsert(rows, "report", ["dt"])
+    assert_rows(database.read_day("report", "dt", "2020-01-01"), ROWS[:1])
+    assert [connection.isClosed() for connection in opened] == [True]
+
+
 def test_the_database_filters_and_spark_confirms_the_exact_text(spark, database):
     titles = ["a_%", "a_% ", "A_%", "ab%", None]
     database.append(frame(spark, "title string", zip(titles)), "titles")
