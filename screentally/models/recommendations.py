@@ -46,7 +46,7 @@ def game_recommendations(
     )
     score = (F.sum("weight") + F.max("popularity")).cast("double")
     scores = (
-        dimension_join(cues, materialize(_offers(history, neighbours)), ["game", "rank"])
+        dimension_join(cues, _offers(history, neighbours), ["game", "rank"])
         .groupBy("mac", "apk")
         .agg(score.alias("score"), F.count("is_own").alias("own"))
         .where(F.col("own") == 0)

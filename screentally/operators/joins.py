@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from screentally.workspace import Scratch
+
 BROADCAST_BYTES = 16 * 1024 * 1024
 ROWS_PER_SHARD = 20_000
 MAX_SHARDS = 4096
@@ -23,8 +25,11 @@ SALTED_KEYS = 1024
 
 def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
     """Measure whether ``rows`` are few enough to be sent to every executor."""
-    row_bytes = F.octet_length(F.to_json(F.struct(*rows.columns)))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
+    return rows.agg(_total_bytes(rows)).first()[0] <= max_bytes
+
+
+def _total_bytes(rows: DataFrame) -> Column:
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))), F.lit(0))
 
 
 def dimension_join(
@@ -34,12 +39,19 @@ def dimension_join(
     how: str = "inner",
     max_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Measure the dimension, then broadcast it if it fits and shuffle both sides if not."""
-    if fits_broadcast(dimension, max_bytes):
-        return facts.join(F.broadcast(dimension), list(keys), how)
+    """Measure the dimension, then broadcast it if it fits and shuffle both sides if not.
+
+    It is computed once and measured while it is stored, so the rows that are broadcast are those
+    that were measured. A stream reads its dimension anew in each batch instead.
+    """
     if facts.isStreaming:
-        return facts.join(dimension, list(keys), how)
-    return salted_join(facts, dimension, keys, how)
+        fits = fits_broadcast(dimension, max_bytes)
+        return facts.join(F.broadcast(dimension) if fits else dimension, list(keys), how)
+    lasting = Scratch(facts.sparkSession)
+    stored, measured = lasting.store_observed(dimension, size=_total_bytes(dimension))
+    if measured["size"] <= max_bytes:
+        return facts.join(F.broadcast(stored), list(keys), how)
+    return salted_join(facts, stored, keys, how)
 
 
 def splittable_join(

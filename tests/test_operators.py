@@ -74,6 +74,19 @@ def test_a_dimension_is_broadcast_only_if_it_fits(spark):
         assert "SortMergeJoin" in plan_of(dimension_join(facts, dimension, ["id"], max_bytes=100))
 
 
+def test_a_dimension_is_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    dimension = spark.range(100, numPartitions=1).mapInArrow(counted, "id bigint")
+    assert dimension_join(spark.range(1000), dimension, ["id"]).count() == 100
+    assert computed.value == 100
+
+
 def test_salting_spreads_a_key_that_holds_half_the_facts(spark):
     columns = {"key": F.greatest("id", F.lit(8000)), "payload": F.create_map("id", "id")}
     facts = spark.range(16_000).withColumns(columns)

@@ -21,7 +21,7 @@ from screentally.session import settings
 from screentally.sources.catalog import create_table
 from screentally.sources.schemas import ddl
 from screentally.sources.tables import load
-from screentally.workspace import Workspace
+from screentally.workspace import Scratch, Workspace
 from tests.support import NO_AUTOMATIC_BROADCAST, plan_of
 
 DAY_COLUMNS = {
@@ -43,6 +43,11 @@ BUDGETS = {
 }
 
 
+def left_in_the_plan(scratch, rows, **metrics):
+    """Stand in for storing a dimension, so that its scans and shuffles count for its report."""
+    return rows, {name: rows.agg(metric).first()[0] for name, metric in metrics.items()}
+
+
 @pytest.fixture(scope="module")
 def plans(spark) -> dict[str, str]:
     """Plan the daily reports over day-partitioned tables that count as too large to broadcast."""
@@ -52,7 +57,8 @@ def plans(spark) -> dict[str, str]:
     tables = (spark.table(workspace.table(table)) for table in DAY_COLUMNS)
     plays, sign_ins, cohort, films, subscriptions, log, apps = tables
     days, payments = defaults.REPORT_DAYS, qualifying_payments(films, defaults.PAYMENT_RULE)
-    with settings(spark, NO_AUTOMATIC_BROADCAST):
+    with settings(spark, NO_AUTOMATIC_BROADCAST), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Scratch, "store_observed", left_in_the_plan)
         return {
             "conversion": plan_of(cohort_conversion(cohort, payments, days)),
             "reach": plan_of(cumulative_reach(cohort, days)),
