@@ -31,6 +31,7 @@ class Forest:
     of ``threshold`` or more. The search starts with whole paths of ``depth`` symbols in each of the
     ``trees``, and shortens them until it has found an estimated ``target_recall`` of all links.
     A node is compared in blocks of up to about ``block_texts`` texts and ``block_bytes`` bytes.
+    The leaves of a node with more than ``crowd`` of them are first compared with one, its pivot.
     """
 
     shingle_words: int = 5
@@ -40,6 +41,7 @@ class Forest:
     depth: int = 7
     block_texts: int = 4096
     block_bytes: int = 4 << 20
+    crowd: int = 1024
 
     def recall(self, similarity: float | np.ndarray, length: int) -> float | np.ndarray:
         """Return the chance that two texts share a prefix of ``length`` symbols in some tree."""
@@ -85,6 +87,16 @@ def sign(forest: Forest, slices: Batches) -> Batches:
         )
 
 
+def near_pivots(forest: Forest, least: float, slices: Batches) -> Batches:
+    """Keep each ``key`` and ``root`` whose ``text`` and ``root_text`` are at ``least`` so alike."""
+    for batch in slices:
+        pivots, count = batch["root_text"].dictionary_encode(), len(batch)
+        texts = pa.concat_arrays([batch["text"], pivots.dictionary])
+        pairs = np.arange(count), count + pivots.indices.to_numpy()
+        similarity = _jaccard(texts, *pairs, forest.shingle_words)
+        yield batch.select(["key", "root"]).filter(similarity >= least)
+
+
 def link_leaves(forest: Forest, length: int, leaves: pa.Table) -> pa.Table:
     """Verify the pairs that first meet at prefix ``length`` in some tiles, and sum up their links.
 
@@ -123,10 +135,11 @@ def _new_pairs(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield, tile by tile, the pairs with no longer prefix in any tree nor this one in an earlier.
 
-    This makes exactly one tile in the whole search responsible for a pair.
+    This makes exactly one tile in the whole search responsible for a pair. Pairs inside a
+    ``family`` are settled already.
     """
-    tree, prefix, low, high, block = (
-        leaves[name].to_numpy() for name in ("tree", "prefix", "low", "high", "block")
+    tree, prefix, low, high, block, family = (
+        leaves[name].to_numpy() for name in ("tree", "prefix", "low", "high", "block", "family")
     )
     paths = leaves["paths"].flatten().to_numpy().reshape(len(leaves), -1).T
     tiles = run_offsets(tree, prefix, low, high)
@@ -139,6 +152,8 @@ def _new_pairs(
     for first, end in pairwise(run_offsets(np.cumsum(counts) // _PAIRS_AT_ONCE)):
         left = np.repeat(places[first:end], counts[first:end])
         right = ranges(first_partner[first:end], counts[first:end])
+        is_open = family[left] != family[right]
+        left, right = left[is_open], right[is_open]
         for other_tree, path in enumerate(paths):
             differing = path[left] ^ path[right]
             is_new = (differing >> forest.cut(length) != 0) | (tree[left] <= other_tree)

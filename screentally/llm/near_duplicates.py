@@ -2,10 +2,12 @@
 
 1. Every document is signed. Documents with the same words are copies and go on as one text.
 2. Only the texts that share a node of the forest with another text are fetched again.
-3. The leaves under each node are compared exactly, in tiles, so that a node of any size is spread
-   over many tasks. Tasks count links and connect texts without ever listing the pairs.
-4. Each link found stands for ``1 / recall`` links of its similarity. While that implies too many
-   missed ones, the prefixes are shortened by a symbol, and step 3 verifies the new pairs.
+3. The leaves of a crowded node are compared with one of them. That gathers near copies into
+   *families*, whose inner pairs are settled without a look at them.
+4. All other pairs under each node are compared exactly, in tiles, so that a node of any size is
+   spread over many tasks. Tasks count links and connect texts without ever listing the pairs.
+5. Each link found stands for ``1 / recall`` links of its similarity. While that implies too many
+   missed ones, the prefixes are shortened by a symbol, and step 4 verifies the new pairs.
 """
 
 from __future__ import annotations
@@ -15,10 +17,10 @@ import math
 from collections import Counter
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from screentally.llm.lsh_forest import Forest, link_leaves, sign
+from screentally.llm.lsh_forest import Forest, link_leaves, near_pivots, sign
 from screentally.llm.rows import (
     KEY,
     NO_ID,
@@ -31,7 +33,7 @@ from screentally.llm.rows import (
 )
 from screentally.operators.frames import stack
 from screentally.operators.graph import connected_components
-from screentally.operators.joins import heavy_keys, sharded_join
+from screentally.operators.joins import heavy_keys, salted_join, sharded_join
 from screentally.operators.ranking import top_per_group
 from screentally.workspace import Scratch, materialize
 
@@ -50,7 +52,7 @@ def with_duplicate_classes(documents: DataFrame, forest: Forest = Forest()) -> D
     only to texts of the same words, so all texts without words, null ones too, form one class. A
     row that repeats is linked to its repeats.
     """
-    classes = _classes(documents, forest)
+    classes = _classes(documents, forest, count_links=True)
     found = packed(documents, row_key()).join(classes, "key", "left")
     class_id = F.nullif(F.coalesce("leader.id", "key.id"), F.lit(NO_ID))
     return unpacked(found, class_id=class_id, n_links=F.zeroifnull("n_links"))
@@ -61,7 +63,7 @@ def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> Dat
 
     It is the one with the smallest id. Null ids lose, and ties are settled by content.
     """
-    classes = _classes(documents, forest)
+    classes = _classes(documents, forest, count_links=False)
     found = packed(documents, row_key()).join(classes, "key", "left")
     leaders = found.where(F.col("leader").isNull() | (F.col("leader") == F.col("key")))
     is_repeated = F.zeroifnull("rows") > 1
@@ -71,8 +73,11 @@ def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> Dat
     return unpacked(stack(leaders.where(~is_repeated), once))
 
 
-def _classes(documents: DataFrame, forest: Forest) -> DataFrame:
-    """Give each linked key its class's ``leader``, its ``n_links`` and its number of ``rows``."""
+def _classes(documents: DataFrame, forest: Forest, count_links: bool) -> DataFrame:
+    """Give each linked key its class's ``leader``, its ``n_links`` and its number of ``rows``.
+
+    Without ``count_links``, ``n_links`` also takes in family that is connected only indirectly.
+    """
     bodies = documents.select(row_key(), text_of().alias("text"))
     with Scratch(documents.sparkSession) as scratch:
         sized = bodies.withColumn("size", F.octet_length("text"))
@@ -83,7 +88,10 @@ def _classes(documents: DataFrame, forest: Forest) -> DataFrame:
             .agg(F.count("key").alias("copies"), first_copy.alias("one"))
             .select("wording", "copies", "one.*")
         )
-        linked = _links(_with_neighbours(texts, bodies, forest, scratch), forest, scratch)
+        candidates, crowds = _with_neighbours(texts, bodies, forest, scratch)
+        families = _families(candidates, crowds, forest, count_links, scratch)
+        related = candidates.join(families.select("key", "root"), "key", "left")
+        linked = stack(families, _links(related, forest, scratch))
         components = connected_components(linked.select("key", "root").toDF("src", "dst"))
         per_text = (
             stack(texts.drop("paths"), linked, components.toDF("key", "leader"))
@@ -111,17 +119,68 @@ def _leaves(texts: DataFrame, forest: Forest, length: int, *columns: str) -> Dat
     return leaves.withColumn("prefix", F.shiftright("path", forest.cut(length)))
 
 
+def _under(nodes: DataFrame, leaves: DataFrame, counted: str, *columns: str) -> DataFrame:
+    """Keep the leaves of nodes that have ``counted`` of them, with some of the nodes' columns."""
+    heavy = heavy_keys(nodes, _NODE, counted=counted)
+    return sharded_join(leaves, nodes.select(*_NODE, *columns), _NODE, heavy)
+
+
 def _with_neighbours(
     texts: DataFrame, bodies: DataFrame, forest: Forest, scratch: Scratch
-) -> DataFrame:
-    """Fetch the ``text`` of those that share a node at the shortest length that may be searched."""
+) -> tuple[DataFrame, DataFrame | None]:
+    """Fetch the ``text`` of those that share a node at the shortest length that may be searched.
+
+    Also returns the crowded ones of these nodes, if there are any.
+    """
     leaves = _leaves(texts, forest, forest.lengths()[-1], "key").drop("path")
-    nodes = scratch.store(leaves.groupBy(*_NODE).count().where("count > 1"))
-    crowded = heavy_keys(nodes, _NODE, counted="count")
-    sharing = sharded_join(leaves, nodes.drop("count"), _NODE, crowded)
+    is_crowded = F.col("count") > forest.crowd
+    nodes, seen = scratch.store_observed(
+        leaves.groupBy(*_NODE).count().where("count > 1"), crowds=F.count_if(is_crowded)
+    )
+    sharing = _under(nodes, leaves, "count")
     keys = broadcast_if_small(scratch.store(sharing.select("key").distinct()))
     fetched = bodies.join(keys, "key", "left_semi").dropDuplicates(["key"])
-    return scratch.store(texts.drop("wording").join(keys, "key", "left_semi").join(fetched, "key"))
+    candidates = texts.drop("wording").join(keys, "key", "left_semi").join(fetched, "key")
+    return scratch.store(candidates), nodes.where(is_crowded) if seen["crowds"] else None
+
+
+def _families(
+    texts: DataFrame, crowds: DataFrame | None, forest: Forest, count_links: bool, scratch: Scratch
+) -> DataFrame:
+    """Give each ``key`` near a pivot its family's ``root``, and its other rows as ``partners``.
+
+    Jaccard distance is a metric, so the texts within half the allowed distance of one pivot are all
+    linked to each other. If links are not counted, it is enough that pivots connect a family.
+    """
+    if crowds is None:
+        return texts.select("key", F.col("key").alias("root"), F.lit(0).alias("partners")).limit(0)
+    least = (1 + forest.threshold) / 2 if count_links else forest.threshold
+    pairs = _with_pivots(texts, crowds, forest, scratch)
+    near = map_slices(pairs, partial(near_pivots, forest, least), f"key {KEY}, root {KEY}")
+    if not count_links:
+        joined = connected_components(near.toDF("src", "dst")).toDF("key", "root")
+        near = joined.withColumn("key", F.explode(F.array("key", "root")))
+    roots = near.groupBy("key").agg(F.min("root").alias("root"))
+    members = scratch.store(roots.join(texts.select("key", "copies"), "key"))
+    totals = members.groupBy("root").agg(F.sum("copies").alias("total"))
+    partners = (F.col("total") - F.col("copies")).alias("partners")
+    return scratch.store(salted_join(members, totals, ["root"]).select("key", "root", partners))
+
+
+def _with_pivots(
+    texts: DataFrame, crowds: DataFrame, forest: Forest, scratch: Scratch
+) -> DataFrame:
+    """Pair each ``text`` with the ``root_text`` of the smallest key of each crowd that it is in."""
+    leaves = _under(crowds, _leaves(texts, forest, forest.lengths()[-1], "key"), "count")
+    pivots = scratch.store(
+        leaves.groupBy(*_NODE).agg(F.min("key").alias("root"), F.count("key").alias("count"))
+    )
+    pairs = scratch.store(_under(pivots, leaves, "count", "root").select("key", "root").distinct())
+    bodies = texts.select("key", "text")
+    roots = broadcast_if_small(pivots.select("root"))
+    pivot_texts = bodies.toDF("root", "root_text").join(roots, "root", "left_semi")
+    heavy = heavy_keys(pairs, ["root"], forest.block_texts)
+    return sharded_join(pairs.join(bodies, "key"), pivot_texts, ["root"], heavy)
 
 
 def _links(texts: DataFrame, forest: Forest, scratch: Scratch) -> DataFrame:
@@ -129,13 +188,11 @@ def _links(texts: DataFrame, forest: Forest, scratch: Scratch) -> DataFrame:
     implied = {str(n): F.sum(F.col("implied")[place]) for place, n in enumerate(forest.lengths())}
     searched, found, sums = [], [], Counter()
     for length in forest.lengths():
-        nodes, load = scratch.store_observed(
-            _new_nodes(texts, forest, length, searched), size=F.sum(F.col("size") * F.col("blocks"))
-        )
+        cut = _in_blocks(_new_nodes(texts, forest, length, searched), texts, forest, length)
+        nodes, load = scratch.store_observed(cut, size=F.sum("sent"))
         tasks = max(math.ceil((load["size"] or 0) / forest.block_bytes), 1)
-        linked, added = scratch.store_observed(
-            _verified(texts, nodes, forest, length, tasks), links=F.sum("links"), **implied
-        )
+        verified = _verified(_tiles(texts, nodes, forest, length), forest, length, tasks)
+        linked, added = scratch.store_observed(verified, links=F.sum("links"), **implied)
         searched.append(nodes)
         found.append(linked.select("key", "root", "partners"))
         sums.update({name: value or 0 for name, value in added.items()})
@@ -151,7 +208,7 @@ def _links(texts: DataFrame, forest: Forest, scratch: Scratch) -> DataFrame:
 def _new_nodes(
     texts: DataFrame, forest: Forest, length: int, searched: list[DataFrame]
 ) -> DataFrame:
-    """Find the nodes with several leaves, and into how many ``blocks`` each has to be cut.
+    """Find the nodes with several leaves, and the ``size`` of their texts.
 
     Close copies meet in most trees, so a set of ``members`` is taken only where it first occurs.
     """
@@ -163,32 +220,63 @@ def _new_nodes(
         .where("members.count > 1")
     )
     first = F.min_by(F.struct("length", *_NODE, "size"), F.struct(-F.col("length"), "tree"))
-    blocks = F.greatest(
-        F.col("members.count") / forest.block_texts, F.col("size") / forest.block_bytes
-    )
     return (
         stack(nodes, *searched)
         .groupBy("members")
         .agg(first.alias("first"))
         .select("members", "first.*")
         .where(F.col("length") == length)
-        .withColumn("blocks", F.ceil(blocks))
     )
 
 
-def _verified(
-    texts: DataFrame, nodes: DataFrame, forest: Forest, length: int, tasks: int
-) -> DataFrame:
-    """Send each leaf to the tiles that pair its block with the others of its node."""
+def _in_blocks(nodes: DataFrame, texts: DataFrame, forest: Forest, length: int) -> DataFrame:
+    """Cut each node into ``settled`` blocks for its ``largest`` family, and ``open`` ones.
+
+    Settled blocks need not meet each other. ``sent`` is the size of all the node's tiles.
+    """
+
+    def blocks(count: Column, size: Column) -> Column:
+        return F.ceil(F.greatest(count / forest.block_texts, size / forest.block_bytes))
+
+    families = (
+        _leaves(texts.dropna(subset="root"), forest, length, "root", "size")
+        .groupBy(*_NODE, "root")
+        .agg(F.count("root").alias("count"), F.sum("size").alias("size"))
+        .groupBy(*_NODE)
+        .agg(F.max(F.struct("count", "size", "root")).alias("family"))
+    )
+    count, size = F.zeroifnull("family.count"), F.zeroifnull("family.size")
+    other_count, other_size = F.col("members.count") - count, F.col("size") - size
+    settled, unsettled = blocks(count, size), blocks(other_count, other_size)
+    return nodes.join(families, _NODE, "left").select(
+        *nodes.columns,
+        F.col("family.root").alias("largest"),
+        settled.alias("settled"),
+        unsettled.alias("open"),
+        (F.col("size") * unsettled + other_size * settled).alias("sent"),
+    )
+
+
+def _tiles(texts: DataFrame, nodes: DataFrame, forest: Forest, length: int) -> DataFrame:
+    """List each leaf in the tiles that pair its block with those of its node that it must meet."""
     leaves = _leaves(texts, forest, length, "key")
-    crowded = heavy_keys(nodes, _NODE, counted="members.count")
-    placed = sharded_join(leaves, nodes.select(*_NODE, "blocks"), _NODE, crowded)
-    tiled = (
+    placed = _under(nodes.where("open > 0"), leaves, "members.count", "largest", "settled", "open")
+    is_settled, spread = F.col("root") == F.col("largest"), F.xxhash64("key")
+    settled, unsettled = F.col("settled"), F.col("open")
+    settled_block, open_block = unsettled + F.pmod(spread, settled), F.pmod(spread, unsettled)
+    met = F.when(is_settled, unsettled).otherwise(unsettled + settled)
+    return (
         placed.join(texts.drop("size"), "key")
-        .withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("family", F.xxhash64(F.coalesce("root", "key"), F.isnull("root")))
+        .withColumn("block", F.when(is_settled, settled_block).otherwise(open_block))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .withColumn("task", F.pmod(F.xxhash64(*_NODE, "low", "high"), F.lit(tasks)))
+        .drop("root", "largest", "settled", "open", "other")
     )
-    shares = tiled.groupBy("task")
+
+
+def _verified(tiles: DataFrame, forest: Forest, length: int, tasks: int) -> DataFrame:
+    """Deal the tiles to so many tasks, and compare their leaves there."""
+    task = F.pmod(F.xxhash64(*_NODE, "low", "high"), F.lit(tasks))
+    shares = tiles.withColumn("task", task).groupBy("task")
     return shares.applyInArrow(lambda leaves: link_leaves(forest, length, leaves), _LINKED)

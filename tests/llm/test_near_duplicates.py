@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from screentally.llm import near_duplicates
 from screentally.llm.jobs import run_duplicate_classes
 from screentally.llm.lsh_forest import Forest
 from screentally.llm.near_duplicates import drop_near_duplicates, with_duplicate_classes
@@ -24,6 +25,11 @@ CHAIN = [edited(prose(2, 200), *range(0, 30 * n, 10)) for n in range(7)]
 AT_THRESHOLD = [prose(3, 104), prose(3, 84), prose(4, 104), prose(4, 83)]
 COPIES = [CROWD[0]] * 30 + [CROWD[0].upper(), "two words", "Two,  words!", "two words more"]
 ROWS = [*ODD, *enumerate(CROWD + CHAIN + AT_THRESHOLD + COPIES), (None, CHAIN[0])]
+FORESTS = [
+    Forest(),
+    Forest(block_texts=16, block_bytes=200_000),
+    Forest(block_texts=16, block_bytes=200_000, crowd=1),
+]
 
 
 def brute_force(rows: list[tuple]) -> list[tuple]:
@@ -55,7 +61,7 @@ def test_prefixes_match_as_often_as_the_recall_formula_assumes():
         assert np.mean(matches) == pytest.approx(0.8**length, abs=0.02)
 
 
-@pytest.mark.parametrize("forest", [Forest(), Forest(block_texts=16, block_bytes=200_000)])
+@pytest.mark.parametrize("forest", FORESTS)
 def test_classes_and_link_counts_are_exact_however_nodes_are_tiled(spark, forest):
     found = with_duplicate_classes(documents(spark, ROWS), forest)
     expected = [row[:3] for row in brute_force(ROWS)]
@@ -77,15 +83,43 @@ def test_prefixes_are_shortened_only_while_links_seem_to_be_missing(spark, caplo
     assert searched_lengths(range(20, 100, 20))[:2] == [7, 6]
 
 
-def test_one_row_of_each_class_stays(spark):
+@pytest.mark.parametrize("forest", FORESTS[::2])
+def test_one_row_of_each_class_stays(spark, forest):
     rows = documents(spark, ROWS)
-    kept = drop_near_duplicates(rows)
+    kept = drop_near_duplicates(rows, forest)
     assert kept.columns == rows.columns
     leaders = {members: name for _, name, _, members in brute_force(ROWS)}
     assert_rows(collected(kept, "doc_id"), zip(leaders.values()))
     assert collected(drop_near_duplicates(documents(spark, []))) == []
 
 
+@pytest.fixture
+def tile_sizes(monkeypatch) -> list[int]:
+    """The number of leaves that each prefix length sends to be compared in pairs."""
+    sizes, verified = [], near_duplicates._verified
+
+    def measure(tiles, *arguments):
+        sizes.append(tiles.count())
+        return verified(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_verified", measure)
+    return sizes
+
+
+def test_the_links_of_close_copies_are_counted_without_comparing_their_pairs(spark, tile_sizes):
+    texts = [edited(prose(1, 300), n % 300, mark=f"m{n}x") for n in range(3000)]
+    found = with_duplicate_classes(documents(spark, enumerate(texts)))
+    assert Counter(collected(found, "class_id", "n_links")) == {(0, 2999): 3000}
+    assert set(tile_sizes) == {0}
+
+
+def test_looser_copies_are_dropped_without_comparing_their_pairs(spark, tile_sizes):
+    texts = [edited(prose(1, 100), n % 100, mark=f"m{n}x") for n in range(3000)]
+    kept = drop_near_duplicates(documents(spark, enumerate([*texts, prose(2, 100)])))
+    assert sorted(collected(kept, "doc_id")) == [(0,), (3000,)]
+    assert set(tile_sizes) == {0}
+
+
 def test_the_sample_corpus_loses_no_link(spark, sources):
     rows = tuples(pq.read_table(f"{sources['sample']}/documents.parquet"))
     expected = [row[:3] for row in brute_force(rows)]
