@@ -5,6 +5,9 @@ modeling", 1998: three discounts per order, and continuation counts below the hi
 
     P(w | context) = own(context, w) + backoff(context) * P(w | shorter context)
 
+A group's vocabulary is every token of its texts, and one unknown token for all that they lack. The
+recursion ends in the uniform distribution over that vocabulary.
+
 The model is stored so that scoring needs no backing off. A known n-gram carries the logarithm of
 ``P / (backoff * shorter P)``, plus that of its own backoff as the next token's context. These terms
 telescope, so a text's log-likelihood is the sum of the weights of all its n-grams of all orders.
@@ -15,12 +18,11 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from screentally.llm.ngrams import Vocabulary, learn_vocabulary, tallied
+from screentally.errors import ConfigurationError
+from screentally.llm.ngrams import gram_number, spelled_out, token_columns
 from screentally.llm.rows import Batches, map_slices
 from screentally.operators.frames import stack
 from screentally.workspace import Scratch
@@ -30,39 +32,46 @@ UNITS_PER_NAT = 100_000
 # An n-gram is common if it has this part of all occurrences, which bounds their number per order.
 COMMON_SHARE = 1 / (1 << 20)
 _COMMON_COUNT = 16
+# A few figures of each group are broadcast.
+MAX_GROUPS = 1 << 20
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """A stored table of ``size`` rows of ``gram``, ``weight`` and whether it ``is_common``."""
 
-    vocabulary: Vocabulary
+    order: int
     weights: DataFrame
     size: int
 
 
-def train(texts: DataFrame, order: int, frequent: int, scratch: Scratch) -> LanguageModel:
+def train(texts: DataFrame, order: int, scratch: Scratch) -> LanguageModel:
     """Fit a model of n-grams up to ``order`` to all of each ``group`` of ``text``.
 
-    A context has at most one row per token of the vocabulary, and so has a suffix. That bounds
-    every window and every key of a join, however often a phrase occurs.
+    A context or a suffix can have as many rows as there are words. So a context's sums are gathered
+    in each task first, and joined back from storage, where adaptive execution can split a busy key.
     """
-    texts = scratch.store(texts)
-    vocabulary = learn_vocabulary(texts, order, frequent)
-    counts, total = _counts(texts, vocabulary, scratch)
-    scratch.release(texts)
-    common = max(_COMMON_COUNT, math.ceil(total * COMMON_SHARE))
-    shares = scratch.store(_shares(stack(*counts), vocabulary, common))
-    scratch.release(*counts)
-    weights, size = scratch.store_counted(_weights(shares, vocabulary))
-    scratch.release(shares)
-    return LanguageModel(vocabulary, weights, size)
-
-
-def _counts(
-    texts: DataFrame, vocabulary: Vocabulary, scratch: Scratch
-) -> tuple[list[DataFrame], int]:
-    """Return a table per order, and the number of tokens.
+    counts, total = _counts(texts, order, scratch)
+    is_common = F.col("seen") >= max(_COMMON_COUNT, math.ceil(total * COMMON_SHARE))
+    discounts, rows = scratch.store_counted(_discounts(stack(*counts)))
+    if rows > MAX_GROUPS * order:
+        raise ConfigurationError(f"too many languages: more than {MAX_GROUPS} models")
+
+    parts, shorter = [], None
+    for length, counted in enumerate(counts, 1):
+        grams = _discounted(counted, discounts, length).withColumn("is_common", is_common)
+        contexts = scratch.store(_contexts(grams, length))
+        gains = _gains(grams, contexts, shorter)
+        shorter = scratch.store(gains.drop("probability") if length == order else gains)
+        scratch.release(counted)
+        parts += [contexts, shorter]
+    weights, size = scratch.store_counted(_weights(parts))
+    scratch.release(discounts, *parts)
+    return LanguageModel(order, weights, size)
+
+
+def _counts(texts: DataFrame, order: int, scratch: Scratch) -> tuple[list[DataFrame], int]:
+    """Return a table per order from the lowest up, and the number of tokens.
 
     ``seen`` is how often an n-gram occurs. Below the highest order, its ``count`` is the number of
     different tokens that it follows.
@@ -70,24 +79,20 @@ def _counts(
 
     def list_grams(slices: Batches) -> Batches:
         for batch in slices:
-            known = batch.filter(vocabulary.groups.get_indexer(batch["group"].to_numpy()) >= 0)
-            grams = vocabulary.grams(known["text"], known["group"].to_numpy())[-1]
-            yield pa.record_batch({"gram": np.delete(grams.values, grams.offsets[:-1])})
-
-    schema = "gram bigint, count bigint"
-    listed = map_slices(texts, lambda slices: tallied(list_grams(slices)), schema)
-    highest = listed.groupBy("gram").agg(
-        F.lit(vocabulary.order).alias("order"),
-        F.sum("count").alias("count"),
-        F.sum("count").alias("seen"),
+            yield spelled_out(batch["text"], batch["group"].to_numpy(), order)
+
+    columns = ["group", *token_columns(order)]
+    listed = map_slices(texts, list_grams, ", ".join(f"{name} bigint" for name in columns))
+    highest = listed.groupBy(*columns).count().withColumn("order", F.lit(order))
+    stored, sums = scratch.store_observed(
+        highest.withColumn("seen", F.col("count")), total=F.sum("seen")
     )
-    stored, sums = scratch.store_observed(highest, total=F.sum("seen"))
     counts = [stored]
-    for order in range(vocabulary.order - 1, 0, -1):
-        shorter = counts[-1].groupBy(vocabulary.suffix(F.col("gram"), order).alias("gram"))
+    for length in range(order - 1, 0, -1):
+        shorter = counts[-1].groupBy("group", *token_columns(length))
         figures = F.count("seen").alias("count"), F.sum("seen").alias("seen")
-        counts.append(scratch.store(shorter.agg(F.lit(order).alias("order"), *figures)))
-    return counts, sums["total"] or 0
+        counts.append(scratch.store(shorter.agg(F.lit(length).alias("order"), *figures)))
+    return counts[::-1], sums["total"] or 0
 
 
 def _discount(count: int) -> Column:
@@ -98,57 +103,67 @@ def _discount(count: int) -> Column:
     return F.when((estimate > 0) & (estimate < count), estimate).otherwise(count / 2)
 
 
-def _shares(counts: DataFrame, vocabulary: Vocabulary, common: int) -> DataFrame:
-    """Give each n-gram its ``own`` probability and the ``backoff`` of its context."""
-    counts = counts.withColumn("group", vocabulary.suffix(F.col("gram"), 0))
-    # There is a row per order and group, and the vocabulary has checked the number of groups.
-    discounts = counts.groupBy("group", "order").agg(
-        F.array(*map(_discount, (1, 2, 3))).alias("discounts")
+def _discounts(counts: DataFrame) -> DataFrame:
+    """Give each group and order its three ``discounts`` and its number of ``different`` n-grams."""
+    return counts.groupBy("group", "order").agg(
+        F.array(*map(_discount, (1, 2, 3))).alias("discounts"), F.count("count").alias("different")
     )
-    discount = F.get("discounts", (F.least("count", F.lit(3)) - 1).cast("int"))
-    discounted = counts.join(F.broadcast(discounts), ["group", "order"]).select(
-        "order",
-        "gram",
+
+
+def _discounted(counts: DataFrame, discounts: DataFrame, order: int) -> DataFrame:
+    """Number each n-gram, its ``context`` and its ``suffix``, and give it its ``discount``."""
+    columns = token_columns(order)
+    return counts.join(F.broadcast(discounts), ["group", "order"]).select(
+        gram_number(columns).alias("gram"),
+        gram_number(columns[:-1]).alias("context"),
+        gram_number(columns[1:]).alias("suffix"),
         "count",
-        discount.alias("discount"),
-        (F.col("seen") >= common).alias("is_common"),
-    )
-    siblings = Window.partitionBy(vocabulary.context(F.col("gram")))
-    total = F.sum("count").over(siblings)
-    return discounted.select(
-        "order",
-        "gram",
-        "is_common",
-        ((F.col("count") - F.col("discount")) / total).cast("float").alias("own"),
-        (F.sum("discount").over(siblings) / total).cast("float").alias("backoff"),
-        (F.col("gram") == F.min("gram").over(siblings)).alias("is_first"),
+        "seen",
+        "different",
+        F.get("discounts", (F.least("count", F.lit(3)) - 1).cast("int")).alias("discount"),
     )
 
 
-def _weights(shares: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Interpolate from the lowest order up, and turn probabilities into additive weights."""
-    gram, uniform = F.col("gram"), 1 / vocabulary.size
-    inherited = F.col("backoff").cast("double") * F.col("shorter")
-    gain = F.log1p(F.col("own") / inherited).alias("weight")
-    gains, shorter = [], None
-    for order in range(1, vocabulary.order + 1):
-        grams = shares.where(F.col("order") == order).drop("order", "is_first")
-        if shorter is None:
-            grams = grams.withColumn("shorter", F.lit(uniform))
-        else:
-            grams = grams.join(shorter, vocabulary.suffix(gram, order - 1) == F.col("suffix"))
-        shorter = grams.select(gram.alias("suffix"), (F.col("own") + inherited).alias("shorter"))
-        gains.append(grams.select("gram", gain, "is_common"))
+def _uniform() -> Column:
+    """Share the probability evenly among a group's single tokens and the unknown one."""
+    return 1 / (F.col("different") + 1)
 
+
+def _contexts(grams: DataFrame, order: int) -> DataFrame:
+    """Give each context its ``total`` count, its ``backoff``, and that as a ``weight``."""
+    backoff = F.sum("discount") / F.sum("count")
     # The empty context comes before every token, and also pays for the uniform distribution.
-    is_empty = F.col("order") == 1
-    backoff = F.col("backoff") * F.when(is_empty, uniform).otherwise(1.0)
-    backoffs = shares.where("is_first").select(
-        vocabulary.context(gram).alias("gram"),
-        F.log(backoff).alias("weight"),
-        is_empty.alias("is_common"),
+    is_empty = order == 1
+    paid = backoff * F.max(_uniform()) if is_empty else backoff
+    return grams.groupBy(F.col("context").alias("gram")).agg(
+        F.sum("count").alias("total"),
+        backoff.cast("float").alias("backoff"),
+        F.log(paid).cast("float").alias("weight"),
+        F.lit(is_empty).alias("is_common"),
     )
-    contexts = stack(backoffs, *gains[:-1]).groupBy("gram")
-    summed = contexts.agg(F.sum("weight"), F.bool_or("is_common")).toDF(*backoffs.columns)
+
+
+def _gains(grams: DataFrame, contexts: DataFrame, shorter: DataFrame | None) -> DataFrame:
+    """Interpolate with the order below, and weigh each n-gram by its gain over backing off."""
+    sums = contexts.select(F.col("gram").alias("context"), "total", "backoff")
+    if shorter is None:
+        grams = grams.join(F.broadcast(sums), "context").withColumn("shorter", _uniform())
+    else:
+        suffixes = shorter.select("gram", "probability").toDF("suffix", "shorter")
+        grams = grams.join(sums, "context").join(suffixes, "suffix")
+    own = (F.col("count") - F.col("discount")) / F.col("total")
+    inherited = F.col("backoff").cast("double") * F.col("shorter")
+    return grams.select(
+        "gram",
+        (own + inherited).cast("float").alias("probability"),
+        F.log1p(own / inherited).cast("float").alias("weight"),
+        "is_common",
+    )
+
+
+def _weights(parts: list[DataFrame]) -> DataFrame:
+    """Add each n-gram's gain to its weight as a context, which none in the last part has."""
+    *lower, highest = (part.select("gram", "weight", "is_common") for part in parts)
+    summed = stack(*lower).groupBy("gram").agg(F.sum("weight"), F.bool_or("is_common"))
     units = F.rint(F.col("weight") * UNITS_PER_NAT).cast("int")
-    return stack(summed, gains[-1]).withColumn("weight", units)
+    return stack(summed.toDF(*highest.columns), highest).withColumn("weight", units)

@@ -1,146 +1,105 @@
-"""Texts as n-grams over a closed vocabulary, each n-gram a single number.
+"""Texts as n-grams over all their tokens, each n-gram a single number.
 
-Every group of texts, such as a language, keeps its most frequent tokens. Any other token is known
-by its shape: how it begins and ends and how long it is. That keeps a model about fluency rather
-than topic. An n-gram's number holds its group and its token ids as bit fields, the last token
-lowest, so its context and its suffix are a shift and a mask away.
+A token's id is a 64-bit hash of its bytes, so no task has to hold a vocabulary. An n-gram's number
+is the hash of its group, such as a language, and of its token ids. Spark computes it in training
+and NumPy in scoring, with the same result.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from screentally.errors import ConfigurationError
-from screentally.llm.arrays import Ragged, offsets_of, ranges
-from screentally.llm.rows import Batches, map_slices
+from screentally.llm.arrays import Ragged, mix, offsets_of, ranges
 from screentally.llm.words import tokens
-from screentally.operators.ranking import top_per_group
-from screentally.workspace import Scratch
-
-MAX_ENTRIES = 1 << 20
-# Id 0 is no token. The others are the start and the end of a text, a rare token that repeats the
-# one before it, the shapes, and the frequent tokens.
-START, END, _STUTTER, _FIRST_SHAPE = range(1, 5)
-_FIRST_FREQUENT = _FIRST_SHAPE + 4 * 4 * 4
-_COUNTED_AT_ONCE = 1 << 21
-
-
-def _byte_shape(byte: int) -> int:
-    letter = chr(byte) if byte < 0x80 else "a"
-    return 0 if letter.islower() else 1 if letter.isupper() else 2 if letter.isdigit() else 3
-
-
-_BYTE_SHAPES = np.array([_byte_shape(byte) for byte in range(256)])
-
-
-@dataclass(frozen=True, eq=False)
-class Vocabulary:
-    """The frequent tokens of each group, hashed together with the group, and their ``ids``."""
-
-    order: int
-    frequent: int
-    groups: pd.Index
-    entries: pd.Index
-    ids: np.ndarray
-
-    @property
-    def size(self) -> int:
-        """The number of different tokens that can come next."""
-        return _FIRST_FREQUENT + self.frequent - END
-
-    @property
-    def bits(self) -> int:
-        """The width of a token's field."""
-        return (_FIRST_FREQUENT + self.frequent).bit_length()
-
-    def token_ids(self, texts: pa.Array, groups: np.ndarray) -> Ragged:
-        """Return the id of each token of each text."""
-        found = tokens(texts)
-        hashes, offsets = found.hashes
-        keys = hashes.view(np.int64) ^ np.repeat(groups, found.hashes.lengths)
-        places = self.entries.get_indexer(keys)
-        ids = self.ids[places]
-        rare = np.flatnonzero(places < 0)
-        starts, lengths = found.starts[rare], found.lengths[rare]
-        first, last = (_BYTE_SHAPES[found.data[at]] for at in (starts, starts + lengths - 1))
-        ids[rare] = _FIRST_SHAPE + 16 * first + 4 * last + np.minimum(lengths // 4, 3)
-        echoes = rare[hashes[rare] == hashes[rare - 1]]
-        ids[echoes[~np.isin(echoes, offsets)]] = _STUTTER
-        return Ragged(ids, offsets)
-
-    def grams(self, texts: pa.Array, groups: np.ndarray) -> list[Ragged]:
-        """Return for each order the n-grams that end in a text's start mark, tokens and end mark.
-
-        Start marks fill the places before a text.
-        """
-        ids = self.token_ids(texts, groups)
-        offsets = offsets_of(ids.lengths + 2)
-        marked = np.full(offsets[-1], END)
-        marked[offsets[:-1]] = START
-        marked[ranges(offsets[:-1] + 1, ids.lengths)] = ids.values
-        numbers = self.groups.get_indexer(groups) << self.order * self.bits
-        grams = [np.repeat(numbers, ids.lengths + 2) | marked]
-        for back in range(1, self.order):
-            marked = np.roll(marked, 1)
-            marked[offsets[:-1]] = START
-            grams.append(grams[-1] | marked << back * self.bits)
-        return [Ragged(values, offsets) for values in grams]
-
-    def suffix(self, gram: Column, length: int) -> Column:
-        """Keep an n-gram's group and its last ``length`` tokens."""
-        return gram.bitwiseAND(~((1 << self.order * self.bits) - (1 << length * self.bits)))
-
-    def context(self, gram: Column) -> Column:
-        """Drop an n-gram's last token."""
-        group = self.suffix(gram, 0)
-        return group + F.shiftright(gram - group, self.bits)
-
-
-def learn_vocabulary(texts: DataFrame, order: int, frequent: int) -> Vocabulary:
-    """Count all tokens of each ``group`` of ``text``, and keep the ``frequent`` most frequent."""
-
-    def list_tokens(slices: Batches) -> Batches:
-        for batch in slices:
-            hashes = tokens(batch["text"]).hashes
-            groups = np.repeat(batch["group"].to_numpy(), hashes.lengths)
-            yield pa.record_batch({"token": hashes.values.view(np.int64) ^ groups, "group": groups})
-
-    schema = "token bigint, group bigint, count bigint"
-    counts = map_slices(texts, lambda slices: tallied(list_tokens(slices)), schema)
-    totals = counts.groupBy("group", "token").agg(F.sum("count").alias("count"))
-    best = top_per_group(totals, ["group"], [F.desc("count"), "token"], frequent)
-    with Scratch(texts.sparkSession) as scratch:
-        stored = scratch.store(best.select("group", "token", "place"))
-        kept = stored.limit(MAX_ENTRIES + 1).toArrow()
-    group, token, place = (column.to_numpy() for column in kept.columns)
-    ids = place.astype(np.int64) + _FIRST_FREQUENT - 1
-    vocabulary = Vocabulary(order, frequent, pd.Index(np.unique(group)), pd.Index(token), ids)
-    largest_number = max(len(vocabulary.groups), 1) << order * vocabulary.bits
-    if len(kept) > MAX_ENTRIES or largest_number >= 2**63:
-        raise ConfigurationError(f"too many languages for {order}-grams of {frequent} tokens")
-    return vocabulary
-
-
-def tallied(batches: Batches) -> Batches:
-    """Count equal rows across many batches, so that far fewer leave the task."""
-    waiting, rows = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        rows += len(batch)
-        if rows >= _COUNTED_AT_ONCE:
-            yield from _counts(waiting)
-            waiting, rows = [], 0
-    if rows:
-        yield from _counts(waiting)
-
-
-def _counts(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-    rows = pa.Table.from_batches(batches)
-    counts = rows.group_by(rows.column_names, use_threads=False).aggregate([([], "count_all")])
-    return counts.rename_columns({"count_all": "count"}).to_batches()
+
+# The ids of the marks at the start and the end of a text.
+START, END = 1, 2
+
+# The seed of Spark's ``xxhash64``, and the five primes of XXH64.
+_SEED = 42
+_PRIME_1, _PRIME_2 = np.uint64(0x9E3779B185EBCA87), np.uint64(0xC2B2AE3D27D4EB4F)
+_PRIME_3, _PRIME_4 = np.uint64(0x165667B19E3779F9), np.uint64(0x85EBCA77C2B2AE63)
+_PRIME_5 = np.uint64(0x27D4EB2F165667C5)
+
+
+def token_ids(texts: pa.Array) -> Ragged:
+    """Return the id of each token of each text.
+
+    Each token has a second id for where it directly repeats itself. Backing off would otherwise
+    make a stutter as likely as the word itself, though no trusted text repeats that word.
+    """
+    hashes, offsets = tokens(texts).hashes
+    echoes = np.setdiff1d(np.flatnonzero(hashes[1:] == hashes[:-1]) + 1, offsets)
+    hashes[echoes] = mix(hashes[echoes])
+    return Ragged(hashes.view(np.int64), offsets)
+
+
+def token_columns(order: int) -> list[str]:
+    """Name an n-gram's tokens, first to last, by how far they lie before its end."""
+    return [f"back_{back}" for back in reversed(range(order))]
+
+
+def spelled_out(texts: pa.Array, groups: np.ndarray, order: int) -> pa.RecordBatch:
+    """List the ``group`` and :func:`token_columns` of the n-gram of each token and end mark."""
+    marked = _marked(texts)
+    columns = {"group": np.repeat(groups, marked.lengths - 1)}
+    for name in reversed(token_columns(order)):
+        columns[name] = np.delete(marked.values, marked.offsets[:-1])
+        marked = _shifted(marked)
+    return pa.record_batch(columns).select(["group", *token_columns(order)])
+
+
+def gram_number(columns: Sequence[str]) -> Column:
+    """Number the n-gram of a row's ``group`` and some of its token ``columns``."""
+    return F.xxhash64("group", *columns)
+
+
+def empty_contexts(groups: np.ndarray) -> np.ndarray:
+    """Number each group's n-gram of no tokens."""
+    return _extended(np.full(len(groups), _SEED), groups)
+
+
+def gram_numbers(texts: pa.Array, groups: np.ndarray, order: int) -> list[Ragged]:
+    """Return for each order the n-grams that end in a text's start mark, tokens and end mark.
+
+    Start marks fill the places before a text.
+    """
+    marked = _marked(texts)
+    grams = [Ragged(np.repeat(empty_contexts(groups), marked.lengths), marked.offsets)]
+    for _ in range(order):
+        grams.append(Ragged(_extended(_shifted(grams[-1]).values, marked.values), marked.offsets))
+    return grams[1:]
+
+
+def _marked(texts: pa.Array) -> Ragged:
+    ids = token_ids(texts)
+    offsets = offsets_of(ids.lengths + 2)
+    marked = np.full(offsets[-1], END)
+    marked[offsets[:-1]] = START
+    marked[ranges(offsets[:-1] + 1, ids.lengths)] = ids.values
+    return Ragged(marked, offsets)
+
+
+def _shifted(rows: Ragged) -> Ragged:
+    """Move each row one place on, repeating its first value."""
+    values, firsts = np.roll(rows.values, 1), rows.offsets[:-1]
+    values[firsts] = rows.values[firsts]
+    return Ragged(values, rows.offsets)
+
+
+def _extended(contexts: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Take the XXH64 of each id with its context as the seed, as Spark chains its arguments."""
+    lane = _rotated(ids.view(np.uint64) * _PRIME_2, 31) * _PRIME_1
+    hashes = _rotated((contexts.view(np.uint64) + _PRIME_5 + 8) ^ lane, 27) * _PRIME_1 + _PRIME_4
+    hashes = (hashes ^ (hashes >> 33)) * _PRIME_2
+    hashes = (hashes ^ (hashes >> 29)) * _PRIME_3
+    return (hashes ^ (hashes >> 32)).view(np.int64)
+
+
+def _rotated(values: np.ndarray, bits: int) -> np.ndarray:
+    return (values << bits) | (values >> 64 - bits)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from screentally.llm.arrays import Ragged, offsets_of
 from screentally.llm.kneser_ney import UNITS_PER_NAT, LanguageModel
-from screentally.llm.ngrams import Vocabulary
+from screentally.llm.ngrams import empty_contexts, gram_numbers
 from screentally.llm.rows import Batches, map_slices
 
 MIN_SHARDS = 16
@@ -29,8 +29,6 @@ GRAMS_PER_SHARD = 2_000_000
 TEXT_BYTES_PER_TASK = 128 << 20
 
 _PARCEL_TEXT_BYTES = 2 << 20
-# Taking an n-gram modulo a large prime first lets all its tokens decide its shard.
-_SCATTER = 1_000_003
 _SUMS = "key bigint, weight bigint, n_tokens bigint"
 
 
@@ -44,10 +42,10 @@ def perplexities(texts: DataFrame, model: LanguageModel, text_bytes: int) -> Dat
     lanes = max(math.ceil(text_bytes / TEXT_BYTES_PER_TASK / shards), 1)
     common = model.weights.where("is_common").select("gram", "weight").toArrow()
     shared = texts.sparkSession.sparkContext.broadcast(common)
-    count_grams = partial(_parcels, model.vocabulary, shared, shards, lanes)
+    count_grams = partial(_parcels, model.order, shared, shards, lanes)
     parcels = map_slices(texts, count_grams, "task int, parcel binary", _PARCEL_TEXT_BYTES)
 
-    first_task = (F.col("gram") % _SCATTER % shards * lanes).cast("int")
+    first_task = (F.pmod("gram", F.lit(shards)) * lanes).cast("int")
     rare = model.weights.where(~F.col("is_common")).select(
         F.explode(F.sequence(first_task, first_task + lanes - 1)).alias("task"), "gram", "weight"
     )
@@ -65,23 +63,25 @@ class _Weights:
     """Part of a model as a hash table. An n-gram that it lacks is at place -1 and weighs 0."""
 
     def __init__(self, rows: pa.Table) -> None:
-        self.places = pd.Index(rows["gram"].to_numpy()).get_indexer
-        self.values = np.append(rows["weight"].to_numpy(), 0).astype(np.int64)
+        weights = pd.Series(rows["weight"].to_numpy(), rows["gram"].to_numpy())
+        # Among billions of n-grams, two may have the same number.
+        if not weights.index.is_unique:
+            weights = weights.groupby(level=0).max()
+        self.places = weights.index.get_indexer
+        self.values = np.append(weights.to_numpy(), 0).astype(np.int64)
 
 
-def _parcels(
-    vocabulary: Vocabulary, common: Broadcast, shards: int, lanes: int, slices: Batches
-) -> Batches:
+def _parcels(order: int, common: Broadcast, shards: int, lanes: int, slices: Batches) -> Batches:
     """Turn each slice into one parcel per shard; the first also carries what is already summed."""
     weights = _Weights(common.value)
     for batch in slices:
-        batch = batch.filter(vocabulary.groups.get_indexer(batch["group"].to_numpy()) >= 0)
+        batch = batch.filter(weights.places(empty_contexts(batch["group"].to_numpy())) >= 0)
         if not len(batch):
             continue
         keys = batch["key"].to_numpy()
-        summed, n_tokens, rows, grams = _split_off_common(vocabulary, weights, batch)
+        summed, n_tokens, rows, grams = _split_off_common(order, weights, batch)
         codes, distinct = pd.factorize(grams)
-        cells = (distinct % _SCATTER % shards)[codes] * len(keys) + rows
+        cells = (distinct % shards)[codes] * len(keys) + rows
         entries, counts = np.unique(cells * len(distinct) + codes, return_counts=True)
         cells, codes = np.divmod(entries, max(len(distinct), 1))
         bounds = np.searchsorted(cells, np.arange(shards + 1) * len(keys))
@@ -99,14 +99,13 @@ def _parcels(
 
 
 def _split_off_common(
-    vocabulary: Vocabulary, common: _Weights, batch: pa.RecordBatch
+    order: int, common: _Weights, batch: pa.RecordBatch
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Return each text's common weight and tokens, and the row and number of each other n-gram."""
     groups = batch["group"].to_numpy()
-    orders = vocabulary.grams(batch["text"], groups)
+    orders = gram_numbers(batch["text"], groups, order)
     n_tokens, owners = orders[0].lengths - 1, orders[0].owners()
-    empty_contexts = vocabulary.groups.get_indexer(groups) << vocabulary.order * vocabulary.bits
-    summed = n_tokens * common.values[common.places(empty_contexts)]
+    summed = n_tokens * common.values[common.places(empty_contexts(groups))]
     rows, others = [], []
     for grams in orders:
         places = common.places(grams.values)

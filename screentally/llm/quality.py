@@ -24,13 +24,12 @@ _LEVELS_PER_NAT = 1000
 class QualityRule:
     """The language model, and where the line is drawn.
 
-    The model has n-grams up to ``order`` over each language's ``frequent_tokens`` and the shapes
-    of all others. A language's cutoff is the perplexity that the share ``quantile`` of its trusted
-    documents stays within. It has none with fewer than ``min_trusted`` of them.
+    The model has n-grams up to ``order`` over all tokens of each language's trusted text. A
+    language's cutoff is the perplexity that the share ``quantile`` of its trusted documents stays
+    within. It has none with fewer than ``min_trusted`` of them.
     """
 
     order: int = 3
-    frequent_tokens: int = 1000
     quantile: float = 0.995
     min_trusted: int = 20
 
@@ -73,7 +72,7 @@ def _verdicts(documents: DataFrame, trusted: DataFrame, rule: QualityRule) -> Da
         ids = trusted.select(F.col("doc_id").cast("bigint"), F.lit(True).alias("is_trusted"))
         ids = broadcast_if_small(scratch.store(ids.distinct()))
         examples = texts.join(ids, "doc_id").select(F.col("own_half").alias("group"), "text")
-        model = train(examples, rule.order, rule.frequent_tokens, scratch)
+        model = train(examples, rule.order, scratch)
 
         sized = texts.select("key", "doc_id", "language", F.octet_length("text").alias("size"))
         listed, sums = scratch.store_observed(sized, size=F.sum("size"))

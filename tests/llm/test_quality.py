@@ -5,19 +5,22 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from screentally.errors import ConfigurationError
+from screentally.llm import kneser_ney
 from screentally.llm.corpus import load_table, trusted_ids
 from screentally.llm.kneser_ney import train
-from screentally.llm.ngrams import END, START
+from screentally.llm.ngrams import END, START, token_ids
 from screentally.llm.perplexity import MIN_SHARDS, TEXT_BYTES_PER_TASK, perplexities
 from screentally.llm.quality import QualityRule, drop_low_quality, with_quality
 from screentally.workspace import Scratch
-from tests.llm.texts import ODD, collected, documents
+from tests.llm.texts import ODD, collected, documents, prose
 from tests.support import assert_rows, frame
 
 
@@ -70,30 +73,66 @@ class PlainKneserNey:
         return math.exp(-np.mean([math.log(self.probability(gram)) for gram in self.grams(ids)]))
 
 
-@pytest.mark.parametrize(("order", "lanes"), [(1, 1), (3, 1), (4, 3)])
+@pytest.mark.parametrize(("order", "lanes"), [(1, 1), (3, 1), (4, 3), (6, 1)])
 def test_the_sharded_join_gives_the_textbook_perplexity(spark, order, lanes):
     examples = [(n % 2, sentences(n, 150 if n % 2 else 4)) for n in range(60)]
     texts = [sentences(n, n % 50) for n in range(40, 90)] + ["", "Quite UNSEEN UNSEEN 123 !"]
     unseen = [(key, key % 3, text) for key, text in enumerate(texts * 2)]
     with Scratch(spark) as scratch:
-        model = train(frame(spark, "group bigint, text string", examples), order, 40, scratch)
+        model = train(frame(spark, "group bigint, text string", examples), order, scratch)
         assert 0 < model.weights.where("is_common").count() < model.size
         rows = frame(spark, "key bigint, group bigint, text string", unseen + unseen[:9])
         scores = perplexities(rows, model, lanes * MIN_SHARDS * TEXT_BYTES_PER_TASK).collect()
 
-    def ids(group: int, text: str) -> list[int]:
-        return model.vocabulary.token_ids(pa.array([text]), np.array([group])).values.tolist()
+    def ids(text: str) -> list[int]:
+        return token_ids(pa.array([text])).values.tolist()
 
-    size = model.vocabulary.size
-    plain = [PlainKneserNey([ids(*row) for row in examples[n::2]], order, size) for n in (0, 1)]
-    context = plain[1].grams(ids(*examples[1]))[5][:-1]
-    total = sum(plain[1].probability((*context, token)) for token in range(END, END + size))
+    learnt = [[ids(text) for _, text in examples[n::2]] for n in (0, 1)]
+    vocabularies = [{END, *ids("UNSEEN")}.union(*group) for group in learnt]
+    plain = [PlainKneserNey(learnt[n], order, len(vocabularies[n])) for n in (0, 1)]
+    context = plain[1].grams(learnt[1][0])[5][:-1]
+    total = sum(plain[1].probability((*context, token)) for token in vocabularies[1])
     assert total == pytest.approx(1)
     assert sorted(row.key for row in scores) == [key for key, group, _ in unseen if group < 2]
     for key, n_tokens, perplexity in scores:
         _, group, text = unseen[key]
-        assert n_tokens == len(ids(group, text)) + 1
-        assert perplexity == pytest.approx(plain[group].perplexity(ids(group, text)), rel=1e-4)
+        assert n_tokens == len(ids(text)) + 1
+        assert perplexity == pytest.approx(plain[group].perplexity(ids(text)), rel=1e-4)
+
+
+def test_every_trusted_word_is_learnt_however_rare(spark):
+    texts = [prose(n, 300) for n in range(60)]
+    trusted = frame(spark, "doc_id int", zip(range(50)))
+    judged = with_quality(documents(spark, enumerate(texts)), trusted)
+    found = judged.selectExpr("doc_id", "pmod(xxhash64(text), 2)", "perplexity").collect()
+
+    spelled = [[(b, a == b) for a, b in pairwise([None, *text.split()])] for text in texts]
+    assert len(found) == len(texts)
+    for half in (0, 1):
+        learnt = [spelled[doc_id] for doc_id, own, _ in found if own != half and doc_id < 50]
+        words = set().union(*learnt)
+        assert len(words) > 3000
+        plain = PlainKneserNey(learnt, 3, len({*words, END, "unknown"}))
+        for doc_id, _, perplexity in (row for row in found if row[1] == half):
+            assert perplexity == pytest.approx(plain.perplexity(spelled[doc_id]), rel=1e-4)
+
+
+def test_a_stutter_of_known_words_is_rejected(spark):
+    good = [(n, prose(n, 300, 500)) for n in range(60)]
+    # This stutter is made up for the test.
+    stutter = "".join(f"w{n} " * 20 for n in range(10))
+    trusted = frame(spark, "doc_id int", zip(range(60)))
+    judged = with_quality(documents(spark, [*good, (60, stutter)]), trusted)
+    row = judged.where("doc_id = 60").first()
+    assert not row.keep and row.perplexity > 2 * row.cutoff
+
+
+def test_n_grams_with_the_same_number_do_not_stop_the_scoring(spark):
+    rows = frame(spark, "key bigint, group bigint, text string", [(0, 0, sentences(0, 300))])
+    with Scratch(spark) as scratch:
+        model = train(rows, 2, scratch)
+        doubled = replace(model, weights=model.weights.union(model.weights))
+        assert perplexities(rows, doubled, 0).collect() == perplexities(rows, model, 0).collect()
 
 
 def test_each_language_has_its_own_cutoff_and_awkward_rows_get_a_verdict(spark):
@@ -125,9 +164,10 @@ def test_without_trusted_text_everything_is_kept(spark, rows):
     assert collected(judged, "perplexity", "keep") == [(None, True)] * len(rows)
 
 
-def test_n_grams_that_do_not_fit_a_number_are_refused(spark):
+def test_more_groups_than_can_be_broadcast_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "MAX_GROUPS", 1)
     with pytest.raises(ConfigurationError), Scratch(spark) as scratch:
-        train(frame(spark, "group bigint, text string", [(0, "a")]), 6, 1000, scratch)
+        train(frame(spark, "group bigint, text string", [(0, "a"), (1, "a")]), 3, scratch)
 
 
 def test_held_out_labels_are_met(spark, sources):
