@@ -26,7 +26,10 @@ class QualityRule:
 
     The model has n-grams up to ``order`` over all tokens of each language's trusted text. A
     language's cutoff is the perplexity that the share ``quantile`` of its trusted documents stays
-    within. It has none with fewer than ``min_trusted`` of them.
+    within. Fewer than ``min_trusted`` of them say too little about the spread, so the cutoff is
+    then at least their median times the factor that this share of all trusted documents stays
+    within, each against its own language's median. Where none of them has a score, it is the
+    quantile of all languages together.
     """
 
     order: int = 3
@@ -40,9 +43,10 @@ def with_quality(
     """Add ``n_tokens``, ``perplexity``, the ``cutoff`` of the ``lang``, and whether to ``keep``.
 
     ``trusted`` lists the ``doc_id`` of documents known to be good, and all of them are learnt from.
-    A document at the cutoff is kept. So is one that cannot be judged, because its language has no
-    model or no cutoff; those columns are then null. A null language is a language of its own, and
-    a null or empty text consists of its end mark. Repeated rows get the same verdict.
+    A document at the cutoff is kept. So is one that cannot be judged, because the other half of its
+    language has no trusted text, or no trusted document at all has a score; ``perplexity`` or
+    ``cutoff`` is then null. A null language is a language of its own, and a null or empty text
+    consists of its end mark. Repeated rows get the same verdict.
     """
     verdicts = _verdicts(documents, trusted, rule)
     judged = packed(documents, row_key("lang")).join(verdicts, "key")
@@ -84,7 +88,7 @@ def _verdicts(documents: DataFrame, trusted: DataFrame, rule: QualityRule) -> Da
             .join(found, F.col("key.digest") == F.col("digest"), "left")
         )
         # Only languages with a model have a cutoff, and their number was checked in training.
-        cutoffs = F.broadcast(_cutoffs(scores.where("is_trusted"), rule))
+        cutoffs = F.broadcast(_cutoffs(scores, rule))
         return materialize(
             scores.join(cutoffs, "language", "left").select(
                 "key",
@@ -101,9 +105,31 @@ def _level() -> Column:
     return F.ceil(F.log("perplexity") * _LEVELS_PER_NAT)
 
 
+def _quantile(value: str, share: float) -> Column:
+    """Find a quantile exactly; tasks merge counts per level, not single scores."""
+    return F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY {value})")
+
+
 def _cutoffs(scores: DataFrame, rule: QualityRule) -> DataFrame:
-    """Find each language's quantile exactly; tasks merge counts per level, not single scores."""
-    levels = scores.dropna(subset="perplexity").select("language", _level().alias("level"))
-    quantile = F.expr(f"percentile_disc({rule.quantile}) WITHIN GROUP (ORDER BY level)")
-    is_enough = F.count("level") >= rule.min_trusted
-    return levels.groupBy("language").agg(F.when(is_enough, quantile).alias("highest"))
+    """Give each language with scores the ``highest`` level to keep.
+
+    Perplexities depend on the size of a model, so a language with few trusted documents borrows
+    the others' margin above the median rather than their cutoff.
+    """
+    level = F.when(F.col("is_trusted"), _level()).alias("level")
+    levels = scores.dropna(subset="perplexity").select("language", level)
+    languages = levels.groupBy("language").agg(
+        F.count("level").alias("trusted"),
+        _quantile("level", 0.5).alias("median"),
+        _quantile("level", rule.quantile).alias("own"),
+    )
+    together = levels.join(F.broadcast(languages), "language").agg(
+        _quantile("level - median", rule.quantile).alias("margin"),
+        _quantile("level", rule.quantile).alias("pooled"),
+    )
+    highest = F.coalesce(
+        F.when(F.col("trusted") >= rule.min_trusted, F.col("own")),
+        F.greatest("own", F.col("median") + F.col("margin")),
+        "pooled",
+    )
+    return languages.crossJoin(F.broadcast(together)).select("language", highest.alias("highest"))

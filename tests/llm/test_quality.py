@@ -158,6 +158,22 @@ def test_each_language_has_its_own_cutoff_and_awkward_rows_get_a_verdict(spark):
     assert_rows(collected(kept, "doc_id", "lang"), [row[:2] for row in found if row[4]])
 
 
+def test_languages_with_few_trusted_documents_are_judged_too(spark):
+    languages = ["en"] * 60 + ["de"] * 10 + ["fr"]
+    good = [(n, sentences(n, 200), lang) for n, lang in enumerate(languages)]
+    unlabelled = [(n, sentences(n, 200), "de") for n in range(100, 105)]
+    # These texts are junk made up for the test.
+    junk = [(n, "BUY### NOW$$$ " * n, "de" if n < 204 else "fr") for n in range(200, 212)]
+    trusted = frame(spark, "doc_id int", zip(range(len(good))))
+    judged = with_quality(documents(spark, [*good, *unlabelled, *junk]), trusted)
+    scored = collected(judged.dropna(subset="perplexity"), "doc_id", "lang", "cutoff", "keep")
+
+    assert all(cutoff is not None for _, _, cutoff, _ in scored)
+    german = {doc_id: keep for doc_id, lang, _, keep in scored if lang == "de"}
+    assert german == {n: n < 200 for n in [*range(60, 70), *range(100, 105), *range(200, 204)]}
+    assert {keep for _, lang, _, keep in scored if lang == "fr"} == {False}
+
+
 @pytest.mark.parametrize("rows", [[], ODD])
 def test_without_trusted_text_everything_is_kept(spark, rows):
     judged = with_quality(documents(spark, rows), frame(spark, "doc_id bigint", [(9002,)]))
