@@ -11,19 +11,29 @@ recursion ends in the uniform distribution over that vocabulary.
 The model is stored so that scoring needs no backing off. A known n-gram carries the logarithm of
 ``P / (backoff * shorter P)``, plus that of its own backoff as the next token's context. These terms
 telescope, so a text's log-likelihood is the sum of the weights of all its n-grams of all orders.
+They are stored along each shard's tree of n-grams, which takes far less room than their numbers.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screentally.errors import ConfigurationError
-from screentally.llm.ngrams import gram_number, spelled_out, token_columns
-from screentally.llm.rows import Batches, map_slices
+from screentally.llm.gram_counts import Contexts, Grams, Shard, count_grams, numbered
+from screentally.llm.ngrams import END, empty_contexts
+from screentally.llm.parcels import Columns, Pass, joined, unwrapped, wrapped
+from screentally.llm.rows import Batches
 from screentally.operators.frames import stack
 from screentally.workspace import Scratch
 
@@ -35,10 +45,18 @@ _COMMON_COUNT = 16
 # A few figures of each group are broadcast.
 MAX_GROUPS = 1 << 20
 
+# The roles of a weight.
+_GAIN, _BACKOFF = 0, 1
+_TALLIES = "group bigint, order int, count bigint, different bigint, total bigint, seen bigint"
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A stored table of ``size`` rows of ``gram``, ``weight`` and whether it ``is_common``."""
+    """About ``size`` weights, in a stored table of ``parcel`` and whether it ``is_common``.
+
+    A common parcel lists weights, each as its n-gram, its role, and the bits of a 32-bit float.
+    Any other holds a shard, which :func:`rare_weights` lists in the same way.
+    """
 
     order: int
     weights: DataFrame
@@ -46,124 +64,160 @@ class LanguageModel:
 
 
 def train(texts: DataFrame, order: int, scratch: Scratch) -> LanguageModel:
-    """Fit a model of n-grams up to ``order`` to all of each ``group`` of ``text``.
-
-    A context or a suffix can have as many rows as there are words. So a context's sums are gathered
-    in each task first, and joined back from storage, where adaptive execution can split a busy key.
-    """
-    counts, total = _counts(texts, order, scratch)
-    is_common = F.col("seen") >= max(_COMMON_COUNT, math.ceil(total * COMMON_SHARE))
-    discounts, rows = scratch.store_counted(_discounts(stack(*counts)))
+    """Fit a model of n-grams up to ``order`` to all of each ``group`` of ``text``."""
+    counts, total = count_grams(texts, order, scratch)
+    shards = stack(*counts)
+    tallies = shards.mapInArrow(partial(_tallies, order), _TALLIES)
+    stored, rows = scratch.store_counted(_figures(tallies))
     if rows > MAX_GROUPS * order:
         raise ConfigurationError(f"too many languages: more than {MAX_GROUPS} models")
-
-    parts, shorter = [], None
-    for length, counted in enumerate(counts, 1):
-        grams = _discounted(counted, discounts, length).withColumn("is_common", is_common)
-        contexts = scratch.store(_contexts(grams, length))
-        gains = _gains(grams, contexts, shorter)
-        shorter = scratch.store(gains.drop("probability") if length == order else gains)
-        scratch.release(counted)
-        parts += [contexts, shorter]
-    weights, size = scratch.store_counted(_weights(parts))
-    scratch.release(discounts, *parts)
-    return LanguageModel(order, weights, size)
-
-
-def _counts(texts: DataFrame, order: int, scratch: Scratch) -> tuple[list[DataFrame], int]:
-    """Return a table per order from the lowest up, and the number of tokens.
-
-    ``seen`` is how often an n-gram occurs. Below the highest order, its ``count`` is the number of
-    different tokens that it follows.
-    """
-
-    def list_grams(slices: Batches) -> Batches:
-        for batch in slices:
-            yield spelled_out(batch["text"], batch["group"].to_numpy(), order)
-
-    columns = ["group", *token_columns(order)]
-    listed = map_slices(texts, list_grams, ", ".join(f"{name} bigint" for name in columns))
-    highest = listed.groupBy(*columns).count().withColumn("order", F.lit(order))
-    stored, sums = scratch.store_observed(
-        highest.withColumn("seen", F.col("count")), total=F.sum("seen")
-    )
-    counts = [stored]
-    for length in range(order - 1, 0, -1):
-        shorter = counts[-1].groupBy("group", *token_columns(length))
-        figures = F.count("seen").alias("count"), F.sum("seen").alias("seen")
-        counts.append(scratch.store(shorter.agg(F.lit(length).alias("order"), *figures)))
-    return counts[::-1], sums["total"] or 0
+    table = stored.toArrow().sort_by([("group", "ascending"), ("order", "ascending")])
+    figures = {name: table[name].to_numpy().reshape(-1, order) for name in table.column_names}
+    scratch.release(stored)
+
+    common_count = max(_COMMON_COUNT, math.ceil(total * COMMON_SHARE))
+    shared = texts.sparkSession.sparkContext.broadcast(figures)
+    weigh = partial(_weighed, order, shared, common_count)
+    weights = scratch.store(shards.mapInArrow(weigh, "is_common boolean, parcel binary"))
+    scratch.release(*counts)
+    # Below the highest order, an n-gram has a second weight as a context.
+    size = figures["different"].sum() + figures["different"][:, :-1].sum()
+    return LanguageModel(order, weights, int(size))
+
+
+def rare_weights(shard: Columns, order: int, served: Pass) -> Columns:
+    """List those weights of a stored shard whose n-grams belong to a pass."""
+    parts = []
+    for length, (_, _, number, context) in enumerate(numbered(*shard[3 * order :]), 1):
+        gains, carried, backoffs = shard[3 * length - 3 : 3 * length]
+        rows = np.flatnonzero(served.serves(number) & (gains != 0))
+        bits = gains[rows] if length < order else _bits(gains[rows] / UNITS_PER_NAT)
+        parts.append(_listed(number[rows], _GAIN, bits))
+        rows = np.flatnonzero(served.serves(context) & (carried != 0))
+        parts.append(_listed(context[rows], _BACKOFF, backoffs[carried[rows] - 1]))
+    return joined(parts)
+
+
+def _tallies(order: int, batches: Batches) -> Batches:
+    """Tally each shard's own n-grams by group, order and ``count``, where 5 stands for more."""
+    for batch in batches:
+        for columns in unwrapped(batch):
+            shard = Shard(columns, order)
+            group = np.arange(len(shard.groups))
+            for length, grams in enumerate(shard.grams, 1):
+                group = group[grams.suffix]
+                counts, seen = grams.count[grams.is_own], grams.seen[grams.is_own]
+                cells = group[grams.is_own] * 6 + np.minimum(counts, 5)
+                different = np.bincount(cells)
+                filled = np.flatnonzero(different)
+                yield pa.record_batch(
+                    {
+                        "group": shard.groups[filled // 6],
+                        "order": np.full(len(filled), length, np.int32),
+                        "count": filled % 6,
+                        "different": different[filled],
+                        "total": np.bincount(cells, counts)[filled].astype(np.int64),
+                        "seen": np.bincount(cells, seen)[filled].astype(np.int64),
+                    }
+                )
+
+
+def _having(count: int) -> Column:
+    return F.zeroifnull(F.sum(F.when(F.col("count") == count, F.col("different"))))
 
 
 def _discount(count: int) -> Column:
     """Estimate the discount for n-grams of a count; half of it where too few n-grams say."""
-    having = {n: F.count_if(F.col("count") == n) for n in range(1, 5)}
-    scale = F.try_divide(having[1], having[1] + 2 * having[2])
-    estimate = count - (count + 1) * scale * F.try_divide(having[count + 1], having[count])
+    scale = F.try_divide(_having(1), _having(1) + 2 * _having(2))
+    estimate = count - (count + 1) * scale * F.try_divide(_having(count + 1), _having(count))
     return F.when((estimate > 0) & (estimate < count), estimate).otherwise(count / 2)
 
 
-def _discounts(counts: DataFrame) -> DataFrame:
-    """Give each group and order its three ``discounts`` and its number of ``different`` n-grams."""
-    return counts.groupBy("group", "order").agg(
-        F.array(*map(_discount, (1, 2, 3))).alias("discounts"), F.count("count").alias("different")
-    )
-
-
-def _discounted(counts: DataFrame, discounts: DataFrame, order: int) -> DataFrame:
-    """Number each n-gram, its ``context`` and its ``suffix``, and give it its ``discount``."""
-    columns = token_columns(order)
-    return counts.join(F.broadcast(discounts), ["group", "order"]).select(
-        gram_number(columns).alias("gram"),
-        gram_number(columns[:-1]).alias("context"),
-        gram_number(columns[1:]).alias("suffix"),
-        "count",
-        "seen",
-        "different",
-        F.get("discounts", (F.least("count", F.lit(3)) - 1).cast("int")).alias("discount"),
+def _figures(tallies: DataFrame) -> DataFrame:
+    """Give each group and order its three discounts, and sums over all its n-grams."""
+    return tallies.groupBy("group", "order").agg(
+        *(_discount(count).alias(f"discount_{count}") for count in (1, 2, 3)),
+        *(F.sum(name).alias(name) for name in ("seen", "total", "different")),
+        _having(1).alias("once"),
+        _having(2).alias("twice"),
+        (F.sum("different") - _having(1) - _having(2)).alias("more"),
     )
 
 
-def _uniform() -> Column:
-    """Share the probability evenly among a group's single tokens and the unknown one."""
-    return 1 / (F.col("different") + 1)
+def _weighed(order: int, figures: Broadcast, common_count: int, batches: Batches) -> Batches:
+    for batch in batches:
+        for columns in unwrapped(batch):
+            parcels = _shard_parcels(Shard(columns, order), figures.value, common_count)
+            yield pa.record_batch({"is_common": [True, False], "parcel": parcels})
 
 
-def _contexts(grams: DataFrame, order: int) -> DataFrame:
-    """Give each context its ``total`` count, its ``backoff``, and that as a ``weight``."""
-    backoff = F.sum("discount") / F.sum("count")
-    # The empty context comes before every token, and also pays for the uniform distribution.
-    is_empty = order == 1
-    paid = backoff * F.max(_uniform()) if is_empty else backoff
-    return grams.groupBy(F.col("context").alias("gram")).agg(
-        F.sum("count").alias("total"),
-        backoff.cast("float").alias("backoff"),
-        F.log(paid).cast("float").alias("weight"),
-        F.lit(is_empty).alias("is_common"),
-    )
+def _shard_parcels(shard: Shard, figures: dict[str, np.ndarray], common_count: int) -> list[bytes]:
+    """Turn a shard's counts into a list of its common weights and a tree with the others.
 
-
-def _gains(grams: DataFrame, contexts: DataFrame, shorter: DataFrame | None) -> DataFrame:
-    """Interpolate with the order below, and weigh each n-gram by its gain over backing off."""
-    sums = contexts.select(F.col("gram").alias("context"), "total", "backoff")
-    if shorter is None:
-        grams = grams.join(F.broadcast(sums), "context").withColumn("shorter", _uniform())
-    else:
-        suffixes = shorter.select("gram", "probability").toDF("suffix", "shorter")
-        grams = grams.join(sums, "context").join(suffixes, "suffix")
-    own = (F.col("count") - F.col("discount")) / F.col("total")
-    inherited = F.col("backoff").cast("double") * F.col("shorter")
-    return grams.select(
-        "gram",
-        (own + inherited).cast("float").alias("probability"),
-        F.log1p(own / inherited).cast("float").alias("weight"),
-        "is_common",
-    )
-
-
-def _weights(parts: list[DataFrame]) -> DataFrame:
-    """Add each n-gram's gain to its weight as a context, which none in the last part has."""
-    *lower, highest = (part.select("gram", "weight", "is_common") for part in parts)
-    summed = stack(*lower).groupBy("gram").agg(F.sum("weight"), F.bool_or("is_common"))
-    units = F.rint(F.col("weight") * UNITS_PER_NAT).cast("int")
-    return stack(summed.toDF(*highest.columns), highest).withColumn("weight", units)
+    In the tree, each n-gram has its gain, and one of each context carries the place of its backoff
+    among the different ones. In both, 0 stands for none.
+    """
+    common, rare = [], []
+    for grams, contexts, gain, paid in _terms(shard, figures):
+        is_common = grams.seen >= common_count
+        rows = grams.is_own & is_common
+        common.append(_listed(grams.number[rows], _GAIN, _bits(gain[rows])))
+        # No backoff is added to a gain of the highest order, so it can be rounded now.
+        is_last = grams is shard.grams[-1]
+        gain = np.rint(_rounded(gain) * UNITS_PER_NAT).astype(np.int32) if is_last else _bits(gain)
+        rare.append(gain * (grams.is_own & ~is_common))
+
+        is_common = (contexts.sums[0] >= common_count) | (grams is shard.grams[0])
+        rows = contexts.is_own & is_common
+        common.append(_listed(contexts.number[rows], _BACKOFF, _bits(paid[rows])))
+        rare += _carried(contexts.place, _bits(paid), contexts.is_own & ~is_common)
+    return [wrapped(*joined(common)), wrapped(*rare, *shard.tree)]
+
+
+def _carried(contexts: np.ndarray, bits: np.ndarray, wanted: np.ndarray) -> Columns:
+    """Let one n-gram of each ``wanted`` context point to its ``bits`` among the different ones."""
+    places, different = pd.factorize(bits, size_hint=1)
+    carriers, carried = np.zeros(len(bits), np.int64), np.zeros(len(contexts), np.int64)
+    carriers[contexts] = np.arange(len(contexts))
+    carried[carriers] = (places + 1) * wanted
+    return carried, different
+
+
+def _terms(
+    shard: Shard, figures: dict[str, np.ndarray]
+) -> Iterator[tuple[Grams, Contexts, np.ndarray, np.ndarray]]:
+    """Interpolate each order with the one below; weigh its n-grams' gains and their contexts."""
+    rows = np.searchsorted(figures["group"][:, 0], shard.groups)
+    discounts = np.stack([figures[f"discount_{n}"][rows].T for n in (1, 2, 3)], axis=1)
+    sums = np.stack([figures[name][rows, 0] for name in ("seen", "total", "once", "twice", "more")])
+    # A group's empty context belongs to the shard that its end mark belongs to.
+    tokens, group = shard.grams[0], np.arange(len(rows))
+    is_own = np.isin(group, tokens.suffix[tokens.is_own & (tokens.first == END)])
+    empty = Contexts(tokens.suffix, empty_contexts(shard.groups), sums, is_own)
+    # A group's single tokens and the unknown one share the probability evenly.
+    shorter = 1 / (figures["different"][rows, 0] + 1)
+    for grams, contexts, discount in zip(shard.grams, chain([empty], shard.contexts()), discounts):
+        group, place, (_, total, *having) = group[grams.suffix], contexts.place, contexts.sums
+        context_group = np.empty_like(total)
+        context_group[place] = group
+        backoff = sum(cut[context_group] * count for cut, count in zip(discount, having)) / total
+        # The empty context comes before every token, and also pays for the uniform distribution.
+        paid = backoff * shorter if contexts is empty else backoff
+        own = (grams.count - discount[np.minimum(grams.count, 3) - 1, group]) / total[place]
+        inherited = _rounded(backoff)[place] * shorter[grams.suffix]
+        gain, shorter = np.log1p(own / inherited).astype(np.float32), _rounded(own + inherited)
+        del own, inherited, context_group, backoff
+        yield grams, contexts, gain, np.log(paid).astype(np.float32)
+
+
+def _listed(grams: np.ndarray, role: int, bits: np.ndarray) -> Columns:
+    return grams, np.full(len(grams), role, np.int8), bits.astype(np.uint32)
+
+
+def _bits(weights: np.ndarray) -> np.ndarray:
+    return weights.astype(np.float32).view(np.uint32)
+
+
+def _rounded(values: np.ndarray) -> np.ndarray:
+    """Round to the model's single precision."""
+    return values.astype(np.float32).astype(np.float64)

@@ -1,31 +1,20 @@
 """Texts as n-grams over all their tokens, each n-gram a single number.
 
 A token's id is a 64-bit hash of its bytes, so no task has to hold a vocabulary. An n-gram's number
-is the hash of its group, such as a language, and of its token ids. Spark computes it in training
-and NumPy in scoring, with the same result.
+is the hash of its group, such as a language, and of its token ids from the last to the first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from screentally.llm.arrays import Ragged, mix, offsets_of, ranges
+from screentally.llm.arrays import GOLDEN, Ragged, mix, offsets_of
 from screentally.llm.words import tokens
 
 # The ids of the marks at the start and the end of a text.
 START, END = 1, 2
 
-# The seed of Spark's ``xxhash64``, and the five primes of XXH64.
-_SEED = 42
-_PRIME_1, _PRIME_2 = np.uint64(0x9E3779B185EBCA87), np.uint64(0xC2B2AE3D27D4EB4F)
-_PRIME_3, _PRIME_4 = np.uint64(0x165667B19E3779F9), np.uint64(0x85EBCA77C2B2AE63)
-_PRIME_5 = np.uint64(0x27D4EB2F165667C5)
-
 
 def token_ids(texts: pa.Array) -> Ragged:
     """Return the id of each token of each text.
@@ -39,29 +28,28 @@ def token_ids(texts: pa.Array) -> Ragged:
     return Ragged(hashes.view(np.int64), offsets)
 
 
-def token_columns(order: int) -> list[str]:
-    """Name an n-gram's tokens, first to last, by how far they lie before its end."""
-    return [f"back_{back}" for back in reversed(range(order))]
-
-
-def spelled_out(texts: pa.Array, groups: np.ndarray, order: int) -> pa.RecordBatch:
-    """List the ``group`` and :func:`token_columns` of the n-gram of each token and end mark."""
+def spelled_out(texts: pa.Array, groups: np.ndarray, order: int) -> list[np.ndarray]:
+    """List the group and the ids, last to first, of the n-gram of each token and end mark."""
     marked = _marked(texts)
-    columns = {"group": np.repeat(groups, marked.lengths - 1)}
-    for name in reversed(token_columns(order)):
-        columns[name] = np.delete(marked.values, marked.offsets[:-1])
+    columns = [np.repeat(groups, marked.lengths - 1)]
+    for _ in range(order):
+        columns.append(np.delete(marked.values, marked.offsets[:-1]))
         marked = _shifted(marked)
-    return pa.record_batch(columns).select(["group", *token_columns(order)])
-
-
-def gram_number(columns: Sequence[str]) -> Column:
-    """Number the n-gram of a row's ``group`` and some of its token ``columns``."""
-    return F.xxhash64("group", *columns)
+    return columns
 
 
 def empty_contexts(groups: np.ndarray) -> np.ndarray:
     """Number each group's n-gram of no tokens."""
-    return _extended(np.full(len(groups), _SEED), groups)
+    return mix(groups.view(np.uint64) + GOLDEN).view(np.int64)
+
+
+def preceded(grams: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Number the n-grams that have one more token in front."""
+    numbers = grams.view(np.uint64) >> 32
+    numbers ^= grams.view(np.uint64)
+    numbers *= GOLDEN
+    numbers += ids.view(np.uint64)
+    return numbers.view(np.int64)
 
 
 def gram_numbers(texts: pa.Array, groups: np.ndarray, order: int) -> list[Ragged]:
@@ -70,19 +58,17 @@ def gram_numbers(texts: pa.Array, groups: np.ndarray, order: int) -> list[Ragged
     Start marks fill the places before a text.
     """
     marked = _marked(texts)
-    grams = [Ragged(np.repeat(empty_contexts(groups), marked.lengths), marked.offsets)]
-    for _ in range(order):
-        grams.append(Ragged(_extended(_shifted(grams[-1]).values, marked.values), marked.offsets))
-    return grams[1:]
+    grams = [preceded(np.repeat(empty_contexts(groups), marked.lengths), marked.values)]
+    for _ in range(order - 1):
+        marked = _shifted(marked)
+        grams.append(preceded(grams[-1], marked.values))
+    return [Ragged(numbers, marked.offsets) for numbers in grams]
 
 
 def _marked(texts: pa.Array) -> Ragged:
     ids = token_ids(texts)
-    offsets = offsets_of(ids.lengths + 2)
-    marked = np.full(offsets[-1], END)
-    marked[offsets[:-1]] = START
-    marked[ranges(offsets[:-1] + 1, ids.lengths)] = ids.values
-    return Ragged(marked, offsets)
+    edges, marks = np.repeat(ids.offsets, 2)[1:-1], np.tile([START, END], len(texts))
+    return Ragged(np.insert(ids.values, edges, marks), offsets_of(ids.lengths + 2))
 
 
 def _shifted(rows: Ragged) -> Ragged:
@@ -90,16 +76,3 @@ def _shifted(rows: Ragged) -> Ragged:
     values, firsts = np.roll(rows.values, 1), rows.offsets[:-1]
     values[firsts] = rows.values[firsts]
     return Ragged(values, rows.offsets)
-
-
-def _extended(contexts: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Take the XXH64 of each id with its context as the seed, as Spark chains its arguments."""
-    lane = _rotated(ids.view(np.uint64) * _PRIME_2, 31) * _PRIME_1
-    hashes = _rotated((contexts.view(np.uint64) + _PRIME_5 + 8) ^ lane, 27) * _PRIME_1 + _PRIME_4
-    hashes = (hashes ^ (hashes >> 33)) * _PRIME_2
-    hashes = (hashes ^ (hashes >> 29)) * _PRIME_3
-    return (hashes ^ (hashes >> 32)).view(np.int64)
-
-
-def _rotated(values: np.ndarray, bits: int) -> np.ndarray:
-    return (values << bits) | (values >> 64 - bits)

@@ -3,144 +3,186 @@
 The common n-grams are the join's hot keys. Their number is bounded, so their weights are broadcast
 and added up where the texts lie. The counts of all other n-grams go to the model shard that owns
 them, in compressed parcels, and come back as one partial sum per text and shard. When there is much
-more text than model, each shard is copied to several *lanes* that share its parcels.
+more text than model, each shard is copied to several *lanes* that share its parcels. Much text is
+joined in passes, each with some of the shards, and only the sums per text are kept between them.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screentally.llm.arrays import Ragged, offsets_of
-from screentally.llm.kneser_ney import UNITS_PER_NAT, LanguageModel
+from screentally.llm.arrays import Ragged, run_offsets
+from screentally.llm.kneser_ney import UNITS_PER_NAT, LanguageModel, rare_weights
 from screentally.llm.ngrams import empty_contexts, gram_numbers
+from screentally.llm.parcels import (
+    PARCELS,
+    TEXT_BYTES_PER_TASK,
+    Columns,
+    Pass,
+    addressed,
+    by_task,
+    gathered,
+    in_few_tasks,
+    joined,
+    passes,
+    ranking,
+    runs,
+    shard_of,
+    unwrapped,
+    wrapped,
+)
 from screentally.llm.rows import Batches, map_slices
+from screentally.operators.frames import stack
+from screentally.workspace import Scratch
 
 MIN_SHARDS = 16
 GRAMS_PER_SHARD = 2_000_000
-TEXT_BYTES_PER_TASK = 128 << 20
 
-_PARCEL_TEXT_BYTES = 2 << 20
 _SUMS = "key bigint, weight bigint, n_tokens bigint"
 
 
-def perplexities(texts: DataFrame, model: LanguageModel, text_bytes: int) -> DataFrame:
+def perplexities(
+    texts: DataFrame, model: LanguageModel, text_bytes: int, scratch: Scratch | None = None
+) -> DataFrame:
     """Give each ``key`` the ``n_tokens`` and ``perplexity`` of its ``text`` in its ``group``.
 
     The end of a text counts as a token. Texts of a group without a model give no row.
-    ``text_bytes`` is the size of all texts, by which the join is divided into tasks.
+    ``text_bytes`` is the size of all texts, by which the join is divided into passes and tasks.
+    The result is stored in ``scratch``, or else for as long as the application lasts.
     """
-    shards = max(MIN_SHARDS, math.ceil(model.size / GRAMS_PER_SHARD))
-    lanes = max(math.ceil(text_bytes / TEXT_BYTES_PER_TASK / shards), 1)
-    common = model.weights.where("is_common").select("gram", "weight").toArrow()
-    shared = texts.sparkSession.sparkContext.broadcast(common)
-    count_grams = partial(_parcels, model.order, shared, shards, lanes)
-    parcels = map_slices(texts, count_grams, "task int, parcel binary", _PARCEL_TEXT_BYTES)
-
-    first_task = (F.pmod("gram", F.lit(shards)) * lanes).cast("int")
-    rare = model.weights.where(~F.col("is_common")).select(
-        F.explode(F.sequence(first_task, first_task + lanes - 1)).alias("task"), "gram", "weight"
-    )
-    # Hashing so few keys would give some partitions several tasks and leave others empty.
-    left, right = (side.repartitionById(shards * lanes, "task") for side in (parcels, rare))
-    sums = left.groupBy("task").cogroup(right.groupBy("task")).applyInArrow(_joined, _SUMS)
+    scratch = scratch or Scratch(texts.sparkSession)
+    common = model.weights.where("is_common").toArrow()
+    shared = texts.sparkSession.sparkContext.broadcast(_merged(unwrapped(common)))
+    planned = passes(max(MIN_SHARDS, math.ceil(model.size / GRAMS_PER_SHARD)), text_bytes)
+    rare = in_few_tasks(model.weights.where(~F.col("is_common")), planned[0].width)
+    texts = in_few_tasks(texts, text_bytes / TEXT_BYTES_PER_TASK)
+
+    earlier = []
+    for served in planned:
+        lanes = max(math.ceil(text_bytes / TEXT_BYTES_PER_TASK / served.shards), 1)
+        counts = map_slices(texts, partial(_parcels, model.order, shared, served, lanes), PARCELS)
+        weights = rare.mapInArrow(partial(_model_parcels, model.order, served, lanes), PARCELS)
+        left, right = (by_task(side, served.width * lanes) for side in (counts, weights))
+        found = left.cogroup(right).applyInArrow(_joined, _SUMS)
+        parts = stack(found.withColumn("all_tokens", F.col("n_tokens")), *earlier)
+        sums = scratch.store(
+            parts.groupBy("key").agg(
+                F.sum("weight").alias("weight"),
+                F.max("n_tokens").alias("n_tokens"),
+                F.sum("all_tokens").alias("all_tokens"),
+            )
+        )
+        scratch.release(*earlier)
+        earlier = [sums]
     # A repeated key adds its weights and its tokens as often, which leaves their ratio as it is.
-    nats = -F.sum("weight") / F.sum("n_tokens") / UNITS_PER_NAT
-    return sums.groupBy("key").agg(
-        F.max("n_tokens").alias("n_tokens"), F.exp(nats).alias("perplexity")
+    nats = -F.col("weight") / F.col("all_tokens") / UNITS_PER_NAT
+    return sums.select("key", "n_tokens", F.exp(nats).alias("perplexity"))
+
+
+def _merged(weights: Iterable[Columns]) -> tuple[np.ndarray, np.ndarray]:
+    """Add each n-gram's gain to its backoff; return the n-grams in order, and their units."""
+    grams, is_backoff, nats = joined(
+        (grams, roles.astype(bool), bits.astype(np.uint32).view(np.float32))
+        for grams, roles, bits in chain([np.zeros((3, 0), np.int64)], weights)
     )
+    ranked = np.argsort(grams, stable=True)
+    grams, is_backoff, nats = grams[ranked], is_backoff[ranked], nats[ranked]
+    offsets = run_offsets(grams)
+    highest = np.full(2 * len(offsets) - 2, -np.inf, np.float32)
+    # Among billions of n-grams, two may have the same number.
+    np.maximum.at(highest, 2 * Ragged(grams, offsets).owners() + is_backoff, nats)
+    highest[np.isinf(highest)] = 0
+    summed = highest[::2].astype(np.float64) + highest[1::2]
+    return grams[offsets[:-1]], np.rint(summed * UNITS_PER_NAT).astype(np.int32)
 
 
 class _Weights:
-    """Part of a model as a hash table. An n-gram that it lacks is at place -1 and weighs 0."""
+    """The common n-grams as a hash table. One that it lacks is at place -1 and weighs 0."""
+
+    def __init__(self, grams: np.ndarray, units: np.ndarray) -> None:
+        self.places = pd.Index(grams).get_indexer
+        self.values = np.append(units, 0).astype(np.int64)
+
+
+def _model_parcels(order: int, served: Pass, lanes: int, batches: Batches) -> Batches:
+    """Send the weights of a pass's rare n-grams to all lanes of the shards that own them."""
+    listed = partial(rare_weights, order=order, served=served)
+    pieces = map(listed, chain.from_iterable(map(unwrapped, batches)))
+    for grams, roles, bits in gathered(pieces):
+        ranked = ranking(grams)
+        for shard, part in runs(shard_of(grams[ranked], served.shards)).items():
+            rows = ranked[part]
+            parcel = wrapped(np.diff(grams[rows], prepend=0), roles[rows], bits[rows])
+            yield addressed({shard * lanes + lane: parcel for lane in range(lanes)})
+
+
+def _parcels(order: int, common: Broadcast, served: Pass, lanes: int, slices: Batches) -> Batches:
+    """Turn a few slices into one parcel per shard; one also carries what is already summed."""
+    weights = _Weights(*common.value)
+    pieces = (_split_off_common(order, weights, served, rows) for rows in _known(weights, slices))
+    for grams, owners, *summed in gathered(pieces):
+        ranked = ranking(grams)
+        grams, owners = grams[ranked], owners[ranked]
+        home, lane = divmod(int(summed[0][0]) % (served.width * lanes), lanes)
+        home += served.first
+        parcels = {}
+        for shard, part in ({home: slice(0)} | runs(shard_of(grams, served.shards))).items():
+            rows, keys = pd.factorize(owners[part], size_hint=len(summed[0]))
+            offsets = run_offsets(grams[part])
+            steps = np.diff(grams[part][offsets[:-1]], prepend=0)
+            carried = summed if shard == home else [[]] * len(summed)
+            parcels[shard * lanes + lane] = wrapped(steps, np.diff(offsets), rows, keys, *carried)
+        yield addressed(parcels)
+
+
+def _known(common: _Weights, slices: Batches) -> Batches:
+    """Leave out the texts of groups without a model."""
+    for batch in slices:
+        is_known = common.places(empty_contexts(batch["group"].to_numpy())) >= 0
+        if is_known.any():
+            yield batch if is_known.all() else batch.filter(is_known)
 
-    def __init__(self, rows: pa.Table) -> None:
-        weights = pd.Series(rows["weight"].to_numpy(), rows["gram"].to_numpy())
-        # Among billions of n-grams, two may have the same number.
-        if not weights.index.is_unique:
-            weights = weights.groupby(level=0).max()
-        self.places = weights.index.get_indexer
-        self.values = np.append(weights.to_numpy(), 0).astype(np.int64)
 
+def _split_off_common(order: int, common: _Weights, served: Pass, batch: pa.RecordBatch) -> Columns:
+    """Return a pass's rare n-grams with their keys, and each text's key, common weight and tokens.
 
-def _parcels(order: int, common: Broadcast, shards: int, lanes: int, slices: Batches) -> Batches:
-    """Turn each slice into one parcel per shard; the first also carries what is already summed."""
-    weights = _Weights(common.value)
-    for batch in slices:
-        batch = batch.filter(weights.places(empty_contexts(batch["group"].to_numpy())) >= 0)
-        if not len(batch):
-            continue
-        keys = batch["key"].to_numpy()
-        summed, n_tokens, rows, grams = _split_off_common(order, weights, batch)
-        codes, distinct = pd.factorize(grams)
-        cells = (distinct % shards)[codes] * len(keys) + rows
-        entries, counts = np.unique(cells * len(distinct) + codes, return_counts=True)
-        cells, codes = np.divmod(entries, max(len(distinct), 1))
-        bounds = np.searchsorted(cells, np.arange(shards + 1) * len(keys))
-
-        home, lane = divmod(int(keys[0]) % (shards * lanes), lanes)
-        tasks, parcels = [], []
-        for shard in {home, *np.flatnonzero(np.diff(bounds)).tolist()}:
-            part = slice(bounds[shard], bounds[shard + 1])
-            sizes = np.bincount(cells[part] - shard * len(keys), minlength=len(keys))
-            per_text = np.stack([keys, sizes, summed * (shard == home), n_tokens * (shard == home)])
-            listed = per_text[:, (sizes > 0) | (shard == home)]
-            tasks.append(shard * lanes + lane)
-            parcels.append(_wrapped(*listed, distinct[codes[part]], counts[part]))
-        yield pa.record_batch({"task": pa.array(tasks, pa.int32()), "parcel": parcels})
-
-
-def _split_off_common(
-    order: int, common: _Weights, batch: pa.RecordBatch
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Return each text's common weight and tokens, and the row and number of each other n-gram."""
-    groups = batch["group"].to_numpy()
+    The tokens, and the empty context before each of them, count in the first pass only.
+    """
+    keys, groups = batch["key"].to_numpy(), batch["group"].to_numpy()
     orders = gram_numbers(batch["text"], groups, order)
-    n_tokens, owners = orders[0].lengths - 1, orders[0].owners()
+    n_tokens = (orders[0].lengths - 1) * (served.first == 0)
     summed = n_tokens * common.values[common.places(empty_contexts(groups))]
-    rows, others = [], []
-    for grams in orders:
+    others = []
+    for numbers, offsets in orders:
+        chosen = np.flatnonzero(served.serves(numbers))
+        grams = Ragged(numbers[chosen], np.searchsorted(chosen, offsets))
         places = common.places(grams.values)
-        summed += np.add.reduceat(common.values[places], grams.offsets[:-1])
+        summed += Ragged(common.values[places], grams.offsets).sums()
         rare = np.flatnonzero(places < 0)
-        rows.append(owners[rare])
-        others.append(grams.values[rare])
-    return summed, n_tokens, np.concatenate(rows), np.concatenate(others)
+        others.append((grams.values[rare], np.repeat(keys, grams.lengths)[rare]))
+    # A view of the keys would keep their batch in memory, texts included.
+    return [*joined(others), keys.copy(), summed, n_tokens]
 
 
 def _joined(parcels: pa.Table, shard: pa.Table) -> pa.Table:
-    """Multiply the counts in some parcels by a shard's weights, and add them up per text."""
-    weights = _Weights(shard)
+    """Give each occurrence in some parcels its weight in a shard, and add them up per text."""
+    known, units = _merged((steps.cumsum(), *rest) for steps, *rest in unwrapped(shard))
     sums = [np.zeros((3, 0), np.int64)]
-    for parcel in parcels["parcel"]:
-        keys, sizes, summed, n_tokens, grams, counts = _unwrapped(parcel.as_py())
-        products = Ragged(weights.values[weights.places(grams)] * counts, offsets_of(sizes))
-        sums.append(np.stack([keys, summed + products.sums(), n_tokens]))
-    return pa.table(list(np.concatenate(sums, axis=1)), ["key", "weight", "n_tokens"])
-
-
-def _wrapped(*columns: np.ndarray) -> bytes:
-    """Compress columns of 64-bit numbers, with the bytes of equal significance side by side."""
-    compressor = zstandard.ZstdCompressor(level=1).compressobj()
-    parts = [compressor.compress(np.array([len(columns), *map(len, columns)]).tobytes())]
-    for column in columns:
-        for plane in np.ascontiguousarray(column).view(np.uint8).reshape(-1, 8).T:
-            parts.append(compressor.compress(plane.tobytes()))
-            parts.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-    return b"".join([*parts, compressor.flush()])
-
-
-def _unwrapped(parcel: bytes) -> list[np.ndarray]:
-    data = zstandard.ZstdDecompressor().decompressobj().decompress(parcel)
-    numbers = np.frombuffer(data, np.int64)
-    lengths, body = np.split(numbers[1:], [numbers[0]])
-    planes = Ragged(body, offsets_of(lengths)).rows()
-    return [column.view(np.uint8).reshape(8, -1).T.ravel().view(np.int64) for column in planes]
+    for steps, counts, rows, keys, *summed in unwrapped(parcels):
+        grams, totals = steps.cumsum(), np.zeros_like(keys)
+        if len(known):
+            places = np.searchsorted(known[:-1], grams)
+            found = np.multiply(units[places], known[places] == grams, dtype=np.int64)
+            np.add.at(totals, rows, np.repeat(found, counts))
+        sums += [summed, np.stack([keys, totals, np.zeros_like(keys)])[:, totals != 0]]
+    return pa.table(joined(sums), ["key", "weight", "n_tokens"])

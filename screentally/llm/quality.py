@@ -81,7 +81,8 @@ def _verdicts(documents: DataFrame, trusted: DataFrame, rule: QualityRule) -> Da
         sized = texts.select("key", "doc_id", "language", F.octet_length("text").alias("size"))
         listed, sums = scratch.store_observed(sized, size=F.sum("size"))
         unseen = texts.select("key.digest", "other_half", "text").toDF("key", "group", "text")
-        found = perplexities(unseen, model, sums["size"] or 0).withColumnRenamed("key", "digest")
+        found = perplexities(unseen, model, sums["size"] or 0, scratch)
+        found = found.withColumnRenamed("key", "digest")
         scores = scratch.store(
             listed.distinct()
             .join(ids, "doc_id", "left")

@@ -13,13 +13,15 @@ import pyarrow as pa
 import pytest
 
 from screentally.errors import ConfigurationError
-from screentally.llm import kneser_ney
+from screentally.llm import kneser_ney, parcels
 from screentally.llm.corpus import load_table, trusted_ids
+from screentally.llm.gram_counts import Shard, count_grams
 from screentally.llm.kneser_ney import train
 from screentally.llm.ngrams import END, START, token_ids
 from screentally.llm.perplexity import MIN_SHARDS, TEXT_BYTES_PER_TASK, perplexities
 from screentally.llm.quality import QualityRule, drop_low_quality, with_quality
 from screentally.workspace import Scratch
+from tests.llm.disk import stored_bytes
 from tests.llm.texts import ODD, collected, documents, prose
 from tests.support import assert_rows, frame
 
@@ -117,6 +119,33 @@ def test_every_trusted_word_is_learnt_however_rare(spark):
             assert perplexity == pytest.approx(plain.perplexity(spelled[doc_id]), rel=1e-4)
 
 
+def test_passes_give_the_same_scores_and_store_few_bytes_a_word(spark, monkeypatch):
+    rows = documents(spark, [(n, prose(n, 5000)) for n in range(40)])
+    trusted = frame(spark, "doc_id int", zip(range(40)))
+    at_once = sorted(with_quality(rows, trusted).drop("text").collect())
+    monkeypatch.setattr(parcels, "TEXT_BYTES_PER_PASS", 1 << 19)
+    sizes = stored_bytes(monkeypatch)
+    assert sorted(with_quality(rows, trusted).drop("text").collect()) == at_once
+    assert max(sizes) < 25 * 40 * 5000
+
+
+def test_the_n_grams_of_a_busy_word_are_spread_over_the_shards(spark):
+    texts = [(0, " ".join(f"the w{n}x{k}" for k in range(500))) for n in range(20)]
+    with Scratch(spark) as scratch:
+        (stored,), total = count_grams(frame(spark, "group bigint, text string", texts), 3, scratch)
+        sizes = [Shard(part, 3).grams[2].seen.sum() for part in parcels.unwrapped(stored.toArrow())]
+    assert sum(sizes) == total == 20 * 1001
+    assert max(sizes) < total / 10
+
+
+def test_each_hash_is_served_in_the_pass_of_its_shard():
+    edges = np.array([((n << 32) // 21 + k << 32) - 2**63 for n in range(21) for k in (0, 1)])
+    hashes = np.concatenate([edges, edges - 1])
+    planned = parcels.passes(20, 3 * parcels.TEXT_BYTES_PER_PASS)
+    expected = [parcels.shard_of(hashes, 21) // 7 == n for n in range(3)]
+    assert np.array_equal([served.serves(hashes) for served in planned], expected)
+
+
 def test_a_stutter_of_known_words_is_rejected(spark):
     good = [(n, prose(n, 300, 500)) for n in range(60)]
     # This stutter is made up for the test.
