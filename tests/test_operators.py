@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from screentally.functions.days import DayRange
 from screentally.operators.clustering import fit_centres
 from screentally.operators.cumulative import trailing_distinct
-from screentally.operators.frames import repeat_rows
+from screentally.operators.frames import partition_finely, repeat_rows
 from screentally.operators.funnel import funnel_depth
 from screentally.operators.intervals import merge_intervals, peak_concurrency
 from screentally.operators.joins import dimension_join, salted_join, splittable_join
@@ -103,6 +103,15 @@ def test_rows_are_repeated_across_blocks(spark):
     assert_rows(repeat_rows(rows, "copies", block=3), zip(["a"] * 7 + [None] * 3 + ["b"]))
 
 
+@pytest.mark.parametrize(
+    "width",
+    ["spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"],
+)
+def test_fine_partitions_follow_the_sessions_shuffle_width(spark, width):
+    with settings(spark, {width: "21"}):
+        assert partition_finely(spark.range(100), "id").rdd.getNumPartitions() == 3 * 21
+
+
 def test_trailing_distinct_counts(spark, draw):
     first = date(2019, 12, 20)
     seen = [(draw.randrange(9), first + timedelta(draw.randrange(25))) for _ in range(40)]
