@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from screentally.functions.clock import floor_to
 from screentally.functions.numbers import sum_or_zero
+from screentally.operators.frames import partition_finely
 
 
 def merge_intervals(
@@ -77,22 +78,46 @@ def peak_concurrency(intervals: DataFrame, key: str, period: int, slot: int) ->
 
 
 def _slot_summaries(intervals: DataFrame, key: str, slot: int) -> DataFrame:
-    """Give each slot its ``first`` change of level, its net ``change`` and its largest ``rise``."""
+    """Give each slot its ``first`` change of level, its net ``change`` and its largest ``rise``.
+
+    One shuffle by key and slot serves all steps. Changes are summed per instant before they are
+    sorted, so any number of intervals that start or end together take the memory of one.
+    """
     start, end = (
         F.struct(F.col(column).alias("at"), F.lit(change).alias("change"))
         for column, change in (("start", 1), ("end", -1))
     )
-    return (
+    own_slot, keys = floor_to(F.col("at"), slot), ["slot", key]
+    instants = (
         intervals.select(key, F.inline(F.array(start, end)))
-        .groupBy(key, "at")
+        .transform(partition_finely, own_slot, key)
+        .withColumn("slot", own_slot)
+        .groupBy(*keys, "at")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("started"))
-        .withColumn("slot", floor_to(F.col("at"), slot))
-        .withColumn("rise", F.sum("change").over(Window.partitionBy(key, "slot").orderBy("at")))
-        .groupBy(key, "slot")
-        .agg(
-            F.min("at").alias("first"),
-            F.sum("started").alias("started"),
-            F.sum("change").alias("change"),
-            F.max("rise").alias("rise"),
-        )
+        .withColumn("rise", F.sum("change").over(Window.partitionBy(*keys).orderBy("at")))
+    )
+    summary = {
+        "first": F.min("at"),
+        "started": F.sum("started"),
+        "change": F.sum("change"),
+        "rise": F.max("rise"),
+    }
+    return _sorted_totals(instants, keys, "at", summary)
+
+
+def _sorted_totals(
+    rows: DataFrame, keys: Sequence[str], order: str, totals: Mapping[str, Column]
+) -> DataFrame:
+    """Aggregate rows that are already partitioned by ``keys`` to one row per group.
+
+    A ``groupBy`` would add two hash tables to the task. This takes one sort instead, or none if an
+    earlier window has put the groups in ``order``.
+    """
+    in_order = Window.partitionBy(*keys).orderBy(order)
+    group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    columns = {name: total.over(group) for name, total in totals.items()}
+    return (
+        rows.withColumns({**columns, "_position": F.row_number().over(in_order)})
+        .where(F.col("_position") == 1)
+        .select(*keys, *totals)
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from screentally.jobs import all_jobs
 from screentally.plans.viewing.engagement import engagement_split_by_partner
+from screentally.plans.viewing.sessions import peak_concurrent_plays
 from screentally.session import settings
 from tests.rows import DAY, member, play
 from tests.support import NO_AUTOMATIC_BROADCAST, assert_rows, at, frame, plan_of
@@ -68,3 +69,41 @@ class TestSplitByPartner:
 
     def test_members_without_plays_give_no_rows(self, spark):
         assert_rows(self.split(spark, []), [])
+
+
+class TestPeaks:
+    def test_starts_and_ends_are_shuffled_once_by_partner_and_slot(self, spark, odd_source):
+        found = shuffles(spark, odd_source, "peak_concurrent_plays")
+        assert len(found) == 3
+        assert re.match(r"hashpartitioning\(.*pmod\(at#.*, partner#", found[1])
+
+    def test_copies_count_once_and_plays_that_only_touch_do_not_overlap(self, spark):
+        plays = [
+            play_at("A", "19:55", 300),
+            play_at("A", "20:00", 300),
+            play_at("a", "20:00", 300),
+            play_at(None, "20:04:59.999999"),
+            play_at("", "20:05"),
+            play_at(None, "20:30", 9000, partner=None),
+            play("A", start_time=None),
+            play("A", None),
+        ]
+        resent = [play_at("A", "20:00", 300, day="2020-01-05", stop_time=None)]
+        expected = [
+            ("tencent", "19:00", 1, 1),
+            ("tencent", "20:00", 4, 3),
+            (None, "20:00", 1, 1),
+            (None, "21:00", 0, 1),
+            (None, "22:00", 0, 1),
+        ]
+        assert_rows(
+            peak_concurrent_plays(frame(spark, "plays", plays * 2 + resent)),
+            [(partner, at(f"{DAY} {hour}"), *figures) for partner, hour, *figures in expected],
+        )
+
+    def test_every_play_of_a_crowd_that_starts_together_counts(self, spark):
+        crowd = frame(spark, "plays", [play(f"{number:012X}") for number in range(500)])
+        assert_rows(peak_concurrent_plays(crowd), [("tencent", at(f"{DAY} 20:00"), 500, 500)])
+
+    def test_no_plays_give_no_rows(self, spark):
+        assert_rows(peak_concurrent_plays(frame(spark, "plays", [])), [])
