viewing_sessions: dedupe and merge each minute's plays in one shuffle

Symptom: The job shuffled 238 MB for 0.05 GB of input, nearly five times what it read.
Evidence: Almost every play crossed three shuffles: to drop copies (59 MB), to merge each device's minute (99 MB) and to order each device's minutes (80 MB). The second only took 2.5 million rows down to 2.4 million.
Fix: Partition plays once by device and starting minute, and both drop copies and merge there. The minute still spreads a busy device, and the session window gets the same rows as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 554 -> 555 s, shuffle 2.36 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 1810 -> 1679 s, shuffle 14.30 -> 8.32 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 2.12 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 570 -> 352 MB; with hot keys, at 1 GB of input CPU 490 -> 538 s, shuffle 2.09 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 470 -> 436 MB.

@@ -13,7 +13,12 @@ from screentally.operators.frames import partition_finely
 
 
 def merge_intervals(
-    intervals: DataFrame, key: str, gap: int, grain: int, sums: Sequence[str]
+    intervals: DataFrame,
+    key: str,
+    gap: int,
+    grain: int,
+    sums: Sequence[str],
+    partitioned: bool = False,
 ) -> DataFrame:
     """Merge each key's intervals into sessions that are more than ``gap`` apart.
 
@@ -24,13 +29,17 @@ def merge_intervals(
     one row per key and grain of the calendar, however busy the key. Sessions are exact if the
     grain is at most the gap plus the shortest interval, and ``covered`` is if the grain is at most
     the shortest interval.
+
+    Set ``partitioned`` if the rows already lie by key and grain: with no shuffle to shrink, a sort
+    aggregates them in less memory. The result is the same either way.
     """
-    extent = [
-        F.min("start").alias("start"),
-        F.max("end").alias("end"),
-        *(F.sum(name).alias(name) for name in sums),
-    ]
-    blocks = intervals.groupBy(key, floor_to(F.col("start"), grain).alias("_grain")).agg(*extent)
+    totals = {"start": F.min("start"), "end": F.max("end"), **{name: F.sum(name) for name in sums}}
+    extent = [total.alias(name) for name, total in totals.items()]
+    grained = intervals.withColumn("_grain", floor_to(F.col("start"), grain))
+    if partitioned:
+        blocks = _sorted_totals(grained, [key, "_grain"], "start", totals)
+    else:
+        blocks = grained.groupBy(key, "_grain").agg(*extent)
 
     in_order = Window.partitionBy(key).orderBy("start")
     reached = F.col("_reached")

@@ -9,28 +9,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screentally.functions.clock import HOUR, MINUTE, SECOND, from_micros, to_micros
+from screentally.functions.clock import HOUR, MINUTE, SECOND, floor_to, from_micros, to_micros
 from screentally.functions.ids import is_present
 from screentally.functions.numbers import whole_quotient
+from screentally.operators.frames import partition_finely
 from screentally.operators.intervals import merge_intervals, peak_concurrency
 from screentally.plans.viewing.plays import counted_records
 from screentally.rules import ANY_PARTNER
 from screentally.sources.tables import load
 
 
-def device_plays(plays: DataFrame) -> DataFrame:
-    """Return the distinct upper-cased ``mac``, ``start_time`` and ``dur`` of addressed plays."""
-    return _timed(plays.where(is_present("mac")).withColumn("mac", F.upper("mac")), "mac")
+def device_plays(plays: DataFrame, *keys: str) -> DataFrame:
+    """Return the distinct upper-cased ``mac``, ``start_time`` and ``dur`` of addressed plays.
+
+    Any further ``keys`` are kept and compared as well.
+    """
+    return _timed(plays.where(is_present("mac")).withColumn("mac", F.upper("mac")), "mac", *keys)
 
 
 def viewing_sessions(plays: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """Group each device's plays into sessions, counting overlapping time once as covered."""
+    """Group each device's plays into sessions, counting overlapping time once as covered.
+
+    Copies of a play share their device and starting minute, so one partitioning by those serves
+    both to drop them and to merge the minute's plays; the minute spreads a busy device.
+    """
+    grain = ANY_PARTNER.min_seconds * SECOND
+    minute = floor_to(to_micros("start_time"), grain)
+    by_minute = partition_finely(plays, F.upper("mac"), minute).withColumn("minute", minute)
     sessions = merge_intervals(
-        _as_intervals(device_plays(plays)).withColumn("vv", F.lit(1)),
+        _as_intervals(device_plays(by_minute, "minute")).withColumn("vv", F.lit(1)),
         "mac",
         gap=gap_seconds * SECOND,
-        grain=ANY_PARTNER.min_seconds * SECOND,
+        grain=grain,
         sums=["vv", "dur"],
+        partitioned=True,
     )
     return sessions.select(
         "mac",

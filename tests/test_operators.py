@@ -148,7 +148,8 @@ class TestIntervals:
         starts = [draw.randrange(-300, 300, 2) for _ in range(90)]
         return [(draw.choice(KEYS), s, s + draw.choice([4, 4, 6, 20, 70]), 1) for s in starts]
 
-    def test_sessions(self, spark, intervals):
+    @pytest.mark.parametrize("partitioned", [False, True])
+    def test_sessions(self, spark, intervals, partitioned):
         expected = []
         for key in set(KEYS):
             sessions: list[list[range]] = []
@@ -160,7 +161,8 @@ class TestIntervals:
                 covered = set().union(*spans)
                 expected.append((key, min(covered), max(covered) + 1, len(spans), len(covered)))
         rows = frame(spark, self.SCHEMA, intervals)
-        assert_rows(merge_intervals(rows, "key", gap=10, grain=4, sums=["n"]), expected)
+        merged = merge_intervals(rows, "key", gap=10, grain=4, sums=["n"], partitioned=partitioned)
+        assert_rows(merged, expected)
 
     @pytest.mark.parametrize("slot", [1, 5, 20])
     def test_peaks(self, spark, intervals, slot):

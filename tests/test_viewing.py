@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from screentally.jobs import all_jobs
 from screentally.plans.viewing.engagement import engagement_split_by_partner
-from screentally.plans.viewing.sessions import peak_concurrent_plays
+from screentally.plans.viewing.sessions import peak_concurrent_plays, viewing_sessions
 from screentally.session import settings
 from tests.rows import DAY, member, play
 from tests.support import NO_AUTOMATIC_BROADCAST, assert_rows, at, frame, plan_of
@@ -107,3 +107,37 @@ class TestPeaks:
 
     def test_no_plays_give_no_rows(self, spark):
         assert_rows(peak_concurrent_plays(frame(spark, "plays", [])), [])
+
+
+class TestSessions:
+    def test_one_shuffle_by_device_and_minute_comes_before_the_sessions(self, spark, odd_source):
+        found = shuffles(spark, odd_source, "viewing_sessions")
+        assert len(found) == 2
+        assert re.match(r"hashpartitioning\(upper\(mac#\d+\), .*start_time", found[0])
+
+    def test_only_counted_plays_and_needed_columns_are_shuffled(self, spark, odd_source):
+        plan = plan_of(all_jobs()["viewing_sessions"](spark, odd_source))
+        assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(dur,60\)", plan)
+        assert re.search(r"\) Exchange\nInput \[(\d+)\]", plan)[1] == "3"
+
+    def test_copies_count_once_and_overlaps_across_minutes_are_covered_once(self, spark):
+        plays = [
+            play_at("A", "20:00"),
+            play_at("a", "20:00", day="2020-01-05", partner=None, stop_time=None),
+            play_at("A", "20:00", 90),
+            play_at("a", "20:00:59.5"),
+            play_at("A", "20:01"),
+            play_at("A", "20:32"),
+            play_at("A", "21:03:00.000001"),
+        ]
+        uncounted = [play(None), play(""), play("B", None), play("B", start_time=None)]
+        assert_rows(
+            viewing_sessions(frame(spark, "plays", (plays + uncounted) * 2)),
+            [
+                ("A", at(f"{DAY} 20:00"), at(f"{DAY} 20:33"), 5, 330, 180),
+                ("A", at(f"{DAY} 21:03:00.000001"), at(f"{DAY} 21:04:00.000001"), 1, 60, 60),
+            ],
+        )
+
+    def test_no_plays_give_no_rows(self, spark):
+        assert_rows(viewing_sessions(frame(spark, "plays", [])), [])
